@@ -8,17 +8,25 @@ distinct values and their counts. Only one row of sums per group is collected.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedsieve.session import cached
 
 # Keeps a value that lies exactly on a limit from being lost to floating-point error.
 _SLACK = 1 + 1e-12
+_RESULT_TYPES = {
+    "value_count": "bigint",
+    "rounds": "int",
+    "kept_count": "bigint",
+    "kept_mean": "double",
+    "upper_limit": "double",
+}
 
 
 def clip_outliers(
@@ -26,70 +34,86 @@ def clip_outliers(
 ) -> DataFrame:
     """Remove values over `deviations` standard deviations from their group's mean until none is.
 
-    The groups must be few and their keys not null. Returns for each its value_count, the `rounds`
-    that removed something, and kept_count, kept_mean and upper_limit of what is left.
+    The groups must be few and their keys not null. Returns for each its value_count, the number
+    of passes that removed something, and kept_count, kept_mean and upper_limit of what is left.
     """
+    spark, keys, aggregates = rows.sparkSession, list(keys), _moment_sums()
+    groups = defaultdict(_Group)
     with cached(rows.groupBy(*keys, F.col(value).alias("value")).count()) as counts:
-        spans = counts.groupBy(*keys).agg(
-            F.min("value"), F.max("value"), F.percentile_approx("value", 0.5, 100), F.sum("count")
-        )
-        groups = {row[: len(keys)]: _Group(*row[len(keys) :]) for row in spans.collect()}
-        while unfinished := {key: group for key, group in groups.items() if not group.result}:
-            for sums in _sums_within_bounds(counts, keys, unfinished).collect():
-                groups[sums[: len(keys)]].clip(sums, deviations)
-    results = [(*key, g.value_count, g.rounds, *g.result) for key, g in groups.items()]
-    columns = "value_count long, rounds int, kept_count long, kept_mean double, upper_limit double"
-    return rows.sparkSession.createDataFrame(
-        results, f"{rows.select(*keys).schema.toDDL()}, {columns}"
-    )
+        kept = counts.withColumns({name: F.lit(start) for name, start in _Group().frame().items()})
+        while True:
+            bounds = []
+            for sums in kept.groupBy(keys).agg(*aggregates).collect():
+                key = sums[: len(keys)]
+                if not groups[key].finish_or_narrow(sums, deviations):
+                    bounds.append(dict(zip(keys, key)) | groups[key].frame())
+            if not bounds:
+                break
+            kept = counts.join(spark.createDataFrame(pa.Table.from_pylist(bounds)), keys)
+            kept = kept.where("value BETWEEN low AND high")
+
+    types = dict(rows.select(keys).dtypes) | _RESULT_TYPES
+    results = [(*key, g.value_count, g.removals, *g.result) for key, g in groups.items()]
+    table = pa.table({name: [row[at] for row in results] for at, name in enumerate(types)})
+    return spark.createDataFrame(table, ", ".join(f"{n} {kind}" for n, kind in types.items()))
+
+
+def _moment_sums() -> list[Column]:
+    value, count, scale = F.col("value"), F.col("count"), F.col("scale")
+    offset = value / scale - F.col("pivot") / scale
+    return [
+        F.sum(count).alias("n"),
+        F.sum(count * offset).alias("total"),
+        F.sum(count * offset * offset).alias("squares"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+    ]
 
 
 @dataclass
 class _Group:
-    """Sums are taken about a central `pivot` and in units of `scale`: exact, and never infinite."""
-
-    low: float
-    high: float
-    pivot: float
-    value_count: int
-    rounds: int = 0
+    """One group's progress. Its sums are taken about `pivot` and in units of `scale`."""
+
+    low: float = -math.inf
+    high: float = math.inf
+    pivot: float = 0.0
+    scale: float = 1.0
+    value_count: int = 0
+    removals: int = 0
     result: tuple[int, float, float] | None = None
 
-    @property
-    def scale(self) -> float:
-        return math.ldexp(0.5, math.frexp(max(abs(self.low), abs(self.high)))[1])
+    def frame(self) -> dict[str, float]:
+        return {"low": self.low, "high": self.high, "pivot": self.pivot, "scale": self.scale}
 
-    def clip(self, sums: Row, deviations: float) -> None:
-        """Narrow the bounds by the moments of the values within them, or finish."""
-        scale, offset = self.scale, sums.total / sums.n
-        reach = deviations * math.sqrt(max(sums.squares / sums.n - offset**2, 0.0))
+    def finish_or_narrow(self, sums: Row, deviations: float) -> bool:
+        """Take in the sums of the values within the bounds; true if none of them is an outlier.
+
+        Sums whose squares left the range of a double, or whose pivot was far off the mean, give
+        no reliable deviation. Then only pivot and scale change, and the pass is repeated.
+        """
+        self.value_count = max(self.value_count, sums.n)
+        offset = sums.total / sums.n
+        deviation = math.sqrt(max(0.0, sums.squares / sums.n - offset * offset))
         low, mean, limit, high = (
-            (self.pivot / scale + (offset + step * reach)) * scale
+            (self.pivot / self.scale + (offset + step * deviations * deviation)) * self.scale
             for step in (-_SLACK, 0, 1, _SLACK)
         )
+        scale = _scale_for(max(abs(sums.least), abs(sums.greatest)))
         if sums.least == sums.greatest:
             self.result = (sums.n, sums.least, sums.least)
+        elif scale != self.scale:
+            self.pivot, self.scale = 0.0, scale
+        elif not abs(offset) < 10 * deviation:
+            self.pivot = min(max(mean, sums.least), sums.greatest)
         elif low <= sums.least and sums.greatest <= high:
             self.result = (sums.n, mean, limit)
         else:
-            self.low, self.high = max(low, sums.least), min(high, sums.greatest)
-            self.pivot = min(max(self.pivot, self.low), self.high)
-            self.rounds += 1
+            self.low, self.high, self.pivot = max(low, sums.least), min(high, sums.greatest), mean
+            self.removals += 1
+        return self.result is not None
 
 
-def _sums_within_bounds(counts: DataFrame, keys: Sequence[str], groups: dict) -> DataFrame:
-    bounds = [
-        dict(zip(keys, key), low=group.low, high=group.high, pivot=group.pivot, scale=group.scale)
-        for key, group in groups.items()
-    ]
-    bounds = counts.sparkSession.createDataFrame(pa.Table.from_pylist(bounds))
-    value, count, scale = F.col("value"), F.col("count"), F.col("scale")
-    offset = value / scale - F.col("pivot") / scale
-    kept = counts.join(bounds, list(keys)).where(value.between(F.col("low"), F.col("high")))
-    return kept.groupBy(*keys).agg(
-        F.sum(count).alias("n"),
-        F.sum(count * offset).alias("total"),
-        F.sum(count * offset * offset).alias("squares"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-    )
+def _scale_for(magnitude: float) -> float:
+    """A power of two in whose units the magnitude can be squared."""
+    exponent = math.frexp(magnitude)[1]
+    return 1.0 if abs(exponent) < 300 else 2.0 ** math.copysign(600, exponent)
