@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsieve.session import materialize, shuffle_partitions
+from feedsieve.session import fits_broadcast, materialize, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.feedsieve.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -51,12 +51,6 @@ class Groups:
         return F.xxhash64(*self.keys).isin(*self.hot_hashes)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Groups, how: str = "inner"
 ) -> DataFrame:
@@ -121,6 +115,14 @@ def scan_in_order(
     return cold.unionByName(scan.in_slices(rows.where(groups.is_hot), groups.keys, order))
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, in the ascending order of unique columns, without one large task."""
+    one_group = rows.withColumn("_all", F.lit(0))
+    groups = Groups.of(one_group, "_all")
+    counted = scan_in_order(one_group, groups, order, sum_before={name: F.lit(1)})
+    return counted.withColumn(name, F.col(name) + 1).drop("_all")
+
+
 @dataclass(frozen=True)
 class _Scan:
     sum_before: Mapping[str, Column]

@@ -9,13 +9,24 @@ class HadoopPath:
     """A file or folder, resolved with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
         """The absolute form with its scheme, as Spark reports file paths."""
         return self._fs.makeQualified(self._path).toString()
 
+    def url(self) -> str:
+        """The absolute form with special characters escaped, for readers other than Spark."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def last_match(self) -> str | None:
         """The last path, in name order, that matches this one as a glob pattern."""
         matches = self._fs.globStatus(self._path)

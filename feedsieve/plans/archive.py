@@ -11,8 +11,8 @@ from feedsieve.schema import CLOSING_TIME
 from feedsieve.session import cached
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.deliveries import padded, with_rows
+from feedsieve.sources.landing import read_dropped_files, read_mailbox
 from feedsieve.sources.mail import attachments_of
-from feedsieve.sources.tables import read_table
 from feedsieve.sources.workbook import read_sheet
 
 
@@ -40,7 +40,7 @@ def parse_delimited_files(
 ) -> DataFrame:
     """Archive every dropped CSV and TXT file as records and cells."""
     name = name_or_default(F.col("file_name"), CLOSING_TIME)
-    files = read_table(spark, data_dir, "sftp_files").where(is_delimited(name))
+    files = read_dropped_files(spark, data_dir).where(is_delimited(name))
     warehouse = Warehouse(spark, output_dir)
     return archive_records(files, read_delimited(F.col("content")), warehouse, "delimited_archive")
 
@@ -49,7 +49,7 @@ def parse_workbook_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Archive the first sheet of every dropped workbook as records and cells."""
-    files = read_table(spark, data_dir, "sftp_files").where(is_workbook(F.col("file_name")))
+    files = read_dropped_files(spark, data_dir).where(is_workbook(F.col("file_name")))
     warehouse = Warehouse(spark, output_dir)
     return archive_records(files, read_sheet(F.col("content")), warehouse, "workbook_archive")
 
@@ -61,7 +61,7 @@ def extract_mail_attachments(
 
     They are stored by mail and position, so files of the same name do not overwrite each other.
     """
-    attachments = attachments_of(read_table(spark, data_dir, "mail_messages")).withColumns(
+    attachments = attachments_of(read_mailbox(spark, data_dir)).withColumns(
         {
             "file_name": name_or_default(F.col("file_name"), CLOSING_TIME),
             "size_bytes": F.length("content").cast("bigint"),

@@ -12,19 +12,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.operators.validation import first_per_group
+from feedsieve.operators.skew import lookup_join
 from feedsieve.schema import CLOSING_TIME
 from feedsieve.session import cached
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.deliveries import (
     DELIVERY_ID,
+    all_deliveries,
     cleaned_records,
     dropped_deliveries,
     mailed_deliveries,
     read_deliveries,
 )
-from feedsieve.sources.landing import read_files, read_mail
-from feedsieve.sources.tables import table_path
+from feedsieve.sources.landing import read_dropped_files, read_mailbox
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +32,6 @@ RAW_TABLES, AUDIT_TABLE, QUARANTINE_TABLE = "raw", "intake_audit", "quarantined_
 AUDIT_COLUMNS = (*DELIVERY_ID, "file_name", "status", "table_name", "record_count")
 
 
-def all_deliveries(spark: SparkSession, mail_place: str, drop_place: str) -> DataFrame:
-    """The attachments of the invoice mails together with the dropped files."""
-    mailed = mailed_deliveries(read_mail(spark, mail_place))
-    return mailed.unionByName(dropped_deliveries(read_files(spark, drop_place)))
-
-
 def judge_deliveries(deliveries: DataFrame, run_time: datetime) -> DataFrame:
     """The deliveries, read. Only those that go to quarantine keep their content."""
     failed = F.col("status").isin("unreadable", "too_long")
@@ -54,10 +48,20 @@ def quarantined_files(files: DataFrame) -> DataFrame:
     return failed.select(*DELIVERY_ID, "file_name", "status", "reason", "content")
 
 
-def standing_files(files: DataFrame) -> DataFrame:
-    """The last loaded file of each table name."""
-    loaded = files.where(F.col("status") == "loaded")
-    return first_per_group(loaded, ["table_name"], [F.desc(name) for name in DELIVERY_ID])
+def standing_files(files: DataFrame, audit: DataFrame) -> DataFrame:
+    """The last loaded file of each table name.
+
+    The audit tells which names came more than once, so the files' records need not be shuffled.
+    """
+    loaded, delivery = F.col("status") == "loaded", F.struct(*DELIVERY_ID)
+    repeated = (
+        audit.where(loaded)
+        .groupBy("table_name")
+        .agg(F.max(delivery).alias("last"), F.count("*").alias("files"))
+        .where("files > 1")
+    )
+    compared = lookup_join(files.where(loaded), repeated, ["table_name"], "left")
+    return compared.where(F.isnull("last") | (F.col("last") == delivery))
 
 
 def write_audit(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -76,8 +80,8 @@ def ingest(deliveries: DataFrame, warehouse: Warehouse, run_time: datetime) -> D
     """
     raw = warehouse.table(RAW_TABLES)
     with cached(judge_deliveries(deliveries, run_time)) as files:
-        raw.merge(cleaned_records(standing_files(files)), ["table_name"])
-        write_audit(files, warehouse)
+        standing = standing_files(files, write_audit(files, warehouse))
+        raw.merge(cleaned_records(standing), ["table_name"])
     return raw.read()
 
 
@@ -85,7 +89,7 @@ def ingest_mail_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the attachments of the invoice mails and return the records of the raw tables."""
-    mails = read_mail(spark, table_path(data_dir, "mail_messages"))
+    mails = read_mailbox(spark, data_dir)
     raw = ingest(mailed_deliveries(mails), Warehouse(spark, output_dir), CLOSING_TIME)
     return _records(raw, "mail_id")
 
@@ -94,7 +98,7 @@ def ingest_sftp_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the files of the drop folder and return the records of the raw tables."""
-    files = read_files(spark, table_path(data_dir, "sftp_files"))
+    files = read_dropped_files(spark, data_dir)
     raw = ingest(dropped_deliveries(files), Warehouse(spark, output_dir), CLOSING_TIME)
     return _records(raw, "file_id")
 
@@ -103,9 +107,7 @@ def file_intake_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Account for every mailed or dropped file, and quarantine the unreadable and overlong ones."""
-    deliveries = all_deliveries(
-        spark, table_path(data_dir, "mail_messages"), table_path(data_dir, "sftp_files")
-    )
+    deliveries = all_deliveries(read_mailbox(spark, data_dir), read_dropped_files(spark, data_dir))
     with cached(judge_deliveries(deliveries, CLOSING_TIME).drop("rows")) as files:
         return write_audit(files, Warehouse(spark, output_dir)).select(*AUDIT_COLUMNS)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.session import cached
 from feedsieve.sinks.tables import Warehouse
+from feedsieve.sources.landing import read_master_files
 from feedsieve.sources.master_editions import (
     LOCATIONS,
     PARTNERS,
@@ -16,7 +17,6 @@ from feedsieve.sources.master_editions import (
     accepted_editions,
     audit_editions,
 )
-from feedsieve.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -102,14 +102,13 @@ def partner_master_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """From when to when each code, name and mode was in the partner master."""
-    files = read_table(spark, data_dir, "master_files")
-    return record_partner_history(files, Warehouse(spark, output_dir))
+    return record_partner_history(read_master_files(spark, data_dir), Warehouse(spark, output_dir))
 
 
 def _load_or_empty(
     master: MasterFormat, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    files = read_table(spark, data_dir, "master_files")
+    files = read_master_files(spark, data_dir)
     try:
         return load_master(master, files, Warehouse(spark, output_dir))
     except NoAcceptedEdition:

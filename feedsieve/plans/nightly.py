@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from feedsieve.operators.staging import Layouts, stage_raw_tables
 from feedsieve.operators.validation import LoadOptions
 from feedsieve.plans.combine import STAGING_TABLE, write_staging
-from feedsieve.plans.ingest import all_deliveries, ingest
+from feedsieve.plans.ingest import ingest
 from feedsieve.plans.load import LoadResult, load_invoices
 from feedsieve.plans.masters import NoAcceptedEdition, load_master
 from feedsieve.plans.reports import write_mode_reports
 from feedsieve.schema import CLOSING_TIME, ERROR_COLUMNS, FEED_LAYOUTS, FIELDS
+from feedsieve.session import few_rows, run_together
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sinks.workbook import Envelope
-from feedsieve.sources.landing import read_files
+from feedsieve.sources.deliveries import all_deliveries
+from feedsieve.sources.landing import read_files, read_mail
 from feedsieve.sources.master_editions import LOCATIONS, PARTNERS
 from feedsieve.sources.tables import Masters, table_path
 
@@ -45,11 +47,13 @@ def run_nightly(
     """
     warehouse = Warehouse(spark, output_dir)
     master_files = read_files(spark, master_place)
-    masters = Masters(
-        load_master(PARTNERS, master_files, warehouse),
-        load_master(LOCATIONS, master_files, warehouse),
+    partners, locations = run_together(
+        spark,
+        lambda: load_master(PARTNERS, master_files, warehouse),
+        lambda: load_master(LOCATIONS, master_files, warehouse),
     )
-    raw_tables = ingest(all_deliveries(spark, mail_place, drop_place), warehouse, options.run_time)
+    deliveries = all_deliveries(read_mail(spark, mail_place), read_files(spark, drop_place))
+    raw_tables = ingest(deliveries, warehouse, options.run_time)
     staged = write_staging(
         stage_raw_tables(raw_tables, layouts),
         warehouse,
@@ -58,8 +62,8 @@ def run_nightly(
         layouts=layouts,
         strict=strict,
     )
-    result = load_invoices(staged, masters, warehouse, options, load_order=_RECORD)
-    write_mode_reports(result.errors, masters.partners, warehouse, envelope)
+    result = load_invoices(staged, Masters(partners, locations), warehouse, options, _RECORD)
+    write_mode_reports(result.errors, partners, warehouse, envelope)
     return result
 
 
@@ -81,7 +85,7 @@ def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     except NoAcceptedEdition as missing:
         log.error("the run stopped: no edition of %s was accepted", missing)
         texts = ", ".join(f"{name} string" for name in ("outcome", *ERROR_COLUMNS))
-        return spark.createDataFrame([], f"table_name string, record_no bigint, {texts}")
+        return few_rows(spark, [], f"table_name string, record_no bigint, {texts}")
     accepted = warehouse.table(STAGING_TABLE).read().join(result.final, _RECORD, "left_semi")
     errors = result.errors.select(*_RECORD, F.lit("error").alias("outcome"), *ERROR_COLUMNS)
     final = accepted.select(*_RECORD, F.lit("final").alias("outcome"), *FIELDS)

@@ -12,6 +12,7 @@ from feedsieve.operators import routing
 from feedsieve.operators.skew import lookup_join, spread_by_folder
 from feedsieve.operators.validation import invoice_key, with_listed_flag, with_values
 from feedsieve.schema import ERROR_COLUMNS
+from feedsieve.session import run_together
 from feedsieve.sinks.delimited import write_delimited, written_records
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sinks.workbook import Envelope, write_workbook_mails
@@ -21,7 +22,9 @@ from feedsieve.sources.workbook import read_sheet
 
 log = logging.getLogger(__name__)
 
-MAIL_OUTBOX, SFTP_OUTGOING, ROUTED_TABLE = "outbox", "outgoing", "routed_errors"
+MAIL_OUTBOX, SFTP_OUTGOING, API_OUTGOING = "outbox", "outgoing", "api_requests"
+ROUTED_TABLE = "routed_errors"
+ROWS_PER_REQUEST = 10_000
 REPORT_SHEET = "Errors"
 UNASSIGNED = "unassigned"
 
@@ -43,29 +46,30 @@ def write_sftp_batch(routed: DataFrame, warehouse: Warehouse) -> str:
     return batch
 
 
+def write_api_batch(routed: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the files of JSON lines that hold the API rows, each the body of one request."""
+    rows = routed.where(F.col("mode") == "API").select(*ERROR_COLUMNS)
+    with warehouse.report(API_OUTGOING).new_version() as outgoing:
+        writer = rows.write.options(maxRecordsPerFile=ROWS_PER_REQUEST, ignoreNullFields=False)
+        writer.json(outgoing)
+
+
 def write_mode_reports(
     errors: DataFrame, partners: DataFrame, warehouse: Warehouse, envelope: Envelope = Envelope()
 ) -> DataFrame:
     """Route the error rows, replace each mode's report and return the routed rows.
 
-    Every mode is tried even if another fails; the failures are raised together at the end.
+    Every mode is finished even if another fails; the failure is raised at the end.
     """
     routed = routing.route_errors(errors, partners).select("*", routing.handling())
     routed = warehouse.table(ROUTED_TABLE).replace(routed, partition_by=["handling"])
-    steps = {
-        "EMAIL": lambda: write_mail_report(routed, warehouse, envelope),
-        "SFTP": lambda: write_sftp_batch(routed, warehouse),
-        "other modes": lambda: _log_modes(routed),
-    }
-    failures = {}
-    for name, step in steps.items():
-        try:
-            step()
-        except Exception as failure:
-            log.exception("the report for %s failed", name)
-            failures[name] = failure
-    if failures:
-        raise ExceptionGroup(f"no report for {', '.join(failures)}", list(failures.values()))
+    run_together(
+        warehouse.spark,
+        lambda: write_mail_report(routed, warehouse, envelope),
+        lambda: write_sftp_batch(routed, warehouse),
+        lambda: write_api_batch(routed, warehouse),
+        lambda: _log_modes(routed),
+    )
     return routed
 
 
@@ -74,7 +78,7 @@ def _log_modes(routed: DataFrame) -> None:
     for mode, row_count in sorted(routed.groupBy("mode").count().collect()):
         log.info("mode %r: %d error rows", mode, row_count)
     for row in routing.preview_undeliverable(routed).collect():
-        log.warning("no automatic delivery: %s", row.asDict())
+        log.info("no automatic delivery: %s", row.asDict())
 
 
 def write_partner_reports(
@@ -130,7 +134,8 @@ def email_error_workbook(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Put the Excel error report in the outbox, and return its records as read from the mail."""
-    routed, warehouse = routing.route_errors(*_inputs(spark, data_dir)), Warehouse(spark, output_dir)
+    routed = routing.route_errors(*_inputs(spark, data_dir))
+    warehouse = Warehouse(spark, output_dir)
     if not write_mail_report(routed, warehouse):
         return routed.select(*routing.REPORT_COLUMNS).limit(0)
     outbox = spark.read.format("binaryFile").load(warehouse.report(MAIL_OUTBOX).current_path())

@@ -12,20 +12,18 @@ from feedsieve.operators.quantiles import cumulative_counts, percentiles
 from feedsieve.operators.similarity import half_contained_sets
 from feedsieve.operators.skew import Groups, lookup_join
 from feedsieve.operators.staging import feed_of_table, with_role_cells
-from feedsieve.plans.ingest import all_deliveries
 from feedsieve.schema import CLOSING_TIME
 from feedsieve.session import materialize
-from feedsieve.sources.deliveries import DELIVERY_ID, read_deliveries
-from feedsieve.sources.tables import read_staged, read_table, table_path
+from feedsieve.sources.deliveries import DELIVERY_ID, all_deliveries, read_deliveries
+from feedsieve.sources.landing import read_dropped_files, read_mailbox
+from feedsieve.sources.tables import read_staged, read_table
 
 LATE_AFTER_DAYS = 30
 
 
 def raw_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery behind each raw table, and how much earlier files of that name had loaded."""
-    deliveries = all_deliveries(
-        spark, table_path(data_dir, "mail_messages"), table_path(data_dir, "sftp_files")
-    )
+    deliveries = all_deliveries(read_mailbox(spark, data_dir), read_dropped_files(spark, data_dir))
     loaded = read_deliveries(deliveries, CLOSING_TIME).where(F.col("status") == "loaded")
     tables = loaded.groupBy("table_name").agg(
         F.max(F.struct(*DELIVERY_ID, "file_name", "record_count")).alias("last"),

@@ -11,13 +11,14 @@ from feedsieve.operators.routing import REPORT_NAMES, normalized_mode
 from feedsieve.operators.skew import lookup_join
 from feedsieve.operators.validation import with_listed_flag, with_values
 from feedsieve.session import materialize
+from feedsieve.sources.landing import read_master_files
 from feedsieve.sources.master_editions import LOCATIONS, PARTNERS, accepted_editions, audit_editions
 from feedsieve.sources.tables import read_masters, read_staged, read_table
 
 
 def master_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each edition of either master can be loaded, and where a refused one first fails."""
-    files = read_table(spark, data_dir, "master_files")
+    files = read_master_files(spark, data_dir)
     rows = LOCATIONS.rows(files).unionByName(PARTNERS.rows(files), allowMissingColumns=True)
     return audit_editions(rows).drop("landed_at", "reason")
 
@@ -112,7 +113,7 @@ def name_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locations_as_of_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each row's warehouse was allowed by the edition in force when it landed, and is now."""
-    entries = materialize(LOCATIONS.rows(read_table(spark, data_dir, "master_files")), "locations")
+    entries = materialize(LOCATIONS.rows(read_master_files(spark, data_dir)), "locations")
     editions = materialize(accepted_editions(entries), "editions")
     allowed = entries.select("file_id", *LOCATIONS.columns)
     placed = read_staged(spark, data_dir).where(~is_blank("warehouse_loc"))

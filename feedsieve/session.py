@@ -1,25 +1,39 @@
-"""Session settings, and scratch space in the cluster's shared checkpoint folder."""
+"""Session settings, scratch space in the shared checkpoint folder, and sizing."""
 
 from __future__ import annotations
 
 import contextlib
 import functools
+import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedsieve.paths import HadoopPath
 
+Result = TypeVar("Result")
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_BYTES_PER_TASK = 128 << 10
+_FULL_SPLIT_BYTES = 128 << 20
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; the master and sizing are left to the caller."""
@@ -59,11 +73,50 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as part of the plan, so that Spark knows their size and starts no task."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, so that small jobs do not leave the cluster idle.
+
+    All of them run to their end before the failure of any is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
+
+
+def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal out rows that are costly to process, if their table is too small to be split by Spark.
+
+    A table with a full split for every core is returned as it is, so the shuffle stays small.
+    """
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.ceil(size / _MIN_BYTES_PER_TASK))
+    if tasks < 2 or size >= cores * _FULL_SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks, unique_column)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @functools.cache
 def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="feedsieve-")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,13 @@ from feedsieve.functions.logic import all_of
 from feedsieve.paths import HadoopPath
 from feedsieve.session import scratch_folder
 
+# A table's commit lists its `live` versions, the `key` by which later ones override earlier ones,
+# the last micro-batch applied, and the size of all versions that override.
+_NO_COMMIT = {"live": [], "key": [], "batch_id": -1, "changed_bytes": 0}
+
+# Compacting only when the changes are this many times the rest bounds how often a row is rewritten.
+_CHANGES_TO_COMPACT = 4
+
 
 class VersionedFolder:
     """A folder whose content is the last committed one of its numbered subfolders."""
@@ -64,8 +71,9 @@ class StoredTable(VersionedFolder):
     """A Parquet table that is replaced whole, appended to or merged by key.
 
     A merge writes only the changed rows and their keys, and `read` leaves out the older rows of
-    those keys. `compact` folds the changes into one plain folder again. A change made with a
-    `batch_id` is applied once: a replayed micro-batch does nothing.
+    those keys. Once the changes far outweigh the rows that they apply to, they are folded into one
+    plain folder again. A change made with a `batch_id` is applied once: a replayed micro-batch
+    does nothing.
     """
 
     def read(self) -> DataFrame:
@@ -80,10 +88,15 @@ class StoredTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole content, and return the stored table."""
-        version = self._write(rows, partition_by)
-        self._commit_table(rows.schema, [version], (), None)
+        make_current = self.prepare(rows, partition_by)
+        make_current()
         return self.read()
 
+    def prepare(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Callable[[], None]:
+        """Write `rows`, and return the quick step that makes them the whole content."""
+        commit = (self.last_commit() or _NO_COMMIT) | self._write(rows, partition_by)
+        return lambda: self._commit(commit | {"live": [commit["version"]], "changed_bytes": 0})
+
     def append(
         self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
@@ -102,49 +115,41 @@ class StoredTable(VersionedFolder):
 
         Several rows may share a key. The keys in `removed` lose their stored rows too.
         """
-        if self.has_batch(batch_id):
+        last = self.last_commit() or _NO_COMMIT
+        if batch_id is not None and batch_id <= last["batch_id"]:
             return
-        commit = self.last_commit() or {"live": []}
-        if len(commit["live"]) > 1 and commit["key"] != list(key):
+        if len(last["live"]) > 1 and last["key"] != list(key):
             raise ValueError(f"compact {self.root} before merging by another key")
-        version = self._write(rows, partition_by)
-        if key and commit["live"]:
+        commit = last | self._write(rows, partition_by) | {"key": list(key)}
+        version = commit["version"]
+        commit["live"] = [*last["live"], version]
+        if batch_id is not None:
+            commit["batch_id"] = batch_id
+        if key and last["live"]:
             keys = self._scan(self.root, [version], rows.schema).select(*key)
             keys = keys if removed is None else keys.unionByName(removed.select(*key))
             keys.distinct().write.parquet(_version_path(self._keys_root, version))
-        self._commit_table(rows.schema, [*commit["live"], version], key, batch_id)
+            commit["changed_bytes"] += self._size(version)
+        self._commit(commit)
+        changed_bytes = commit["changed_bytes"]
+        if changed_bytes and changed_bytes > _CHANGES_TO_COMPACT * self._size(last["live"][0]):
+            self.compact()
 
-    def compact(self, partition_by: Sequence[str] = ()) -> None:
+    def compact(self) -> None:
         """Rewrite the table as a single version, which any Parquet reader can use."""
-        self.replace(self.read(), partition_by)
-
-    def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self._last_batch()
+        self.replace(self.read(), self._required_commit()["partition_by"])
 
     @property
     def _keys_root(self) -> str:
         return f"{self.root}/_changed_keys"
 
-    def _last_batch(self) -> int:
-        return (self.last_commit() or {}).get("batch_id", -1)
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict:
+        version, partition_by = self._next_version(), list(partition_by)
+        rows.write.parquet(_version_path(self.root, version), partitionBy=partition_by)
+        return {"version": version, "schema": rows.schema.jsonValue(), "partition_by": partition_by}
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
-        version = self._next_version()
-        rows.write.parquet(_version_path(self.root, version), partitionBy=list(partition_by))
-        return version
-
-    def _commit_table(
-        self, schema: StructType, live: list[int], key: Sequence[str], batch_id: int | None
-    ) -> None:
-        self._commit(
-            {
-                "version": live[-1],
-                "live": live,
-                "key": list(key),
-                "batch_id": self._last_batch() if batch_id is None else batch_id,
-                "schema": schema.jsonValue(),
-            }
-        )
+    def _size(self, version: int) -> int:
+        return HadoopPath(self.spark, _version_path(self.root, version)).size()
 
     def _scan(self, root: str, versions: Sequence[int], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("version", "integer"))
@@ -161,6 +166,12 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/tables/{name}")
 
+    def replace_together(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several tables and return them. None changes until all have been written."""
+        for make_current in [self.table(name).prepare(rows) for name, rows in tables.items()]:
+            make_current()
+        return [self.table(name).read() for name in tables]
+
     def report(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/reports/{name}")
 

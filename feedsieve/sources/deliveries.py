@@ -48,6 +48,11 @@ def mailed_deliveries(mails: DataFrame) -> DataFrame:
     )
 
 
+def all_deliveries(mails: DataFrame, files: DataFrame) -> DataFrame:
+    """The attachments of the invoice mails together with the dropped files."""
+    return mailed_deliveries(mails).unionByName(dropped_deliveries(files))
+
+
 def with_rows(files: DataFrame, sheet: Column) -> DataFrame:
     """Add the `rows` and `fault` of a reader's result, and `width`, that of the widest row."""
     read = with_columns_once(files.withColumn("_sheet", sheet), {"_sheet": F.col("_sheet")})

@@ -6,41 +6,59 @@ files to list, they can be packed into a Parquet table of those columns, named `
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.operators.skew import Groups, scan_in_order
+from feedsieve.operators.skew import with_row_numbers
 from feedsieve.paths import HadoopPath
-from feedsieve.session import materialize
-from feedsieve.sources.tables import SCHEMAS, stream_parquet
+from feedsieve.session import few_rows, materialize, on_all_cores
+from feedsieve.sources.tables import SCHEMAS, stream_parquet, table_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def is_packed(place: str) -> bool:
+    return str(place).rstrip("/").endswith(".parquet")
+
+
 def read_files(spark: SparkSession, place: str) -> DataFrame:
     """The files of a landing place. Those in subfolders are not part of it."""
-    if _is_packed(place):
-        return spark.read.schema(SCHEMAS["sftp_files"]).parquet(str(place))
+    if is_packed(place):
+        return on_all_cores(spark.read.schema(SCHEMAS["sftp_files"]).parquet(str(place)), "file_id")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(place))
     # Spark lists files of zero bytes but does not scan them, and they must be accounted for too.
-    listed = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.utf8())}))
+    listed = few_rows(spark, zip(files.inputFiles()), "url string")
     scanned = _directly_in(files, place, F.col("_metadata.file_path"))
     times = _directly_in(listed, place, F.col("url")).join(scanned, "file_name", "left")
-    return _with_content(_in_pick_up_order(times), scanned)
+    listing = _in_pick_up_order(times)
+    unscanned = listing.where(F.isnull("landed_at")).withColumn("content", F.lit(b""))
+    return _with_content(listing, scanned).unionByName(unscanned)
 
 
 def read_mail(spark: SparkSession, place: str) -> DataFrame:
     """The landed mail, one RFC 822 message per file, as mail_id, landed_at and content."""
-    if _is_packed(place):
-        return spark.read.schema(SCHEMAS["mail_messages"]).parquet(str(place))
+    if is_packed(place):
+        mails = spark.read.schema(SCHEMAS["mail_messages"]).parquet(str(place))
+        return on_all_cores(mails, "mail_id")
     files = read_files(spark, place)
     return files.select(F.col("file_id").alias("mail_id"), "landed_at", "content")
 
 
+def read_dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_files(spark, table_path(data_dir, "sftp_files"))
+
+
+def read_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_mail(spark, table_path(data_dir, "mail_messages"))
+
+
+def read_master_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_files(spark, table_path(data_dir, "master_files"))
+
+
 def watch_files(spark: SparkSession, place: str, max_files_per_batch: int = 100_000) -> DataFrame:
     """A stream of the files that land in a place. Pass each batch through `with_file_ids`."""
-    if _is_packed(place):
+    if is_packed(place):
         return stream_parquet(spark, str(place), SCHEMAS["sftp_files"])
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
@@ -50,12 +68,8 @@ def watch_files(spark: SparkSession, place: str, max_files_per_batch: int = 100_
 def with_file_ids(files: DataFrame, batch_id: int) -> DataFrame:
     """A micro-batch of `watch_files`. Loose files get ids above those of all earlier batches."""
     if "file_id" in files.columns:
-        return files
-    return _with_content(_in_pick_up_order(files, first_id=(batch_id << 32) + 1), files)
-
-
-def _is_packed(place: str) -> bool:
-    return str(place).rstrip("/").endswith(".parquet")
+        return on_all_cores(files, "file_id")
+    return _with_content(_in_pick_up_order(files, after_id=batch_id << 32), files)
 
 
 def _directly_in(files: DataFrame, folder: str, url: Column) -> DataFrame:
@@ -69,16 +83,11 @@ def _directly_in(files: DataFrame, folder: str, url: Column) -> DataFrame:
     return files.where(depth(url) == depth(root) + 1).withColumn("file_name", name)
 
 
-def _in_pick_up_order(files: DataFrame, first_id: int = 1) -> DataFrame:
+def _in_pick_up_order(files: DataFrame, after_id: int = 0) -> DataFrame:
     """Number the files by modification time, then name, without reading their content."""
-    listing = files.select("file_name", "modificationTime", F.lit(0).alias("folder"))
-    numbered = scan_in_order(
-        listing,
-        Groups.of(listing, "folder"),
-        ["modificationTime", "file_name"],
-        sum_before={"earlier_files": F.lit(1)},
-    ).select(
-        (F.col("earlier_files") + first_id).alias("file_id"),
+    order = ["modificationTime", "file_name"]
+    numbered = with_row_numbers(files.select(order), order, "place").select(
+        (F.col("place") + after_id).alias("file_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "file_name",
     )
@@ -86,6 +95,4 @@ def _in_pick_up_order(files: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def _with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
-    joined = listing.join(files.select("file_name", "content"), "file_name", "left")
-    content = F.coalesce("content", F.lit(b"")).alias("content")
-    return joined.select("file_id", "landed_at", "file_name", content)
+    return listing.join(files, "file_name").select(*listing.columns, "content")
