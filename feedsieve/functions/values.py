@@ -9,6 +9,7 @@ guards each of them.
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -71,6 +72,7 @@ PARSERS = {
 }
 
 
+@functools.cache
 def parsed(field: str) -> Column:
     """What the field's text denotes if it is well-formed, else null."""
     return PARSERS[field](F.col(field))

@@ -1,32 +1,36 @@
-"""Iterated outlier removal (sigma clipping) for many groups at once.
+"""Iterated outlier removal (sigma clipping) for several groups at once.
 
-What is left of a group is always the values between two bounds, so nothing is rewritten: each
-pass is one filtered aggregation, for all unfinished groups together, over a cached table of
-distinct values and their counts. Only one row of sums per group is collected.
+Clipping may take dozens of steps, and a scan for each would be slow. So Spark sums the values up
+in a logarithmic histogram, whose size does not grow with the rows, and the steps are played
+through on its bins. Bins that a limit cuts through are split by another scan. Once every limit
+falls between bins the outcome is exact, which takes a few scans and no shuffle of values.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.session import cached
+from feedsieve.session import few_rows
 
+_BANDS_PER_DOUBLING = 16
+_PARTS_PER_SPLIT = 1024
 # Keeps a value that lies exactly on a limit from being lost to floating-point error.
 _SLACK = 1 + 1e-12
-_RESULT_TYPES = {
-    "value_count": "bigint",
-    "rounds": "int",
-    "kept_count": "bigint",
-    "kept_mean": "double",
-    "upper_limit": "double",
-}
+_RESULT_COLUMNS = (
+    "value_count bigint, rounds int, kept_count bigint, kept_mean double, upper_limit double"
+)
+
+
+class _Outcome(NamedTuple):
+    result: tuple
+    bins_to_split: list[int]
 
 
 def clip_outliers(
@@ -35,85 +39,76 @@ def clip_outliers(
     """Remove values over `deviations` standard deviations from their group's mean until none is.
 
     The groups must be few and their keys not null. Returns for each its value_count, the number
-    of passes that removed something, and kept_count, kept_mean and upper_limit of what is left.
+    of steps that removed something, and kept_count, kept_mean and upper_limit of what is left.
     """
-    spark, keys, aggregates = rows.sparkSession, list(keys), _moment_sums()
-    groups = defaultdict(_Group)
-    with cached(rows.groupBy(*keys, F.col(value).alias("value")).count()) as counts:
-        kept = counts.withColumns({name: F.lit(start) for name, start in _Group().frame().items()})
-        while True:
-            bounds = []
-            for sums in kept.groupBy(keys).agg(*aggregates).collect():
-                key = sums[: len(keys)]
-                if not groups[key].finish_or_narrow(sums, deviations):
-                    bounds.append(dict(zip(keys, key)) | groups[key].frame())
-            if not bounds:
-                break
-            kept = counts.join(spark.createDataFrame(pa.Table.from_pylist(bounds)), keys)
-            kept = kept.where("value BETWEEN low AND high")
-
-    types = dict(rows.select(keys).dtypes) | _RESULT_TYPES
-    results = [(*key, g.value_count, g.removals, *g.result) for key, g in groups.items()]
-    table = pa.table({name: [row[at] for row in results] for at, name in enumerate(types)})
-    return spark.createDataFrame(table, ", ".join(f"{n} {kind}" for n, kind in types.items()))
-
-
-def _moment_sums() -> list[Column]:
-    value, count, scale = F.col("value"), F.col("count"), F.col("scale")
-    offset = value / scale - F.col("pivot") / scale
-    return [
-        F.sum(count).alias("n"),
-        F.sum(count * offset).alias("total"),
-        F.sum(count * offset * offset).alias("squares"),
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-    ]
-
-
-@dataclass
-class _Group:
-    """One group's progress. Its sums are taken about `pivot` and in units of `scale`."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    pivot: float = 0.0
-    scale: float = 1.0
-    value_count: int = 0
-    removals: int = 0
-    result: tuple[int, float, float] | None = None
-
-    def frame(self) -> dict[str, float]:
-        return {"low": self.low, "high": self.high, "pivot": self.pivot, "scale": self.scale}
-
-    def finish_or_narrow(self, sums: Row, deviations: float) -> bool:
-        """Take in the sums of the values within the bounds; true if none of them is an outlier.
-
-        Sums whose squares left the range of a double, or whose pivot was far off the mean, give
-        no reliable deviation. Then only pivot and scale change, and the pass is repeated.
-        """
-        self.value_count = max(self.value_count, sums.n)
-        offset = sums.total / sums.n
-        deviation = math.sqrt(max(0.0, sums.squares / sums.n - offset * offset))
-        low, mean, limit, high = (
-            (self.pivot / self.scale + (offset + step * deviations * deviation)) * self.scale
-            for step in (-_SLACK, 0, 1, _SLACK)
-        )
-        scale = _scale_for(max(abs(sums.least), abs(sums.greatest)))
-        if sums.least == sums.greatest:
-            self.result = (sums.n, sums.least, sums.least)
-        elif scale != self.scale:
-            self.pivot, self.scale = 0.0, scale
-        elif not abs(offset) < 10 * deviation:
-            self.pivot = min(max(mean, sums.least), sums.greatest)
-        elif low <= sums.least and sums.greatest <= high:
-            self.result = (sums.n, mean, limit)
-        else:
-            self.low, self.high, self.pivot = max(low, sums.least), min(high, sums.greatest), mean
-            self.removals += 1
-        return self.result is not None
-
-
-def _scale_for(magnitude: float) -> float:
-    """A power of two in whose units the magnitude can be squared."""
-    exponent = math.frexp(magnitude)[1]
-    return 1.0 if abs(exponent) < 300 else 2.0 ** math.copysign(600, exponent)
+    spark, keys = rows.sparkSession, list(keys)
+    values = rows.select(
+        *keys,
+        F.col(value).alias("value"),
+        F.signum(value).cast("int").alias("sign"),
+        F.zeroifnull(F.floor(F.log2(F.abs(value)) * _BANDS_PER_DOUBLING)).alias("band"),
+    )
+    band = [*keys, "sign", "band"]
+    bins = _histogram(values, band)
+    while True:
+        groups = bins.sort_values("least").groupby(keys)
+        outcomes = {key: _clip(group, deviations) for key, group in groups}
+        cut = [label for outcome in outcomes.values() for label in outcome.bins_to_split]
+        if not cut:
+            break
+        parts = _split(values, band, bins.loc[cut])
+        bins = pd.concat([bins.drop(cut), parts], ignore_index=True)
+    results = [(*key, *outcome.result) for key, outcome in outcomes.items()]
+    return few_rows(spark, results, f"{rows.select(keys).schema.toDDL()}, {_RESULT_COLUMNS}")
+
+
+def _histogram(values: DataFrame, band: list[str], *part: Column) -> pd.DataFrame:
+    # Dividing by a power of two is exact, and keeps the squares of any double in range.
+    unit = F.pow(2.0, F.floor(F.col("band") * 0.9 / _BANDS_PER_DOUBLING))
+    summaries = {
+        "n": F.count("*"),
+        "least": F.min("value"),
+        "greatest": F.max("value"),
+        "centre": F.avg(F.col("value") / unit) * unit,
+        "spread": F.stddev_pop(F.col("value") / unit) * unit,
+    }
+    bins = values.groupBy(*band, *part).agg(*[s.alias(name) for name, s in summaries.items()])
+    return bins.select(*band, *summaries).toArrow().to_pandas()
+
+
+def _split(values: DataFrame, band: list[str], bins: pd.DataFrame) -> pd.DataFrame:
+    ranges = few_rows(
+        values.sparkSession,
+        bins[[*band, "least", "greatest"]].itertuples(index=False),
+        f"{values.select(band).schema.toDDL()}, low double, high double",
+    )
+    inside = values.join(ranges, band).where("value BETWEEN low AND high")
+    part = F.floor(F.expr("(value - low) / (high - low)") * _PARTS_PER_SPLIT)
+    return _histogram(inside, band, F.col("low"), part)
+
+
+def _clip(bins: pd.DataFrame, deviations: float) -> _Outcome:
+    """Clip a group's sorted bins. One that a limit cuts through goes the way of its centre."""
+    n, least, greatest = (bins[name].to_numpy() for name in ("n", "least", "greatest"))
+    centre, spread = bins["centre"].to_numpy().clip(least, greatest), bins["spread"].to_numpy()
+    kept, is_cut, removals = np.arange(len(bins)), np.zeros(len(bins), bool), 0
+    while True:
+        magnitude = max(-least[kept[0]], greatest[kept[-1]])
+        unit = math.ldexp(0.5, math.frexp(magnitude)[1])
+        centres = centre[kept] / unit
+        mean = np.average(centres, weights=n[kept]).clip(centres[0], centres[-1])
+        variances = (centres - mean) ** 2 + (spread[kept] / unit) ** 2
+        reach = deviations * math.sqrt(np.average(variances, weights=n[kept]))
+        low, high = mean - reach * _SLACK, mean + reach * _SLACK
+        starts, ends = least[kept] / unit, greatest[kept] / unit
+        is_cut[kept] |= (starts < low) & (low <= ends) | (starts <= high) & (high < ends)
+        inside = (low <= centres) & (centres <= high)
+        if inside.all():
+            break
+        kept, removals = kept[inside], removals + 1
+
+    # The limits shift a little once the bins are split, so their neighbours are split as well.
+    near_a_cut = np.convolve(is_cut, [1, 1, 1])[1:-1] > 0
+    limits = float(mean) * unit, float(mean + reach) * unit
+    result = int(n.sum()), removals, int(n[kept].sum()), *limits
+    return _Outcome(result, list(bins.index[near_a_cut & (least < greatest)]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -66,20 +67,29 @@ def standard_rules(warnings: Mapping[str, Rule] | None = None) -> list[Rule]:
     The rules of one field exclude each other, so a field gives at most one finding.
     """
     rules = []
-    for field, label in FIELD_LABELS.items():
-        blank = is_blank(field)
-        rules.append(Rule(f"null {label}", ERROR, blank))
-        if field in TYPED_FIELDS:
-            malformed = ~blank & F.isnull(f"{field}_c")
-            rules.append(Rule(f"datatype mismatch - {label}", ERROR, malformed))
+    for field in FIELD_LABELS:
+        rules += _field_rules(field)
         if warnings and field in warnings:
             rules.append(warnings[field])
+    return [*rules, *_master_rules()]
+
+
+@functools.cache
+def _field_rules(field: str) -> tuple[Rule, ...]:
+    blank, label = is_blank(field), FIELD_LABELS[field]
+    filled = Rule(f"null {label}", ERROR, blank)
+    if field not in TYPED_FIELDS:
+        return (filled,)
+    return filled, Rule(f"datatype mismatch - {label}", ERROR, ~blank & F.isnull(f"{field}_c"))
+
+
+@functools.cache
+def _master_rules() -> tuple[Rule, ...]:
     has_pair = F.isnotnull("partner_code_c") & F.isnotnull("warehouse_loc")
-    return [
-        *rules,
+    return (
         Rule("distributor not in master", ERROR, F.isnotnull("cust_name") & ~F.col("name_listed")),
         Rule("partner-location mismatch", ERROR, has_pair & ~F.col("place_listed")),
-    ]
+    )
 
 
 def message(rules: Iterable[Rule]) -> Column:

@@ -154,11 +154,6 @@ def latest_per_invoice(
     return first_per_group(rows, [*key, *within], order)
 
 
-def outcome() -> Column:
-    """The table that a surviving row goes to."""
-    return F.when(F.col("is_valid"), "final").otherwise("error").alias("outcome")
-
-
 def validate_survivors(
     staged: DataFrame,
     masters: Masters,

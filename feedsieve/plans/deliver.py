@@ -38,6 +38,10 @@ _PARCELS = {
 _HEADER_ONLY = f"{','.join(REPORT_HEADER)}\n".encode()
 
 
+class UndeliveredReports(Exception):
+    """Some files of the reports could not be sent."""
+
+
 def deliver_reports(
     warehouse: Warehouse, transports: Mapping[str, Transport], connections: int = 4
 ) -> DataFrame:
@@ -71,6 +75,13 @@ def deliver_reports(
     return current
 
 
+def deliver_or_raise(warehouse: Warehouse, transports: Mapping[str, Transport]) -> None:
+    """Send all that can be sent, then raise `UndeliveredReports` if anything could not."""
+    failed = deliver_reports(warehouse, transports).where("status = 'failed'").count()
+    if failed:
+        raise UndeliveredReports(f"{failed} files were not sent; see the table {DELIVERY_LOG}")
+
+
 def _parcels(spark: SparkSession, report: str, name_pattern: str) -> DataFrame:
     if not HadoopPath(spark, report).exists():
         return few_rows(spark, [], "parcel string, content binary")

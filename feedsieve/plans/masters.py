@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsieve.session import cached
+from feedsieve.session import cached, run_together
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.landing import read_master_files
 from feedsieve.sources.master_editions import (
@@ -17,6 +17,7 @@ from feedsieve.sources.master_editions import (
     accepted_editions,
     audit_editions,
 )
+from feedsieve.sources.tables import Masters
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,16 @@ def load_master(master: MasterFormat, master_files: DataFrame, warehouse: Wareho
         return warehouse.table(master.table).replace(edition)
 
 
+def load_masters(master_files: DataFrame, warehouse: Warehouse) -> Masters:
+    """Load both masters, side by side."""
+    partners, locations = run_together(
+        warehouse.spark,
+        lambda: load_master(PARTNERS, master_files, warehouse),
+        lambda: load_master(LOCATIONS, master_files, warehouse),
+    )
+    return Masters(partners.drop("file_id"), locations.drop("file_id"))
+
+
 def record_partner_history(master_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the accepted partner editions to those seen before, and replace the history table.
 

@@ -7,81 +7,81 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.operators.staging import Layouts, stage_raw_tables
+from feedsieve.operators.staging import stage_raw_tables
 from feedsieve.operators.validation import LoadOptions
 from feedsieve.plans.combine import STAGING_TABLE, write_staging
+from feedsieve.plans.deliver import deliver_or_raise
+from feedsieve.plans.fetch import fetch_files, fetch_mail
 from feedsieve.plans.ingest import ingest
 from feedsieve.plans.load import LoadResult, load_invoices
-from feedsieve.plans.masters import NoAcceptedEdition, load_master
+from feedsieve.plans.masters import NoAcceptedEdition, load_masters
+from feedsieve.plans.publish import publish
 from feedsieve.plans.reports import write_mode_reports
-from feedsieve.schema import CLOSING_TIME, ERROR_COLUMNS, FEED_LAYOUTS, FIELDS
-from feedsieve.session import few_rows, run_together
+from feedsieve.schema import CLOSING_TIME, ERROR_COLUMNS, FIELDS
+from feedsieve.session import few_rows
+from feedsieve.settings import Settings
 from feedsieve.sinks.tables import Warehouse
-from feedsieve.sinks.workbook import Envelope
 from feedsieve.sources.deliveries import all_deliveries
 from feedsieve.sources.landing import read_files, read_mail
-from feedsieve.sources.master_editions import LOCATIONS, PARTNERS
-from feedsieve.sources.tables import Masters, table_path
+from feedsieve.sources.remote import ServerRemote
+from feedsieve.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 _RECORD = ["table_name", "record_no"]
 
 
-def run_nightly(
-    spark: SparkSession,
-    *,
-    master_place: str,
-    mail_place: str,
-    drop_place: str,
-    output_dir: str,
-    options: LoadOptions,
-    layouts: Layouts = FEED_LAYOUTS,
-    strict: bool = False,
-    envelope: Envelope = Envelope(),
-) -> LoadResult:
+def run_nightly(spark: SparkSession, settings: Settings) -> LoadResult:
     """Take the files of three landing places through to the final table and the error reports.
 
-    A stage that fails raises, and the later ones do not start. Every stage commits whole tables
-    that depend only on its input, so a stopped run is restarted by simply running it again.
+    Fetching, publishing and sending happen only if the settings name their servers. A stage that
+    fails raises, and the later ones do not start. Every stage commits whole tables that depend
+    only on its input, so a stopped run is restarted by simply running it again.
     """
-    warehouse = Warehouse(spark, output_dir)
-    master_files = read_files(spark, master_place)
-    partners, locations = run_together(
-        spark,
-        lambda: load_master(PARTNERS, master_files, warehouse),
-        lambda: load_master(LOCATIONS, master_files, warehouse),
-    )
-    deliveries = all_deliveries(read_mail(spark, mail_place), read_files(spark, drop_place))
-    raw_tables = ingest(deliveries, warehouse, options.run_time)
+    warehouse = Warehouse(spark, settings.output_dir)
+    masters = load_masters(read_files(spark, settings.master_place), warehouse)
+    raw_tables = ingest(_deliveries(spark, settings), warehouse, settings.load.run_time)
     staged = write_staging(
-        stage_raw_tables(raw_tables, layouts),
+        stage_raw_tables(raw_tables, settings.feeds),
         warehouse,
         lineage=_RECORD,
         as_sent=["column_names", "cells"],
-        layouts=layouts,
-        strict=strict,
+        layouts=settings.feeds,
+        strict=settings.strict,
     )
-    result = load_invoices(staged, Masters(partners, locations), warehouse, options, _RECORD)
-    write_mode_reports(result.errors, partners, warehouse, envelope)
+    result = load_invoices(staged, masters, warehouse, settings.load, load_order=_RECORD)
+    write_mode_reports(result.errors, masters.partners, warehouse, settings.envelope)
+    if settings.database:
+        publish(warehouse, settings.database)
+    if settings.transports:
+        deliver_or_raise(warehouse, settings.transports)
     return result
 
 
+def _deliveries(spark: SparkSession, settings: Settings) -> DataFrame:
+    if settings.mailbox:
+        fetch_mail(spark, ServerRemote(settings.mailbox), settings.mail_place)
+    if settings.drop_server:
+        fetch_files(spark, ServerRemote(settings.drop_server), settings.drop_place)
+    mails, files = read_mail(spark, settings.mail_place), read_files(spark, settings.drop_place)
+    return all_deliveries(mails, files)
+
+
 def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Do the nightly run, and return each invoice's surviving record as text with its outcome.
 
     There are no rows if a master has no accepted edition, since the run then stops.
     """
     warehouse = Warehouse(spark, output_dir)
+    settings = Settings(
+        master_place=table_path(data_dir, "master_files"),
+        mail_place=table_path(data_dir, "mail_messages"),
+        drop_place=table_path(data_dir, "sftp_files"),
+        output_dir=warehouse.root,
+        load=LoadOptions(CLOSING_TIME),
+    )
     try:
-        result = run_nightly(
-            spark,
-            master_place=table_path(data_dir, "master_files"),
-            mail_place=table_path(data_dir, "mail_messages"),
-            drop_place=table_path(data_dir, "sftp_files"),
-            output_dir=warehouse.root,
-            options=LoadOptions(CLOSING_TIME),
-        )
+        result = run_nightly(spark, settings)
     except NoAcceptedEdition as missing:
         log.error("the run stopped: no edition of %s was accepted", missing)
         texts = ", ".join(f"{name} string" for name in ("outcome", *ERROR_COLUMNS))

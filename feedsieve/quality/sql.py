@@ -512,3 +512,18 @@ outcomes AS (
 SELECT *, (coalesce(fixed_at::DATE, DATE '2025-01-01') - first_rejected_at::DATE)::INT AS age_days
 FROM outcomes
 """
+
+ORPHANED_POSTED_INVOICES = """
+FROM (
+    SELECT partner_code, cust_name, warehouse_loc, count(*) AS invoice_count,
+        fsum(price_amt) AS total_amount, max(invoice_dt) AS last_invoice_dt,
+        EXISTS (FROM partner_master WHERE distributor_name = cust_name) AS name_listed,
+        EXISTS (
+            FROM location_master m
+            WHERE m.partner_code = p.partner_code AND location_name = warehouse_loc
+        ) AS place_listed
+    FROM posted_invoices p
+    GROUP BY partner_code, cust_name, warehouse_loc
+)
+WHERE NOT name_listed OR NOT place_listed
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from feedsieve.plans import archive, ingest
 from feedsieve.quality.deliveries import raw_table_catalog
 from feedsieve.schema import CLOSING_TIME
-from feedsieve.sources.deliveries import dropped_deliveries
-from feedsieve.sources.landing import read_files
+from feedsieve.sources.deliveries import all_deliveries, dropped_deliveries
+from feedsieve.sources.landing import read_files, read_mail
 from feedsieve.streaming.files import stream_file_ingest
 from tests.support import plain
 from tests.support.compare import assert_same_rows
@@ -126,8 +126,8 @@ def test_loose_mail_and_files_are_tagged_with_their_source(spark, tmp_path, ware
     (tmp_path / "mail" / "1.eml").write_bytes(bytes(sent))
     (tmp_path / "drop" / "b.txt").write_bytes(b"x\ndropped")
 
-    deliveries = ingest.all_deliveries(spark, str(tmp_path / "mail"), str(tmp_path / "drop"))
-    raw = ingest.ingest(deliveries, warehouse, CLOSING_TIME)
+    landed = read_mail(spark, str(tmp_path / "mail")), read_files(spark, str(tmp_path / "drop"))
+    raw = ingest.ingest(all_deliveries(*landed), warehouse, CLOSING_TIME)
 
     assert_same_rows(
         raw.select("table_name", "source", "cells"),
