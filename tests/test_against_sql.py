@@ -10,6 +10,7 @@ from feedsieve.quality import (
     deliveries,
     duplicates,
     findings,
+    master_changes,
     masters,
     posted,
     profiles,
@@ -56,6 +57,7 @@ SQL_OF = {
     masters.unknown_distributors: quality_sql.UNKNOWN_DISTRIBUTORS,
     masters.unlisted_partner_locations: quality_sql.UNLISTED_PARTNER_LOCATIONS,
     masters.name_code_conflicts: quality_sql.NAME_CODE_CONFLICTS,
+    master_changes.orphaned_posted_invoices: quality_sql.ORPHANED_POSTED_INVOICES,
     posted.invoice_totals_rollup: quality_sql.INVOICE_TOTALS_ROLLUP,
     posted.top_distributors_by_location: quality_sql.TOP_DISTRIBUTORS_BY_LOCATION,
     posted.suspected_double_billing: quality_sql.SUSPECTED_DOUBLE_BILLING,
