@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import importlib
 import inspect
 import logging
@@ -14,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsieve import learning, plans, quality, repair, streaming
-from feedsieve.plans.deliver import deliver_or_raise
 from feedsieve.plans.nightly import run_nightly
 from feedsieve.session import session_builder
 from feedsieve.settings import Settings
@@ -55,10 +53,9 @@ def _parser() -> argparse.ArgumentParser:
 
     nightly = command("nightly", _nightly)
     nightly.add_argument("settings", type=_settings, help="the TOML file of the installation")
-    nightly.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-
-    deliver = command("deliver", _deliver)
-    deliver.add_argument("settings", type=_settings, help="the TOML file of the installation")
+    start = nightly.add_mutually_exclusive_group()
+    start.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
+    start.add_argument("--resume", action="store_true", help="go on with the last run")
 
     query = command("query", _query)
     query.add_argument("name", help="one of those that `list` shows")
@@ -86,16 +83,8 @@ def _spark() -> SparkSession:
 
 def _nightly(options: argparse.Namespace) -> None:
     """Load the masters and deliveries, validate them and report the errors."""
-    settings = options.settings
-    if options.run_time:
-        load = dataclasses.replace(settings.load, run_time=options.run_time)
-        settings = dataclasses.replace(settings, load=load)
-    run_nightly(_spark(), settings)
-
-
-def _deliver(options: argparse.Namespace) -> None:
-    """Send the files of the last run's reports that have not arrived yet."""
-    deliver_or_raise(Warehouse(_spark(), options.settings.output_dir), options.settings.transports)
+    settings = options.settings.at(options.run_time) if options.run_time else options.settings
+    run_nightly(_spark(), settings, options.resume)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -2,7 +2,7 @@
 
 Spark's CSV reader wants one schema for all files and repairs what it cannot read. Deliveries
 each bring their own header, often arrive inside a mail, and must be refused whole if they are
-broken, so they are split from their bytes instead. All quantifiers are possessive: matching
+broken, so they are split from their bytes instead. All repeated groups are possessive: matching
 takes linear time and constant stack however long a field is.
 """
 
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.logic import bind
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")){_BARE_TEXT}'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_LINE_END = r"\r?+(?:\n|\z)"
+# A quote opens a field only at the field's start. Anywhere else it is an ordinary character.
+_OPENING_QUOTE, _ORDINARY_QUOTE = r'(?<![^,\n])"', r'(?<=[^,\n])"'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_QUOTES = rf'{_OPENING_QUOTE}{_QUOTED_TEXT}"|{_ORDINARY_QUOTE}'
+_QUOTES_ON_ONE_LINE = rf'{_OPENING_QUOTE}(?:[^"\n]+|"")*+"|{_ORDINARY_QUOTE}'
+_RECORD = rf'(?:[^"\r\n]+|{_QUOTES}|\r(?!\n))*+'
 
 
 def read_delimited(content: Column) -> Column:
@@ -37,28 +38,39 @@ def read_delimited(content: Column) -> Column:
         return F.struct(rows.alias("rows"), fault.alias("fault"))
 
     def split(text: Column) -> Column:
-        rows = F.when(_quotes_are_closed(text), F.transform(split_records(text), split_fields))
+        rows = F.transform(split_records(text), split_fields)
         return bind(rows, lambda bound: checked(text, bound))
 
-    return bind(_decode_utf8(content), split)
+    return bind(decode_utf8(content), split)
 
 
-def _decode_utf8(content: Column) -> Column:
+def decode_utf8(content: Column) -> Column:
     """The bytes as text without a byte order mark; null if they are not UTF-8."""
     return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^\x{FEFF}", "")
 
 
-def _quotes_are_closed(text: Column) -> Column:
+def quotes_are_closed(text: Column) -> Column:
     """Whether every field that opens a quote also closes it."""
-    return ~text.contains('"') | text.rlike(rf"^(?:{_RECORD}\r?+\n)*+{_RECORD}\r?+\z")
+    return _all_quotes_match(text, _QUOTES)
+
+
+def first_record(text: Column) -> Column:
+    """The first record with its line end; '' if there is none, or if it leaves a quote open."""
+    return F.regexp_extract(_with_line_end(text), rf"^(?:[ \t]*+\r?\n)*+({_RECORD}\r?\n)", 1)
 
 
 def split_records(text: Column) -> Column:
-    """The records as written, without line ends. Lines of only spaces and tabs are none."""
-    lines = F.when(
-        text.contains('"'), F.regexp_extract_all(text, F.lit(rf"\G({_RECORD}){_LINE_END}"))
-    ).otherwise(F.split(text, r"\r?\n|\r\z"))
-    return F.filter(lines, lambda line: F.ltrim(line, F.lit(" \t")) != "")
+    """The records as written, without line ends; null if a quote is left open.
+
+    Lines of only spaces and tabs are no records. Most files have no line break inside quotes, and
+    are simply split into lines.
+    """
+    ended = _with_line_end(text)
+    lines = F.split(F.replace(ended, F.lit("\r\n"), F.lit("\n")), "\n")
+    records = F.when(_all_quotes_match(text, _QUOTES_ON_ONE_LINE), lines).when(
+        quotes_are_closed(text), F.regexp_extract_all(ended, F.lit(rf"\G({_RECORD})\r?\n"))
+    )
+    return F.filter(records, lambda record: F.ltrim(record, F.lit(" \t")) != "")
 
 
 def split_fields(record: Column) -> Column:
@@ -71,6 +83,14 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def _all_quotes_match(text: Column, pattern: str) -> Column:
+    return ~text.contains('"') | text.rlike(rf'^(?:[^"]+|{pattern})*+\z')
+
+
+def _with_line_end(text: Column) -> Column:
+    return F.concat(text, F.lit("\n"))
+
+
 def _unquote(field: Column) -> Column:
     pattern = rf'(?s)^"({_QUOTED_TEXT})"(.*)'
     inside = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))

@@ -21,21 +21,25 @@ def column_names(header: Column) -> Column:
         placeholder = F.concat(F.lit("Unnamed: "), position.cast("string"))
         return F.when(is_blank(cell), placeholder).otherwise(cell)
 
-    def names(labels: Column) -> Column:
-        def name(text: Column, position: Column) -> Column:
+    def numbered(labels: Column) -> Column:
+        def with_number(text: Column, position: Column) -> Column:
             repeats = position - F.size(F.array_remove(F.slice(labels, F.lit(1), position), text))
-            suffix = F.when(F.array_position(labels, text) <= position, repeats.cast("string"))
-            return F.replace(strip(F.concat_ws(".", text, suffix)), F.lit(" "), F.lit("_"))
+            return F.concat_ws(".", text, F.nullifzero(repeats).cast("string"))
 
-        return F.transform(labels, name)
+        all_differ = F.size(F.array_distinct(labels)) == F.size(labels)
+        return F.when(all_differ, labels).otherwise(F.transform(labels, with_number))
 
-    return bind(F.transform(header, label), names)
+    labels = bind(F.transform(header, label), numbered)
+    return F.transform(labels, lambda text: F.replace(strip(text), F.lit(" "), F.lit("_")))
 
 
 def kept_positions(names: Column) -> Column:
     """The positions, from 0, of the columns that are kept: the first of each name."""
-    first_positions = F.transform(names, lambda name: F.array_position(names, name) - 1)
-    return F.array_distinct(first_positions).cast("array<int>")
+
+    def if_first(name: Column, position: Column) -> Column:
+        return F.when(~F.array_contains(F.slice(names, F.lit(1), position), name), position)
+
+    return F.array_compact(F.transform(names, if_first))
 
 
 def position_of(names: Column, wanted: Column) -> Column:

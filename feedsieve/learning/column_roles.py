@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.functions.text import clean_cell
-from feedsieve.operators.staging import Layouts, folded_names, with_positions
+from feedsieve.operators.staging import Layouts, with_positions
 from feedsieve.schema import FEED_LAYOUTS, FIELDS
 from feedsieve.session import materialize
 from feedsieve.sinks.tables import Warehouse
@@ -65,7 +65,7 @@ def field_positions(raw_rows: DataFrame, layouts: Layouts) -> DataFrame:
     )
     single = deliveries.where("single").withColumn("feed_no", F.explode("feeds"))
     positions = [f"{field}_at" for field in FIELDS]
-    located = with_positions(single, folded_names(layouts), FIELDS, layouts).dropna(subset=positions)
+    located = with_positions(single, FIELDS, layouts).dropna(subset=positions)
     return located.select("delivery_id", "feed_no", F.array(*positions).alias("positions"))
 
 

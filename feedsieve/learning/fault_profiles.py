@@ -44,7 +44,9 @@ def cluster_partner_faults(spark: SparkSession, data_dir: str, clusters: int = 5
     """Each partner's fault shares and k-means cluster. Logs each cluster's size and mean shares."""
     partners = fault_shares(read_staged(spark, data_dir), read_masters(spark, data_dir))
     partners = materialize(partners, "fault-shares")
-    if partners.isEmpty():
+    profile = F.struct(*SHARES)
+    [profiles_differ] = partners.select(F.min(profile) < F.max(profile)).first()
+    if not profiles_differ:
         return partners.withColumn("cluster_no", F.lit(0))
     points = partners.withColumn("features", array_to_vector(F.array(*SHARES)))
     k_means = KMeans(k=clusters, maxIter=100, seed=1, predictionCol="cluster_no")

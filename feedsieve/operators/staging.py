@@ -6,6 +6,7 @@ branch per feed or per file, and no shuffle.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,11 @@ from feedsieve.schema import FEED_LAYOUTS, FIELDS, STAGING_WIDTHS, FeedLayout
 Layouts = Sequence[FeedLayout]
 
 
-def by_feed(layouts: Layouts, value: Callable[[FeedLayout], object]) -> Column:
-    """A constant, or a list of constants, chosen by the row's feed_no; null for other feeds."""
-    entries = [F.lit(part) for layout in layouts for part in (layout.feed_no, value(layout))]
-    return F.try_element_at(F.create_map(*entries), F.col("feed_no"))
+def by_feed(layouts: Layouts, items: Callable[[FeedLayout], list], kind: str = "string") -> Column:
+    """A constant array, of the type `kind`, chosen by the row's feed_no; null for other feeds."""
+    entries = json.dumps([{"feed_no": feed.feed_no, "items": items(feed)} for feed in layouts])
+    table = F.from_json(F.lit(entries), f"array<struct<feed_no int, items array<{kind}>>>")
+    return F.try_element_at(F.map_from_entries(table), F.col("feed_no"))
 
 
 def has_layout(layouts: Layouts) -> Column:
@@ -35,27 +37,36 @@ def feed_of_table(table_name: Column, layouts: Layouts = FEED_LAYOUTS) -> Column
     return F.coalesce(*[F.when(padded.startswith(f"{f.table}_"), f.feed_no) for f in layouts])
 
 
-def folded_names(layouts: Layouts) -> Column:
-    """The lower-cased column names of the row's `header`.
+def agreed_names(layouts: Layouts) -> Column:
+    """The lower-cased column names of the row's feed: those of the seven fields, then the extras."""
+    return by_feed(layouts, lambda feed: [name.lower() for name in feed.roles.values()])
 
-    Most headers are exactly the agreed one. Their names are a constant, found by one comparison.
-    """
-    agreed = by_feed(layouts, lambda feed: list(feed.roles.values()))
-    agreed_names = by_feed(layouts, lambda feed: [name.lower() for name in feed.roles.values()])
-    own_names = F.transform(column_names(F.col("header")), lambda name: F.lower(name))
-    return F.when(F.col("header") == agreed, agreed_names).otherwise(own_names)
+
+def folded_names(header: Column) -> Column:
+    """The lower-cased column names of a header as it was sent."""
+    return _lower_all(column_names(header))
 
 
 def with_positions(
-    records: DataFrame, names: Column, roles: Sequence[str], layouts: Layouts
+    records: DataFrame,
+    roles: Sequence[str],
+    layouts: Layouts,
+    header: str = "header",
+    names_of: Callable[[Column], Column] = folded_names,
 ) -> DataFrame:
-    """Add `<role>_at`: where the lower-cased `names` have the feed's column for each role."""
+    """Add `<role>_at`: where the row's `header` has the feed's column for each role.
+
+    Most headers are exactly the agreed one. Their lower-cased names are a constant, found by one
+    comparison, and only the others go through `names_of`.
+    """
+    as_agreed = F.col(header) == by_feed(layouts, lambda feed: list(feed.roles.values()))
+    names = F.when(as_agreed, agreed_names(layouts)).otherwise(names_of(F.col(header)))
     wanted = by_feed(layouts, lambda feed: [_folded(feed.roles.get(role)) for role in roles])
-    located = records.withColumns({"_names": names, "_wanted": wanted.cast("array<string>")})
     positions = {
         f"{role}_at": position_of(F.col("_names"), F.col("_wanted")[index])
         for index, role in enumerate(roles)
     }
+    located = records.withColumns({"_names": names, "_wanted": wanted})
     return with_columns_once(located, positions).drop("_names", "_wanted")
 
 
@@ -63,8 +74,8 @@ def with_role_cells(
     raw_rows: DataFrame, roles: Sequence[str], layouts: Layouts = FEED_LAYOUTS
 ) -> DataFrame:
     """Add the cleaned cell of each role to rows of feed_no, header and cells; null if absent."""
-    located = with_positions(raw_rows, folded_names(layouts), roles, layouts)
-    return with_columns_once(located, {role: clean_cell(_cell_of(role)) for role in roles})
+    as_sent = with_columns_once(with_positions(raw_rows, roles, layouts), _cells_of(roles))
+    return with_columns_once(as_sent, {role: clean_cell(F.col(role)) for role in roles})
 
 
 def stage_raw_rows(raw_rows: DataFrame, layouts: Layouts = FEED_LAYOUTS) -> DataFrame:
@@ -80,20 +91,20 @@ def stage_raw_tables(raw_tables: DataFrame, layouts: Layouts = FEED_LAYOUTS) ->
     records = with_columns_once(
         raw_tables, {"feed_no": feed_of_table(F.col("table_name"), layouts)}
     )
-    names = F.transform("column_names", lambda name: F.lower(name))
-    return (
-        with_positions(records, names, FIELDS, layouts)
-        .withColumns({field: _cell_of(field) for field in FIELDS})
-        .withColumn("set_aside", _obstacle(layouts))
-    )
+    located = with_positions(records, FIELDS, layouts, "column_names", _lower_all)
+    return located.withColumns(_cells_of(FIELDS)).withColumn("set_aside", _obstacle(layouts))
 
 
 def _folded(name: str | None) -> str | None:
     return name and name.lower()
 
 
-def _cell_of(role: str) -> Column:
-    return F.get("cells", F.col(f"{role}_at"))
+def _lower_all(names: Column) -> Column:
+    return F.transform(names, lambda name: F.lower(name))
+
+
+def _cells_of(roles: Sequence[str]) -> dict[str, Column]:
+    return {role: F.get("cells", F.col(f"{role}_at")) for role in roles}
 
 
 def _obstacle(layouts: Layouts) -> Column:

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import re
+import urllib.parse
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(url: str) -> str:
+    """The path under which Spark's readers, which expand patterns, find just the file at `url`."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", urllib.parse.unquote(url))
+
+
 class HadoopPath:
     """A file or folder, resolved with the session's Hadoop settings and credentials."""
 
@@ -41,7 +50,7 @@ class HadoopPath:
 
     def write_text(self, text: str) -> None:
         """Create the file so that it appears complete or not at all."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
@@ -53,3 +62,8 @@ class HadoopPath:
     def remove_at_exit(self) -> None:
         """Remove a scratch folder that this application made, once the application ends."""
         self._fs.deleteOnExit(self._path)
+
+    def remove_early(self) -> None:
+        """Remove now what `remove_at_exit` would remove later. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)

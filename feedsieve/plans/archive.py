@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from feedsieve.functions.delimited import read_delimited
 from feedsieve.functions.file_names import is_delimited, is_workbook, name_or_default
 from feedsieve.schema import CLOSING_TIME
-from feedsieve.session import cached
 from feedsieve.sinks.tables import Warehouse
-from feedsieve.sources.deliveries import padded, with_rows
+from feedsieve.sources.deliveries import (
+    dropped_deliveries,
+    numbered_records,
+    padded,
+    read_deliveries,
+)
 from feedsieve.sources.landing import read_dropped_files, read_mailbox
 from feedsieve.sources.mail import attachments_of
 from feedsieve.sources.workbook import read_sheet
@@ -22,17 +26,14 @@ def archive_records(files: DataFrame, sheet: Column, warehouse: Warehouse, name:
     The header is record 0, all records of a file are equally wide, and empty cells are null.
     Unreadable files go to `<name>_quarantine` with their reason.
     """
-    readable = F.isnull("fault")
-    read = with_rows(files, sheet).withColumn("content", F.when(~readable, F.col("content")))
-    with cached(read):
-        unreadable = read.where(~readable).select(*files.columns, F.col("fault").alias("reason"))
-        warehouse.table(f"{name}_quarantine").replace(unreadable)
-        records = read.where(readable).select("file_id", "width", F.posexplode("rows"))
-        cells = F.transform(padded(F.col("col"), F.col("width")), lambda c: F.when(c != "", c))
-        record_no = F.col("pos").cast("bigint").alias("record_no")
-        return warehouse.table(name).replace(
-            records.select("file_id", record_no, cells.alias("cells"))
-        )
+    intake = read_deliveries(dropped_deliveries(files), CLOSING_TIME, sheet)
+    file_id = F.col("source_id").alias("file_id")
+    cells = F.transform(padded(F.col("record"), F.col("width")), lambda c: F.when(c != "", c))
+    records = numbered_records(intake.pieces).select(file_id, "record_no", cells.alias("cells"))
+    unreadable = intake.files.where("status = 'unreadable'")
+    quarantine = unreadable.select(file_id, "file_name", "content", "reason")
+    archive, _ = warehouse.replace_together({name: records, f"{name}_quarantine": quarantine})
+    return archive
 
 
 def parse_delimited_files(

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from feedsieve.operators.skew import lookup_join
 from feedsieve.schema import CLOSING_TIME
-from feedsieve.session import cached
+from feedsieve.session import run_together
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.deliveries import (
     DELIVERY_ID,
+    Intake,
     all_deliveries,
     cleaned_records,
     dropped_deliveries,
+    has_failed,
     mailed_deliveries,
     read_deliveries,
 )
@@ -32,42 +34,36 @@ RAW_TABLES, AUDIT_TABLE, QUARANTINE_TABLE = "raw", "intake_audit", "quarantined_
 AUDIT_COLUMNS = (*DELIVERY_ID, "file_name", "status", "table_name", "record_count")
 
 
-def judge_deliveries(deliveries: DataFrame, run_time: datetime) -> DataFrame:
-    """The deliveries, read. Only those that go to quarantine keep their content."""
-    failed = F.col("status").isin("unreadable", "too_long")
-    files = read_deliveries(deliveries, run_time)
-    return files.withColumn("content", F.when(failed, F.col("content")))
-
-
 def audit_rows(files: DataFrame) -> DataFrame:
     return files.select(*AUDIT_COLUMNS, "reason")
 
 
 def quarantined_files(files: DataFrame) -> DataFrame:
-    failed = files.where(F.isnotnull("content"))
+    """The failed files. A large one is listed without content, and stays where it landed."""
+    failed = files.where(has_failed())
     return failed.select(*DELIVERY_ID, "file_name", "status", "reason", "content")
 
 
-def standing_files(files: DataFrame, audit: DataFrame) -> DataFrame:
-    """The last loaded file of each table name.
+def standing_pieces(intake: Intake) -> DataFrame:
+    """The pieces of the last loaded file of each table name.
 
-    The audit tells which names came more than once, so the files' records need not be shuffled.
+    Only the names that came more than once are looked up, so records need not be shuffled.
     """
     loaded, delivery = F.col("status") == "loaded", F.struct(*DELIVERY_ID)
     repeated = (
-        audit.where(loaded)
+        intake.files.where(loaded)
         .groupBy("table_name")
         .agg(F.max(delivery).alias("last"), F.count("*").alias("files"))
         .where("files > 1")
     )
-    compared = lookup_join(files.where(loaded), repeated, ["table_name"], "left")
+    compared = lookup_join(intake.pieces.where(loaded), repeated, ["table_name"], "left")
     return compared.where(F.isnull("last") | (F.col("last") == delivery))
 
 
 def write_audit(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the audit table and the quarantine, log the counts, and return the audit."""
-    warehouse.table(QUARANTINE_TABLE).replace(quarantined_files(files))
-    audit = warehouse.table(AUDIT_TABLE).replace(audit_rows(files))
+    tables = {AUDIT_TABLE: audit_rows(files), QUARANTINE_TABLE: quarantined_files(files)}
+    audit, _ = warehouse.replace_together(tables)
     log.info("files by status: %s", dict(audit.groupBy("status").count().collect()))
     return audit
 
@@ -78,10 +74,12 @@ def ingest(deliveries: DataFrame, warehouse: Warehouse, run_time: datetime) -> D
     A sound file replaces the table of its name, and all tables change in one commit. Any other
     file is listed in the audit and leaves the older table in place.
     """
-    raw = warehouse.table(RAW_TABLES)
-    with cached(judge_deliveries(deliveries, run_time)) as files:
-        standing = standing_files(files, write_audit(files, warehouse))
-        raw.merge(cleaned_records(standing), ["table_name"])
+    raw, intake = warehouse.table(RAW_TABLES), read_deliveries(deliveries, run_time)
+    run_together(
+        warehouse.spark,
+        lambda: raw.merge(cleaned_records(standing_pieces(intake)), ["table_name"]),
+        lambda: write_audit(intake.files, warehouse),
+    )
     return raw.read()
 
 
@@ -108,8 +106,8 @@ def file_intake_audit(
 ) -> DataFrame:
     """Account for every mailed or dropped file, and quarantine the unreadable and overlong ones."""
     deliveries = all_deliveries(read_mailbox(spark, data_dir), read_dropped_files(spark, data_dir))
-    with cached(judge_deliveries(deliveries, CLOSING_TIME).drop("rows")) as files:
-        return write_audit(files, Warehouse(spark, output_dir)).select(*AUDIT_COLUMNS)
+    files = read_deliveries(deliveries, CLOSING_TIME).files
+    return write_audit(files, Warehouse(spark, output_dir)).select(*AUDIT_COLUMNS)
 
 
 def _records(raw: DataFrame, id_name: str) -> DataFrame:

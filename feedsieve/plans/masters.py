@@ -42,18 +42,22 @@ def load_master(master: MasterFormat, master_files: DataFrame, warehouse: Wareho
             log.warning("%d refused editions are listed in %s_editions", refused, master.table)
         if newest is None:
             raise NoAcceptedEdition(master.file_name)
-        edition = rows.where(F.col("file_id") == newest).select("file_id", *master.columns)
-        return warehouse.table(master.table).replace(edition)
+        return warehouse.table(master.table).replace(master.entries(rows, newest))
 
 
-def load_masters(master_files: DataFrame, warehouse: Warehouse) -> Masters:
+def load_masters(master_files: DataFrame, warehouse: Warehouse) -> None:
     """Load both masters, side by side."""
-    partners, locations = run_together(
+    run_together(
         warehouse.spark,
         lambda: load_master(PARTNERS, master_files, warehouse),
         lambda: load_master(LOCATIONS, master_files, warehouse),
     )
-    return Masters(partners.drop("file_id"), locations.drop("file_id"))
+
+
+def stored_masters(warehouse: Warehouse) -> Masters:
+    """The masters as they were last loaded."""
+    tables = (warehouse.table(m.table).read().select(*m.columns) for m in (PARTNERS, LOCATIONS))
+    return Masters(*tables)
 
 
 def record_partner_history(master_files: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.operators.staging import stage_raw_tables
 from feedsieve.operators.validation import LoadOptions
+from feedsieve.paths import HadoopPath
 from feedsieve.plans.combine import STAGING_TABLE, write_staging
 from feedsieve.plans.deliver import deliver_or_raise
 from feedsieve.plans.fetch import fetch_files, fetch_mail
-from feedsieve.plans.ingest import ingest
-from feedsieve.plans.load import LoadResult, load_invoices
-from feedsieve.plans.masters import NoAcceptedEdition, load_masters
+from feedsieve.plans.ingest import RAW_TABLES, ingest
+from feedsieve.plans.load import ERROR_TABLE, FINAL_TABLE, load_invoices
+from feedsieve.plans.masters import NoAcceptedEdition, load_masters, stored_masters
 from feedsieve.plans.publish import publish
 from feedsieve.plans.reports import write_mode_reports
 from feedsieve.schema import CLOSING_TIME, ERROR_COLUMNS, FIELDS
-from feedsieve.session import few_rows
+from feedsieve.session import few_rows, scratch_scope
 from feedsieve.settings import Settings
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.deliveries import all_deliveries
@@ -31,40 +33,88 @@ log = logging.getLogger(__name__)
 _RECORD = ["table_name", "record_no"]
 
 
-def run_nightly(spark: SparkSession, settings: Settings) -> LoadResult:
+def run_nightly(spark: SparkSession, settings: Settings, resume: bool = False) -> None:
     """Take the files of three landing places through to the final table and the error reports.
 
     Fetching, publishing and sending happen only if the settings name their servers. A stage that
-    fails raises, and the later ones do not start. Every stage commits whole tables that depend
-    only on its input, so a stopped run is restarted by simply running it again.
+    fails raises, and the later ones do not start. Each stage reads stored tables and commits whole
+    ones, so a new run after a stop loses and doubles no row. With `resume` the last run goes on
+    instead, at its own run time: it repeats no finished stage and sends no report twice.
     """
     warehouse = Warehouse(spark, settings.output_dir)
-    masters = load_masters(read_files(spark, settings.master_place), warehouse)
-    raw_tables = ingest(_deliveries(spark, settings), warehouse, settings.load.run_time)
-    staged = write_staging(
-        stage_raw_tables(raw_tables, settings.feeds),
+    runs = warehouse.runs("nightly")
+    if not (resume and runs.exists()):
+        with runs.new_version() as run:
+            HadoopPath(spark, f"{run}/run_time").write_text(settings.load.run_time.isoformat())
+    run = runs.current_path()
+    settings = settings.at(datetime.fromisoformat(HadoopPath(spark, f"{run}/run_time").read_text()))
+    for name, stage in _STAGES.items():
+        finished = HadoopPath(spark, f"{run}/{name}.finished")
+        if not finished.exists():
+            log.info("stage: %s", name)
+            with scratch_scope():
+                stage(warehouse, settings)
+            finished.write_text("")
+
+
+def _masters(warehouse: Warehouse, settings: Settings) -> None:
+    load_masters(read_files(warehouse.spark, settings.master_place), warehouse)
+
+
+def _fetch(warehouse: Warehouse, settings: Settings) -> None:
+    if settings.mailbox:
+        fetch_mail(warehouse.spark, ServerRemote(settings.mailbox), settings.mail_place)
+    if settings.drop_server:
+        fetch_files(warehouse.spark, ServerRemote(settings.drop_server), settings.drop_place)
+
+
+def _ingest(warehouse: Warehouse, settings: Settings) -> None:
+    mails = read_mail(warehouse.spark, settings.mail_place)
+    files = read_files(warehouse.spark, settings.drop_place, leave_large=True)
+    ingest(all_deliveries(mails, files), warehouse, settings.load.run_time)
+
+
+def _combine(warehouse: Warehouse, settings: Settings) -> None:
+    write_staging(
+        stage_raw_tables(warehouse.table(RAW_TABLES).read(), settings.feeds),
         warehouse,
         lineage=_RECORD,
         as_sent=["column_names", "cells"],
         layouts=settings.feeds,
         strict=settings.strict,
     )
-    result = load_invoices(staged, masters, warehouse, settings.load, load_order=_RECORD)
-    write_mode_reports(result.errors, masters.partners, warehouse, settings.envelope)
+
+
+def _load(warehouse: Warehouse, settings: Settings) -> None:
+    staged = warehouse.table(STAGING_TABLE).read()
+    load_invoices(staged, stored_masters(warehouse), warehouse, settings.load, load_order=_RECORD)
+
+
+def _report(warehouse: Warehouse, settings: Settings) -> None:
+    errors = warehouse.table(ERROR_TABLE).read()
+    write_mode_reports(errors, stored_masters(warehouse).partners, warehouse, settings.envelope)
+
+
+def _publish(warehouse: Warehouse, settings: Settings) -> None:
     if settings.database:
         publish(warehouse, settings.database)
+
+
+def _deliver(warehouse: Warehouse, settings: Settings) -> None:
     if settings.transports:
         deliver_or_raise(warehouse, settings.transports)
-    return result
 
 
-def _deliveries(spark: SparkSession, settings: Settings) -> DataFrame:
-    if settings.mailbox:
-        fetch_mail(spark, ServerRemote(settings.mailbox), settings.mail_place)
-    if settings.drop_server:
-        fetch_files(spark, ServerRemote(settings.drop_server), settings.drop_place)
-    mails, files = read_mail(spark, settings.mail_place), read_files(spark, settings.drop_place)
-    return all_deliveries(mails, files)
+_STAGES = {
+    "masters": _masters,
+    "fetch": _fetch,
+    "ingest": _ingest,
+    "combine": _combine,
+    "load": _load,
+    "report": _report,
+    "publish": _publish,
+    "deliver": _deliver,
+}
 
 
 def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,12 +131,16 @@ def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
         load=LoadOptions(CLOSING_TIME),
     )
     try:
-        result = run_nightly(spark, settings)
+        run_nightly(spark, settings)
     except NoAcceptedEdition as missing:
         log.error("the run stopped: no edition of %s was accepted", missing)
         texts = ", ".join(f"{name} string" for name in ("outcome", *ERROR_COLUMNS))
         return few_rows(spark, [], f"table_name string, record_no bigint, {texts}")
-    accepted = warehouse.table(STAGING_TABLE).read().join(result.final, _RECORD, "left_semi")
-    errors = result.errors.select(*_RECORD, F.lit("error").alias("outcome"), *ERROR_COLUMNS)
-    final = accepted.select(*_RECORD, F.lit("final").alias("outcome"), *FIELDS)
-    return errors.unionByName(final, allowMissingColumns=True)
+    staged, final, errors = (
+        warehouse.table(name).read() for name in (STAGING_TABLE, FINAL_TABLE, ERROR_TABLE)
+    )
+    accepted = staged.join(final, _RECORD, "left_semi")
+    return errors.select(*_RECORD, F.lit("error").alias("outcome"), *ERROR_COLUMNS).unionByName(
+        accepted.select(*_RECORD, F.lit("final").alias("outcome"), *FIELDS),
+        allowMissingColumns=True,
+    )

@@ -24,7 +24,7 @@ LATE_AFTER_DAYS = 30
 def raw_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery behind each raw table, and how much earlier files of that name had loaded."""
     deliveries = all_deliveries(read_mailbox(spark, data_dir), read_dropped_files(spark, data_dir))
-    loaded = read_deliveries(deliveries, CLOSING_TIME).where(F.col("status") == "loaded")
+    loaded = read_deliveries(deliveries, CLOSING_TIME).files.where(F.col("status") == "loaded")
     tables = loaded.groupBy("table_name").agg(
         F.max(F.struct(*DELIVERY_ID, "file_name", "record_count")).alias("last"),
         F.count("*").alias("files"),

@@ -49,7 +49,7 @@ def master_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def _newest_edition(master: MasterFormat, files: DataFrame) -> DataFrame:
     rows = materialize(master.rows(files), master.table)
     newest = accepted_editions(rows).select(F.max("file_id")).scalar()
-    return rows.where(F.col("file_id") == newest).select(*master.columns)
+    return master.entries(rows, newest).drop("file_id")
 
 
 def orphaned_posted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

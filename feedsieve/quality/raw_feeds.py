@@ -12,7 +12,7 @@ from feedsieve.functions.values import parsed, wide_sum
 from feedsieve.operators.skew import lookup_join
 from feedsieve.operators.staging import (
     Layouts,
-    by_feed,
+    agreed_names,
     folded_names,
     has_layout,
     with_positions,
@@ -64,7 +64,7 @@ def length_violations(
         F.exists("cells", lambda cell: F.octet_length(cell) > narrowest)
     )
     cells = (
-        with_positions(suspects, folded_names(layouts), FIELDS, layouts)
+        with_positions(suspects, FIELDS, layouts)
         .withColumn("names", column_names(F.col("header")))
         .select("*", F.posexplode("cells").alias("cell_no", "cell"))
     )
@@ -86,8 +86,8 @@ def schema_drift(spark: SparkSession, data_dir: str, layouts: Layouts = FEED_LAY
     headers = delivery_headers(
         read_table(spark, data_dir, "raw_feed_rows").where(has_layout(layouts))
     )
-    agreed = by_feed(layouts, lambda feed: [name.lower() for name in feed.roles.values()])
-    compared = with_columns_once(headers, {"sent": folded_names(layouts), "agreed": agreed})
+    names = {"sent": folded_names(F.col("header")), "agreed": agreed_names(layouts)}
+    compared = with_columns_once(headers, names)
     differences = F.create_map(
         F.lit("missing"),
         F.array_except("agreed", "sent"),

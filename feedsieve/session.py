@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import contextvars
 import functools
 import math
 import tempfile
@@ -34,6 +35,11 @@ SESSION_SETTINGS = {
 _MIN_BYTES_PER_TASK = 128 << 10
 _FULL_SPLIT_BYTES = 128 << 20
 
+# A scratch row may be a whole file, so row groups are small and measured from the first row on.
+_SCRATCH_FORMAT = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
+
+_scratch_scope: contextvars.ContextVar[contextlib.ExitStack] = contextvars.ContextVar("scratch")
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; the master and sizing are left to the caller."""
@@ -54,15 +60,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage, outlives lost executors and tells the planner the real size. The
-    table is this application's own and is removed when the application ends.
+    table is this application's own and is removed when the application, or the `scratch_scope`
+    around the call, ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    HadoopPath(spark, folder).remove_at_exit()
+    rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
+    written = HadoopPath(spark, folder)
+    written.remove_at_exit()
+    if scope := _scratch_scope.get(None):
+        scope.callback(written.remove_early)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that the block makes as it ends, so that they do not pile up."""
+    with contextlib.ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several writes. The lineage stays, so lost blocks are computed again."""
@@ -86,7 +104,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     All of them run to their end before the failure of any is raised.
     """
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            threads.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from pathlib import Path
 
 from feedsieve.operators.validation import LoadOptions
@@ -45,6 +46,10 @@ class Settings:
     #: How the report of each mode (EMAIL, SFTP, API) is sent.
     transports: Mapping[str, Transport] = field(default_factory=dict)
 
+    def at(self, run_time: datetime) -> Settings:
+        """The same settings for a run at another time."""
+        return replace(self, load=replace(self.load, run_time=run_time))
+
     @classmethod
     def read(cls, path: str | Path) -> Settings:
         """Unknown keys are an error, so that a misspelt setting is not silently ignored."""

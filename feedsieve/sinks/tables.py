@@ -10,6 +10,7 @@ rules. Each table has one writer at a time.
 from __future__ import annotations
 
 import contextlib
+import functools
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from feedsieve.functions.logic import all_of
 from feedsieve.paths import HadoopPath
-from feedsieve.session import scratch_folder
+from feedsieve.session import run_together, scratch_folder
 
 # A table's commit lists its `live` versions, the `key` by which later ones override earlier ones,
 # the last micro-batch applied, and the size of all versions that override.
@@ -168,7 +169,8 @@ class Warehouse:
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables and return them. None changes until all have been written."""
-        for make_current in [self.table(name).prepare(rows) for name, rows in tables.items()]:
+        writes = [functools.partial(self.table(n).prepare, rows) for n, rows in tables.items()]
+        for make_current in run_together(self.spark, *writes):
             make_current()
         return [self.table(name).read() for name in tables]
 
@@ -178,6 +180,10 @@ class Warehouse:
     def model(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/models/{name}")
 
+    def runs(self, name: str) -> VersionedFolder:
+        """Where a job of several stages notes its progress, in one version per run."""
+        return VersionedFolder(self.spark, f"{self.root}/runs/{name}")
+
     def checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: beside the tables that record its batch numbers."""
         return f"{self.root}/checkpoints/{name}"

@@ -42,6 +42,9 @@ _BOOK = f"""<workbook xmlns="{_SCHEMAS}/spreadsheetml/2006/main"
 _SHEET_START = f'<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><cols>%s</cols><sheetData>'
 _SHEET_END = "</sheetData></worksheet>"
 
+# Stands for a row's number until the row has its place in a sheet. Escaped text never holds it.
+_ROW_NO = "\0"
+
 
 @dataclass(frozen=True)
 class Envelope:
@@ -79,19 +82,28 @@ def write_workbook_mails(
     if row_count:
         sheet_rows = rows.select(_row_xml([F.col(name) for name in rows.columns]).alias("xml"))
         shares = sheet_rows.repartition(math.ceil(row_count / rows_per_workbook))
-        workbooks = _workbooks(shares, sheet_name, _sheet_start(widths) + header, rows_per_workbook)
+        start = _sheet_start(widths) + header.replace(_ROW_NO, "1")
+        workbooks = _workbooks(shares, sheet_name, start, rows_per_workbook)
         mails = workbooks.select(_mail(F.col("content"), file_name, envelope))
         mails.write.option("maxRecordsPerFile", 1).text(outbox)
     return row_count
 
 
 def _row_xml(texts: list[Column]) -> Column:
-    def cell(text: Column) -> Column:
-        start, end = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
-        return F.coalesce(F.concat(F.lit(start), _escaped(text), F.lit(end)), F.lit("<c/>"))
+    def cell(start: Column, text: Column) -> Column:
+        return F.concat(start, _escaped(text), F.lit("</t></is></c>"))
+
+    starts = [
+        f'<c r="{_column_letters(number)}{_ROW_NO}" t="inlineStr"><is><t xml:space="preserve">'
+        for number in range(1, len(texts) + 1)
+    ]
+    cells = F.zip_with(F.lit(starts), F.array(*texts), cell)
+    return F.concat_ws("", F.lit(f'<row r="{_ROW_NO}">'), cells, F.lit("</row>"))
+
 
-    cells = F.transform(F.array(*texts), cell)
-    return F.concat_ws("", F.lit("<row>"), cells, F.lit("</row>"))
+def _column_letters(number: int) -> str:
+    higher, last = divmod(number - 1, 26)
+    return (_column_letters(higher) if higher else "") + chr(ord("A") + last)
 
 
 def _escaped(text: Column) -> Column:
@@ -121,7 +133,8 @@ def _workbooks(sheet_rows: DataFrame, sheet_name: str, start: str, capacity: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = itertools.chain.from_iterable(batch["xml"].to_pylist() for batch in batches)
-        while records := "".join(itertools.islice(rows, capacity)):
+        numbers = range(2, capacity + 2)
+        while records := "".join(row.replace(_ROW_NO, str(n)) for n, row in zip(numbers, rows)):
             content = io.BytesIO()
             parts = fixed_parts | {"xl/worksheets/sheet1.xml": start + records + _SHEET_END}
             with zipfile.ZipFile(content, "w") as archive:

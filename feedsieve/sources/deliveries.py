@@ -2,13 +2,16 @@
 
 A delivery is one row: source, source_id, attachment_no, file_name and content. Each is read by
 the task that scanned it, and a fault becomes a value in its own row, so no file can fail another.
+Large delimited files are read in pieces instead. Those in a folder have a `url` and no content.
 """
 
 from __future__ import annotations
 
+import functools
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsieve.functions.delimited import read_delimited
@@ -16,7 +19,10 @@ from feedsieve.functions.file_names import is_delimited, is_workbook, name_or_de
 from feedsieve.functions.headers import column_names, kept_positions
 from feedsieve.functions.logic import with_columns_once
 from feedsieve.functions.text import clean_cell, strip
+from feedsieve.operators.skew import lookup_join
 from feedsieve.schema import RAW_CELL_WIDTH
+from feedsieve.session import materialize
+from feedsieve.sources import large_files
 from feedsieve.sources.mail import attachments_of
 from feedsieve.sources.workbook import read_sheet
 
@@ -25,6 +31,26 @@ EMAIL, SFTP = "EMAIL", "SFTP"
 # Identifies a delivery. Sorting by it gives the order of loading: mail first, then dropped files.
 DELIVERY_ID = ("source", "source_id", "attachment_no")
 
+_FILE = (*DELIVERY_ID, "file_name")
+_VERDICT = ("status", "reason", "table_name", "column_names", "record_count")
+_PIECE = (*DELIVERY_ID, "status", "table_name", "column_names", "kept", "rows", "width")
+
+# A file has the last of these statuses that any of its pieces has.
+_STATUS_ORDER = ["empty", "loaded", "too_long", "unreadable"]
+
+
+@dataclass(frozen=True)
+class Intake:
+    """Deliveries that have been read."""
+
+    #: One row per delivery, with its `status` (unsupported, unreadable, empty, too_long or loaded)
+    #: and the `reason`. A loaded file has `table_name`, `column_names` and `record_count`, and a
+    #: failed one keeps its `content` unless it is large.
+    files: DataFrame
+    #: The readable files in pieces. A piece's `rows` are the header and a run of records, and
+    #: `records_before` is null for a file's first piece. A small file is a single piece.
+    pieces: DataFrame
+
 
 def dropped_deliveries(files: DataFrame) -> DataFrame:
     """The files of the drop folder (file_id, file_name, content) as deliveries."""
@@ -34,6 +60,7 @@ def dropped_deliveries(files: DataFrame) -> DataFrame:
         F.lit(0).alias("attachment_no"),
         "file_name",
         "content",
+        F.col("url") if "url" in files.columns else _no_url(),
     )
 
 
@@ -45,6 +72,7 @@ def mailed_deliveries(mails: DataFrame) -> DataFrame:
         "attachment_no",
         "file_name",
         "content",
+        _no_url(),
     )
 
 
@@ -53,13 +81,6 @@ def all_deliveries(mails: DataFrame, files: DataFrame) -> DataFrame:
     return mailed_deliveries(mails).unionByName(dropped_deliveries(files))
 
 
-def with_rows(files: DataFrame, sheet: Column) -> DataFrame:
-    """Add the `rows` and `fault` of a reader's result, and `width`, that of the widest row."""
-    read = with_columns_once(files.withColumn("_sheet", sheet), {"_sheet": F.col("_sheet")})
-    width = F.array_max(F.transform("_sheet.rows", lambda row: F.size(row)))
-    return read.select(*files.columns, "_sheet.*", width.alias("width"))
-
-
 def padded(cells: Column, width: Column) -> Column:
     """The cells, cut or filled with nulls to `width`."""
     filling = F.array_repeat(F.lit(None).cast("string"), width - F.size(cells))
@@ -68,17 +89,70 @@ def padded(cells: Column, width: Column) -> Column:
     )
 
 
-def read_deliveries(deliveries: DataFrame, run_time: datetime) -> DataFrame:
-    """Read each delivery by its extension and judge it.
+def has_failed() -> Column:
+    """Whether the row's file goes to quarantine. Unsupported and empty files are only skipped."""
+    return F.col("status").isin("unreadable", "too_long")
+
 
-    Adds `status` (unsupported, unreadable, empty, too_long or loaded) and its `reason`. A loaded
-    file also has `table_name`, `record_count`, `column_names` and what `cleaned_records` needs.
-    """
-    name, content, rows, kept = map(F.col, ["file_name", "content", "rows", "kept"])
-    sheet = F.when(is_delimited(name), read_delimited(content)).otherwise(
-        read_sheet(F.when(is_workbook(name), content))
+def read_deliveries(
+    deliveries: DataFrame, run_time: datetime, sheet: Column | None = None
+) -> Intake:
+    """Read and judge each delivery, once. `sheet` is the reader; by default the extension's."""
+    sheet = _sheet_by_extension() if sheet is None else sheet
+    name, content = F.col("file_name"), F.col("content")
+    limit = large_files.large_file_bytes(deliveries.sparkSession)
+    deliveries = deliveries.withColumn("file_name", name_or_default(name, run_time)).withColumn(
+        "is_large", F.isnotnull("url") | is_delimited(name) & (F.length(content) > limit)
+    )
+    unless_large = deliveries.withColumn("content", F.when(~F.col("is_large"), content))
+    judged = materialize(_judged(unless_large, sheet), "deliveries")
+    small = judged.where("NOT is_large")
+    files = small.select(*_FILE, *_VERDICT, "content")
+    first_piece = F.lit(None).cast("bigint").alias("records_before")
+    pieces = small.where(F.isnotnull("rows")).select(*_PIECE, first_piece)
+
+    blocks = _blocks(deliveries.where("is_large"), judged.where("is_large"))
+    if not blocks:
+        return Intake(files, pieces)
+    large = _read_blocks(functools.reduce(DataFrame.unionByName, blocks), sheet)
+    return Intake(
+        files.unionByName(large.files, allowMissingColumns=True), pieces.unionByName(large.pieces)
     )
-    files = with_rows(deliveries.withColumn("file_name", name_or_default(name, run_time)), sheet)
+
+
+def numbered_records(pieces: DataFrame) -> DataFrame:
+    """One row per `record` of the pieces, with its `record_no` in the file. The header is 0."""
+    rows = pieces.select("*", F.posexplode("rows").alias("place", "record"))
+    record_no = F.zeroifnull("records_before") + F.col("place")
+    return rows.where("place > 0 OR records_before IS NULL").withColumn("record_no", record_no)
+
+
+def cleaned_records(pieces: DataFrame) -> DataFrame:
+    """The records of loaded files, with the cleaned cells of the kept columns."""
+    record, width = F.col("record"), F.col("width")
+    all_kept = (F.size("kept") == width) & (F.size(record) == width)
+    kept = F.when(all_kept, record).otherwise(F.transform("kept", lambda at: F.get(record, at)))
+    records = numbered_records(pieces).where("record_no > 0")
+    cells = F.transform(kept, clean_cell).alias("cells")
+    return records.select("table_name", "record_no", *DELIVERY_ID, "column_names", cells)
+
+
+def _no_url() -> Column:
+    return F.lit(None).cast("string").alias("url")
+
+
+def _sheet_by_extension() -> Column:
+    name, content = F.col("file_name"), F.col("content")
+    workbook = read_sheet(F.when(is_workbook(name), content))
+    return F.when(is_delimited(name), read_delimited(content)).otherwise(workbook)
+
+
+def _judged(deliveries: DataFrame, sheet: Column) -> DataFrame:
+    """Add the columns of a verdict and of a piece to files that a task can read whole."""
+    name, rows, kept, status = map(F.col, ["file_name", "rows", "kept", "status"])
+    files = with_columns_once(deliveries.withColumn("sheet", sheet), {"sheet": F.col("sheet")})
+    width = F.array_max(F.transform("sheet.rows", lambda row: F.size(row)))
+    files = files.select(*deliveries.columns, "sheet.*", width.alias("width"))
     header = padded(F.get(rows, 0), F.col("width"))
     files = with_columns_once(files, {"names": column_names(header)})
     files = with_columns_once(files, {"kept": kept_positions(F.col("names"))})
@@ -88,44 +162,58 @@ def read_deliveries(deliveries: DataFrame, run_time: datetime) -> DataFrame:
         "record_count": (F.size(rows) - 1).cast("bigint"),
         "column_names": F.transform(kept, lambda position: F.get("names", position)),
         "kept": kept,
-        "rows": rows,
     }
-    loaded = F.col("status") == "loaded"
     return files.select(
-        *deliveries.columns,
-        "status",
-        _reason(F.col("status")).alias("reason"),
-        *[F.when(loaded, value).alias(column) for column, value in of_loaded_file.items()],
+        *deliveries.drop("content").columns,
+        status,
+        _reason(status).alias("reason"),
+        *[F.when(status == "loaded", value).alias(n) for n, value in of_loaded_file.items()],
+        F.when(has_failed(), F.col("content")).alias("content"),
+        F.when(F.isnull("fault"), rows).alias("rows"),
+        "width",
     )
 
 
-def cleaned_records(loaded: DataFrame) -> DataFrame:
-    """One row per record of the loaded files, with the cleaned cells of the kept columns."""
-    records = loaded.select("*", F.posexplode("rows").alias("record_no", "record"))
-    cells = F.transform("kept", lambda position: F.get("record", position))
-    return records.where(F.col("record_no") > 0).select(
-        "table_name",
-        F.col("record_no").cast("bigint"),
-        *DELIVERY_ID,
-        "column_names",
-        F.transform(cells, clean_cell).alias("cells"),
-    )
+def _blocks(deliveries: DataFrame, listed: DataFrame) -> list[DataFrame]:
+    """The blocks of large deliveries. Only the sources that are `listed` are scanned again."""
+    blocks = []
+    for source, in_folder in listed.select("source", F.isnotnull("url")).distinct().collect():
+        of_this_kind = (F.col("source") == source) & (F.isnotnull("url") == in_folder)
+        if in_folder:
+            blocks.append(large_files.blocks_at_urls(listed.where(of_this_kind), _FILE))
+        else:
+            blocks.append(large_files.blocks_of_content(deliveries.where(of_this_kind), _FILE))
+    return blocks
+
+
+def _read_blocks(blocks: DataFrame, sheet: Column) -> Intake:
+    pieces = _judged(large_files.as_small_files(blocks, _FILE), sheet)
+    pieces = materialize(pieces.withColumn("records", F.size("rows") - 1), "pieces")
+    rank = F.array_position(F.lit(_STATUS_ORDER), F.col("status"))
+    worst = F.max_by(F.struct(*_VERDICT), F.struct(rank, "reason"))
+    total = F.when(worst["status"] == "loaded", F.sum("record_count"))
+    verdicts = pieces.groupBy(*_FILE).agg(worst.withField("record_count", total).alias("verdict"))
+    files = materialize(verdicts.select(*_FILE, "verdict.*"), "verdicts")
+
+    piece = [*DELIVERY_ID, "block"]
+    in_order = Window.partitionBy(*DELIVERY_ID).orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    places = pieces.select(*piece, F.sum("records").over(earlier).alias("records_before"))
+    readable = files.where("status <> 'unreadable'")
+    pieces = lookup_join(pieces.drop(*_VERDICT), readable, _FILE)
+    return Intake(files, lookup_join(pieces, places, piece).select(*_PIECE, "records_before"))
 
 
 def _status(name: Column, rows: Column, kept: Column) -> Column:
-    def overflows(cell: Column, position: Column) -> Column:
-        return (
-            (F.octet_length(cell) > RAW_CELL_WIDTH)
-            & F.array_contains(kept, position)
-            & (F.length(strip(cell)) > RAW_CELL_WIDTH)
-        )
-
-    records = F.slice(rows, F.lit(2), F.size(rows))
+    def overflows(cells: Column) -> Column:
+        could = F.octet_length(F.concat_ws("", cells)) > RAW_CELL_WIDTH
+        return could & F.exists(kept, lambda at: F.length(strip(F.get(cells, at))) > RAW_CELL_WIDTH)
+
     return (
         F.when(~is_delimited(name) & ~is_workbook(name), "unsupported")
         .when(F.isnotnull("fault"), "unreadable")
         .when(F.size(rows) < 2, "empty")
-        .when(F.exists(records, lambda cells: F.size(F.filter(cells, overflows)) > 0), "too_long")
+        .when(F.exists(F.slice(rows, F.lit(2), F.size(rows)), overflows), "too_long")
         .otherwise("loaded")
     )
 

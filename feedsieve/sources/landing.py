@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsieve.functions.file_names import is_delimited
 from feedsieve.operators.skew import with_row_numbers
 from feedsieve.paths import HadoopPath
 from feedsieve.session import few_rows, materialize, on_all_cores
+from feedsieve.sources.large_files import large_file_bytes
 from feedsieve.sources.tables import SCHEMAS, stream_parquet, table_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,8 +23,11 @@ def is_packed(place: str) -> bool:
     return str(place).rstrip("/").endswith(".parquet")
 
 
-def read_files(spark: SparkSession, place: str) -> DataFrame:
-    """The files of a landing place. Those in subfolders are not part of it."""
+def read_files(spark: SparkSession, place: str, leave_large: bool = False) -> DataFrame:
+    """The files of a landing place. Those in subfolders are not part of it.
+
+    With `leave_large`, the large delimited files of a folder have a `url` in place of content.
+    """
     if is_packed(place):
         return on_all_cores(spark.read.schema(SCHEMAS["sftp_files"]).parquet(str(place)), "file_id")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(place))
@@ -32,7 +37,8 @@ def read_files(spark: SparkSession, place: str) -> DataFrame:
     times = _directly_in(listed, place, F.col("url")).join(scanned, "file_name", "left")
     listing = _in_pick_up_order(times)
     unscanned = listing.where(F.isnull("landed_at")).withColumn("content", F.lit(b""))
-    return _with_content(listing, scanned).unionByName(unscanned)
+    contents = _leaving_large(scanned) if leave_large else scanned.select("file_name", "content")
+    return _with_content(listing, contents).unionByName(unscanned, allowMissingColumns=True)
 
 
 def read_mail(spark: SparkSession, place: str) -> DataFrame:
@@ -57,12 +63,15 @@ def read_master_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_files(spark: SparkSession, place: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of the files that land in a place. Pass each batch through `with_file_ids`."""
+    """A stream of the files that land in a place. Pass each batch through `with_file_ids`.
+
+    The large delimited files of a folder have a `url` in place of content.
+    """
     if is_packed(place):
         return stream_parquet(spark, str(place), SCHEMAS["sftp_files"])
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-    return _directly_in(files.load(str(place)), place, F.col("_metadata.file_path"))
+    return _leaving_large(_directly_in(files.load(str(place)), place, F.col("_metadata.file_path")))
 
 
 def with_file_ids(files: DataFrame, batch_id: int) -> DataFrame:
@@ -83,6 +92,15 @@ def _directly_in(files: DataFrame, folder: str, url: Column) -> DataFrame:
     return files.where(depth(url) == depth(root) + 1).withColumn("file_name", name)
 
 
+def _leaving_large(files: DataFrame) -> DataFrame:
+    """Two scans whose filters Spark applies to the listing, so that no large file is opened."""
+    size, name, url = (F.col(f"_metadata.file_{detail}") for detail in ("size", "name", "path"))
+    is_large = (size > large_file_bytes(files.sparkSession)) & is_delimited(name)
+    small = files.where(~is_large).select("file_name", "modificationTime", "content")
+    large = files.where(is_large).select("file_name", "modificationTime", url.alias("url"))
+    return small.unionByName(large, allowMissingColumns=True)
+
+
 def _in_pick_up_order(files: DataFrame, after_id: int = 0) -> DataFrame:
     """Number the files by modification time, then name, without reading their content."""
     order = ["modificationTime", "file_name"]
@@ -95,4 +113,4 @@ def _in_pick_up_order(files: DataFrame, after_id: int = 0) -> DataFrame:
 
 
 def _with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
-    return listing.join(files, "file_name").select(*listing.columns, "content")
+    return listing.join(files, "file_name").drop("modificationTime")

@@ -46,6 +46,11 @@ class MasterFormat:
         edition = ["file_id", "landed_at", "file_name", "fault"]
         return rows.select(*edition, "row_no", "row_fault", *self.columns)
 
+    def entries(self, rows: DataFrame, file_id: int | Column) -> DataFrame:
+        """The master as one edition among `rows` has it."""
+        of_edition = (F.col("file_id") == file_id) & F.isnotnull("row_no")
+        return rows.where(of_edition).select("file_id", *self.columns)
+
 
 def audit_editions(rows: DataFrame) -> DataFrame:
     """One row per edition: accepted, bad_rows or unreadable, with counts and the first reason."""

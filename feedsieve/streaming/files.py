@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsieve.operators.skew import lookup_join
 from feedsieve.plans.ingest import (
     AUDIT_TABLE,
     QUARANTINE_TABLE,
     RAW_TABLES,
     audit_rows,
-    judge_deliveries,
     quarantined_files,
 )
 from feedsieve.schema import CLOSING_TIME
-from feedsieve.session import cached
+from feedsieve.session import materialize, run_together
 from feedsieve.sinks.tables import Warehouse
-from feedsieve.sources.deliveries import cleaned_records, dropped_deliveries
+from feedsieve.sources.deliveries import cleaned_records, dropped_deliveries, read_deliveries
 from feedsieve.sources.landing import watch_files, with_file_ids
 from feedsieve.sources.tables import table_path
 from feedsieve.streaming.runner import start_stream
@@ -41,13 +41,18 @@ def start_file_ingest(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         deliveries = dropped_deliveries(with_file_ids(batch, batch_id))
-        with cached(judge_deliveries(deliveries, run_time)) as files:
-            entries = _catalog_entries(files, catalog.read() if catalog.exists() else None)
-            standing = files.join(entries, files.source_id == entries.file_id, "left_semi")
-            warehouse.table(RAW_TABLES).merge(cleaned_records(standing), _TABLE, batch_id=batch_id)
-            warehouse.table(QUARANTINE_TABLE).append(quarantined_files(files), batch_id)
-            warehouse.table(AUDIT_TABLE).append(audit_rows(files), batch_id)
-            catalog.merge(entries, _TABLE, batch_id=batch_id)
+        intake = read_deliveries(deliveries, run_time)
+        files, stored = intake.files, catalog.read() if catalog.exists() else None
+        entries = materialize(_catalog_entries(files, stored), "catalog")
+        standing = entries.select(F.col("file_id").alias("source_id"))
+        records = cleaned_records(lookup_join(intake.pieces, standing, ["source_id"], "left_semi"))
+        run_together(
+            batch.sparkSession,
+            lambda: warehouse.table(RAW_TABLES).merge(records, _TABLE, batch_id=batch_id),
+            lambda: warehouse.table(QUARANTINE_TABLE).append(quarantined_files(files), batch_id),
+            lambda: warehouse.table(AUDIT_TABLE).append(audit_rows(files), batch_id),
+        )
+        catalog.merge(entries, _TABLE, batch_id=batch_id)
 
     return start_stream(watch_files(warehouse.spark, place), load, warehouse, "file_ingest", every)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsieve.functions.values import timestamp_literal
 from feedsieve.operators.validation import check_rows, validity_counts
+from feedsieve.session import materialize
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.tables import Masters, read_masters, stream_staged
 from feedsieve.streaming.runner import start_stream
@@ -58,7 +62,7 @@ def start_delivery_sessions(
             F.max("landed_at").alias("last_landed_at"),
             *validity_counts(),
         )
-        spans = spans.drop("window")
+        spans = materialize(spans.drop("window"), "spans")
         nearby = _sessions_near(sessions.read(), spans) if sessions.exists() else spans.limit(0)
         joined = _join_spans(spans.unionByName(nearby))
         sessions.merge(joined, key, removed=nearby, batch_id=batch_id)
@@ -67,13 +71,16 @@ def start_delivery_sessions(
 
 
 def _sessions_near(sessions: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored sessions that the spans may touch. Files of older sessions are skipped."""
     gap = F.expr(f"INTERVAL {SESSION_GAP}")
     reach = spans.groupBy("partner_code").agg(
         (F.min("first_landed_at") - gap).alias("reach_from"),
         (F.max("last_landed_at") + gap).alias("reach_to"),
     )
+    [earliest] = reach.select(F.min("reach_from")).first()
     return (
-        sessions.join(reach, "partner_code")
+        sessions.where(F.col("last_landed_at") >= timestamp_literal(earliest or datetime.max))
+        .join(reach, "partner_code")
         .where("last_landed_at >= reach_from AND first_landed_at <= reach_to")
         .select(*sessions.columns)
     )

@@ -14,13 +14,13 @@ from feedsieve.streaming.runner import start_stream
 
 OUTBOX_TABLE = "error_outbox"
 
-_FOLDER = ["outbox", "report_date"]
+_FOLDER = ["report_date", "outbox"]
 
 
 def start_error_outbox(
     rejects: DataFrame, partners: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append the error rows to the folders `outbox=<mode>/report_date=<day>`.
+    """Append the error rows to the folders `report_date=<day>/outbox=<mode>`.
 
     A mode that would make no safe folder name, such as '', is named by its hash. The rows keep
     the exact `mode`.

@@ -11,11 +11,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsieve.session import cached
+from feedsieve.session import cached, scratch_scope
 from feedsieve.sinks.tables import Warehouse
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept on disk and checkpointed as a log of changes, unless the session says otherwise.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -33,7 +40,7 @@ def start_stream(
     """
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope():
             # State is saved only if the batch is computed, even when the tables have it already.
             batch.count()
             apply_batch(batch, batch_id)
@@ -44,11 +51,13 @@ def start_stream(
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
+    # A stream copies the session's settings as it starts, so the defaults need not outlast that.
     settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
     try:
+        for name in unset:
+            settings.set(name, _STATE_DEFAULTS[name])
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            settings.unset(name)

@@ -20,13 +20,6 @@ from tests.support.files import mail
 from tests.support.tables import read_rows
 
 
-def archived(file_id: int, rows: list[list] | None) -> list[tuple]:
-    return [
-        (file_id, number, [cell or None for cell in row] + [None] * (len(rows[0]) - len(row)))
-        for number, row in enumerate(rows or [])
-    ]
-
-
 @pytest.mark.parametrize(
     ("job", "table", "extensions", "read"),
     [
@@ -41,7 +34,7 @@ def test_files_are_archived_or_quarantined(spark, data_dir, warehouse, job, tabl
         for file in read_rows(data_dir, "sftp_files")
         if (file["file_name"] or plain.DEFAULT_NAME).lower().endswith(extensions)
     }
-    expected = [record for file in rows.items() for record in archived(*file)]
+    expected = [record for file in rows.items() for record in plain.archived(*file)]
     assert_same_rows(job(spark, data_dir, warehouse.root), expected)
 
     quarantine = warehouse.table(f"{table}_archive_quarantine").read().collect()
