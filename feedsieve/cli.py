@@ -67,6 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact)
     compact.add_argument("output_dir")
     compact.add_argument("table")
+
+    command("obsolete", _obsolete).add_argument("output_dir")
     return parser
 
 
@@ -111,3 +113,9 @@ def _compact(options: argparse.Namespace) -> None:
     table = Warehouse(_spark(), options.output_dir).table(options.table)
     table.compact()
     print(table.current_path())
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    """Print the old versions that may be removed once no running job reads them."""
+    for path in Warehouse(_spark(), options.output_dir).obsolete_paths():
+        print(path)

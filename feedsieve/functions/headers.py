@@ -26,8 +26,7 @@ def column_names(header: Column) -> Column:
             repeats = position - F.size(F.array_remove(F.slice(labels, F.lit(1), position), text))
             return F.concat_ws(".", text, F.nullifzero(repeats).cast("string"))
 
-        all_differ = F.size(F.array_distinct(labels)) == F.size(labels)
-        return F.when(all_differ, labels).otherwise(F.transform(labels, with_number))
+        return F.when(_all_differ(labels), labels).otherwise(F.transform(labels, with_number))
 
     labels = bind(F.transform(header, label), numbered)
     return F.transform(labels, lambda text: F.replace(strip(text), F.lit(" "), F.lit("_")))
@@ -39,9 +38,16 @@ def kept_positions(names: Column) -> Column:
     def if_first(name: Column, position: Column) -> Column:
         return F.when(~F.array_contains(F.slice(names, F.lit(1), position), name), position)
 
-    return F.array_compact(F.transform(names, if_first))
+    every_position = F.transform(names, lambda _, position: position)
+    firsts = F.array_compact(F.transform(names, if_first))
+    return F.when(_all_differ(names), every_position).otherwise(firsts)
 
 
 def position_of(names: Column, wanted: Column) -> Column:
     """The position, from 0, of the first name equal to `wanted`; null if there is none."""
     return (F.nullif(F.array_position(names, wanted), F.lit(0)) - 1).cast("int")
+
+
+def _all_differ(texts: Column) -> Column:
+    """The usual case, in which no text need be compared with all before it."""
+    return F.size(F.array_distinct(texts)) == F.size(texts)

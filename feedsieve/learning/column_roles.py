@@ -102,5 +102,6 @@ def learn_column_roles(
     )
     predictions = Warehouse(spark, output_dir).table("column_roles").replace(predictions)
     is_right = F.expr("predicted_field = agreed_field").cast("int")
-    log.info("holdout accuracy: %s", *predictions.where("is_holdout").select(F.avg(is_right)).first())
+    [accuracy] = predictions.where("is_holdout").select(F.avg(is_right)).first()
+    log.info("holdout accuracy: %s", accuracy)
     return predictions.drop("agreed_field")

@@ -52,6 +52,7 @@ def cluster_partner_faults(spark: SparkSession, data_dir: str, clusters: int = 5
     k_means = KMeans(k=clusters, maxIter=100, seed=1, predictionCol="cluster_no")
     clustered = k_means.fit(points).transform(points).drop("features")
     means = [F.avg(share).alias(share) for share in SHARES]
-    for cluster in clustered.groupBy("cluster_no").agg(F.count("*").alias("size"), *means).collect():
+    summaries = clustered.groupBy("cluster_no").agg(F.count("*").alias("size"), *means)
+    for cluster in summaries.collect():
         log.info("fault cluster: %s", cluster.asDict())
     return clustered

@@ -108,14 +108,15 @@ def _logarithms() -> dict[str, Column]:
 
 
 def _features() -> dict[str, Column]:
-    distance = {name: F.abs(value - F.col(f"usual_{name}")) for name, value in _logarithms().items()}
+    distance = {name: F.abs(own - F.col(f"usual_{name}")) for name, own in _logarithms().items()}
+    lone_distance = F.coalesce(distance["qty"], distance["price"])
     no_unit_price = distance["unit_price"].isNull()
     features = {
         "unit_price_distance": distance["unit_price"],
         "qty_distance": distance["qty"],
         "price_distance": distance["price"],
         "no_unit_price": no_unit_price,
-        "lone_value_distance": F.when(no_unit_price, F.coalesce(distance["qty"], distance["price"])),
+        "lone_value_distance": F.when(no_unit_price, lone_distance),
         "qty_ends_in_zero": F.col("qty") % 10 == 0,
     }
     return {

@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 from feedsieve.operators.skew import Groups, scan_in_order
 
 
-def cumulative_counts(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
-    """One row per group and distinct value: its `count`, the rows `below` it and the `total`.
+def cumulative_counts(counts: DataFrame, groups: Groups, value: str) -> DataFrame:
+    """Add the rows `below` it and the `total` to the `count` of each group's distinct values.
 
     Only distinct values are sorted, and no group is ever held in memory.
     """
     count = F.col("count")
     return scan_in_order(
-        rows.groupBy(*groups.keys, value).count(),
-        groups,
-        [value],
-        sum_before={"below": count},
-        sum_of_group={"total": count},
+        counts, groups, [value], sum_before={"below": count}, sum_of_group={"total": count}
     )
 
 

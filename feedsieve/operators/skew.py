@@ -8,82 +8,86 @@ paths are exact, and without hot keys the plan is the plain join or window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsieve.session import fits_broadcast, materialize, shuffle_partitions
 
+# No key with fewer rows than this is hot, whatever its share.
 HOT_KEY_ROWS_SETTING = "spark.feedsieve.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 40_000
 
-# A key that is not among the 1,000 largest has under a thousandth of the rows, and takes the
-# plain path.
-_MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_OF_HOT_KEY = 100
-
-
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+# Parts land on tasks by their hash, so each is much smaller than a task's share.
+_PARTS_PER_SHARE = 8
 
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouping columns, and the hashes of the keys with too many rows for one task."""
+    """Grouping columns, and their hot keys: those with more than one task's share of the rows.
+
+    There are always fewer hot keys than shuffle partitions. `shares` maps the hash of each to the
+    number of tasks that it would fill.
+    """
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...] = ()
+    shares: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
         """Find the hot keys of `rows`. This scans the key columns and shuffles only a sample."""
-        limit = _hot_key_rows(rows)
-        fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / limit)
+        least = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction, tasks = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / least), shuffle_partitions(rows)
         sample = rows.select(*keys).sample(fraction=fraction, seed=1)
-        sizes = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-        hot = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-        return cls(keys, tuple(row.key_hash for row in hot.take(_MAX_HOT_KEYS)))
+        sizes = sample.rollup(F.xxhash64(*keys)).count()
+        largest = dict(sizes.orderBy(F.desc("count")).take(tasks + 1))
+        share = max(least * fraction, largest.pop(None, 0) / tasks)
+        return cls(keys, {key: math.ceil(n / share) for key, n in largest.items() if n > share})
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hot_hashes)
+        return F.xxhash64(*self.keys).isin(*self.shares)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Groups, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has at most one row per key (inner, left, semi or anti).
 
     Spark broadcasts a lookup that is within its size limit. One that is not known to be is
     stored first, since most summaries turn out far smaller than their estimate. If it really is
-    large, only the entries of the hot keys, at most 1,000 rows, are broadcast: hot rows stay
-    where they are while the others shuffle. Pass `Groups` as `on` if the hot keys are known.
+    large, only the entries of the hot keys are broadcast, fewer rows than shuffle partitions: hot
+    rows stay where they are while the others shuffle.
     """
-    keys = list(on.keys if isinstance(on, Groups) else on)
-    if not fits_broadcast(lookup):
-        same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-        lookup = materialize(lookup.withColumns(same_types), "lookup")
+    keys = list(on)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    lookup = materialize(lookup.withColumns(same_types), "lookup")
     if rows.isStreaming or fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    groups = on if isinstance(on, Groups) else Groups.of(rows, *keys)
-    if not groups.hot_hashes:
+    groups = Groups.of(rows, *keys)
+    if not groups.shares:
         return rows.join(lookup, keys, how)
     hot = rows.where(groups.is_hot).join(F.broadcast(lookup.where(groups.is_hot)), keys, how)
     return rows.where(~groups.is_hot).join(lookup, keys, how).unionByName(hot)
 
 
-def spread_by_folder(
-    rows: DataFrame, folder: Sequence[str], folder_rows: Column, row_identity: Column
-) -> DataFrame:
+def spread_by_folder(rows: DataFrame, folders: Groups, row_identity: Column) -> DataFrame:
     """Shuffle for a partitioned write: a small folder to one task, a large one to many.
 
-    `folder_rows` is the size of the row's folder. `row_identity` must not change if a task is
-    repeated.
+    `row_identity` must not change if a task is repeated.
     """
-    share = F.pmod(F.xxhash64(row_identity), F.ceil(folder_rows / _hot_key_rows(rows)))
-    return rows.repartition(shuffle_partitions(rows), *folder, share)
+    parts = []
+    if folders.shares:
+        shares = F.create_map(*[F.lit(n) for entry in folders.shares.items() for n in entry])
+        own_shares = F.try_element_at(shares, F.xxhash64(*folders.keys))
+        parts.append(F.pmod(F.xxhash64(row_identity), own_shares * _PARTS_PER_SHARE))
+    return rows.repartition(shuffle_partitions(rows), *folders.keys, *parts)
 
 
 def scan_in_order(
@@ -109,7 +113,7 @@ def scan_in_order(
     itself and then corrected with a one-row summary of the slices before it.
     """
     scan = _Scan(sum_before or {}, last_before or {}, sum_of_group or {})
-    if not groups.hot_hashes:
+    if not groups.shares:
         return scan.within(rows, groups.keys, order)
     cold = scan.within(rows.where(~groups.is_hot), groups.keys, order)
     return cold.unionByName(scan.in_slices(rows.where(groups.is_hot), groups.keys, order))

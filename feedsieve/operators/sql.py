@@ -88,7 +88,9 @@ findings(row_id, place, finding) AS (
     UNION ALL SELECT row_id, 9, 'error: partner-location mismatch'
         FROM flagged WHERE partner_code_c NOTNULL AND warehouse_loc NOTNULL AND NOT place_listed
 ),
-messages AS (SELECT row_id, string_agg(finding, ' | ' ORDER BY place) AS text FROM findings GROUP BY 1),
+messages AS (
+    SELECT row_id, string_agg(finding, ' | ' ORDER BY place) AS text FROM findings GROUP BY 1
+),
 validated AS (
     SELECT flagged.*, coalesce(text, '') AS error_message
     FROM flagged LEFT JOIN messages USING (row_id)

@@ -38,7 +38,7 @@ def feed_of_table(table_name: Column, layouts: Layouts = FEED_LAYOUTS) -> Column
 
 
 def agreed_names(layouts: Layouts) -> Column:
-    """The lower-cased column names of the row's feed: those of the seven fields, then the extras."""
+    """The lower-cased column names of the row's feed: the seven fields, then the extras."""
     return by_feed(layouts, lambda feed: [name.lower() for name in feed.roles.values()])
 
 

@@ -36,8 +36,12 @@ class HadoopPath:
         """The bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def matches(self) -> list[str]:
+        """The paths, in name order, that match this one as a glob pattern."""
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or []]
+
     def last_match(self) -> str | None:
-        """The last path, in name order, that matches this one as a glob pattern."""
+        """The last of the `matches`, without fetching the others."""
         matches = self._fs.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.logic import any_of
 from feedsieve.operators.rules import message, range_warnings, standard_rules
-from feedsieve.operators.skew import lookup_join, spread_by_folder
+from feedsieve.operators.skew import Groups, lookup_join, spread_by_folder
 from feedsieve.operators.validation import (
     check_rows,
     latest_per_invoice,
@@ -53,7 +53,7 @@ def replay_days(
 
     warnings = range_warnings(F.date_add(run_date, 1).cast("timestamp_ntz"), F.col("means"))
     survivors = lookup_join(latest_per_invoice(rows, within=_DAY), days, _DAY)
-    survivors = spread_by_folder(survivors, _DAY, F.col("staged_rows"), F.col("row_id"))
+    survivors = spread_by_folder(survivors, Groups.of(rows, *_DAY), F.col("row_id"))
     with cached(check_rows(survivors, masters)) as checked:
         valid = F.col("is_valid")
         errors = checked.where(~valid).withColumn(

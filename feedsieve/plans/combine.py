@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,27 +39,29 @@ def write_staging(
     `as_sent` columns. If `strict`, one such record or a feed without records fails the load and
     leaves the staging table as it was. Both tables keep the `lineage` columns.
     """
-    aside = F.isnotnull("set_aside")
+    aside, reason = F.isnotnull("set_aside"), F.col("set_aside").alias("reason")
     evidence = [F.when(aside, F.col(name)).alias(name) for name in as_sent]
     with cached(records.select(*lineage, "feed_no", *FIELDS, "set_aside", *evidence)) as mapped:
-        reason = F.col("set_aside").alias("reason")
-        set_aside = warehouse.table(SET_ASIDE_TABLE).replace(
-            mapped.where(aside).select(*lineage, "feed_no", reason, *as_sent)
-        )
-        reasons = dict(set_aside.groupBy("reason").count().collect())
-        log.info("records set aside, by reason: %s", reasons)
-        if strict:
-            _require_complete(mapped, layouts, reasons)
+        set_aside = mapped.where(aside).select(*lineage, "feed_no", reason, *as_sent)
+        if gaps := _gaps(mapped, layouts):
+            log.info("left out of staging: %s", gaps)
+            if strict:
+                warehouse.table(SET_ASIDE_TABLE).replace(set_aside)
+                raise IncompleteStaging(gaps)
         staged = mapped.where(~aside).select(*lineage, "feed_no", *FIELDS)
-        return warehouse.table(STAGING_TABLE).replace(staged)
+        return warehouse.replace_together({STAGING_TABLE: staged, SET_ASIDE_TABLE: set_aside})[0]
 
 
-def _require_complete(mapped: DataFrame, layouts: Layouts, reasons: dict[str, int]) -> None:
-    [delivered] = mapped.where(has_layout(layouts)).select(F.collect_set("feed_no")).first()
-    problems = [f"{count} records: {reason}" for reason, count in sorted(reasons.items())]
-    problems += [f"feed {f.feed_no} is missing" for f in layouts if f.feed_no not in delivered]
-    if problems:
-        raise IncompleteStaging("; ".join(problems))
+def _gaps(mapped: DataFrame, layouts: Layouts) -> str:
+    """The records that are set aside, by reason, and the feeds without records; '' if none."""
+    feed = F.when(has_layout(layouts), F.col("feed_no"))
+    reasons, delivered = Counter(), set()
+    for feed_no, reason, count in mapped.groupBy(feed, "set_aside").count().collect():
+        reasons[reason] += count
+        delivered.add(feed_no)
+    gaps = [f"{count} records: {reason}" for reason, count in reasons.most_common() if reason]
+    gaps += [f"feed {f.feed_no} is missing" for f in layouts if f.feed_no not in delivered]
+    return "; ".join(gaps)
 
 
 def combine_feeds(

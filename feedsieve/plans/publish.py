@@ -13,14 +13,13 @@ from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.tables import read_masters, read_staged
 
 DATABASE_URL_SETTING = "spark.feedsieve.database.url"
-PUBLISHED_FINAL, PUBLISHED_ERRORS = "final_invoices", "invoice_errors"
 
 
 def publish(warehouse: Warehouse, database: Database) -> dict[str, int]:
     """Replace both published tables together, and return the rows that each now has."""
     tables = {
-        PUBLISHED_FINAL: warehouse.table(FINAL_TABLE).read().select(*FIELDS),
-        PUBLISHED_ERRORS: warehouse.table(ERROR_TABLE).read().select(*ERROR_COLUMNS),
+        database.final_table: warehouse.table(FINAL_TABLE).read().select(*FIELDS),
+        database.error_table: warehouse.table(ERROR_TABLE).read().select(*ERROR_COLUMNS),
     }
     return database.replace(warehouse.spark, tables)
 

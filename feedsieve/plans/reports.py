@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.values import parsed
 from feedsieve.operators import routing
-from feedsieve.operators.skew import lookup_join, spread_by_folder
+from feedsieve.operators.skew import Groups, spread_by_folder
 from feedsieve.operators.validation import invoice_key, with_listed_flag, with_values
 from feedsieve.schema import ERROR_COLUMNS
 from feedsieve.session import run_together
@@ -94,13 +94,14 @@ def write_partner_reports(
         *rejects.columns,
     )
     manifest = _manifest(rows, partners)
+    spread = spread_by_folder(rows, Groups.of(rows, "report"), F.struct(*rejects.columns))
     with warehouse.report("partner_reports").new_version() as folder:
-        manifest.write.parquet(f"{folder}/manifest")
-        manifest = warehouse.spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")
-        sized = lookup_join(rows, manifest.select("report", "row_count"), ["report"])
-        spread = spread_by_folder(sized, ["report"], F.col("row_count"), F.struct(*rejects.columns))
-        write_delimited(spread.drop("row_count"), f"{folder}/rows", partition_by=["report"])
-    return manifest
+        run_together(
+            warehouse.spark,
+            lambda: manifest.write.parquet(f"{folder}/manifest"),
+            lambda: write_delimited(spread, f"{folder}/rows", partition_by=["report"]),
+        )
+    return warehouse.spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")
 
 
 def _manifest(rows: DataFrame, partners: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ BACKFILL_DAILY_RUNS = f"""
 WITH {CHECKED},
 daily AS (
     SELECT *, landed_at::DATE AS run_date,
-        row_number() OVER (PARTITION BY run_date, invoice_key ORDER BY {LATEST_FIRST}) = 1 AS survives
+        row_number() OVER (PARTITION BY run_date, invoice_key ORDER BY {LATEST_FIRST}) = 1
+            AS survives
     FROM checked
 ),
 means AS (SELECT run_date, {MEANS} FROM daily GROUP BY run_date)

@@ -89,15 +89,18 @@ def missing_deliveries(
     Each partner gets a mark on the day before and the day after the period, so that silence at
     either end is a gap like any other. A partner's window holds one row per day at most.
     """
-    partners = read_table(spark, data_dir, "partner_master").select("partner_code").dropna()
-    landed = read_staged(spark, data_dir).select("partner_code", F.to_date("landed_at").alias("day"))
-    delivered = well_formed_rows(landed.where(landed.day.between(first_day, last_day)), "partner_code")
+    master = read_table(spark, data_dir, "partner_master")
+    partners = master.select("partner_code").dropna().distinct()
+    landed = read_staged(spark, data_dir).withColumn("day", F.to_date("landed_at"))
+    in_period = landed.where(landed.day.between(first_day, last_day))
+    delivered = well_formed_rows(in_period, "partner_code").select("partner_code", "day")
+    calendar = Window.partitionBy("partner_code").orderBy("day")
     marks = F.lit([first_day - timedelta(days=1), last_day + timedelta(days=1)])
     days = (
-        delivered.join(partners, "partner_code", "left_semi")
+        delivered.distinct()
+        .join(partners, "partner_code")
         .unionByName(partners.withColumn("day", F.explode(marks)))
-        .distinct()
-        .withColumn("next_day", F.lead("day").over(Window.partitionBy("partner_code").orderBy("day")))
+        .withColumn("next_day", F.lead("day").over(calendar))
     )
     gaps = days.select(
         "partner_code",
@@ -120,7 +123,7 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = Groups(("feed_no", "landing_month"))
     lag, count = F.col("lag"), F.col("count")
     return (
-        cumulative_counts(lags, groups, "lag")
+        cumulative_counts(lags.groupBy(*groups.keys, lag).count(), groups, "lag")
         .groupBy(*groups.keys)
         .agg(
             F.sum(count).alias("row_count"),

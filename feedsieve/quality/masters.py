@@ -53,7 +53,8 @@ def master_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that staged rows use and the master lacks; `case_only` if only case differs."""
-    known = read_table(spark, data_dir, "partner_master").select("distributor_name").toDF("cust_name")
+    partners = read_table(spark, data_dir, "partner_master")
+    known = partners.select(F.col("distributor_name").alias("cust_name"))
     named = read_staged(spark, data_dir).where(F.isnotnull("cust_name"))
     unknown = (
         lookup_join(named, known.distinct(), ["cust_name"], "left_anti")
@@ -97,7 +98,7 @@ def unlisted_partner_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose name and code are both in the master, but never together; validation passes them."""
+    """Rows that pass as listed although the master never has their name and code together."""
     code, name = F.col("partner_code"), F.col("cust_name")
     master = (
         read_table(spark, data_dir, "partner_master")
@@ -106,13 +107,14 @@ def name_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     codes = master.groupBy(name).agg(F.sort_array(F.collect_set(code)).alias("expected_codes"))
     rows = well_formed_rows(read_staged(spark, data_dir), "partner_code")
-    strays = lookup_join(rows, codes, ["cust_name"]).where(~F.array_contains("expected_codes", code))
+    named = lookup_join(rows, codes, ["cust_name"])
+    strays = named.where(~F.array_contains("expected_codes", code))
     conflicts = lookup_join(strays, master.select(code).distinct(), ["partner_code"], "left_semi")
     return conflicts.select("row_id", code, name, "expected_codes")
 
 
 def locations_as_of_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each row's warehouse was allowed by the edition in force when it landed, and is now."""
+    """Whether each row's warehouse was allowed when the row landed, and whether it is now."""
     entries = materialize(LOCATIONS.rows(read_master_files(spark, data_dir)), "locations")
     editions = materialize(accepted_editions(entries), "editions")
     allowed = entries.select("file_id", *LOCATIONS.columns)

@@ -10,6 +10,7 @@ from feedsieve.operators.clipping import clip_outliers
 from feedsieve.operators.quantiles import cumulative_counts, percentiles
 from feedsieve.operators.skew import Groups, lookup_join, scan_in_order
 from feedsieve.schema import MEASURES
+from feedsieve.session import materialize
 from feedsieve.sources.tables import read_staged, read_table
 
 REPORTED_PERCENTILES = (1, 25, 50, 75, 95, 99)
@@ -45,7 +46,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_range_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's mean and upper limit once no value is over three deviations from the mean."""
-    values = measure_values(read_staged(spark, data_dir), "feed_no")
+    values = materialize(measure_values(read_staged(spark, data_dir), "feed_no"), "values")
     return clip_outliers(values, ["feed_no", "field_name"], "field_value")
 
 
@@ -53,32 +54,32 @@ def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities and prices over three interquartile ranges outside their partner's quartiles."""
     rows = well_formed_rows(read_staged(spark, data_dir), "partner_code")
     values = measure_values(rows, "row_id", "partner_code")
-    groups = Groups.of(values, "partner_code", "field_name")
+    group = ["partner_code", "field_name"]
+    counts = materialize(values.groupBy(*group, "field_value").count(), "value-counts")
     quartiles = (
-        cumulative_counts(values, groups, "field_value")
+        cumulative_counts(counts, Groups.of(counts, *group), "field_value")
         .where(F.col("total") >= MIN_VALUES_FOR_QUARTILES)
-        .groupBy(*groups.keys)
+        .groupBy(group)
         .agg(*percentiles("field_value", {"q1": 25, "q3": 75}))
     )
     q1, q3, value = F.col("q1"), F.col("q3"), F.col("field_value")
     outside = (value > q3 + 3 * (q3 - q1)) | (value < q1 - 3 * (q3 - q1))
-    outliers = lookup_join(values, quartiles, groups).where(outside)
+    outliers = lookup_join(values, quartiles, group).where(outside)
     return outliers.select("row_id", "field_name", "partner_code", value, q1, q3)
 
 
 def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each partner's posted and staged prices."""
     price = ["partner_code", "price_amt"]
-    posted = read_table(spark, data_dir, "posted_invoices").select(*price, F.lit(False).alias("new"))
+    posted = read_table(spark, data_dir, "posted_invoices").select(*price, F.lit(False))
     staged = well_formed_rows(read_staged(spark, data_dir), *price).select(*price, F.lit(True))
-    prices = posted.union(staged)
-    steps = prices.groupBy(price).agg(
-        F.count_if(~F.col("new")).alias("old"), F.count_if("new").alias("new")
-    )
+    prices = posted.union(staged).toDF(*price, "new").groupBy(price)
+    counts = prices.agg(F.count_if(~F.col("new")).alias("old"), F.count_if("new").alias("new"))
+    steps = materialize(counts, "price-counts")
     old, new = F.col("old"), F.col("new")
     curves = scan_in_order(
         steps,
-        Groups.of(prices, "partner_code"),
+        Groups.of(steps, "partner_code"),
         ["price_amt"],
         sum_before={"old_below": old, "new_below": new},
         sum_of_group={"old_count": old, "new_count": new},

@@ -41,7 +41,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with one cleaned cell per header position, and how many became null or shrank."""
+    """Each record's cleaned cell per header position, and how many became null or shrank."""
     records = read_table(spark, data_dir, "raw_feed_rows").select(
         "row_id", padded(F.col("cells"), F.size("header")).alias("as_sent")
     )

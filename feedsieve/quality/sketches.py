@@ -26,7 +26,10 @@ def invoice_sketches(staged: DataFrame) -> DataFrame:
 def combine_sketches(sketches: DataFrame) -> DataFrame:
     """Estimates per feed and month and for 'ALL' of either. An invoice counts once in each."""
     labelled = sketches.withColumns(
-        {"feed": F.col("feed_no").cast("string"), "landing_month": F.date_format("month", "yyyy-MM")}
+        {
+            "feed": F.col("feed_no").cast("string"),
+            "landing_month": F.date_format("month", "yyyy-MM"),
+        }
     )
     estimates = labelled.cube("feed", "landing_month").agg(
         F.sum("row_count").alias("row_count"),
@@ -40,7 +43,8 @@ def approx_distinct_invoices(
 ) -> DataFrame:
     """Store a sketch per feed and month, and estimate distinct invoices from the stored ones."""
     sketches = invoice_sketches(read_staged(spark, data_dir))
-    return combine_sketches(Warehouse(spark, output_dir).table("invoice_sketches").replace(sketches))
+    stored = Warehouse(spark, output_dir).table("invoice_sketches").replace(sketches)
+    return combine_sketches(stored)
 
 
 def screen_numbers(staged: DataFrame, posted_filter: DataFrame) -> DataFrame:

@@ -196,7 +196,8 @@ BRAND_TRANSPORT_MIX = f"""
 WITH {RAW_CELLS},
 records AS (
     SELECT coalesce(upper(max(cell) FILTER (role = 'brand' AND cell <> '')), 'UNKNOWN') AS brand,
-        coalesce(upper(max(cell) FILTER (role = 'transport' AND cell <> '')), 'UNKNOWN') AS transport,
+        coalesce(upper(max(cell) FILTER (role = 'transport' AND cell <> '')), 'UNKNOWN')
+            AS transport,
         max({integer("cell")}) FILTER (role = 'qty') AS qty
     FROM raw_feed_rows r LEFT JOIN raw_cells USING (row_id)
     WHERE r.feed_no BETWEEN 1 AND 4
@@ -307,7 +308,8 @@ SELECT partner_code_c AS partner_code, warehouse_loc, count(*) AS row_count,
     CASE
         WHEN NOT EXISTS (FROM allowed WHERE code = partner_code_c) THEN 'unknown_partner'
         WHEN EXISTS (
-            FROM allowed WHERE code = partner_code_c AND {folded("place")} = {folded("warehouse_loc")}
+            FROM allowed
+            WHERE code = partner_code_c AND {folded("place")} = {folded("warehouse_loc")}
         ) THEN 'case_only'
         WHEN NOT EXISTS (FROM allowed WHERE place = warehouse_loc) THEN 'unknown_place'
         ELSE 'not_allowed'
@@ -334,7 +336,8 @@ PARTNER_SCORECARD = f"""
 WITH {CHECKED},
 scores AS (
     SELECT partner_code_p AS code, {_LANDING_MONTH}, count(*) AS row_count,
-        count(DISTINCT invoice_no_p) AS invoice_count, count(*) FILTER (NOT is_valid) AS invalid_rows
+        count(DISTINCT invoice_no_p) AS invoice_count,
+        count(*) FILTER (NOT is_valid) AS invalid_rows
     FROM checked WHERE partner_code_p NOTNULL GROUP BY ALL
 )
 SELECT code AS partner_code, landing_month,

@@ -22,6 +22,9 @@ ERROR_COLUMNS = (*FIELDS, "error_message")
 RAW_CELL_WIDTH = 500
 STAGING_WIDTHS = {field: 100 if field in TYPED_FIELDS else 1000 for field in FIELDS}
 
+# Mails carry invoices if their subject has this word, in any case.
+SUBJECT_WORD = "Invoice"
+
 # The run time that the queries over a folder of tables use unless they are given another:
 # the close of the 2024 books. A fixed time makes their results repeatable.
 CLOSING_TIME = datetime(2025, 1, 1)

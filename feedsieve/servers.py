@@ -25,6 +25,8 @@ from typing import Protocol
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
+from feedsieve.schema import SUBJECT_WORD
+
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,16 +68,15 @@ class Account:
 
 @dataclass(frozen=True)
 class ImapMailbox(Account):
-    """The mails of one folder that have `subject_word` in their subject. None is marked as read."""
+    """The invoice mails of one folder. None is marked as read."""
 
     folder: str = "INBOX"
-    subject_word: str = "Invoice"
     port: int = 993
 
     def entries(self) -> Iterator[tuple[str, int]]:
         with self._connect() as imap:
             _, [generation] = imap.response("UIDVALIDITY")
-            [uids] = _answer(imap.uid("SEARCH", "SUBJECT", f'"{self.subject_word}"'))
+            [uids] = _answer(imap.uid("SEARCH", "SUBJECT", f'"{SUBJECT_WORD}"'))
             for uid in uids.split():
                 yield f"{int(uid):010d}", int(generation)
 

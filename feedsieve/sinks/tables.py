@@ -3,8 +3,8 @@
 Overwriting a folder in place destroys the old content before the new one is complete. So every
 write goes to a new `version=N` folder, and a small commit file then makes it current. A job that
 stops half way leaves the old content, a rerun doubles nothing, and a job may read the table that
-it replaces. Nothing is ever deleted: expiring old versions is left to the storage's retention
-rules. Each table has one writer at a time.
+it replaces. Nothing is ever deleted: `obsolete_paths` names the versions that an operator may
+remove. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._keys_root = f"{root}/_changed_keys"
 
     def last_commit(self) -> dict | None:
         path = HadoopPath(self.spark, f"{self.root}/_commits/*.json").last_match()
@@ -46,6 +47,13 @@ class VersionedFolder:
     def current_path(self) -> str:
         return _version_path(self.root, self._required_commit()["version"])
 
+    def obsolete_paths(self) -> list[str]:
+        """The older versions and failed attempts that the current content does not depend on."""
+        commit = self.last_commit() or {"version": 0}
+        unused = sorted(set(range(1, commit["version"])).difference(commit.get("live", ())))
+        paths = [_version_path(root, v) for root in (self.root, self._keys_root) for v in unused]
+        return [path for path in paths if HadoopPath(self.spark, path).exists()]
+
     @contextlib.contextmanager
     def new_version(self) -> Iterator[str]:
         """A path to write to; it becomes current when the block ends without an error."""
@@ -140,10 +148,6 @@ class StoredTable(VersionedFolder):
         """Rewrite the table as a single version, which any Parquet reader can use."""
         self.replace(self.read(), self._required_commit()["partition_by"])
 
-    @property
-    def _keys_root(self) -> str:
-        return f"{self.root}/_changed_keys"
-
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict:
         version, partition_by = self._next_version(), list(partition_by)
         rows.write.parquet(_version_path(self.root, version), partitionBy=partition_by)
@@ -188,6 +192,11 @@ class Warehouse:
         """Where a stream keeps its progress: beside the tables that record its batch numbers."""
         return f"{self.root}/checkpoints/{name}"
 
+    def obsolete_paths(self) -> Iterator[str]:
+        """The folders that no table, report, model or run depends on any more."""
+        for commits in HadoopPath(self.spark, f"{self.root}/*/*/_commits").matches():
+            yield from VersionedFolder(self.spark, commits.rpartition("/")[0]).obsolete_paths()
+
 
 def _version_path(root: str, version: int) -> str:
     return f"{root}/version={version:09d}"

@@ -66,7 +66,8 @@ def blocks_at_urls(files: DataFrame, file: Sequence[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").cast("binary").alias("line"),
     )
-    blocks = lines.mapInArrow(join_lines, "url string, start long, line_no_min long, content binary")
+    columns = "url string, start bigint, line_no_min bigint, content binary"
+    blocks = lines.mapInArrow(join_lines, columns)
     return lookup_join(blocks, files.select("url", *file), ["url"]).select(
         *file,
         F.array("start", "line_no_min").alias("block"),

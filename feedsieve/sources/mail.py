@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsieve.schema import SUBJECT_WORD
+
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,7 +26,7 @@ _ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[^?]*\?="
 _ENCODED_WORDS = re.compile(rf"{_ENCODED_WORD}(?:\s*{_ENCODED_WORD})*")
 
 
-def attachments_of(mails: DataFrame, subject_word: str = "invoice") -> DataFrame:
+def attachments_of(mails: DataFrame, subject_word: str = SUBJECT_WORD) -> DataFrame:
     """One row per attachment of the mails whose own subject has `subject_word`, in any case.
 
     Attachments are the leaf parts with that disposition at any depth, forwarded mail included.

@@ -52,8 +52,10 @@ def read_sheet(content: Column, sheet_name: str | None = None) -> Column:
 
     @F.arrow_udf("rows array<array<string>>, fault string")
     def sheet_cells(contents: pa.Array) -> pa.Array:
-        sheets = [_try_sheet(content.as_py(), sheet_name) for content in contents]
-        return pa.array(sheets, pa.struct({"rows": pa.list_(pa.list_(pa.utf8())), "fault": "utf8"}))
+        kind = pa.struct({"rows": pa.list_(pa.list_(pa.utf8())), "fault": pa.utf8()})
+        sheets = (_try_sheet(content.as_py(), sheet_name) for content in contents)
+        # Only one workbook at a time is held as Python objects.
+        return pa.concat_arrays([pa.array([sheet], kind) for sheet in sheets])
 
     # Keeps the optimizer from unpacking a workbook once more for a filter on the result.
     return sheet_cells.asNondeterministic()(content)

@@ -79,7 +79,8 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Stream the dropped files in, and return each raw table's file, columns and stored records."""
     warehouse = Warehouse(spark, output_dir)
-    start_file_ingest(table_path(data_dir, "sftp_files"), warehouse, CLOSING_TIME).awaitTermination()
+    place = table_path(data_dir, "sftp_files")
+    start_file_ingest(place, warehouse, CLOSING_TIME).awaitTermination()
     records = warehouse.table(RAW_TABLES).read().groupBy(_TABLE)
     sizes = records.agg(F.count("*").alias("record_count"))
     return warehouse.table(CATALOG_TABLE).read().join(sizes, _TABLE)

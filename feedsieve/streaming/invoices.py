@@ -55,7 +55,8 @@ def start_latest_invoice(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         final, errors = _accepted_and_rejected(changed, *key, "row_id", "version_count")
-        for name, rows, other in (LIVE_FINAL_TABLE, final, errors), (LIVE_ERROR_TABLE, errors, final):
+        moves = {LIVE_FINAL_TABLE: (final, errors), LIVE_ERROR_TABLE: (errors, final)}
+        for name, (rows, other) in moves.items():
             leaving = other.where("version_count > 1")
             warehouse.table(name).merge(rows, key, removed=leaving, batch_id=batch_id)
 
@@ -104,7 +105,8 @@ def stream_latest_invoice(
 
     def standing(table: str, outcome: str) -> DataFrame:
         rows = warehouse.table(table).read()
-        return rows.select("row_id", "invoice_key", F.lit(outcome).alias("outcome"), "version_count")
+        labelled = rows.withColumn("outcome", F.lit(outcome))
+        return labelled.select("row_id", "invoice_key", "outcome", "version_count")
 
     return standing(LIVE_FINAL_TABLE, "final").union(standing(LIVE_ERROR_TABLE, "error"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.operators.routing import route_errors
-from feedsieve.operators.skew import lookup_join, spread_by_folder
+from feedsieve.operators.skew import Groups, spread_by_folder
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.tables import read_table, stream_table
 from feedsieve.streaming.runner import start_stream
@@ -28,13 +28,15 @@ def start_error_outbox(
     mode = F.col("mode")
     outbox = F.when(mode.rlike(r"^[A-Z]{1,40}\z"), mode).otherwise(F.md5(mode))
     routed = route_errors(rejects, partners).select(
-        outbox.alias("outbox"), F.to_date("rejected_at").alias("report_date"), mode, *rejects.columns
+        outbox.alias("outbox"),
+        F.to_date("rejected_at").alias("report_date"),
+        mode,
+        *rejects.columns,
     )
 
     def append(rows: DataFrame, batch_id: int) -> None:
-        sized = lookup_join(rows, rows.groupBy(_FOLDER).count(), _FOLDER)
-        spread = spread_by_folder(sized, _FOLDER, F.col("count"), F.struct(*rejects.columns))
-        warehouse.table(OUTBOX_TABLE).append(spread.drop("count"), batch_id, partition_by=_FOLDER)
+        spread = spread_by_folder(rows, Groups.of(rows, *_FOLDER), F.struct(*rejects.columns))
+        warehouse.table(OUTBOX_TABLE).append(spread, batch_id, partition_by=_FOLDER)
 
     return start_stream(routed, append, warehouse, OUTBOX_TABLE, every)
 

@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from feedsieve.schema import FEED_LAYOUTS, FIELDS
 from tests.support.files import mail, workbook
 
-HOT_INVOICE, HOT_PARTNER = 7, 1
+HOT_INVOICE = 7
 
 PARTNERS = [
     (1, "Acme", "Email"),
@@ -50,9 +50,10 @@ _SENDERS = [("1", "Acme", "North")] * 4 + [
     ("+3", "Córk & <Sons>", "East"),
     (" 5 ", "Флот", "Север"),
 ]
-_JUNK = [None, None, "", "", " ", "ERR", "#VALUE!", "NaN", 'say "no"', "a\r\nb", "back\\", "_x000D_"]
-_INTEGERS = "0|-0|007| 7 |+5|-3|12.0|12.50|1e3|1,000|7 pcs|$ 1,200.00|\t7|7\n|٧|+|9223372036854775807"
-_INTEGERS += "|-9223372036854775808|9223372036854775808|00000000000000000000012"
+_JUNK = [None, None, "", "", " ", "ERR", "#VALUE!", "NaN"]
+_JUNK += ['say "no"', "a\r\nb", "back\\", "_x000D_"]
+_INTEGERS = "0|-0|007| 7 |+5|-3|12.0|12.50|1e3|1,000|7 pcs|$ 1,200.00|\t7|7\n|٧|+"
+_INTEGERS += "|9223372036854775807|-9223372036854775808|9223372036854775808|00000000000000000000012"
 _ODD_TEXTS = {
     "invoice_no": [*_INTEGERS.split("|"), "INV-7", "inv-7"],
     "invoice_dt": (
@@ -129,8 +130,8 @@ def _staged(rng: random.Random) -> list[dict]:
     records += rng.choices(records, k=40) + [dict.fromkeys(FIELDS), dict.fromkeys(FIELDS, "")] * 2
     rng.shuffle(records)
     return [
-        {"row_id": row_id, "feed_no": rng.choice([1, 1, 9, 11]), "landed_at": _moment(rng), **record}
-        for row_id, record in enumerate(records, start=-3)
+        {"row_id": i, "feed_no": rng.choice([1, 1, 9, 11]), "landed_at": _moment(rng), **record}
+        for i, record in enumerate(records, start=-3)
     ]
 
 
@@ -204,7 +205,8 @@ def _dropped_files(rng: random.Random) -> list[tuple]:
 
 def _mails(rng: random.Random) -> list[tuple]:
     subjects = ["Invoice", "re: e-INVOICES", "Übersicht " * 9 + "invoice", "Stock", None]
-    messages = [b"", b"\xff\xfe not a mail", b"Subject: invoice\r\nContent-Type: multipart/mixed\r\n"]
+    without_parts = b"Subject: invoice\r\nContent-Type: multipart/mixed\r\n"
+    messages = [b"", b"\xff\xfe not a mail", without_parts]
     for _ in range(30):
         files = [_file(rng) for _ in range(rng.randrange(4))]
         forwarded = mail("Invoice list", _file(rng)) if rng.random() < 0.3 else None

@@ -54,8 +54,9 @@ def sheet_rows(content: bytes, name: str | None = None) -> list[list[str | None]
         return None
 
     def elements(part: str, tag: str) -> list:
-        present = f"xl/{part}" in archive.namelist()
-        return minidom.parse(archive.open(f"xl/{part}")).getElementsByTagName(tag) if present else []
+        if f"xl/{part}" not in archive.namelist():
+            return []
+        return minidom.parse(archive.open(f"xl/{part}")).getElementsByTagName(tag)
 
     def text(node) -> str:
         return node.data if node.nodeType == node.TEXT_NODE else "".join(map(text, node.childNodes))

@@ -91,8 +91,21 @@ def test_query_shows_and_stores_its_result(sample_dir, warehouse, capsys):
     assert not warehouse.table("mode_summary").read().isEmpty()
 
 
+def test_versions_become_obsolete_only_once_a_table_is_compacted(spark, warehouse, capsys):
+    for _ in range(2):
+        warehouse.table("numbers").append(spark.range(1))
+    cli.main(["obsolete", warehouse.root])
+    assert not capsys.readouterr().out
+
+    cli.main(["compact", warehouse.root, "numbers"])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 2
+    cli.main(["obsolete", warehouse.root])
+    assert re.findall(r"numbers/version=0*(\d)", capsys.readouterr().out) == ["1", "2"]
+
+
 def test_every_listed_query_is_in_the_guide(capsys):
     cli.main(["list"])
     listed = re.findall(r"^(\w+): \w", capsys.readouterr().out, re.MULTILINE)
-    described = re.findall(r"^\| `(\w+)`", (PROJECT / "docs" / "queries.md").read_text(), re.MULTILINE)
+    guide = (PROJECT / "docs" / "queries.md").read_text()
+    described = re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)
     assert sorted(listed) == sorted(described) == sorted(cli.find_queries())

@@ -28,7 +28,9 @@ from tests.support.tables import read_rows
     ],
     ids=["delimited", "workbook"],
 )
-def test_files_are_archived_or_quarantined(spark, data_dir, warehouse, job, table, extensions, read):
+def test_files_are_archived_or_quarantined(
+    spark, data_dir, warehouse, job, table, extensions, read
+):
     rows = {
         file["file_id"]: read(file["content"])
         for file in read_rows(data_dir, "sftp_files")
@@ -50,9 +52,10 @@ def test_attachments_are_extracted_and_stored(spark, data_dir, warehouse):
     ]
     assert_same_rows(
         archive.extract_mail_attachments(spark, data_dir, warehouse.root),
-        [(*key, len(content), hashlib.sha256(content).hexdigest()) for *key, content in attachments],
+        [(*key, len(file), hashlib.sha256(file).hexdigest()) for *key, file in attachments],
     )
-    assert_same_rows(warehouse.table("attachments").read().drop("size_bytes", "sha256"), attachments)
+    stored = warehouse.table("attachments").read()
+    assert_same_rows(stored.drop("size_bytes", "sha256"), attachments)
 
 
 @pytest.mark.parametrize(

@@ -49,7 +49,8 @@ def test_saved_model_scores_every_row_and_ignores_later_labels(
 def test_one_class_of_labels_gives_equal_scores(spark, tmp_path):
     rows = [staged_row(row_id, qty=str(10**row_id)) for row_id in range(5)]
     data_dir = write_tables(tmp_path, staged_invoices=rows, audit_labels=[(1, 0), (2, 0), (99, 1)])
-    assert miskeys.learn_miskeyed_rows(spark, data_dir).select("miskey_score").distinct().count() == 1
+    scores = miskeys.learn_miskeyed_rows(spark, data_dir).select("miskey_score")
+    assert scores.distinct().count() == 1
 
 
 def price_roles(data_dir: str) -> dict[int, tuple]:
@@ -67,7 +68,8 @@ def price_roles(data_dir: str) -> dict[int, tuple]:
 def test_holdout_prices_are_predicted_within_a_fifth(spark, sample_dir):
     actual = price_roles(sample_dir)
     holdout = prices.impute_missing_prices(spark, sample_dir).where("role = 'holdout'").collect()
-    assert statistics.median(abs(r.predicted_price / actual[r.row_id][0] - 1) for r in holdout) <= 0.2
+    errors = [abs(row.predicted_price / actual[row.row_id][0] - 1) for row in holdout]
+    assert statistics.median(errors) <= 0.2
 
 
 def test_every_price_is_finite_and_owes_nothing_to_holdout_prices(spark, awkward_dir, tmp_path):

@@ -36,7 +36,8 @@ def test_layouts_are_settings_and_misfits_are_set_aside(spark, tables, warehouse
         (3, 3, 41, list("ndcwqpk"), ["1" * 101]),
         (4, 4, 1, list("ndcwqpk"), list("1234567")),
     ]
-    staged = combine.combine_feeds(spark, tables(raw_feed_rows=raw_rows), warehouse.root, OWN_LAYOUTS)
+    data_dir = tables(raw_feed_rows=raw_rows)
+    staged = combine.combine_feeds(spark, data_dir, warehouse.root, OWN_LAYOUTS)
     assert_same_rows(staged, [(1, 40, None, None, "Acme", None, "3", "2.5", "1")])
     assert_same_rows(
         warehouse.table(combine.SET_ASIDE_TABLE).read().select("reason", "cells"),

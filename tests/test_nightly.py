@@ -69,7 +69,8 @@ def test_failed_stage_stops_the_run_and_a_restart_completes_it(
 
 
 def test_no_feed_is_loaded_without_both_masters(spark, awkward_dir, tmp_path, warehouse):
-    editions = [f for f in read_rows(awkward_dir, "master_files") if f["file_name"] != "location.csv"]
+    master_files = read_rows(awkward_dir, "master_files")
+    editions = [file for file in master_files if file["file_name"] != "location.csv"]
     files = read_rows(awkward_dir, "sftp_files")
     data_dir = write_tables(tmp_path / "input", master_files=editions, sftp_files=files)
 

@@ -64,6 +64,12 @@ def test_means_read_only_their_two_columns(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<qty:string,price_amt:string>" in plan
 
 
+def test_only_keys_above_a_tasks_share_are_hot(skewed):
+    assert list(skew.Groups.of(skewed, "key").shares.values()) == [3]
+    assert not skew.Groups.of(skewed.withColumn("key", F.col("id") % 20), "key").shares
+    assert not skew.Groups.of(skewed.where("id < 300"), "key").shares
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_spreads_a_hot_key(spark, skewed, how):
     first_key = 1 if how == "left_anti" else 0
@@ -91,8 +97,7 @@ def test_ordered_scan_spreads_a_hot_key(skewed):
 
 
 def test_large_folder_is_written_by_many_tasks_and_a_small_one_by_one(skewed):
-    size = F.when(F.col("key") == 0, ROWS // 3).otherwise(40)
-    spread = skew.spread_by_folder(skewed, ["key"], size, F.col("id"))
+    spread = skew.spread_by_folder(skewed, skew.Groups.of(skewed, "key"), F.col("id"))
     tasks = spread.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
     assert [row.key for row in tasks.where("count > 1").collect()] == [0]
     assert largest_task(spread) < ROWS / 4

@@ -52,7 +52,8 @@ def names_dir(tmp_path_factory) -> str:
 
 
 def spellings(data_dir: str) -> Counter:
-    return Counter(filter(None, (row["cust_name"] for row in read_rows(data_dir, "staged_invoices"))))
+    rows = read_rows(data_dir, "staged_invoices")
+    return Counter(row["cust_name"] for row in rows if row["cust_name"])
 
 
 def test_nearest_master_name_is_suggested(spark, names_dir):

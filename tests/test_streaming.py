@@ -101,7 +101,8 @@ def test_invoice_moves_between_the_live_tables(spark, tmp_path, warehouse):
     ]
     for row, standing in versions:
         write_part(data_dir, "staged_invoices", [row])
-        assert_same_rows(invoices.stream_latest_invoice(spark, data_dir, warehouse.root), [standing])
+        live = invoices.stream_latest_invoice(spark, data_dir, warehouse.root)
+        assert_same_rows(live, [standing])
 
 
 def test_late_row_joins_two_sessions(spark, tmp_path, warehouse):

@@ -91,7 +91,7 @@ def test_export_is_landed_byte_for_byte_and_once(spark, tmp_path, warehouse):
     )
 
 
-def test_failed_delivery_holds_up_no_other_and_is_alone_in_being_repeated(spark, tmp_path, warehouse):
+def test_failed_delivery_holds_up_no_other_and_alone_is_repeated(spark, tmp_path, warehouse):
     rows = [rejected_row(partner_code=code) for code in "123"]
     data_dir = write_tables(tmp_path / "input", rejected_invoices=rows, **SMALL_MASTERS)
     working, broken = PickupFolder(str(tmp_path / "received")), Unreachable()
@@ -130,7 +130,7 @@ def test_publishing_replaces_both_tables(spark, sample_dir, awkward_dir, databas
     publish.publish_database_tables(spark, awkward_dir, database=database)
     counts = publish.publish_database_tables(spark, sample_dir, database=database)
 
-    names = [publish.PUBLISHED_FINAL, publish.PUBLISHED_ERRORS]
+    names = [database.final_table, database.error_table]
     final, errors = (database.read(spark, name) for name in names)
     assert_matches_sql(final, sql.TRANSFORM_LOAD_FINAL, sample_dir)
     error_rows = f"SELECT * EXCLUDE (row_id) FROM ({sql.TRANSFORM_LOAD_ERRORS})"

@@ -33,7 +33,8 @@ def test_impact_is_the_difference_between_two_validations(spark, data_dir, tmp_p
     changes = Counter()
     for before, after in zip(verdicts(data_dir), verdicts(with_newest_masters)):
         if before[0] != after[0]:
-            cause = "place" if before[1] == after[1] else "name" if before[2] == after[2] else "both"
+            causes = {(True, False): "name", (False, True): "place", (True, True): "both"}
+            cause = causes[before[1] != after[1], before[2] != after[2]]
             changes[(*after[3:], "released" if after[0] else "rejected", cause)] += 1
     assert changes
     assert_same_rows(master_change_impact(spark, data_dir), [(*k, n) for k, n in changes.items()])
@@ -48,7 +49,8 @@ def test_only_rows_that_repairs_make_valid_are_recovered(spark, tmp_path):
     others = [{}, {"qty": "12.5"}, {"cust_name": "Bork"}, {"qty": "1 pcs", "warehouse_loc": "Mars"}]
     rows = [staged_row(row_id, **faults) for row_id, (faults, _) in repairable.items()]
     rows += [staged_row(row_id, **faults) for row_id, faults in enumerate(others, start=4)]
-    masters = SMALL_MASTERS | {"partner_master": [*SMALL_MASTERS["partner_master"], (4, "York", "")]}
+    partners = [*SMALL_MASTERS["partner_master"], (4, "York", "")]
+    masters = SMALL_MASTERS | {"partner_master": partners}
     expected = [
         (row_id, *map(staged_row(row_id, **faults | repairs).get, FIELDS), list(repairs))
         for row_id, (faults, repairs) in repairable.items()
