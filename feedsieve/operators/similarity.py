@@ -22,9 +22,8 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     of them rather than to each other. Such a group cannot outgrow the alphabet.
     """
     text, position = F.col("text"), F.col("position")
-    variants = texts.toDF("text").select(
-        "text", text_id(text).alias("id"), F.explode(F.sequence(F.lit(0), F.length(text)))
-    ).withColumnRenamed("col", "position")
+    named = texts.toDF("text").withColumn("id", text_id(text))
+    variants = named.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
     rest = F.when(position > 0, text_id(F.overlay(text, F.lit(""), position, F.lit(1))))
     filed = variants.select("id", "position", F.coalesce(rest, "id").alias("rest"))
     rest_is_a_text = F.min(position).over(Window.partitionBy("rest")) == 0
@@ -58,11 +57,13 @@ def near_texts(texts: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     growth, segment, shift = (F.col("probe")[index] for index in range(3))
     probing = (
         texts.toDF("text")
+        .distinct()
         .withColumn("probe", F.explode(F.lit(probes)))
         .withColumn("piece", piece("text", F.length("text") - growth, segment, shift))
     )
     indexed = (
         known.toDF("known")
+        .distinct()
         .withColumn("segment", F.explode(F.lit(list(segments))))
         .withColumn("piece", piece("known", F.length("known"), F.col("segment"), 0))
     )

@@ -145,3 +145,14 @@ raw_cells AS MATERIALIZED (
     SELECT ranked.*, if(first_in_any_case, role, NULL) AS role
     FROM ranked LEFT JOIN layouts USING (feed_no, folded_name)
 )"""
+
+COMBINED = f"""{RAW_CELLS},
+combined AS (
+    SELECT row_id, delivery_id, feed_no,
+        {", ".join(f"max(cell) FILTER (role = '{field}') AS {field}" for field in FIELDS)}
+    FROM raw_cells
+    WHERE role IN {FIELDS}
+        AND coalesce(length(cell), 0) <= if(role IN ('cust_name', 'warehouse_loc'), 1000, 100)
+    GROUP BY row_id, delivery_id, feed_no
+    HAVING count(*) = 7
+)"""

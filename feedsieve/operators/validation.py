@@ -40,6 +40,8 @@ class LoadOptions:
     ignore_case: bool = False
     #: Keep every row with a blank invoice number, instead of one for all of them.
     keep_unnumbered: bool = False
+    #: Take equal numbers for the same invoice only if they have the same partner code.
+    numbers_per_partner: bool = False
     #: The caller's own rules, applied after the standard ones.
     extra_rules: Sequence[Rule] = ()
 
@@ -148,6 +150,8 @@ def latest_per_invoice(
     rows = with_values(rows, ["invoice_no", "invoice_dt"], options.day_first_feeds)
     # The same groups as `invoice_key` gives, but numbers sort much faster than their text.
     key = [F.col("invoice_no_c"), F.when(F.isnull("invoice_no_c"), F.col("invoice_no"))]
+    if options.numbers_per_partner:
+        key.append(value_of("partner_code"))
     if options.keep_unnumbered:
         key += [F.when(is_blank("invoice_no"), F.col(name)) for name in load_order]
     order = [F.desc_nulls_last("invoice_dt_c"), *map(F.desc, load_order)]

@@ -6,10 +6,10 @@ from feedsieve.functions.sql import date, folded
 from feedsieve.operators.sql import (
     ALL_WELL_FORMED,
     CHECKED,
+    COMBINED,
     LATEST_FIRST,
     MEANS,
     MODE,
-    RAW_CELLS,
     REJECTS,
     ROUTED,
     TEXT_FIELDS,
@@ -18,16 +18,10 @@ from feedsieve.operators.sql import (
     VALIDATED,
     checked,
 )
-from feedsieve.schema import FIELDS
 
 COMBINE_FEEDS = f"""
-WITH {RAW_CELLS}
-SELECT row_id, feed_no, {", ".join(f"max(cell) FILTER (role = '{f}') AS {f}" for f in FIELDS)}
-FROM raw_cells
-WHERE role IN {FIELDS}
-    AND coalesce(length(cell), 0) <= if(role IN ('cust_name', 'warehouse_loc'), 1000, 100)
-GROUP BY row_id, feed_no
-HAVING count(*) = 7
+WITH {COMBINED}
+SELECT row_id, feed_no, {TEXT_FIELDS} FROM combined
 """
 
 TRANSFORM_LOAD_FINAL = f"""

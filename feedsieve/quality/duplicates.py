@@ -9,34 +9,11 @@ from feedsieve.functions.text import is_blank
 from feedsieve.functions.values import well_formed_rows
 from feedsieve.operators.components import connected_components
 from feedsieve.operators.skew import Groups, lookup_join, scan_in_order
-from feedsieve.operators.validation import check_rows, invoice_key, latest_per_invoice, with_values
+from feedsieve.operators.validation import check_rows, invoice_key, with_values
 from feedsieve.schema import FIELDS, TYPED_FIELDS
 from feedsieve.sources.tables import read_masters, read_staged
 
 
-def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many staged rows end as final, error or dropped duplicate, per feed and for 'ALL'."""
-    staged, masters = read_staged(spark, data_dir), read_masters(spark, data_dir)
-    survivors = check_rows(latest_per_invoice(staged), masters)
-    outcomes = survivors.groupBy("feed_no").agg(
-        F.count_if("is_valid").alias("final_rows"),
-        F.count_if(~F.col("is_valid")).alias("error_rows"),
-    )
-    landed = staged.groupBy("feed_no").agg(F.count("*").alias("staged_rows"))
-    # A row without a feed counts only towards 'ALL', which so exists for an empty table too.
-    counts = landed.unionByName(outcomes, allowMissingColumns=True).unionByName(
-        spark.range(1, numPartitions=1), allowMissingColumns=True
-    )
-    scopes = F.array_compact(F.array(F.col("feed_no").cast("string"), F.lit("ALL")))
-    names = ["staged_rows", "final_rows", "error_rows"]
-    return (
-        counts.withColumn("scope", F.explode(scopes))
-        .groupBy("scope")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in names])
-        .withColumn("dropped_rows", F.expr("staged_rows - final_rows - error_rows"))
-    )
-
-
 def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that deduplication drops, each with the row that won and the reason.
 

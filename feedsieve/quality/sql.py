@@ -6,6 +6,8 @@ from feedsieve.functions.sql import folded, integer
 from feedsieve.operators.sql import (
     ALL_WELL_FORMED,
     CHECKED,
+    COMBINED,
+    LATEST_FIRST,
     MEANS,
     MEASURE_VALUES,
     MODE,
@@ -15,6 +17,8 @@ from feedsieve.operators.sql import (
     TEXT_FIELDS,
     TYPED,
     VALIDATED,
+    checked,
+    typed,
 )
 from feedsieve.schema import ERROR_COLUMNS, FIELDS, TYPED_FIELDS
 
@@ -79,6 +83,25 @@ FROM validated
 GROUP BY ROLLUP (feed_no)
 """
 
+DELIVERY_RECEIPTS = f"""
+WITH {COMBINED},
+typed AS ({typed("combined")}),
+fates AS (
+    SELECT row_id, is_valid,
+        row_number() OVER (PARTITION BY invoice_key ORDER BY {LATEST_FIRST}) = 1 AS survives
+    FROM ({checked("typed")})
+)
+SELECT delivery_id,
+    count(*) AS record_count,
+    count(*) FILTER (survives ISNULL) AS set_aside_rows,
+    count(survives) AS staged_rows,
+    count(*) FILTER (survives AND is_valid) AS final_rows,
+    count(*) FILTER (survives AND NOT is_valid) AS error_rows,
+    count(*) FILTER (NOT survives) AS dropped_rows
+FROM raw_feed_rows LEFT JOIN fates USING (row_id)
+GROUP BY delivery_id
+"""
+
 SUPERSEDED_ROWS = f"""
 WITH {VALIDATED},
 versions AS (SELECT *, [{TEXT_FIELDS}] AS texts FROM validated)

@@ -1,10 +1,11 @@
-"""Tie misspelt distributor names to the master, or to each other. Case never matters."""
+"""Tie misspelt names and warehouses to the masters, or to each other. Case never matters."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedsieve.functions.values import well_formed_rows
 from feedsieve.operators.components import connected_components
 from feedsieve.operators.similarity import near_texts, one_edit_links, text_id
 from feedsieve.operators.skew import lookup_join
@@ -22,18 +23,25 @@ def suggest_names(staged: DataFrame, partners: DataFrame, max_edits: int = 2) ->
     unknown = materialize(unknown.withColumn("text", F.lower("cust_name")), "unknown-names")
     known = known.withColumn("known", F.lower("name"))
     near = near_texts(unknown.select("text"), known.select("known"), max_edits)
-    suggestions = (
-        near.join(known, "known")
-        .withColumn("edit_distance", F.min("distance").over(Window.partitionBy("text")))
-        .where("distance = edit_distance")
-        .groupBy("text", "edit_distance")
-        .agg(F.min("name").alias("suggested_name"), F.count("*").cast("int").alias("tied_names"))
-    )
-    return (
-        lookup_join(unknown, suggestions, ["text"], "left")
-        .select("cust_name", "row_count", "suggested_name", "edit_distance", "tied_names")
-        .fillna(0, "tied_names")
-    )
+    return _with_nearest(unknown, near.join(known, "known"), ["text"])
+
+
+def suggest_places(staged: DataFrame, locations: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Like `suggest_names`, for each unlisted pair of code and warehouse.
+
+    Only the partner's own warehouses are candidates.
+    """
+    pair = ["partner_code", "warehouse_loc"]
+    allowed = locations.where("location_name <> ''").toDF(*pair).distinct()
+    placed = well_formed_rows(staged.where("warehouse_loc <> ''"), "partner_code")
+    used = placed.groupBy(pair).agg(F.count("*").alias("row_count"))
+    unknown = used.join(allowed, pair, "left_anti").withColumn("text", F.lower("warehouse_loc"))
+    unknown = materialize(unknown, "unknown-places")
+    known = allowed.toDF("partner_code", "name").withColumn("known", F.lower("name"))
+    near = near_texts(unknown.select("text"), known.select("known"), max_edits)
+    wanted = unknown.select("partner_code", "text").distinct()
+    candidates = wanted.join(near, "text").join(known, ["partner_code", "known"])
+    return _with_nearest(unknown, candidates, wanted.columns)
 
 
 def suggest_distributor_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +50,12 @@ def suggest_distributor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_names(read_staged(spark, data_dir), partners)
 
 
+def suggest_warehouse_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of its partner's allowed warehouses each misspelt one most likely means."""
+    locations = read_table(spark, data_dir, "location_master")
+    return suggest_places(read_staged(spark, data_dir), locations)
+
+
 def distributor_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alias list without a master: spellings that single edits connect, under the commonest."""
     spellings = materialize(_spellings(read_staged(spark, data_dir)), "spellings")
@@ -60,5 +74,19 @@ def distributor_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _with_nearest(unknown: DataFrame, candidates: DataFrame, key: list[str]) -> DataFrame:
+    nearest = (
+        candidates.withColumn("edit_distance", F.min("distance").over(Window.partitionBy(key)))
+        .where("distance = edit_distance")
+        .groupBy(*key, "edit_distance")
+        .agg(F.min("name").alias("suggested_name"), F.count("*").cast("int").alias("tied_names"))
+    )
+    return (
+        lookup_join(unknown, nearest, key, "left")
+        .select(*unknown.drop("text").columns, "suggested_name", "edit_distance", "tied_names")
+        .fillna(0, "tied_names")
+    )
+
+
 def _spellings(staged: DataFrame) -> DataFrame:
     return staged.where("cust_name <> ''").groupBy("cust_name").agg(F.count("*").alias("row_count"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from feedsieve.functions.values import parse_date
 from feedsieve.operators.skew import lookup_join
 from feedsieve.operators.validation import check_rows
-from feedsieve.repair.names import suggest_names
+from feedsieve.repair.blanks import with_fillings
+from feedsieve.repair.names import suggest_names, suggest_places
 from feedsieve.repair.values import repaired_number, with_date_order
 from feedsieve.schema import FIELDS, MEASURES
-from feedsieve.session import materialize
+from feedsieve.session import materialize, run_together
 from feedsieve.sources.tables import Masters, read_masters, read_staged
 
 
@@ -19,18 +20,20 @@ def recover_rows(staged: DataFrame, masters: Masters) -> DataFrame:
     """The invalid rows that repairs make valid, with their new text and the `repaired_fields`.
 
     Only faulty fields change: a number loses its formatting, a date is read day first if its
-    sender writes so, and a name becomes the master's nearest one if no other is as near.
+    sender writes so, a name or warehouse becomes the masters' nearest one if no other is as near,
+    and a blank one, or a blank code, is filled in if the masters allow only one.
     """
     checked = check_rows(with_date_order(staged), masters)
     faulty = materialize(checked.where("NOT is_valid"), "faulty-rows")
-    names = suggest_names(faulty, masters.partners).where("tied_names = 1")
-    faulty = lookup_join(faulty, names.select("cust_name", "suggested_name"), ["cust_name"], "left")
+    faulty = with_fillings(_with_spellings(faulty, masters), masters)
 
     day_first = F.to_date(parse_date(F.col("invoice_dt"), day_first=True)).cast("string")
     repairs = {
         "invoice_dt": F.when(F.isnull("invoice_dt_c") & (F.col("date_order") == "dmy"), day_first),
-        "cust_name": F.col("suggested_name"),
+        "cust_name": F.coalesce("meant_name", "filled.cust_name"),
+        "warehouse_loc": F.coalesce("meant_place", "filled.warehouse_loc"),
         **{field: F.when(F.isnull(f"{field}_c"), repaired_number(field)) for field in MEASURES},
+        "partner_code": F.col("filled.partner_code"),
     }
     changed = [F.when(text.isNotNull(), field) for field, text in repairs.items()]
     repaired = faulty.select(
@@ -42,6 +45,24 @@ def recover_rows(staged: DataFrame, masters: Masters) -> DataFrame:
     return check_rows(repaired, masters).where("is_valid").select(repaired.columns)
 
 
+def _with_spellings(checked: DataFrame, masters: Masters) -> DataFrame:
+    """Add `meant_name` and `meant_place` where a misspelling has a single nearest correction."""
+
+    def certain(suggestions: DataFrame, *key: str) -> DataFrame:
+        untied = suggestions.where("tied_names = 1").select(*key, "suggested_name")
+        return materialize(untied, "suggestions")
+
+    pair = ["partner_code", "warehouse_loc"]
+    names, places = run_together(
+        checked.sparkSession,
+        lambda: certain(suggest_names(checked, masters.partners), "cust_name"),
+        lambda: certain(suggest_places(checked, masters.locations), *pair),
+    )
+    named = lookup_join(checked, names.toDF("cust_name", "meant_name"), ["cust_name"], "left")
+    typed_pair = ["partner_code_c", "warehouse_loc"]
+    return lookup_join(named, places.toDF(*typed_pair, "meant_place"), typed_pair, "left")
+
+
 def recoverable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid staged rows that would pass once their dates, numbers and names are repaired."""
     return recover_rows(read_staged(spark, data_dir), read_masters(spark, data_dir))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from feedsieve.functions.sql import date, integer, price
-from feedsieve.operators.sql import TYPED
+from feedsieve.operators.sql import RAW_CELLS, TYPED
 
 REPAIR_NUMERIC_TEXT = f"""
 WITH {TYPED},
@@ -73,3 +73,50 @@ FROM typed
 WHERE invoice_no_p NOTNULL AND partner_code_p NOTNULL
 GROUP BY invoice_no_p, partner_code_p
 """
+
+FILL_BLANKS_FROM_MASTERS = f"""
+WITH {TYPED},
+possible(row_id, field_name, text) AS (
+    SELECT row_id, 'cust_name', distributor_name
+    FROM typed JOIN partner_master m ON m.partner_code = partner_code_p
+    WHERE coalesce(cust_name, '') = ''
+    UNION
+    SELECT row_id, 'warehouse_loc', location_name
+    FROM typed JOIN location_master m ON m.partner_code = partner_code_p
+    WHERE coalesce(warehouse_loc, '') = ''
+    UNION
+    SELECT row_id, 'partner_code', m.partner_code::VARCHAR
+    FROM typed JOIN partner_master m ON distributor_name = cust_name AND cust_name <> ''
+    WHERE coalesce(typed.partner_code, '') = ''
+)
+SELECT row_id, field_name, min(text) AS filled_text
+FROM possible
+WHERE text <> ''
+GROUP BY row_id, field_name
+HAVING count(*) = 1
+"""
+
+SUGGEST_COLUMN_RENAMES = f"""
+WITH {RAW_CELLS},
+lacking AS (
+    SELECT row_id, role AS field_name FROM raw_feed_rows JOIN layouts USING (feed_no) WHERE is_field
+    EXCEPT SELECT row_id, role FROM raw_cells
+),
+candidates AS (
+    SELECT feed_no, field_name, folded_name AS column_name,
+        CASE field_name
+            WHEN 'invoice_dt' THEN {date("cell")} NOTNULL
+            WHEN 'price_amt' THEN {price("cell")} NOTNULL
+            WHEN 'cust_name' THEN cell IN (SELECT distributor_name FROM partner_master)
+            WHEN 'warehouse_loc' THEN cell IN (SELECT location_name FROM location_master)
+            WHEN 'partner_code' THEN {integer("cell")} IN (SELECT partner_code FROM partner_master)
+            ELSE {integer("cell")} NOTNULL
+        END AS fits
+    FROM raw_cells JOIN lacking USING (row_id)
+    WHERE first_in_any_case AND role ISNULL
+)
+SELECT feed_no, field_name, column_name,
+    count(*) AS row_count, count(*) FILTER (fits) / count(*) AS fit_share
+FROM candidates
+GROUP BY ALL
+"""

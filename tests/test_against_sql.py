@@ -16,11 +16,12 @@ from feedsieve.quality import (
     profiles,
     ranges,
     raw_feeds,
+    reconciliation,
     rejects,
     trends,
 )
 from feedsieve.quality import sql as quality_sql
-from feedsieve.repair import values, versions
+from feedsieve.repair import blanks, columns, values, versions
 from feedsieve.repair import sql as repair_sql
 from feedsieve.streaming import corrections, invoices, monitoring, outbox
 from feedsieve.streaming import sql as streaming_sql
@@ -42,7 +43,8 @@ SQL_OF = {
     deliveries.overlapping_deliveries: quality_sql.OVERLAPPING_DELIVERIES,
     deliveries.missing_deliveries: quality_sql.MISSING_DELIVERIES,
     deliveries.arrival_lag: quality_sql.ARRIVAL_LAG,
-    duplicates.run_reconciliation: quality_sql.RUN_RECONCILIATION,
+    reconciliation.run_reconciliation: quality_sql.RUN_RECONCILIATION,
+    reconciliation.delivery_receipts: quality_sql.DELIVERY_RECEIPTS,
     duplicates.superseded_rows: quality_sql.SUPERSEDED_ROWS,
     duplicates.invoice_amendments: quality_sql.INVOICE_AMENDMENTS,
     duplicates.invoice_number_collisions: quality_sql.INVOICE_NUMBER_COLLISIONS,
@@ -78,6 +80,8 @@ SQL_OF = {
     values.repair_numeric_text: repair_sql.REPAIR_NUMERIC_TEXT,
     values.repair_day_first_dates: repair_sql.REPAIR_DAY_FIRST_DATES,
     versions.consolidate_invoice_versions: repair_sql.CONSOLIDATE_INVOICE_VERSIONS,
+    columns.suggest_column_renames: repair_sql.SUGGEST_COLUMN_RENAMES,
+    blanks.fill_blanks_from_masters: repair_sql.FILL_BLANKS_FROM_MASTERS,
     corrections.stream_correction_match: streaming_sql.STREAM_CORRECTION_MATCH,
     invoices.stream_validate_split: streaming_sql.STREAM_VALIDATE_SPLIT,
     invoices.stream_latest_invoice: streaming_sql.STREAM_LATEST_INVOICE,

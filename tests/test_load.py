@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedsieve.operators.rules import Rule
-from feedsieve.operators.validation import LoadOptions
+from feedsieve.operators.validation import LoadOptions, latest_per_invoice
 from feedsieve.plans import backfill, combine, load, merge
 from feedsieve.quality.findings import custom_rule_checks, validate_rows
 from feedsieve.schema import CLOSING_TIME, FeedLayout
@@ -115,6 +115,13 @@ def test_load_keeps_the_latest_row_and_applies_the_callers_rules(spark, tables,
     assert_same_rows(custom_rule_checks(spark, data_dir, rules), [(5, "credit note", "error")])
 
 
+def test_partners_may_keep_their_own_invoice_numbers(spark, tables):
+    rows = [staged_row(i, invoice_no="7", partner_code=c) for i, c in enumerate(["1", "2", "01"])]
+    staged = read_staged(spark, tables(staged_invoices=rows))
+    survivors = latest_per_invoice(staged, LoadOptions(numbers_per_partner=True))
+    assert_same_rows(survivors.select("row_id"), [(1,), (2,)])
+
+
 def test_rule_needs_a_known_severity(spark):
     with pytest.raises(ValueError, match="severity"):
         Rule("odd", "notice", F.lit(True))

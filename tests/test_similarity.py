@@ -11,7 +11,8 @@ import pytest
 from feedsieve.operators.components import connected_components
 from feedsieve.operators.similarity import half_contained_sets
 from feedsieve.repair import names
-from tests.support.awkward import PARTNERS, awkward_tables
+from tests.support import plain
+from tests.support.awkward import LOCATIONS, PARTNERS, awkward_tables
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows, settings, staged_row, write_tables
 
@@ -46,8 +47,12 @@ def names_dir(tmp_path_factory) -> str:
     staged = awkward_tables()["staged_invoices"]
     staged += [staged_row(1000 + number, cust_name=name()) for number in range(350)]
     partners = PARTNERS + [(100, name(), None) for _ in range(60)]
+    staged += [staged_row(2000 + number, warehouse_loc=name()) for number in range(200)]
     return write_tables(
-        tmp_path_factory.mktemp("names"), staged_invoices=staged, partner_master=partners
+        tmp_path_factory.mktemp("names"),
+        staged_invoices=staged,
+        partner_master=partners,
+        location_master=LOCATIONS + [(number % 3, name()) for number in range(60)],
     )
 
 
@@ -56,18 +61,35 @@ def spellings(data_dir: str) -> Counter:
     return Counter(row["cust_name"] for row in rows if row["cust_name"])
 
 
+def suggestion(name: str, known: set[str]) -> tuple:
+    distances = {other: edit_distance(name.lower(), other.lower()) for other in known}
+    least = min(distances.values(), default=3)
+    nearest = [other for other in known if distances[other] == least]
+    return (min(nearest), least, len(nearest)) if least <= 2 else (None, None, 0)
+
+
 def test_nearest_master_name_is_suggested(spark, names_dir):
     known = {row["distributor_name"] for row in read_rows(names_dir, "partner_master")} - {None, ""}
-    expected = []
-    for name, row_count in spellings(names_dir).items():
-        distances = {other: edit_distance(name.lower(), other.lower()) for other in known}
-        least = min(distances.values())
-        nearest = [other for other in known if distances[other] == least]
-        suggestion = (min(nearest), least, len(nearest)) if least <= 2 else (None, None, 0)
-        expected += [] if name in known else [(name, row_count, *suggestion)]
+    expected = [
+        (name, row_count, *suggestion(name, known))
+        for name, row_count in spellings(names_dir).items()
+        if name not in known
+    ]
     assert_same_rows(names.suggest_distributor_names(spark, names_dir), expected)
 
 
+def test_nearest_warehouse_of_the_same_partner_is_suggested(spark, names_dir):
+    allowed = {tuple(row.values()) for row in read_rows(names_dir, "location_master")}
+    rows = read_rows(names_dir, "staged_invoices")
+    used = Counter((plain.integer(row["partner_code"]), row["warehouse_loc"]) for row in rows)
+    expected = [
+        (code, place, row_count, *suggestion(place, {p for c, p in allowed if c == code and p}))
+        for (code, place), row_count in used.items()
+        if code is not None and place and (code, place) not in allowed
+    ]
+    assert_same_rows(names.suggest_warehouse_names(spark, names_dir), expected)
+
+
 def test_spellings_are_grouped_through_chains_of_single_edits(spark, names_dir):
     counts = spellings(names_dir)
     pairs = itertools.combinations(counts, 2)

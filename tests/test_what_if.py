@@ -45,10 +45,13 @@ def test_only_rows_that_repairs_make_valid_are_recovered(spark, tmp_path):
         1: ({"invoice_dt": "17-05-2024"}, {"invoice_dt": "2024-05-17"}),
         2: ({"cust_name": "ACMEE", "qty": "12.0"}, {"cust_name": "Acme", "qty": "12"}),
         3: ({"invoice_dt": "03-04-2024", "price_amt": "$1,234.50"}, {"price_amt": "1234.50"}),
+        4: ({"warehouse_loc": "norht"}, {"warehouse_loc": "North"}),
+        5: ({"cust_name": None}, {"cust_name": "Acme"}),
+        6: ({"partner_code": ""}, {"partner_code": "1"}),
     }
     others = [{}, {"qty": "12.5"}, {"cust_name": "Bork"}, {"qty": "1 pcs", "warehouse_loc": "Mars"}]
     rows = [staged_row(row_id, **faults) for row_id, (faults, _) in repairable.items()]
-    rows += [staged_row(row_id, **faults) for row_id, faults in enumerate(others, start=4)]
+    rows += [staged_row(row_id, **faults) for row_id, faults in enumerate(others, start=10)]
     partners = [*SMALL_MASTERS["partner_master"], (4, "York", "")]
     masters = SMALL_MASTERS | {"partner_master": partners}
     expected = [
