@@ -10,6 +10,7 @@ guards each of them.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -94,6 +95,16 @@ def is_malformed(field: str, text: Column | None = None) -> Column:
     return ~is_blank(text) & PARSERS[field](text).isNull()
 
 
+def malformed_cells(rows: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
+    """One row per malformed text in `fields`: the `keep` columns, field_name and original_text."""
+    cells = [
+        F.struct(F.lit(f).alias("field_name"), F.when(is_malformed(f), F.col(f)).alias("text"))
+        for f in fields
+    ]
+    unpivoted = rows.select(*keep, F.inline(F.array(*cells)).alias("field_name", "original_text"))
+    return unpivoted.where(F.isnotnull("original_text"))
+
+
 def value_of(field: str, reading: Column | None = None) -> Column:
     """The field's value: its `reading` (by default `parsed`), with '' as zero."""
     zero = timestamp_literal(EMPTY_DATE) if field == "invoice_dt" else F.lit(0)

@@ -144,11 +144,12 @@ class _Scan:
         )
 
     def in_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        ranges = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+        tasks = shuffle_partitions(rows)
+        ranges = rows.repartitionByRange(tasks, *keys, *order)
         # Range bounds come from a sample, so the slices are stored: both readers must see the same.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
         carried = materialize(self._carried_into_slices(sliced, keys, order), "carried")
-        scanned = self.within(sliced, [*keys, "_slice"], order)
+        scanned = self.within(sliced.repartitionById(tasks, "_slice"), [*keys, "_slice"], order)
         carry = F.col("_carried")
         return (
             scanned.withColumn("_slice", F.struct(*keys, "_slice"))

@@ -6,8 +6,9 @@ shuffle, and the batch means are one more scan of two columns.
 
 from __future__ import annotations
 
+import contextlib
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,8 @@ from feedsieve.functions.values import (
 )
 from feedsieve.operators.rules import Rule, message, passes, range_warnings, standard_rules
 from feedsieve.operators.skew import lookup_join
-from feedsieve.schema import FIELDS, MEASURES, TYPED_FIELDS
+from feedsieve.schema import ERROR_COLUMNS, FIELDS, MEASURES, TYPED_FIELDS
+from feedsieve.session import cached
 from feedsieve.sources.tables import Masters
 
 
@@ -168,3 +170,19 @@ def validate_survivors(
     survivors = latest_per_invoice(staged, options, load_order=load_order)
     checked = check_rows(survivors, masters, options)
     return checked.withColumn("error_message", message(all_rules(staged, options)))
+
+
+@contextlib.contextmanager
+def split_by_validity(validated: DataFrame, *keep: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The valid rows, typed, and the others as text with their message, from one computation.
+
+    Each row is held only in the form in which it is written, and only errors are worded. Both
+    parts start with the `keep` columns.
+    """
+    valid = F.col("is_valid")
+    split = validated.select(
+        F.when(valid, F.struct(*keep, *typed_fields())).alias("accepted"),
+        F.when(~valid, F.struct(*keep, *ERROR_COLUMNS)).alias("rejected"),
+    )
+    with cached(split):
+        yield tuple(split.where(F.isnotnull(part)).select(f"{part}.*") for part in split.columns)

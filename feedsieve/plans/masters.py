@@ -77,7 +77,7 @@ def record_partner_history(master_files: DataFrame, warehouse: Warehouse) -> Dat
 
 def _periods(entries: DataFrame, editions: DataFrame) -> DataFrame:
     """One row per entry and unbroken run of editions. Each window has one row per edition."""
-    timeline = Window.partitionBy(F.lit(0)).orderBy("file_id")
+    timeline = Window.partitionBy("file_name").orderBy("file_id")
     editions = editions.withColumns(
         {
             "edition_no": F.row_number().over(timeline),

@@ -32,7 +32,8 @@ def merge_batch(staged: DataFrame, masters: Masters, warehouse: Warehouse) -> Da
     older. All others are 'kept'. Only the changes are written, in one commit.
     """
     final = warehouse.table(FINAL_TABLE)
-    posted = final.read().select("invoice_no", F.struct(*FIELDS).alias("posted"))
+    before = final.read().select(*FIELDS)
+    posted = before.select("invoice_no", F.struct(*FIELDS).alias("posted"))
     accepted = check_rows(latest_per_invoice(staged), masters).where("is_valid")
     amends = (F.col("invoice_dt") >= F.col("posted.invoice_dt")) & (
         F.struct(*FIELDS) != F.col("posted")
@@ -44,11 +45,10 @@ def merge_batch(staged: DataFrame, masters: Masters, warehouse: Warehouse) -> Da
     )
     _post(final, changes)
 
-    merged = final.read()
     counts = {"inserted": 0, "updated": 0} | dict(changes.groupBy("merge_action").count().collect())
-    log.info("merged invoices: %s", counts | {"kept": merged.count() - sum(counts.values())})
-    actions = changes.select("invoice_no", "merge_action")
-    return merged.select(*FIELDS).join(actions, _INVOICE, "left").fillna("kept", "merge_action")
+    log.info("merged invoices: %s", counts | {"kept": before.count() - counts["updated"]})
+    kept = before.join(changes, _INVOICE, "left_anti").withColumn("merge_action", F.lit("kept"))
+    return changes.unionByName(kept)
 
 
 def release_rejects(rejects: DataFrame, masters: Masters, warehouse: Warehouse) -> DataFrame:

@@ -132,9 +132,10 @@ def _with_edition_in_force(rows: DataFrame, editions: DataFrame) -> DataFrame:
     """Add `edition_file_id`: the highest among the editions that had landed by the row's time.
 
     Each edition's term is listed under the months that it touches, which makes this an equi-join
-    with a few candidates per row. Rows after the last edition's month look in that month.
+    with a few candidates per row. Rows after the last edition's month look in that month. The
+    timeline is one window, with one row per edition.
     """
-    timeline = Window.partitionBy(F.lit(0)).orderBy("landed_at", "file_id")
+    timeline = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
     terms = editions.select(
         F.max("file_id").over(timeline).alias("edition_file_id"),
         F.col("landed_at").alias("starts"),

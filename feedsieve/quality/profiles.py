@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.functions.logic import any_of
-from feedsieve.functions.values import is_malformed
+from feedsieve.functions.values import is_malformed, malformed_cells
 from feedsieve.operators.skew import Groups, lookup_join, scan_in_order
 from feedsieve.operators.validation import check_rows
 from feedsieve.schema import FIELDS, TYPED_FIELDS
@@ -44,15 +44,10 @@ def frequent_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffled. With 10,000 counters a count is off by under 0.04% of the total, and reporting from
     0.75% up is safe on both sides.
     """
-    bad_texts = [F.when(is_malformed(field), F.col(field)).alias(field) for field in TYPED_FIELDS]
-    cells = read_staged(spark, data_dir).select(
-        F.explode(F.map_from_arrays(F.lit(list(TYPED_FIELDS)), F.array(*bad_texts)))
-    )
-    commonest = F.call_function("approx_top_k", F.col("value"), F.lit(200), F.lit(10_000))
-    sketches = (
-        cells.where(F.isnotnull("value"))
-        .groupBy(F.col("key").alias("field_name"))
-        .agg(commonest.alias("commonest"), F.count("*").alias("malformed_total"))
+    cells = malformed_cells(read_staged(spark, data_dir), TYPED_FIELDS)
+    commonest = F.call_function("approx_top_k", cells.original_text, F.lit(200), F.lit(10_000))
+    sketches = cells.groupBy("field_name").agg(
+        commonest.alias("commonest"), F.count("*").alias("malformed_total")
     )
     counted = F.inline("commonest").alias("bad_text", "approx_count")
     candidates = sketches.select("field_name", counted, "malformed_total")

@@ -32,7 +32,7 @@ def recover_rows(staged: DataFrame, masters: Masters) -> DataFrame:
         "invoice_dt": F.when(F.isnull("invoice_dt_c") & (F.col("date_order") == "dmy"), day_first),
         "cust_name": F.coalesce("meant_name", "filled.cust_name"),
         "warehouse_loc": F.coalesce("meant_place", "filled.warehouse_loc"),
-        **{field: F.when(F.isnull(f"{field}_c"), repaired_number(field)) for field in MEASURES},
+        **{f: F.when(F.isnull(f"{f}_c"), repaired_number(f, F.col(f))) for f in MEASURES},
         "partner_code": F.col("filled.partner_code"),
     }
     changed = [F.when(text.isNotNull(), field) for field, text in repairs.items()]

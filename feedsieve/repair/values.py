@@ -5,41 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.functions.logic import with_columns_once
-from feedsieve.functions.values import PARSERS, is_malformed, parse_date, value_of
+from feedsieve.functions.logic import bind, with_columns_once
+from feedsieve.functions.values import PARSERS, malformed_cells, parse_date, value_of
 from feedsieve.operators.skew import lookup_join
 from feedsieve.schema import MEASURES
 from feedsieve.sources.tables import read_staged
 
 
-def repaired_number(field: str) -> Column:
+def repaired_number(field: str, text: Column) -> Column:
     """A quantity or price without currency sign, unit and separators; null if still malformed."""
-    bare = F.regexp_replace(field, r"^[$€] *| pcs\z", "")
-    text = (
-        F.when(bare.rlike(r"^[+-]?\d{1,3}(?:,\d{3})++(?:\.\d+)?\z"), F.translate(bare, ",", ""))
-        .when(bare.rlike(r"^[+-]?\d++,\d\d?\z"), F.translate(bare, ",", "."))
-        .otherwise(bare)
-    )
-    if field == "qty":
-        text = F.regexp_replace(text, r"\.0++\z", "")
-    return F.when(PARSERS[field](text).isNotNull(), text)
+
+    def without_separators(bare: Column) -> Column:
+        has_thousands = bare.rlike(r"^[+-]?\d{1,3}(?:,\d{3})++(?:\.\d+)?\z")
+        has_decimal_comma = bare.rlike(r"^[+-]?\d++,\d\d?\z")
+        number = (
+            F.when(has_thousands, F.translate(bare, ",", ""))
+            .when(has_decimal_comma, F.translate(bare, ",", "."))
+            .otherwise(bare)
+        )
+        return F.regexp_replace(number, r"\.0++\z", "") if field == "qty" else number
+
+    rewritten = bind(F.regexp_replace(text, r"^[$€] *| pcs\z", ""), without_separators)
+    return bind(rewritten, lambda number: F.when(PARSERS[field](number).isNotNull(), number))
 
 
 def repair_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each malformed quantity or price with its repair, such as '1234.50' for '$1,234.50'."""
-    repairs = [
-        F.when(
-            is_malformed(field),
-            F.struct(
-                F.lit(field).alias("field_name"),
-                F.col(field).alias("original_text"),
-                repaired_number(field).alias("repaired_text"),
-            ),
-        )
-        for field in MEASURES
-    ]
-    rows = read_staged(spark, data_dir).select("row_id", F.inline(F.array(*repairs)))
-    return rows.where(F.isnotnull("field_name"))
+    name, text = F.col("field_name"), F.col("original_text")
+    repairs = [F.when(name == field, repaired_number(field, text)) for field in MEASURES]
+    cells = malformed_cells(read_staged(spark, data_dir), MEASURES, "row_id")
+    return cells.withColumn("repaired_text", F.coalesce(*repairs))
 
 
 def with_date_order(staged: DataFrame) -> DataFrame:

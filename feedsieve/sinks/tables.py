@@ -82,7 +82,7 @@ class StoredTable(VersionedFolder):
     A merge writes only the changed rows and their keys, and `read` leaves out the older rows of
     those keys. Once the changes far outweigh the rows that they apply to, they are folded into one
     plain folder again. A change made with a `batch_id` is applied once: a replayed micro-batch
-    does nothing.
+    changes nothing.
     """
 
     def read(self) -> DataFrame:
@@ -126,6 +126,8 @@ class StoredTable(VersionedFolder):
         """
         last = self.last_commit() or _NO_COMMIT
         if batch_id is not None and batch_id <= last["batch_id"]:
+            # A stream saves its state only as the batch is computed.
+            rows.write.format("noop").mode("append").save()
             return
         if len(last["live"]) > 1 and last["key"] != list(key):
             raise ValueError(f"compact {self.root} before merging by another key")

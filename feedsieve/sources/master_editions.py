@@ -71,8 +71,9 @@ def audit_editions(rows: DataFrame) -> DataFrame:
 
 
 def accepted_editions(rows: DataFrame) -> DataFrame:
-    """The file_id and landed_at of the editions that may be loaded."""
-    return audit_editions(rows).where(F.col("status") == "accepted").select("file_id", "landed_at")
+    """The file_id, landed_at and file_name of the editions that may be loaded."""
+    accepted = audit_editions(rows).where(F.col("status") == "accepted")
+    return accepted.select("file_id", "landed_at", "file_name")
 
 
 def _location_rows(editions: DataFrame) -> DataFrame:

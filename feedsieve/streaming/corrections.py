@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedsieve.functions.values import EMPTY_DATE, seconds_between, timestamp_literal
 from feedsieve.operators.skew import Groups, lookup_join, scan_in_order
 from feedsieve.operators.validation import check_rows
+from feedsieve.session import materialize
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.tables import Masters, read_masters, stream_staged
 from feedsieve.streaming.runner import start_stream
@@ -40,6 +41,7 @@ def start_correction_match(
     )
 
     def match(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, "versions")
         if history.exists() and not batch.isEmpty():
             matches = _rematch(batch, history.read())
         else:
@@ -47,7 +49,8 @@ def start_correction_match(
         corrections.merge(matches.drop("landing_date"), ["row_id"], batch_id=batch_id)
         history.append(batch, batch_id)
 
-    return start_stream(versions.dropna(), match, warehouse, CORRECTIONS_TABLE, every)
+    numbered = versions.dropna(subset=_INVOICE)
+    return start_stream(numbered, match, warehouse, CORRECTIONS_TABLE, every)
 
 
 def match_corrections(versions: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.operators.rules import message, standard_rules
-from feedsieve.operators.validation import check_rows, invoice_key, typed_fields, with_values
-from feedsieve.schema import ERROR_COLUMNS, FIELDS
+from feedsieve.operators.validation import check_rows, invoice_key, split_by_validity, with_values
+from feedsieve.schema import FIELDS
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.tables import Masters, read_masters, stream_staged
 from feedsieve.streaming.runner import start_stream
@@ -27,11 +27,11 @@ def start_validate_split(
     """
 
     def split(rows: DataFrame, batch_id: int) -> None:
-        accepted, rejected = _accepted_and_rejected(rows, "row_id")
-        warehouse.table(ACCEPTED_TABLE).append(accepted, batch_id)
-        warehouse.table(REJECTED_TABLE).append(rejected, batch_id)
+        with split_by_validity(rows, "row_id") as (accepted, rejected):
+            warehouse.table(ACCEPTED_TABLE).append(accepted, batch_id)
+            warehouse.table(REJECTED_TABLE).append(rejected, batch_id)
 
-    return start_stream(check_rows(staged, masters), split, warehouse, "validate_split", every)
+    return start_stream(_validated(staged, masters), split, warehouse, "validate_split", every)
 
 
 def start_latest_invoice(
@@ -54,13 +54,13 @@ def start_latest_invoice(
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        final, errors = _accepted_and_rejected(changed, *key, "row_id", "version_count")
-        moves = {LIVE_FINAL_TABLE: (final, errors), LIVE_ERROR_TABLE: (errors, final)}
-        for name, (rows, other) in moves.items():
-            leaving = other.where("version_count > 1")
-            warehouse.table(name).merge(rows, key, removed=leaving, batch_id=batch_id)
+        with split_by_validity(changed, *key, "row_id", "version_count") as (final, errors):
+            moves = {LIVE_FINAL_TABLE: (final, errors), LIVE_ERROR_TABLE: (errors, final)}
+            for name, (rows, other) in moves.items():
+                leaving = other.where("version_count > 1")
+                warehouse.table(name).merge(rows, key, removed=leaving, batch_id=batch_id)
 
-    return start_stream(check_rows(survivors, masters), upsert, warehouse, "latest_invoice", every)
+    return start_stream(_validated(survivors, masters), upsert, warehouse, "latest_invoice", every)
 
 
 def start_drop_resends(
@@ -78,10 +78,8 @@ def start_drop_resends(
     return start_stream(new_records, append, warehouse, "drop_resends", every)
 
 
-def _accepted_and_rejected(checked: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
-    faulty = checked.where("NOT is_valid").withColumn("error_message", message(standard_rules()))
-    accepted = checked.where("is_valid").select(*keep, *typed_fields())
-    return accepted, faulty.select(*keep, *ERROR_COLUMNS)
+def _validated(rows: DataFrame, masters: Masters) -> DataFrame:
+    return check_rows(rows, masters).withColumn("error_message", message(standard_rules()))
 
 
 def stream_validate_split(

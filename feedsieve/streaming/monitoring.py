@@ -67,7 +67,8 @@ def start_delivery_sessions(
         joined = _join_spans(spans.unionByName(nearby))
         sessions.merge(joined, key, removed=nearby, batch_id=batch_id)
 
-    return start_stream(rows.dropna(), extend, warehouse, SESSIONS_TABLE, every)
+    coded = rows.dropna(subset="partner_code")
+    return start_stream(coded, extend, warehouse, SESSIONS_TABLE, every)
 
 
 def _sessions_near(sessions: DataFrame, spans: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsieve.session import cached, scratch_scope
+from feedsieve.session import scratch_scope
 from feedsieve.sinks.tables import Warehouse
 
 # State is kept on disk and checkpointed as a log of changes, unless the session says otherwise.
@@ -39,14 +39,12 @@ def start_stream(
     same id, which a `StoredTable` applies only once.
     """
 
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), scratch_scope():
-            # State is saved only if the batch is computed, even when the tables have it already.
-            batch.count()
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
             apply_batch(batch, batch_id)
 
     writer = (
-        rows.writeStream.foreachBatch(apply_cached)
+        rows.writeStream.foreachBatch(apply_and_tidy)
         .outputMode("update")
         .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
