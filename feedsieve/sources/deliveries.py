@@ -114,7 +114,7 @@ def read_deliveries(
     blocks = _blocks(deliveries.where("is_large"), judged.where("is_large"))
     if not blocks:
         return Intake(files, pieces)
-    large = _read_blocks(functools.reduce(DataFrame.unionByName, blocks), sheet)
+    large = _read_blocks(functools.reduce(DataFrame.unionByName, blocks))
     return Intake(
         files.unionByName(large.files, allowMissingColumns=True), pieces.unionByName(large.pieces)
     )
@@ -186,8 +186,9 @@ def _blocks(deliveries: DataFrame, listed: DataFrame) -> list[DataFrame]:
     return blocks
 
 
-def _read_blocks(blocks: DataFrame, sheet: Column) -> Intake:
-    pieces = _judged(large_files.as_small_files(blocks, _FILE), sheet)
+def _read_blocks(blocks: DataFrame) -> Intake:
+    """Judge each piece like a small file, then each file by the worst of its pieces."""
+    pieces = _judged(large_files.as_small_files(blocks, _FILE), read_delimited(F.col("content")))
     pieces = materialize(pieces.withColumn("records", F.size("rows") - 1), "pieces")
     rank = F.array_position(F.lit(_STATUS_ORDER), F.col("status"))
     worst = F.max_by(F.struct(*_VERDICT), F.struct(rank, "reason"))

@@ -58,7 +58,10 @@ def write_part(folder: Path, name: str, rows: list) -> None:
     """Add one more file of rows, given as tuples or dicts, to a table."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    part = table / f"part-{len(list(table.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(name, rows), table / "_draft")
+    (table / "_draft").rename(part)
 
 
 def write_tables(folder: Path, **tables: list) -> str:

@@ -115,6 +115,13 @@ def test_landing_folder_is_read_in_order_of_arrival_without_subfolders(spark, tm
     assert {file.file_name: file.content for file in files}["empty.txt"] == b""
 
 
+def test_empty_landing_folders_load_nothing(spark, tmp_path, warehouse):
+    (tmp_path / "empty").mkdir()
+    place = str(tmp_path / "empty")
+    deliveries = all_deliveries(read_mail(spark, place), read_files(spark, place, leave_large=True))
+    assert ingest.ingest(deliveries, warehouse, CLOSING_TIME).isEmpty()
+
+
 def test_loose_mail_and_files_are_tagged_with_their_source(spark, tmp_path, warehouse):
     for place in "mail", "drop":
         (tmp_path / place).mkdir()

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedsieve.schema import CLOSING_TIME
 from feedsieve.sinks.tables import StoredTable
+from feedsieve.sources.tables import stream_staged
 from feedsieve.streaming import corrections, files, invoices, monitoring, outbox, sql
 from tests.support import plain
 from tests.support.awkward import awkward_tables
@@ -114,3 +115,17 @@ def test_late_row_joins_two_sessions(spark, tmp_path, warehouse):
     write_part(data_dir, "staged_invoices", rows[2:])
     sessions = monitoring.stream_delivery_sessions(spark, data_dir, warehouse.root)
     assert_same_rows(sessions, [(1, LANDED, LANDED + 2 * half_hour, 3, 0)])
+
+
+def test_running_stream_takes_up_new_rows_and_leaves_the_session_alone(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "input", staged_invoices=[staged_row(1)])
+    before = spark.conf.getAll
+    stream = invoices.start_drop_resends(stream_staged(spark, data_dir), warehouse, "1 second")
+    try:
+        stream.processAllAvailable()
+        write_part(data_dir, "staged_invoices", [staged_row(1), staged_row(2)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert warehouse.table(invoices.DISTINCT_TABLE).read().count() == 2
+    assert spark.conf.getAll == before
