@@ -80,13 +80,15 @@ def lookup_join(
 def spread_by_folder(rows: DataFrame, folders: Groups, row_identity: Column) -> DataFrame:
     """Shuffle for a partitioned write: a small folder to one task, a large one to many.
 
-    `row_identity` must not change if a task is repeated.
+    `row_identity` must not change if a task is repeated. Copies of a row are told apart by the
+    task that holds them.
     """
     parts = []
     if folders.shares:
         shares = F.create_map(*[F.lit(n) for entry in folders.shares.items() for n in entry])
         own_shares = F.try_element_at(shares, F.xxhash64(*folders.keys))
-        parts.append(F.pmod(F.xxhash64(row_identity), own_shares * _PARTS_PER_SHARE))
+        lot = F.xxhash64(row_identity, F.spark_partition_id())
+        parts.append(F.pmod(lot, own_shares * _PARTS_PER_SHARE))
     return rows.repartition(shuffle_partitions(rows), *folders.keys, *parts)
 
 

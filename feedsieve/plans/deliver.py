@@ -69,9 +69,11 @@ def deliver_reports(
     )
 
     current = deliveries.read().where(F.col("report").isin(*reports.values())).drop("report")
-    for totals in current.groupBy("mode", "status").agg(F.count("*"), F.min("fault")).collect():
-        level = logging.INFO if totals.status == "sent" else logging.ERROR
-        log.log(level, "mode %s, parcels %s: %d (a fault: %s)", *totals)
+    totals = current.groupBy("mode").agg(F.count("*"), F.count("fault"), F.min("fault"))
+    for mode, parcel_count, failed, a_fault in totals.collect():
+        log.info("mode %s: %d of %d files sent", mode, parcel_count - failed, parcel_count)
+        if failed:
+            log.error("mode %s: %d files failed, one of them with %s", mode, failed, a_fault)
     return current
 
 

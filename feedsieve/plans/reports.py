@@ -12,7 +12,7 @@ from feedsieve.operators import routing
 from feedsieve.operators.skew import Groups, spread_by_folder
 from feedsieve.operators.validation import invoice_key, with_listed_flag, with_values
 from feedsieve.schema import ERROR_COLUMNS
-from feedsieve.session import run_together
+from feedsieve.session import as_one_file_if_small, run_together
 from feedsieve.sinks.delimited import write_delimited, written_records
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sinks.workbook import Envelope, write_workbook_mails
@@ -42,13 +42,13 @@ def write_sftp_batch(routed: DataFrame, warehouse: Warehouse) -> str:
     """Replace the outgoing batch with the SFTP rows; return its path, a folder of part files."""
     with warehouse.report(SFTP_OUTGOING).new_version() as outgoing:
         batch = f"{outgoing}/{routing.REPORT_NAMES['SFTP']}"
-        write_delimited(routing.report_rows(routed, "SFTP"), batch)
+        write_delimited(as_one_file_if_small(routing.report_rows(routed, "SFTP")), batch)
     return batch
 
 
 def write_api_batch(routed: DataFrame, warehouse: Warehouse) -> None:
     """Replace the files of JSON lines that hold the API rows, each the body of one request."""
-    rows = routed.where(F.col("mode") == "API").select(*ERROR_COLUMNS)
+    rows = as_one_file_if_small(routed.where(F.col("mode") == "API").select(*ERROR_COLUMNS))
     with warehouse.report(API_OUTGOING).new_version() as outgoing:
         writer = rows.write.options(maxRecordsPerFile=ROWS_PER_REQUEST, ignoreNullFields=False)
         writer.json(outgoing)

@@ -33,6 +33,7 @@ SESSION_SETTINGS = {
 }
 
 _MIN_BYTES_PER_TASK = 128 << 10
+_SMALL_TABLE_BYTES = 4 << 20
 _FULL_SPLIT_BYTES = 128 << 20
 
 # A scratch row may be a whole file, so row groups are small and measured from the first row on.
@@ -134,6 +135,11 @@ def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     return rows.repartition(tasks, unique_column)
 
 
+def as_one_file_if_small(rows: DataFrame) -> DataFrame:
+    """Let a single task write rows that are known to be a few megabytes at most."""
+    return rows.coalesce(1) if _estimated_bytes(rows) <= _SMALL_TABLE_BYTES else rows
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -101,3 +101,8 @@ def test_large_folder_is_written_by_many_tasks_and_a_small_one_by_one(skewed):
     tasks = spread.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
     assert [row.key for row in tasks.where("count > 1").collect()] == [0]
     assert largest_task(spread) < ROWS / 4
+
+
+def test_copies_of_one_row_are_written_by_several_tasks(skewed):
+    spread = skew.spread_by_folder(skewed, skew.Groups.of(skewed, "key"), F.col("key"))
+    assert largest_task(spread) < ROWS / 3
