@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsieve.operators.skew import Groups, lookup_join, scan_in_order
 from feedsieve.session import materialize
 
+# Spark's Levenshtein distance takes quadratic time, so longer texts are compared another way.
+_SHORT_TEXT = 1000
+
 
 def text_id(text: Column) -> Column:
     """A 128-bit digest that stands for a text of any length in shuffles."""
@@ -21,19 +27,36 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     filed under the same rest and position differ by a replacement, and are tied to the smallest
     of them rather than to each other. Such a group cannot outgrow the alphabet.
     """
-    text, position = F.col("text"), F.col("position")
-    named = texts.toDF("text").withColumn("id", text_id(text))
-    variants = named.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
-    rest = F.when(position > 0, text_id(F.overlay(text, F.lit(""), position, F.lit(1))))
-    filed = variants.select("id", "position", F.coalesce(rest, "id").alias("rest"))
-    rest_is_a_text = F.min(position).over(Window.partitionBy("rest")) == 0
-    neighbours = filed.withColumn("shorter", F.when(rest_is_a_text, F.col("rest"))).withColumn(
-        "replaced", F.min("id").over(Window.partitionBy("rest", "position"))
+    # Deleting the null that is appended to the characters leaves the text itself.
+    characters = F.array_append(F.split("text", ""), None)
+    variants = texts.toDF("text").withColumn("id", text_id(F.col("text")))
+    variants = variants.select("id", F.posexplode(characters).alias("position", "character"))
+    filed = variants.withColumn("rest", F.struct(_hash_of_rest(0), _hash_of_rest(1)))
+    itself = F.when(F.isnull("character"), F.col("id"))
+    neighbours = filed.withColumn("shorter", F.min(itself).over(Window.partitionBy("rest")))
+    replaced = F.min("id").over(Window.partitionBy("rest", "position"))
+    links = neighbours.withColumn("replaced", replaced).select(
+        "id", F.explode(F.array("shorter", "replaced")).alias("other")
     )
-    links = neighbours.select("id", F.explode(F.array("shorter", "replaced")).alias("other"))
     return links.where("id <> other")
 
 
+def _hash_of_rest(seed: int) -> Column:
+    """64 bits that stand for a text without the row's character, in time linear in its length.
+
+    A text's hash is the XOR of those of its characters at their places (Zobrist hashing), and the
+    characters after the deleted one move up by one place.
+    """
+
+    def running(place: Column, order: Column) -> Column:
+        own = F.when(F.isnotnull("character"), F.xxhash64(F.lit(seed), place, "character"))
+        passed = Window.partitionBy("id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.bit_xor(own).over(passed))
+
+    position = F.col("position")
+    return running(position, position.asc()).bitwiseXOR(running(position - 1, position.desc()))
+
+
 def near_texts(texts: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     """Every `text` and `known` text within a Levenshtein `distance` of `max_edits`.
 
@@ -67,9 +90,33 @@ def near_texts(texts: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
         .withColumn("segment", F.explode(F.lit(list(segments))))
         .withColumn("piece", piece("known", F.length("known"), F.col("segment"), 0))
     )
-    distance = F.levenshtein("text", "known", max_edits).alias("distance")
-    pairs = probing.join(indexed, "piece").select("text", "known", distance)
-    return pairs.where(F.col("distance") >= 0).distinct()
+    if_short = F.when(F.length("text") <= _SHORT_TEXT, F.levenshtein("text", "known", max_edits))
+    pairs = probing.join(indexed, "piece").select("text", "known", if_short.alias("distance"))
+    near_or_long = pairs.where(~F.col("distance").eqNullSafe(-1)).distinct()
+    long_text = F.when(F.isnull("distance"), F.col("text"))
+    distance = F.coalesce("distance", _few_edits(long_text, F.col("known"), max_edits))
+    return near_or_long.withColumn("distance", distance).where(F.col("distance") <= max_edits)
+
+
+def _few_edits(text: Column, known: Column, max_edits: int) -> Column:
+    """The Levenshtein distance in linear time; beyond `max_edits`, some larger number."""
+
+    def distance(one: str, other: str, edits_left: int) -> int:
+        same = len(os.path.commonprefix([one, other]))
+        one, other = one[same:], other[same:]
+        if not (one and other and edits_left):
+            return max(len(one), len(other))
+        after_an_edit = [(one[1:], other[1:]), (one[1:], other), (one, other[1:])]
+        return 1 + min(distance(*rests, edits_left - 1) for rests in after_an_edit)
+
+    @F.arrow_udf("int")
+    def distances(texts: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), others.to_pylist())
+        found = [None if one is None else distance(one, other, max_edits) for one, other in pairs]
+        return pa.array(found, pa.int32())
+
+    # Keeps the optimizer from computing it once more, and before `distinct`, for the filter.
+    return distances.asNondeterministic()(text, known)
 
 
 def half_contained_sets(members: DataFrame) -> DataFrame:

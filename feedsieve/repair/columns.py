@@ -48,15 +48,16 @@ def suggest_column_renames(
 
 def _candidate_cells(raw_rows: DataFrame, layouts: Layouts) -> DataFrame:
     """The cleaned `text` of each unknown column, once for each field that the row lacks."""
-    lacking = F.array_compact(F.array(*[F.when(F.isnull(f"{f}_at"), f) for f in FIELDS]))
+    lacks = {field: F.isnull(f"{field}_at") for field in FIELDS}
+    lacking = F.array_compact(F.array(*[F.when(lacks[field], field) for field in FIELDS]))
     located = with_positions(raw_rows.where(has_layout(layouts)), FIELDS, layouts)
-    blocked = located.withColumn("lacking", lacking).where(F.size("lacking") > 0)
+    blocked = located.where(any_of(lacks.values()))
     cell = F.get("cells", position_of(F.col("names"), F.col("column_name")))
     return (
         with_columns_once(blocked, {"names": folded_names(F.col("header"))})
         .withColumn("column_name", F.explode(F.array_except("names", agreed_names(layouts))))
         .withColumn("text", clean_cell(cell))
-        .select("feed_no", F.explode("lacking").alias("field_name"), "column_name", "text")
+        .select("feed_no", F.explode(lacking).alias("field_name"), "column_name", "text")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.sources.workbook import SHEET_ROWS
 
-# Far below what a sheet can hold, so that a mail stays within the usual 10 MB limit.
+# Far below what a sheet can hold, so that a mail has about 10 MB, which mail servers accept.
 ROWS_PER_WORKBOOK = 100_000
 
 # The fixed parts of a workbook with one sheet (ECMA-376).
@@ -130,17 +130,24 @@ def _workbooks(sheet_rows: DataFrame, sheet_name: str, start: str, capacity: int
         "xl/workbook.xml": _BOOK % quoteattr(sheet_name),
         "xl/_rels/workbook.xml.rels": _RELATIONSHIP % ("worksheet", "worksheets/sheet1.xml"),
     }
+    row_no = _ROW_NO.encode()
+
+    def zipped(rows: Iterator[bytes]) -> bytes:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, compresslevel=4) as archive:
+            for name, xml in fixed_parts.items():
+                archive.writestr(zipfile.ZipInfo(name), xml)
+            with io.BufferedWriter(archive.open("xl/worksheets/sheet1.xml", "w"), 1 << 20) as sheet:
+                sheet.write(start.encode())
+                sheet.writelines(row.replace(row_no, b"%d" % n) for n, row in enumerate(rows, 2))
+                sheet.write(_SHEET_END.encode())
+        return content.getvalue()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = itertools.chain.from_iterable(batch["xml"].to_pylist() for batch in batches)
-        numbers = range(2, capacity + 2)
-        while records := "".join(row.replace(_ROW_NO, str(n)) for n, row in zip(numbers, rows)):
-            content = io.BytesIO()
-            parts = fixed_parts | {"xl/worksheets/sheet1.xml": start + records + _SHEET_END}
-            with zipfile.ZipFile(content, "w") as archive:
-                for name, xml in parts.items():
-                    archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
-            yield pa.record_batch({"content": [content.getvalue()]})
+        rows = (row for batch in batches for row in batch["xml"].cast(pa.binary()).to_pylist())
+        for first in rows:
+            share = itertools.chain([first], itertools.islice(rows, capacity - 1))
+            yield pa.record_batch({"content": [zipped(share)]})
 
     return sheet_rows.mapInArrow(pack, "content binary")
 

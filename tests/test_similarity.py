@@ -8,8 +8,8 @@ from collections import Counter
 
 import pytest
 
+from feedsieve.operators import similarity
 from feedsieve.operators.components import connected_components
-from feedsieve.operators.similarity import half_contained_sets
 from feedsieve.repair import names
 from tests.support import plain
 from tests.support.awkward import LOCATIONS, PARTNERS, awkward_tables
@@ -68,7 +68,9 @@ def suggestion(name: str, known: set[str]) -> tuple:
     return (min(nearest), least, len(nearest)) if least <= 2 else (None, None, 0)
 
 
-def test_nearest_master_name_is_suggested(spark, names_dir):
+@pytest.mark.parametrize("short_text", [similarity._SHORT_TEXT, 0])
+def test_nearest_master_name_is_suggested(spark, names_dir, monkeypatch, short_text):
+    monkeypatch.setattr(similarity, "_SHORT_TEXT", short_text)
     known = {row["distributor_name"] for row in read_rows(names_dir, "partner_master")} - {None, ""}
     expected = [
         (name, row_count, *suggestion(name, known))
@@ -101,6 +103,18 @@ def test_spellings_are_grouped_through_chains_of_single_edits(spark, names_dir):
     assert_same_rows(names.distributor_spelling_groups(spark, names_dir), expected)
 
 
+def test_very_long_names_are_compared_whole(spark, tmp_path):
+    name = "Acme" * 50_000
+    variants = [name, name[:-1], name[:123_456] + "x" + name[123_457:], name[:-2] + "xyz"]
+    rows = [staged_row(row_id, cust_name=text) for row_id, text in enumerate(variants)]
+    data_dir = write_tables(tmp_path, staged_invoices=rows, partner_master=[(1, name, None)])
+
+    groups = names.distributor_spelling_groups(spark, data_dir)
+    assert_same_rows(groups.select("cust_name", "group_size"), zip(variants, [3, 3, 3, 1]))
+    nearest = names.suggest_distributor_names(spark, data_dir)
+    assert_same_rows(nearest.select("cust_name", "edit_distance"), zip(variants[1:], [1, 1, None]))
+
+
 def test_components_of_long_chains_and_hubs_spread_over_partitions(spark):
     rng = random.Random(7)
     edges = [
@@ -120,5 +134,5 @@ def test_an_item_in_every_set_makes_no_pairs_by_itself(spark):
     """Pairing the sets of the common item would make 800 million candidates."""
     sets = spark.range(40_000).selectExpr("id", "explode(array(-1, 2 * id, 2 * id + 1))")
     overlap = spark.createDataFrame([(-5, -1), (-5, 0), (-5, -7), (-5, -8)], sets.schema)
-    pairs = half_contained_sets(sets.union(overlap)).select("small.id", "large.id", "shared")
-    assert_same_rows(pairs, [(0, -5, 2)])
+    pairs = similarity.half_contained_sets(sets.union(overlap))
+    assert_same_rows(pairs.select("small.id", "large.id", "shared"), [(0, -5, 2)])
