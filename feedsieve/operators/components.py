@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from feedsieve.operators.skew import lookup_join
 from feedsieve.session import materialize
 
+# A task contracts so many bytes of links at a time, whatever the size of its partition.
+_CONTRACTED_BYTES = 32 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges with the `root` of its component, which is its smallest node.
@@ -56,15 +59,22 @@ def _shorten_chains(links: DataFrame) -> DataFrame:
 
 
 def _join_stars(links: DataFrame) -> DataFrame:
-    """Contract each partition, then bring each node's remaining links together and do so again.
+    """Contract runs of links, then bring each node's remaining links together and do so again.
 
-    The first contraction leaves a node one link per partition, however many it had.
+    The first contraction leaves a node one link per run, however many it had.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+        run, size = [], 0
+        for batch in batches:
+            run.append(batch)
+            if (size := size + batch.nbytes) >= _CONTRACTED_BYTES:
+                yield stars(run)
+                run, size = [], 0
+        if run:
+            yield stars(run)
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = pa.chunked_array([batch[end] for end in ("node", "root") for batch in batches])
         nodes = ends.unique().sort()
         left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
@@ -75,7 +85,7 @@ def _join_stars(links: DataFrame) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
+        return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
 
-    schema = links.schema
-    return links.mapInArrow(contract, schema).repartition("node").mapInArrow(contract, schema)
+    by_node = links.mapInArrow(contract, links.schema).repartition("node")
+    return by_node.sortWithinPartitions("node").mapInArrow(contract, links.schema)

@@ -34,7 +34,6 @@ SESSION_SETTINGS = {
 
 _MIN_BYTES_PER_TASK = 128 << 10
 _SMALL_TABLE_BYTES = 4 << 20
-_FULL_SPLIT_BYTES = 128 << 20
 
 # A scratch row may be a whole file, so row groups are small and measured from the first row on.
 _SCRATCH_FORMAT = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
@@ -119,8 +118,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
@@ -130,7 +128,7 @@ def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     """
     size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(size / _MIN_BYTES_PER_TASK))
-    if tasks < 2 or size >= cores * _FULL_SPLIT_BYTES:
+    if tasks < 2 or size >= cores * _sql_settings(rows).filesMaxPartitionBytes():
         return rows
     return rows.repartition(tasks, unique_column)
 
@@ -140,6 +138,10 @@ def as_one_file_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if _estimated_bytes(rows) <= _SMALL_TABLE_BYTES else rows
 
 
+def _sql_settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
