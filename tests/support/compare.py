@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from feedsieve.sources.tables import SCHEMAS
-
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Equal rows in any order. Doubles may differ by the error of summing in another order."""
@@ -30,10 +28,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder of tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = f"{data_dir}/{name}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            database.read_parquet(files).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
