@@ -1,7 +1,9 @@
 """A quality classifier made of two zstandard dictionaries.
 
 A text compresses better with a dictionary of texts like it. What the dictionary of good texts saves
-over that of bad texts, per byte, is calibrated into a probability.
+over that of bad texts, per byte, is calibrated into a probability. The calibration allows for the
+text's compression ratio: one that shrinks to nothing either way, such as a word said over and
+over, has no saving to show.
 
 A dictionary quotes the texts that it was built from, and so flatters them. Texts are therefore
 dealt into folds by their own hash, and each is measured with dictionaries built from the other
@@ -25,13 +27,14 @@ from feedsieve.session import materialize
 _FOLDS = 4
 # Added to a text's size, so that a few bytes saved on a very short text count for little.
 _DAMPING_BYTES = 200
+_LARGE_SAVING = 0.1
 
 
 def score_quality(
     documents: DataFrame,
     labels: DataFrame,
     bounds: SampleBounds = SampleBounds(),
-    dictionary_bytes: int = 112 << 10,
+    dictionary_bytes: int = 256 << 10,
     level: int = 6,
 ) -> DataFrame:
     """Score all `documents` (doc_id, text), learning from `labels` (doc_id, label; 1 is good).
@@ -61,9 +64,10 @@ def score_quality(
 
     schema = "text_bytes bigint, good_bytes bigint, bad_bytes bigint"
     measured = materialize(map_texts(documents.select("doc_id", "text"), sizes, schema), "sizes")
-    saving = (F.col("bad_bytes") - F.col("good_bytes")) / (F.col("text_bytes") + _DAMPING_BYTES)
-    measured = measured.withColumn("saving", saving)
-    return measured.withColumn("score", calibrated_score(measured, labels, "saving", limit=1.0))
+    size = F.col("text_bytes") + _DAMPING_BYTES
+    saving, ratio = (F.col("bad_bytes") - F.col("good_bytes")) / size, F.col("bad_bytes") / size
+    score = calibrated_score(measured, labels, F.tanh(saving / _LARGE_SAVING), ratio)
+    return measured.withColumns({"saving": saving, "score": score})
 
 
 def _fold(text: bytes) -> int:

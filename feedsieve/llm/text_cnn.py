@@ -140,11 +140,11 @@ def _initial_network(
 
 
 def _marker_chance(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
-    """The posterior that a word is the one in a thousand which is nearly confined to positives."""
+    """The posterior that a word is the one in ten thousand that only positives tend to have."""
     counts = np.zeros((2, buckets), np.int32)
     for words, label in zip(texts, labels):
         counts[label, words] += 1
     chance = (counts[1].sum() + 1) / (counts.sum() + 2)
     marker = 100 * chance / (100 * chance + 1 - chance)
     evidence = counts[1] * np.log(marker / chance) + counts[0] * np.log((1 - marker) / (1 - chance))
-    return np.exp(-np.logaddexp(0, np.log(1000) - evidence))
+    return np.exp(-np.logaddexp(0, np.log(10_000) - evidence))

@@ -11,6 +11,7 @@ from feedsieve.llm.training import SampleBounds, calibrated_score, known_labels,
 from feedsieve.operators.skew import lookup_join
 from feedsieve.session import materialize
 
+_LARGE_LOG_ODDS = 20
 _THRESHOLD_STEPS = 100
 
 
@@ -41,7 +42,8 @@ def score_toxicity(
         "log_odds double",
     )
     scored = materialize(scored, "toxicity")
-    scored = scored.withColumn("score", calibrated_score(scored, labels, "log_odds", limit=50.0))
+    evidence = F.tanh(F.col("log_odds") / _LARGE_LOG_ODDS)
+    scored = scored.withColumn("score", calibrated_score(scored, labels, evidence))
     thresholds = language_thresholds(lookup_join(scored, labels, ["doc_id"]), default_threshold)
     rows = lookup_join(scored, thresholds, ["lang"], "left").fillna(default_threshold, "threshold")
     return rows.selectExpr("doc_id", "lang", "score", "threshold", "score >= threshold AS flagged")

@@ -14,7 +14,7 @@ from feedsieve.llm.slabs import text_bytes
 from feedsieve.operators.skew import lookup_join
 from feedsieve.session import few_rows, materialize
 
-_CALIBRATION_BINS = 2000
+_CALIBRATION_BINS = 200
 
 
 @dataclass(frozen=True)
@@ -58,27 +58,28 @@ def sample_texts(
     return tuple([text for label, text in pairs if label == wanted] for wanted in (0, 1))
 
 
-def calibrated_score(rows: DataFrame, labels: DataFrame, evidence: str, limit: float) -> Column:
-    """The probability of label 1 given the column `evidence`, by Platt scaling.
+def calibrated_score(rows: DataFrame, labels: DataFrame, *evidence: Column) -> Column:
+    """The probability of label 1 given some `evidence`, from -1 to 1, by Platt scaling.
 
-    It is fitted to all `rows` with `known_labels`, through a histogram of the evidence between
-    -`limit` and `limit`. Without labels it is one half.
+    It is fitted to all `rows` with `known_labels`, through a histogram with a fixed number of bins.
+    Without labels it is one half.
     """
-    clamped = F.least(F.greatest(F.col(evidence) / limit, F.lit(-1.0)), F.lit(1.0))
-    binned = rows.select("doc_id", F.round(clamped * _CALIBRATION_BINS).alias("bin"))
-    counts = lookup_join(binned, labels, ["doc_id"]).groupBy("bin", "label").count().collect()
+    clamped = [F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)) for value in evidence]
+    bins = [F.round(value * _CALIBRATION_BINS) for value in clamped]
+    counts = lookup_join(rows, labels, ["doc_id"]).groupBy("label", *bins).count().collect()
     if not counts:
         return F.lit(0.5)
-    bins, label, weight = np.array(sorted(counts), float).T
-    slope, intercept = _platt_fit(bins / _CALIBRATION_BINS, label == 1, weight)
-    return sigmoid(clamped * slope + intercept)
+    label, *centres, weight = np.array(sorted(counts), float).T
+    design = np.column_stack([np.ones_like(label), *np.divide(centres, _CALIBRATION_BINS)])
+    intercept, *slopes = _platt_fit(design, label == 1, weight)
+    return sigmoid(intercept + sum(value * slope for value, slope in zip(clamped, slopes)))
 
 
-def _platt_fit(x: np.ndarray, positive: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Newton's method for a logistic curve. Softened targets keep it finite on separable classes."""
+def _platt_fit(design: np.ndarray, positive: np.ndarray, weight: np.ndarray) -> list[float]:
+    """Newton's method for a logistic curve. Soft targets keep it finite on separable classes."""
     positives, negatives = weight[positive].sum(), weight[~positive].sum()
     target = np.where(positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    design, fitted = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
+    fitted = np.zeros(design.shape[1])
 
     def loss(line: np.ndarray) -> float:
         return weight @ (np.logaddexp(0, design @ line) - target * (design @ line))
@@ -92,4 +93,4 @@ def _platt_fit(x: np.ndarray, positive: np.ndarray, weight: np.ndarray) -> tuple
         fitted -= step
         if np.abs(step).max() < 1e-9:
             break
-    return tuple(fitted.tolist())
+    return fitted.tolist()
