@@ -72,20 +72,26 @@ def _parts(content: bytes) -> dict:
                 if leaf.get_content_disposition() == "attachment"
             ],
         }
-    except (MessageError, LookupError, RecursionError, TypeError, ValueError):
+    except Exception:
+        # Whatever the parser trips over concerns this one message, and must not hold up the rest.
         return {}
 
 
+def _codec(charset: str | None) -> str:
+    """A charset without its language tag. Text between encoded words has none."""
+    return (charset or "utf-8").partition("*")[0]
+
+
 def _decoded(header_text: str) -> str:
     """The text with its RFC 2047 encoded words decoded; undecodable ones stay as they are."""
 
     def decode(words: re.Match) -> str:
         try:
             return "".join(
-                raw.decode(charset.partition("*")[0], "replace")
+                raw if isinstance(raw, str) else raw.decode(_codec(charset), "replace")
                 for raw, charset in decode_header(words[0])
             )
-        except (MessageError, LookupError):
+        except (MessageError, LookupError, ValueError):
             return words[0]
 
     return _ENCODED_WORDS.sub(decode, header_text).encode("utf-8", "replace").decode()

@@ -11,7 +11,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
@@ -28,17 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    ArithmeticError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
+# Any UTF-16 unit may be escaped. Half of a surrogate pair by itself is no text, and stays as it is.
+_ESCAPED_CHARACTER = re.compile(
+    r"_x(?i:(D[89AB][0-9A-F]{2}))__x(?i:(D[C-F][0-9A-F]{2}))_|_x(?i:(?!D[89A-F])([0-9A-F]{4}))_"
 )
 SHEET_ROWS, SHEET_COLUMNS = 1_048_576, 16_384
 
@@ -67,8 +58,9 @@ def _try_sheet(content: bytes | None, sheet_name: str | None) -> dict:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             return {"rows": _Workbook(archive).rows(sheet_name)}
-    except _DAMAGE as damage:
-        return {"fault": f"unreadable workbook: {damage}"}
+    except Exception as damage:
+        # Every codec has errors of its own, and each of them concerns this one file.
+        return {"fault": f"unreadable workbook: {damage}".encode(errors="replace").decode()}
 
 
 class _Workbook:
@@ -136,7 +128,7 @@ class _Workbook:
     def _string(self, item: Element) -> str:
         runs = [item, *item.findall(self.namespace + "r")]
         text = "".join(run.findtext(self.namespace + "t", "") for run in runs)
-        return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+        return _ESCAPED_CHARACTER.sub(_unescaped, text)
 
     def _xml(self, part: str | None) -> Element:
         return ElementTree.fromstring(self.archive.read(part)) if part else Element("absent")
@@ -149,6 +141,10 @@ class _Workbook:
             yield link.attrib["Id"], posixpath.basename(link.attrib["Type"]), target.lstrip("/")
 
 
+def _unescaped(escape: re.Match) -> str:
+    return bytes.fromhex("".join(escape.groups(""))).decode("utf-16-be")
+
+
 def _in_sequence(filled: dict, gap: object, limit: int) -> list:
     last = max(filled, default=0)
     if last > limit:

@@ -47,6 +47,14 @@ def workbook(*, shared_strings: str = "", options: str = "", **sheets: list | st
     return content.getvalue()
 
 
+def damaged_workbook() -> bytes:
+    """An intact archive whose first member is LZMA data that was deliberately corrupted."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr(zipfile.ZipInfo("_rels/.rels"), _STYLES, zipfile.ZIP_LZMA)
+    return content.getvalue()[:50] + b"\xff" * 20 + content.getvalue()[70:]
+
+
 def mail(subject: str | None, *attachments: tuple[str | None, bytes], forwarded=None, inline=()):
     """A message with the named attachments. `bytes(mail(...))` is its file."""
     message = EmailMessage(policy=SMTP)
