@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsieve.operators.skew import Groups, lookup_join, scan_in_order
+from feedsieve.operators.skew import Groups, block_join, lookup_join, scan_in_order
 from feedsieve.session import materialize
 
 # Spark's Levenshtein distance takes quadratic time, so longer texts are compared another way.
 _SHORT_TEXT = 1000
+# Texts that share a segment with more than so many others are cut again, a few times. Whatever
+# is still crowded then is compared in full, by many tasks.
+_CROWD, _MAX_CUTS = 64, 6
 
 
 def text_id(text: Column) -> Column:
@@ -57,45 +62,86 @@ def _hash_of_rest(seed: int) -> Column:
     return running(position, position.asc()).bitwiseXOR(running(position - 1, position.desc()))
 
 
-def near_texts(texts: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+def near_texts(
+    texts: DataFrame, known: DataFrame, max_edits: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Every `text` and `known` text within a Levenshtein `distance` of `max_edits`.
 
+    Only rows that agree in the columns `within` are compared, and the result has those too.
+    """
+    is_short = F.length("text") <= _SHORT_TEXT
+    pairs = candidate_texts(texts, known, max_edits, within)
+    distance = F.when(is_short, F.levenshtein("text", "known", max_edits))
+    pairs = pairs.withColumn("distance", distance)
+    pairs = materialize(pairs.where(~F.col("distance").eqNullSafe(-1)).distinct(), "near-texts")
+    long_distance = _few_edits(F.col("text"), F.col("known"), max_edits)
+    long = pairs.where(F.isnull("distance")).withColumn("distance", long_distance)
+    return pairs.union(long).where(F.col("distance") <= max_edits)
+
+
+def candidate_texts(
+    texts: DataFrame, known: DataFrame, max_edits: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs, some repeated, among which are all the `near_texts`.
+
     A known text is cut into `max_edits` + 1 segments, of which one must survive the edits close
     to its old place (Li et al., "Pass-Join", 2011). So an equi-join on a fixed number of
     substrings per text, however long it is, finds all candidates.
-    """
-    segments = range(max_edits + 1)
-
-    def piece(text: str, length: Column, segment: Column, shift: Column | int) -> Column:
-        start, end = ((length * n / len(segments)).cast("int") for n in (segment, segment + 1))
-        return F.xxhash64(length, segment, F.substring(text, start + shift + 1, end - start))
 
-    probes = [
+    A segment that many texts share, such as a common first word, would pair them all. But with the
+    surviving segment taken out, two near texts are still near. So what is left of those texts is
+    cut again, until the segments tell them apart.
+    """
+    scope = F.xxhash64(F.lit(0), *within).alias("piece")
+    texts = texts.select(*within, "text", scope, F.col("text").alias("rest")).distinct()
+    known = known.select("known", scope, F.col("known").alias("rest")).distinct()
+    found = []
+    for cuts_left in reversed(range(_MAX_CUTS)):
+        texts, known = _cut(texts, _probes(max_edits), max_edits), _cut(known, None, max_edits)
+        crowded = materialize(_crowded_pieces(texts, known, max_edits), "crowded-pieces")
+        if not cuts_left or crowded.isEmpty():
+            break
+        texts, known = (
+            materialize(lookup_join(rows, crowded, ["piece"], "left"), "pieces")
+            for rows in (texts, known)
+        )
+        apart = [rows.where(F.isnull("crowded")) for rows in (texts, known)]
+        found.append(apart[0].join(apart[1], "piece"))
+        texts, known = (rows.where("crowded").drop("crowded").distinct() for rows in (texts, known))
+    found.append(block_join(known, texts, "piece"))
+    return functools.reduce(DataFrame.union, [f.select(*within, "text", "known") for f in found])
+
+
+def _probes(max_edits: int) -> list[list[int]]:
+    """How much longer a text may be than a known one, a segment, and how far that may move."""
+    return [
         [growth, segment, shift]
         for growth in range(-max_edits, max_edits + 1)
-        for segment in segments
+        for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
         if abs(growth - shift) <= max_edits - segment
     ]
+
+
+def _cut(rows: DataFrame, probes: list[list[int]] | None, max_edits: int) -> DataFrame:
+    """A row for each probe, or else each own segment, moved from `rest` into the hash `piece`."""
+    probes = probes or [[0, segment, 0] for segment in range(max_edits + 1)]
     growth, segment, shift = (F.col("probe")[index] for index in range(3))
-    probing = (
-        texts.toDF("text")
-        .distinct()
-        .withColumn("probe", F.explode(F.lit(probes)))
-        .withColumn("piece", piece("text", F.length("text") - growth, segment, shift))
-    )
-    indexed = (
-        known.toDF("known")
-        .distinct()
-        .withColumn("segment", F.explode(F.lit(list(segments))))
-        .withColumn("piece", piece("known", F.length("known"), F.col("segment"), 0))
-    )
-    if_short = F.when(F.length("text") <= _SHORT_TEXT, F.levenshtein("text", "known", max_edits))
-    pairs = probing.join(indexed, "piece").select("text", "known", if_short.alias("distance"))
-    near_or_long = pairs.where(~F.col("distance").eqNullSafe(-1)).distinct()
-    long_text = F.when(F.isnull("distance"), F.col("text"))
-    distance = F.coalesce("distance", _few_edits(long_text, F.col("known"), max_edits))
-    return near_or_long.withColumn("distance", distance).where(F.col("distance") <= max_edits)
+    length = F.length("rest") - growth
+    count = max_edits + 1
+    start, end = ((length * n / count).cast("int") + shift for n in (segment, segment + 1))
+    piece = F.xxhash64("piece", length, segment, F.substring("rest", start + 1, end - start))
+    rest = F.concat(F.left("rest", start), F.substr("rest", end + 1))
+    placed = rows.withColumn("probe", F.explode(F.lit(probes))).where((length >= 0) & (start >= 0))
+    return placed.withColumns({"piece": piece, "rest": rest}).drop("probe")
+
+
+def _crowded_pieces(texts: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+    """The pieces that many rows of both sides have, if enough is left of them to be cut again."""
+    sides = known.where(F.length("rest") > max_edits).select("piece", F.lit(True).alias("is_known"))
+    sides = sides.union(texts.select("piece", F.lit(False)))
+    fewer = F.least(F.count_if("is_known"), F.count_if(~F.col("is_known")))
+    return sides.groupBy("piece").agg((fewer > _CROWD).alias("crowded")).where("crowded")
 
 
 def _few_edits(text: Column, known: Column, max_edits: int) -> Column:
@@ -112,10 +158,9 @@ def _few_edits(text: Column, known: Column, max_edits: int) -> Column:
     @F.arrow_udf("int")
     def distances(texts: pa.Array, others: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), others.to_pylist())
-        found = [None if one is None else distance(one, other, max_edits) for one, other in pairs]
-        return pa.array(found, pa.int32())
+        return pa.array([distance(one, other, max_edits) for one, other in pairs], pa.int32())
 
-    # Keeps the optimizer from computing it once more, and before `distinct`, for the filter.
+    # Keeps the optimizer from computing it once more for the filter.
     return distances.asNondeterministic()(text, known)
 
 
@@ -125,32 +170,53 @@ def half_contained_sets(members: DataFrame) -> DataFrame:
     `members` has a set and an item per row. The result has `small` and `large`, each a struct of
     size and id, and the number of `shared` items.
 
+    Equal sets are compared as one, and get their own ids back only in the result.
+    """
+    members = materialize(members.toDF("id", "item").distinct(), "members")
+    digest = [F.bit_xor(F.xxhash64(F.lit(n), "item")).alias(f"hash_{n}") for n in range(2)]
+    content = F.struct(F.count("*").alias("size"), *digest).alias("content")
+    sets = materialize(members.groupBy("id").agg(content), "sets")
+    kinds = sets.groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    kinds = materialize(kinds, "distinct-sets")
+    equal = kinds.where("copies > 1").selectExpr("content", "content", "content.size")
+    pairs = _half_contained_contents(lookup_join(members, kinds, ["id"])).union(equal)
+
+    def ids(side: str) -> DataFrame:
+        return sets.select("content", F.struct("content.size", "id")).toDF(side, f"{side}_set")
+
+    pairs = block_join(ids("one"), materialize(pairs, "set-pairs"), "one")
+    pairs = block_join(materialize(pairs, "half-expanded-pairs"), ids("other"), "other")
+    return pairs.where("one <> other OR one_set < other_set").select(
+        F.least("one_set", "other_set").alias("small"),
+        F.greatest("one_set", "other_set").alias("large"),
+        "shared",
+    )
+
+
+def _half_contained_contents(members: DataFrame) -> DataFrame:
+    """The pairs (`one`, `other`, `shared`) among distinct sets, each told by its `content`.
+
     A set that must share k items need not look up its k - 1 commonest, since a match has one of
     the others too (prefix filtering). So an item that very many sets contain makes no pairs by
     itself; it only counts when a candidate pair is verified.
     """
-    members = materialize(members.toDF("id", "item").distinct(), "members")
-    sizes = members.groupBy("id").agg(F.count("*").alias("size"))
     rarity = members.groupBy("item").agg((-F.count("*")).alias("rarity")).where("rarity < -1")
-    shareable = materialize(
-        lookup_join(lookup_join(members, rarity, ["item"]), sizes, ["id"]), "shareable"
-    )
+    shareable = materialize(lookup_join(members, rarity, ["item"]), "shareable")
     ranked = scan_in_order(
         shareable, Groups.of(shareable, "id"), ["rarity", "item"], sum_before={"commoner": F.lit(1)}
     )
-    probes = ranked.where(2 * (F.col("commoner") + 1) >= F.col("size"))
+    probes = ranked.where(2 * (F.col("commoner") + 1) >= F.col("content.size"))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("item", F.struct("size", "id").alias(name))
+        return rows.select("item", F.col("content").alias(name))
 
-    small, large = side(shareable, "small"), side(shareable, "large")
-    candidates = side(probes, "small").join(large, "item").where("small < large")
+    one, other = side(shareable, "one"), side(shareable, "other")
+    candidates = block_join(other, side(probes, "one"), "item").where("one < other")
+    candidates = materialize(candidates.select("one", "other").distinct(), "candidate-sets")
     return (
-        candidates.select("small", "large")
-        .distinct()
-        .join(small, "small")
-        .join(large, ["large", "item"], "left_semi")
-        .groupBy("small", "large")
+        block_join(candidates, one, "one")
+        .join(other, ["other", "item"], "left_semi")
+        .groupBy("one", "other")
         .agg(F.count("*").alias("shared"))
-        .where(2 * F.col("shared") >= F.col("small.size"))
+        .where(2 * F.col("shared") >= F.col("one.size"))
     )

@@ -22,7 +22,7 @@ def suggest_names(staged: DataFrame, partners: DataFrame, max_edits: int = 2) ->
     unknown = _spellings(staged).join(known, F.col("cust_name") == F.col("name"), "left_anti")
     unknown = materialize(unknown.withColumn("text", F.lower("cust_name")), "unknown-names")
     known = known.withColumn("known", F.lower("name"))
-    near = near_texts(unknown.select("text"), known.select("known"), max_edits)
+    near = near_texts(unknown, known, max_edits)
     return _with_nearest(unknown, near.join(known, "known"), ["text"])
 
 
@@ -38,10 +38,9 @@ def suggest_places(staged: DataFrame, locations: DataFrame, max_edits: int = 2)
     unknown = used.join(allowed, pair, "left_anti").withColumn("text", F.lower("warehouse_loc"))
     unknown = materialize(unknown, "unknown-places")
     known = allowed.toDF("partner_code", "name").withColumn("known", F.lower("name"))
-    near = near_texts(unknown.select("text"), known.select("known"), max_edits)
-    wanted = unknown.select("partner_code", "text").distinct()
-    candidates = wanted.join(near, "text").join(known, ["partner_code", "known"])
-    return _with_nearest(unknown, candidates, wanted.columns)
+    near = near_texts(unknown, known, max_edits, within=["partner_code"])
+    candidates = near.join(known, ["partner_code", "known"])
+    return _with_nearest(unknown, candidates, ["partner_code", "text"])
 
 
 def suggest_distributor_names(spark: SparkSession, data_dir: str) -> DataFrame:

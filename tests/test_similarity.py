@@ -7,10 +7,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedsieve.operators import similarity
 from feedsieve.operators.components import connected_components
 from feedsieve.repair import names
+from feedsieve.session import few_rows
 from tests.support import plain
 from tests.support.awkward import LOCATIONS, PARTNERS, awkward_tables
 from tests.support.compare import assert_same_rows
@@ -80,6 +82,38 @@ def test_nearest_master_name_is_suggested(spark, names_dir, monkeypatch, short_t
     assert_same_rows(names.suggest_distributor_names(spark, names_dir), expected)
 
 
+def test_cutting_crowded_segments_again_misses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_CROWD", 2)
+    monkeypatch.setattr(similarity, "_MAX_CUTS", 3)
+    rng, starts = random.Random(9), ["depot ", "depo ", ""]
+    texts, known = (
+        {rng.choice(starts) + "".join(rng.choices("abc", k=k % 8)) for k in range(150)}
+        for _ in range(2)
+    )
+    frames = few_rows(spark, zip(texts), "text string"), few_rows(spark, zip(known), "known string")
+    pairs = [(*pair, edit_distance(*pair)) for pair in itertools.product(texts, known)]
+    assert_same_rows(similarity.near_texts(*frames, 2), [pair for pair in pairs if pair[2] <= 2])
+
+
+def test_a_common_first_word_does_not_pair_all_names(spark):
+    """Cut only once, the names would make 4 million candidates under one key."""
+    texts, known = (
+        spark.range(2000).selectExpr(f"'distributor ' || left(md5('{side}' || id), 9) AS {side}")
+        for side in ("text", "known")
+    )
+    assert similarity.candidate_texts(texts, known, 2).count() < 400_000
+
+
+def test_thousands_of_copies_of_a_set_are_compared_once_and_expanded_by_all_tasks(spark):
+    copies = spark.range(2000).selectExpr("id", "explode(sequence(1, 20))")
+    half = spark.range(11, 31).selectExpr("-1", "id")
+    pairs = similarity.half_contained_sets(copies.union(half))
+    sizes = pairs.groupBy(F.spark_partition_id(), "shared").count().collect()
+    for shared, count in {20: 2000 * 1999 // 2, 10: 2000}.items():
+        assert sum(row["count"] for row in sizes if row.shared == shared) == count
+    assert max(row["count"] for row in sizes) < 2000 * 1999 // 2 / 3
+
+
 def test_nearest_warehouse_of_the_same_partner_is_suggested(spark, names_dir):
     allowed = {tuple(row.values()) for row in read_rows(names_dir, "location_master")}
     rows = read_rows(names_dir, "staged_invoices")
