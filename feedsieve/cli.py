@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsieve import learning, plans, quality, repair, streaming
+from feedsieve.plans.named_tables import name_tables
 from feedsieve.plans.nightly import run_nightly
 from feedsieve.session import session_builder
 from feedsieve.settings import Settings
@@ -53,9 +54,12 @@ def _parser() -> argparse.ArgumentParser:
 
     nightly = command("nightly", _nightly)
     nightly.add_argument("settings", type=_settings, help="the TOML file of the installation")
-    start = nightly.add_mutually_exclusive_group()
-    start.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    start.add_argument("--resume", action="store_true", help="go on with the last run")
+    nightly.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
+    nightly.add_argument(
+        "--resume",
+        action=argparse.BooleanOptionalAction,
+        help="go on with the last run; default: if it stopped tonight, after its load",
+    )
 
     query = command("query", _query)
     query.add_argument("name", help="one of those that `list` shows")
@@ -64,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
 
+    sql = command("sql", _sql)
+    sql.add_argument("output_dir")
+    sql.add_argument("statement")
+
     compact = command("compact", _compact)
     compact.add_argument("output_dir")
     compact.add_argument("table")
@@ -102,6 +110,12 @@ def _query(options: argparse.Namespace) -> None:
     result.show(truncate=60)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run Spark SQL over stg_customer, final_customer and error_table, and show its first rows."""
+    name_tables(Warehouse(_spark(), options.output_dir))
+    _spark().sql(options.statement).show(truncate=60)
+
+
 def _list(options: argparse.Namespace) -> None:
     """Show the jobs and reports that `query` runs."""
     for name, query in find_queries().items():

@@ -10,6 +10,7 @@ guards each of them.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -21,10 +22,15 @@ from feedsieve.functions.text import is_blank
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_YEAR_FROM_1753 = r"(?:[2-9]\d\d\d|1[89]\d\d|17[6-9]\d|175[3-9])"
-_MONTH = r"(?:0[1-9]|1[0-2])"
-_DAY = r"(?:0[1-9]|[12]\d|3[01])"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_DATE_PARTS = {
+    "yyyy": r"(?:[2-9]\d\d\d|1[89]\d\d|17[6-9]\d|175[3-9])",
+    "MM": r"(?:0[1-9]|1[0-2])",
+    "dd": r"(?:0[1-9]|[12]\d|3[01])",
+    "HH:mm:ss": r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
+
+# The further forms that a feed can be allowed. T is a literal letter.
+DATE_FORMS = ("yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "yyyyMMdd", "yyyy-MM-ddTHH:mm:ss")
 
 EMPTY_DATE = datetime(1900, 1, 1)
 
@@ -49,19 +55,27 @@ def parse_price(text: Column) -> Column:
     return F.when(_spells(text, _DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
+def usual_date_forms(day_first: bool = False) -> tuple[str, ...]:
+    return "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd-MM-yyyy" if day_first else "MM-dd-yyyy"
+
+
 def parse_date(text: Column, day_first: bool = False) -> Column:
-    """A real date of the years 1753 to 9999.
+    """A date in one of the `usual_date_forms`."""
+    return parse_date_forms(text, usual_date_forms(day_first))
 
-    The forms are yyyy-MM-dd, yyyy-MM-dd HH:mm:ss and MM-dd-yyyy (dd-MM-yyyy if `day_first`).
-    """
+
+def parse_date_forms(text: Column, forms: Sequence[str]) -> Column:
+    """A real date of the years 1753 to 9999, in the first of `forms` that the text fits."""
     trimmed = F.trim(text)
-    first, second, year = trimmed.substr(1, 2), trimmed.substr(4, 2), trimmed.substr(7, 4)
-    month, day = (second, first) if day_first else (first, second)
-    day_and_month = f"{_DAY}-{_MONTH}" if day_first else f"{_MONTH}-{_DAY}"
-    year_first = _spells(text, f"{_YEAR_FROM_1753}-{_MONTH}-{_DAY}(?: {_TIME})?")
-    year_last = _spells(text, f"{day_and_month}-{_YEAR_FROM_1753}")
-    iso_text = F.when(year_first, trimmed).when(year_last, F.concat_ws("-", year, month, day))
-    return iso_text.try_cast("timestamp_ntz")
+
+    def as_iso_text(form: str) -> Column:
+        pattern = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], form)
+        if form.startswith("yyyy-MM-dd"):
+            return F.when(_spells(text, pattern), trimmed)
+        parts = [trimmed.substr(form.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
+        return F.when(_spells(text, pattern), F.concat_ws("-", *parts))
+
+    return F.coalesce(*map(as_iso_text, forms)).try_cast("timestamp_ntz")
 
 
 PARSERS = {
@@ -123,8 +137,13 @@ def truncated_mean(integers: Column) -> Column:
 
 
 def bounded_mean(numbers: Column) -> Column:
-    """The mean of doubles, kept within their range so that equal numbers never exceed it."""
-    return F.greatest(F.min(numbers), F.least(F.max(numbers), F.avg(numbers)))
+    """The mean of doubles, kept within their range so that equal numbers never exceed it.
+
+    If their sum overflows, they are summed at a smaller scale, which a power of two keeps exact.
+    """
+    plain, scaled = F.avg(numbers), F.avg(numbers / 2.0**64) * 2.0**64
+    mean = F.when(F.abs(plain) < float("inf"), plain).otherwise(scaled)
+    return F.greatest(F.min(numbers), F.least(F.max(numbers), mean))
 
 
 def month_of(moment: Column | str) -> Column:

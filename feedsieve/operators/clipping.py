@@ -1,9 +1,11 @@
 """Iterated outlier removal (sigma clipping) for several groups at once.
 
 Clipping may take dozens of steps, and a scan for each would be slow. So Spark sums the values up
-in a logarithmic histogram, whose size does not grow with the rows, and the steps are played
-through on its bins. Bins that a limit cuts through are split by another scan. Once every limit
-falls between bins the outcome is exact, which takes a few scans and no shuffle of values.
+in a logarithmic histogram, and the steps are played through on its bins. Bins that a limit cuts
+through are split by another scan. Once every limit falls between bins the outcome is exact, which
+takes a few scans and no shuffle of values.
+
+More rows fill more bins, up to 16 for each doubling of a group's values and 1,024 for each split.
 """
 
 from __future__ import annotations

@@ -6,9 +6,10 @@ shuffle, and the batch means are one more scan of two columns.
 
 from __future__ import annotations
 
+import collections
 import contextlib
 import dataclasses
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 from feedsieve.functions.logic import with_columns_once
 from feedsieve.functions.text import fold_case, is_blank
 from feedsieve.functions.values import (
+    DATE_FORMS,
     bounded_mean,
-    parse_date,
+    parse_date_forms,
+    parsed,
     timestamp_literal,
     truncated_mean,
+    usual_date_forms,
     value_of,
 )
 from feedsieve.operators.rules import Rule, message, passes, range_warnings, standard_rules
@@ -38,26 +42,44 @@ class LoadOptions:
     run_time: datetime = dataclasses.field(default_factory=datetime.now)
     #: Feeds that write dd-MM-yyyy in place of MM-dd-yyyy.
     day_first_feeds: Sequence[int] = ()
+    #: By feed, the DATE_FORMS that it may use besides the usual three.
+    date_forms: Mapping[int, Sequence[str]] = dataclasses.field(default_factory=dict)
     #: Match names and places to the masters regardless of case and trailing spaces.
     ignore_case: bool = False
     #: Keep every row with a blank invoice number, instead of one for all of them.
     keep_unnumbered: bool = False
     #: Take equal numbers for the same invoice only if they have the same partner code.
     numbers_per_partner: bool = False
+    #: Keep each accepted row's original text in the final table, as the struct `staged_text`.
+    keep_text: bool = False
     #: The caller's own rules, applied after the standard ones.
     extra_rules: Sequence[Rule] = ()
 
+    def __post_init__(self) -> None:
+        if unknown := set().union(*self.date_forms.values()).difference(DATE_FORMS):
+            raise ValueError(f"{sorted(unknown)} are none of the date forms {DATE_FORMS}")
+
+    def date_reading(self) -> Column | None:
+        """invoice_dt as each row's feed writes it; None if all feeds use the usual forms."""
+        feeds_by_forms = collections.defaultdict(list)
+        for feed_no in sorted({*self.day_first_feeds, *self.date_forms}):
+            forms = usual_date_forms(day_first=feed_no in self.day_first_feeds)
+            feeds_by_forms[(*forms, *self.date_forms.get(feed_no, ()))].append(feed_no)
+        reading = parsed("invoice_dt") if feeds_by_forms else None
+        for forms, feeds in feeds_by_forms.items():
+            own = parse_date_forms(F.col("invoice_dt"), forms)
+            reading = F.when(F.col("feed_no").isin(feeds), own).otherwise(reading)
+        return reading
+
 
 def with_values(
-    rows: DataFrame, fields: Sequence[str] = TYPED_FIELDS, day_first_feeds: Sequence[int] = ()
+    rows: DataFrame, fields: Sequence[str] = TYPED_FIELDS, options: LoadOptions | None = None
 ) -> DataFrame:
     """Add the value of each of `fields` as `<field>_c`, unless the rows have it already."""
     present = rows.columns
     values = {f"{field}_c": value_of(field) for field in fields if f"{field}_c" not in present}
-    if day_first_feeds and "invoice_dt_c" in values:
-        text, day_first = F.col("invoice_dt"), F.col("feed_no").isin(*day_first_feeds)
-        reading = F.when(day_first, parse_date(text, day_first=True)).otherwise(parse_date(text))
-        values["invoice_dt_c"] = value_of("invoice_dt", reading)
+    if options and "invoice_dt_c" in values:
+        values["invoice_dt_c"] = value_of("invoice_dt", options.date_reading())
     return with_columns_once(rows, values) if values else rows
 
 
@@ -83,7 +105,7 @@ def check_rows(rows: DataFrame, masters: Masters, options: LoadOptions | None =
     names = masters.partners.select(compared("distributor_name"))
     places = masters.locations.select("partner_code", compared("location_name"))
     place = [F.col("partner_code_c"), compared("warehouse_loc")]
-    rows = with_values(rows, day_first_feeds=options.day_first_feeds)
+    rows = with_values(rows, options=options)
     rows = with_listed_flag(rows, "name_listed", [compared("cust_name")], names)
     rows = with_listed_flag(rows, "place_listed", place, places)
     return rows.withColumn("is_valid", passes([*standard_rules(), *options.extra_rules]))
@@ -149,7 +171,7 @@ def latest_per_invoice(
     identify a row. `within` names columns whose groups are deduplicated separately.
     """
     options = options or LoadOptions()
-    rows = with_values(rows, ["invoice_no", "invoice_dt"], options.day_first_feeds)
+    rows = with_values(rows, ["invoice_no", "invoice_dt"], options)
     # The same groups as `invoice_key` gives, but numbers sort much faster than their text.
     key = [F.col("invoice_no_c"), F.when(F.isnull("invoice_no_c"), F.col("invoice_no"))]
     if options.numbers_per_partner:
@@ -173,15 +195,17 @@ def validate_survivors(
 
 
 @contextlib.contextmanager
-def split_by_validity(validated: DataFrame, *keep: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+def split_by_validity(
+    validated: DataFrame, *keep: str, keep_text: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The valid rows, typed, and the others as text with their message, from one computation.
 
     Each row is held only in the form in which it is written, and only errors are worded. Both
-    parts start with the `keep` columns.
+    parts start with the `keep` columns. With `keep_text` valid rows have their `staged_text` too.
     """
-    valid = F.col("is_valid")
+    valid, text = F.col("is_valid"), [F.struct(*FIELDS).alias("staged_text")] if keep_text else []
     split = validated.select(
-        F.when(valid, F.struct(*keep, *typed_fields())).alias("accepted"),
+        F.when(valid, F.struct(*keep, *typed_fields(), *text)).alias("accepted"),
         F.when(~valid, F.struct(*keep, *ERROR_COLUMNS)).alias("rejected"),
     )
     with cached(split):

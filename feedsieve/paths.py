@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import re
-import urllib.parse
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def literal_pattern(url: str) -> str:
-    """The path under which Spark's readers, which expand patterns, find just the file at `url`."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", urllib.parse.unquote(url))
-
-
 class HadoopPath:
     """A file or folder, resolved with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,11 +34,6 @@ class HadoopPath:
         """The paths, in name order, that match this one as a glob pattern."""
         return [match.getPath().toString() for match in self._fs.globStatus(self._path) or []]
 
-    def last_match(self) -> str | None:
-        """The last of the `matches`, without fetching the others."""
-        matches = self._fs.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -63,6 +52,14 @@ class HadoopPath:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"could not create {self._path.toString()}")
 
+    def move_folder(self, target: str) -> None:
+        """Give this folder, made empty if there is none, the new path `target`."""
+        new = HadoopPath(self._spark, target)._path
+        self._fs.mkdirs(self._path)
+        self._fs.mkdirs(new.getParent())
+        if self._fs.exists(new) or not self._fs.rename(self._path, new):
+            raise OSError(f"could not create {target}")
+
     def remove_at_exit(self) -> None:
         """Remove a scratch folder that this application made, once the application ends."""
         self._fs.deleteOnExit(self._path)

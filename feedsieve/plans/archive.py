@@ -24,14 +24,14 @@ def archive_records(files: DataFrame, sheet: Column, warehouse: Warehouse, name:
     """Replace the table `name` with the uncleaned cells of the files, read by `sheet`.
 
     The header is record 0, all records of a file are equally wide, and empty cells are null.
-    Unreadable files go to `<name>_quarantine` with their reason.
+    Unreadable files go to `<name>_quarantine` with their reason, large ones in ordered blocks.
     """
     intake = read_deliveries(dropped_deliveries(files), CLOSING_TIME, sheet)
     file_id = F.col("source_id").alias("file_id")
     cells = F.transform(padded(F.col("record"), F.col("width")), lambda c: F.when(c != "", c))
     records = numbered_records(intake.pieces).select(file_id, "record_no", cells.alias("cells"))
-    unreadable = intake.files.where("status = 'unreadable'")
-    quarantine = unreadable.select(file_id, "file_name", "content", "reason")
+    unreadable = intake.failed.where("status = 'unreadable'")
+    quarantine = unreadable.select(file_id, "file_name", "block", "content", "reason")
     archive, _ = warehouse.replace_together({name: records, f"{name}_quarantine": quarantine})
     return archive
 

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.operators.staging import Layouts, has_layout, stage_raw_rows
 from feedsieve.schema import FEED_LAYOUTS, FIELDS
-from feedsieve.session import cached
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.tables import read_table
 
@@ -35,33 +33,34 @@ def write_staging(
 ) -> DataFrame:
     """Replace the staging table with the mapped `records` and return it.
 
-    Records that cannot be staged go to the `set_aside` table with their reason and their
-    `as_sent` columns. If `strict`, one such record or a feed without records fails the load and
-    leaves the staging table as it was. Both tables keep the `lineage` columns.
+    Records that cannot be staged go to the `set_aside` table with their reason and their `as_sent`
+    columns, in the same pass. If `strict`, one such record of a feed, or a feed without records,
+    fails the load and leaves the staging table as it was; records of no feed never do. Both tables
+    keep the `lineage` columns.
     """
-    aside, reason = F.isnotnull("set_aside"), F.col("set_aside").alias("reason")
-    evidence = [F.when(aside, F.col(name)).alias(name) for name in as_sent]
-    with cached(records.select(*lineage, "feed_no", *FIELDS, "set_aside", *evidence)) as mapped:
-        set_aside = mapped.where(aside).select(*lineage, "feed_no", reason, *as_sent)
-        if gaps := _gaps(mapped, layouts):
-            log.info("left out of staging: %s", gaps)
-            if strict:
-                warehouse.table(SET_ASIDE_TABLE).replace(set_aside)
-                raise IncompleteStaging(gaps)
-        staged = mapped.where(~aside).select(*lineage, "feed_no", *FIELDS)
-        return warehouse.replace_together({STAGING_TABLE: staged, SET_ASIDE_TABLE: set_aside})[0]
-
-
-def _gaps(mapped: DataFrame, layouts: Layouts) -> str:
-    """The records that are set aside, by reason, and the feeds without records; '' if none."""
-    feed = F.when(has_layout(layouts), F.col("feed_no"))
-    reasons, delivered = Counter(), set()
-    for feed_no, reason, count in mapped.groupBy(feed, "set_aside").count().collect():
-        reasons[reason] += count
-        delivered.add(feed_no)
-    gaps = [f"{count} records: {reason}" for reason, count in reasons.most_common() if reason]
-    gaps += [f"feed {f.feed_no} is missing" for f in layouts if f.feed_no not in delivered]
-    return "; ".join(gaps)
+    aside, of_a_feed, totals = F.isnotnull("reason"), has_layout(layouts), Observation()
+    rows = records.withColumnRenamed("set_aside", "reason").select(
+        *[*lineage, "feed_no", *FIELDS, "reason"],
+        *[F.when(aside, F.col(name)).alias(name) for name in as_sent],
+        F.when(aside, SET_ASIDE_TABLE).otherwise(STAGING_TABLE).alias("table"),
+    )
+    feeds = F.collect_set(F.when(of_a_feed, F.col("feed_no"))).alias("feeds")
+    staging, set_aside = warehouse.draft_split(
+        rows.observe(totals, F.count("reason").alias("set_aside"), feeds),
+        {
+            STAGING_TABLE: [*lineage, "feed_no", *FIELDS],
+            SET_ASIDE_TABLE: [*lineage, "feed_no", "reason", *as_sent],
+        },
+    )
+    missing = sorted({feed.feed_no for feed in layouts}.difference(totals.get["feeds"]))
+    log.info("%d records are set aside; missing feeds: %s", totals.get["set_aside"], missing)
+    if strict:
+        misfits = set_aside.read().where(of_a_feed).groupBy("reason").count()
+        gaps = [f"{count} records: {reason}" for reason, count in sorted(misfits.collect())]
+        if gaps := gaps + [f"feed {feed_no} is missing" for feed_no in missing]:
+            warehouse.commit([set_aside])
+            raise IncompleteStaging("; ".join(gaps))
+    return warehouse.commit([staging, set_aside])[0]
 
 
 def combine_feeds(

@@ -12,6 +12,7 @@ import contextlib
 import functools
 import logging
 from collections.abc import Iterator, Mapping
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from feedsieve.operators.routing import REPORT_HEADER
 from feedsieve.paths import HadoopPath
 from feedsieve.plans.reports import API_OUTGOING, MAIL_OUTBOX, SFTP_OUTGOING, write_mode_reports
+from feedsieve.schema import CLOSING_TIME
 from feedsieve.servers import PickupFolder, Transport
 from feedsieve.session import few_rows
 from feedsieve.sinks.tables import Warehouse
@@ -123,15 +125,16 @@ def deliver_error_reports(
     data_dir: str,
     output_dir: str | None = None,
     transports: Mapping[str, Transport] | None = None,
+    run_time: datetime = CLOSING_TIME,
 ) -> DataFrame:
     """Write and send the error reports, and return what became of each file.
 
     Without `transports` nothing leaves the cluster: the files go to `pickup/<mode>` in the output
-    folder.
+    folder. A repeat with the same `run_time` and rows sends only what has not arrived.
     """
     warehouse = Warehouse(spark, output_dir)
     rejects = read_table(spark, data_dir, "rejected_invoices")
-    write_mode_reports(rejects, read_table(spark, data_dir, "partner_master"), warehouse)
+    write_mode_reports(rejects, read_table(spark, data_dir, "partner_master"), warehouse, run_time)
     if transports is not None:
         return deliver_reports(warehouse, transports)
     pickup = HadoopPath(spark, f"{warehouse.root}/pickup").url()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.operators.skew import lookup_join
@@ -18,11 +18,11 @@ from feedsieve.session import run_together
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.deliveries import (
     DELIVERY_ID,
+    STATUSES,
     Intake,
     all_deliveries,
     cleaned_records,
     dropped_deliveries,
-    has_failed,
     mailed_deliveries,
     read_deliveries,
 )
@@ -38,48 +38,55 @@ def audit_rows(files: DataFrame) -> DataFrame:
     return files.select(*AUDIT_COLUMNS, "reason")
 
 
-def quarantined_files(files: DataFrame) -> DataFrame:
-    """The failed files. A large one is listed without content, and stays where it landed."""
-    failed = files.where(has_failed())
-    return failed.select(*DELIVERY_ID, "file_name", "status", "reason", "content")
+def with_standing(intake: Intake, stored: DataFrame | None = None) -> DataFrame:
+    """The loaded pieces, and whether each `stands`: is of the last loaded file of its table name.
 
-
-def standing_pieces(intake: Intake) -> DataFrame:
-    """The pieces of the last loaded file of each table name.
-
-    Only the names that came more than once are looked up, so records need not be shuffled.
+    The `stored` raw tables compete too, if given. Only the names that came more than once are
+    looked up, so records need not be shuffled.
     """
     loaded, delivery = F.col("status") == "loaded", F.struct(*DELIVERY_ID)
-    repeated = (
-        intake.files.where(loaded)
-        .groupBy("table_name")
-        .agg(F.max(delivery).alias("last"), F.count("*").alias("files"))
-        .where("files > 1")
-    )
-    compared = lookup_join(intake.pieces.where(loaded), repeated, ["table_name"], "left")
-    return compared.where(F.isnull("last") | (F.col("last") == delivery))
-
-
-def write_audit(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the audit table and the quarantine, log the counts, and return the audit."""
-    tables = {AUDIT_TABLE: audit_rows(files), QUARANTINE_TABLE: quarantined_files(files)}
-    audit, _ = warehouse.replace_together(tables)
-    log.info("files by status: %s", dict(audit.groupBy("status").count().collect()))
-    return audit
-
-
-def ingest(deliveries: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    files = intake.files.where(loaded).select("table_name", *DELIVERY_ID)
+    if stored is not None:
+        files = files.union(stored.where("record_no = 1").select(files.columns))
+    last = files.groupBy("table_name").agg(F.max(delivery).alias("last"), F.count("*").alias("n"))
+    compared = lookup_join(intake.pieces.where(loaded), last.where("n > 1"), ["table_name"], "left")
+    return compared.withColumn("stands", F.isnull("last") | (F.col("last") == delivery))
+
+
+def write_audit(intake: Intake, warehouse: Warehouse, incremental: bool = False) -> DataFrame:
+    """Replace or extend the audit table and the quarantine, log the counts, return the audit."""
+    counts, status = Observation(), F.col("status")
+    by_status = [F.count_if(status == name).alias(name) for name in STATUSES]
+    audit = audit_rows(intake.files).observe(counts, *by_status)
+    tables = {AUDIT_TABLE: audit, QUARANTINE_TABLE: intake.failed}
+    if incremental:
+        for name, rows in tables.items():
+            warehouse.table(name).merge(rows, DELIVERY_ID)
+    else:
+        warehouse.replace_together(tables)
+    log.info("files by status: %s", counts.get)
+    return warehouse.table(AUDIT_TABLE).read()
+
+
+def ingest(
+    deliveries: DataFrame, warehouse: Warehouse, run_time: datetime, incremental: bool = False
+) -> DataFrame:
     """Load the deliveries and return all raw tables.
 
     A sound file replaces the table of its name, and all tables change in one commit. Any other
-    file is listed in the audit and leaves the older table in place.
+    file is listed in the audit and leaves the older table in place. If `incremental`, these are
+    only the new deliveries: a stored file of a higher id still stands, and the audit grows.
     """
     raw, intake = warehouse.table(RAW_TABLES), read_deliveries(deliveries, run_time)
-    run_together(
-        warehouse.spark,
-        lambda: raw.merge(cleaned_records(standing_pieces(intake)), ["table_name"]),
-        lambda: write_audit(intake.files, warehouse),
-    )
+    stored = raw.read() if incremental and raw.exists() else None
+
+    def store_records() -> None:
+        raw.merge(cleaned_records(with_standing(intake, stored).where("stands")), ["table_name"])
+
+    def store_audit() -> None:
+        write_audit(intake, warehouse, incremental)
+
+    run_together(warehouse.spark, store_records, store_audit)
     return raw.read()
 
 
@@ -106,8 +113,8 @@ def file_intake_audit(
 ) -> DataFrame:
     """Account for every mailed or dropped file, and quarantine the unreadable and overlong ones."""
     deliveries = all_deliveries(read_mailbox(spark, data_dir), read_dropped_files(spark, data_dir))
-    files = read_deliveries(deliveries, CLOSING_TIME).files
-    return write_audit(files, Warehouse(spark, output_dir)).select(*AUDIT_COLUMNS)
+    intake = read_deliveries(deliveries, CLOSING_TIME)
+    return write_audit(intake, Warehouse(spark, output_dir)).select(*AUDIT_COLUMNS)
 
 
 def _records(raw: DataFrame, id_name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsieve.session import cached, run_together
@@ -33,11 +33,14 @@ def load_master(master: MasterFormat, master_files: DataFrame, warehouse: Wareho
     Without an accepted edition the table stays as it is and `NoAcceptedEdition` is raised.
     """
     with cached(master.rows(master_files)) as rows:
-        editions = warehouse.table(f"{master.table}_editions").replace(audit_editions(rows))
-        accepted = F.col("status") == "accepted"
-        newest, refused = editions.select(
-            F.max(F.when(accepted, F.col("file_id"))), F.count_if(~accepted)
-        ).first()
+        accepted, summary = F.col("status") == "accepted", Observation()
+        editions = audit_editions(rows).observe(
+            summary,
+            F.max(F.when(accepted, F.col("file_id"))).alias("newest"),
+            F.count_if(~accepted).alias("refused"),
+        )
+        warehouse.table(f"{master.table}_editions").replace(editions)
+        newest, refused = summary.get["newest"], summary.get["refused"]
         if refused:
             log.warning("%d refused editions are listed in %s_editions", refused, master.table)
         if newest is None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from feedsieve.plans.load import ERROR_TABLE, FINAL_TABLE, load_invoices
 from feedsieve.plans.masters import NoAcceptedEdition, load_masters, stored_masters
 from feedsieve.plans.publish import publish
 from feedsieve.plans.reports import write_mode_reports
-from feedsieve.schema import CLOSING_TIME, ERROR_COLUMNS, FIELDS
+from feedsieve.schema import CLOSING_TIME, ERROR_COLUMNS
 from feedsieve.session import few_rows, scratch_scope
 from feedsieve.settings import Settings
-from feedsieve.sinks.tables import Warehouse
+from feedsieve.sinks.tables import VersionedFolder, Warehouse
 from feedsieve.sources.deliveries import all_deliveries
 from feedsieve.sources.landing import read_files, read_mail
 from feedsieve.sources.remote import ServerRemote
@@ -31,23 +32,30 @@ from feedsieve.sources.tables import table_path
 log = logging.getLogger(__name__)
 
 _RECORD = ["table_name", "record_no"]
+# Shorter than a day, so that a server that stays down does not keep the next night from loading.
+_SAME_NIGHT = timedelta(hours=20)
 
 
-def run_nightly(spark: SparkSession, settings: Settings, resume: bool = False) -> None:
+def run_nightly(spark: SparkSession, settings: Settings, resume: bool | None = None) -> None:
     """Take the files of three landing places through to the final table and the error reports.
 
     Fetching, publishing and sending happen only if the settings name their servers. A stage that
     fails raises, and the later ones do not start. Each stage reads stored tables and commits whole
-    ones, so a new run after a stop loses and doubles no row. With `resume` the last run goes on
-    instead, at its own run time: it repeats no finished stage and sends no report twice.
+    ones, so running again after a stop loses and doubles no row or report:
+
+    - A run that stopped before its load has sent nothing. It starts anew, and sees mended input.
+    - One that stopped later in the same night goes on, at its own run time, with what is left.
+
+    `resume` overrides that choice.
     """
     warehouse = Warehouse(spark, settings.output_dir)
     runs = warehouse.runs("nightly")
+    if resume is None:
+        resume = runs.exists() and _stopped_after_load(runs, settings.load.run_time)
     if not (resume and runs.exists()):
         with runs.new_version() as run:
             HadoopPath(spark, f"{run}/run_time").write_text(settings.load.run_time.isoformat())
-    run = runs.current_path()
-    settings = settings.at(datetime.fromisoformat(HadoopPath(spark, f"{run}/run_time").read_text()))
+    run, settings = runs.current_path(), settings.at(_run_time(runs))
     for name, stage in _STAGES.items():
         finished = HadoopPath(spark, f"{run}/{name}.finished")
         if not finished.exists():
@@ -57,6 +65,19 @@ def run_nightly(spark: SparkSession, settings: Settings, resume: bool = False) -
             finished.write_text("")
 
 
+def _run_time(runs: VersionedFolder) -> datetime:
+    noted = HadoopPath(runs.spark, f"{runs.current_path()}/run_time").read_text()
+    return datetime.fromisoformat(noted)
+
+
+def _stopped_after_load(runs: VersionedFolder, now: datetime) -> bool:
+    loaded, delivered = (
+        HadoopPath(runs.spark, f"{runs.current_path()}/{stage}.finished").exists()
+        for stage in ("load", "deliver")
+    )
+    return loaded and not delivered and abs(now - _run_time(runs)) < _SAME_NIGHT
+
+
 def _masters(warehouse: Warehouse, settings: Settings) -> None:
     load_masters(read_files(warehouse.spark, settings.master_place), warehouse)
 
@@ -74,7 +95,8 @@ def _ingest(warehouse: Warehouse, settings: Settings) -> None:
     ingest(all_deliveries(mails, files), warehouse, settings.load.run_time)
 
 
-def _combine(warehouse: Warehouse, settings: Settings) -> None:
+def combine_raw_tables(warehouse: Warehouse, settings: Settings) -> None:
+    """Replace the staging table with the records of the stored raw tables."""
     write_staging(
         stage_raw_tables(warehouse.table(RAW_TABLES).read(), settings.feeds),
         warehouse,
@@ -85,14 +107,15 @@ def _combine(warehouse: Warehouse, settings: Settings) -> None:
     )
 
 
-def _load(warehouse: Warehouse, settings: Settings) -> None:
+def load_staging(warehouse: Warehouse, settings: Settings) -> None:
+    """Replace the final and error tables from the stored staging table and masters."""
     staged = warehouse.table(STAGING_TABLE).read()
     load_invoices(staged, stored_masters(warehouse), warehouse, settings.load, load_order=_RECORD)
 
 
 def _report(warehouse: Warehouse, settings: Settings) -> None:
-    errors = warehouse.table(ERROR_TABLE).read()
-    write_mode_reports(errors, stored_masters(warehouse).partners, warehouse, settings.envelope)
+    errors, partners = warehouse.table(ERROR_TABLE).read(), stored_masters(warehouse).partners
+    write_mode_reports(errors, partners, warehouse, settings.load.run_time, settings.envelope)
 
 
 def _publish(warehouse: Warehouse, settings: Settings) -> None:
@@ -109,38 +132,40 @@ _STAGES = {
     "masters": _masters,
     "fetch": _fetch,
     "ingest": _ingest,
-    "combine": _combine,
-    "load": _load,
+    "combine": combine_raw_tables,
+    "load": load_staging,
     "report": _report,
     "publish": _publish,
     "deliver": _deliver,
 }
 
 
-def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Do the nightly run, and return each invoice's surviving record as text with its outcome.
-
-    There are no rows if a master has no accepted edition, since the run then stops.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    settings = Settings(
+def settings_of_tables(data_dir: str, warehouse: Warehouse) -> Settings:
+    """The settings of a run at the closing time, over the packed places of a folder of tables."""
+    return Settings(
         master_place=table_path(data_dir, "master_files"),
         mail_place=table_path(data_dir, "mail_messages"),
         drop_place=table_path(data_dir, "sftp_files"),
         output_dir=warehouse.root,
         load=LoadOptions(CLOSING_TIME),
     )
+
+
+def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Do the nightly run, and return each invoice's surviving record as text with its outcome.
+
+    There are no rows if a master has no accepted edition, since the run then stops.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    settings = settings_of_tables(data_dir, warehouse)
     try:
-        run_nightly(spark, settings)
+        run_nightly(spark, replace(settings, load=replace(settings.load, keep_text=True)))
     except NoAcceptedEdition as missing:
         log.error("the run stopped: no edition of %s was accepted", missing)
         texts = ", ".join(f"{name} string" for name in ("outcome", *ERROR_COLUMNS))
         return few_rows(spark, [], f"table_name string, record_no bigint, {texts}")
-    staged, final, errors = (
-        warehouse.table(name).read() for name in (STAGING_TABLE, FINAL_TABLE, ERROR_TABLE)
-    )
-    accepted = staged.join(final, _RECORD, "left_semi")
+    final, errors = (warehouse.table(name).read() for name in (FINAL_TABLE, ERROR_TABLE))
     return errors.select(*_RECORD, F.lit("error").alias("outcome"), *ERROR_COLUMNS).unionByName(
-        accepted.select(*_RECORD, F.lit("final").alias("outcome"), *FIELDS),
+        final.select(*_RECORD, F.lit("final").alias("outcome"), "staged_text.*"),
         allowMissingColumns=True,
     )

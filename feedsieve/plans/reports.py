@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import functools
 import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedsieve.functions.values import parsed
+from feedsieve.functions.values import parsed, wide_sum
 from feedsieve.operators import routing
 from feedsieve.operators.skew import Groups, spread_by_folder
 from feedsieve.operators.validation import invoice_key, with_listed_flag, with_values
-from feedsieve.schema import ERROR_COLUMNS
-from feedsieve.session import as_one_file_if_small, run_together
+from feedsieve.schema import CLOSING_TIME, ERROR_COLUMNS
+from feedsieve.session import run_together
 from feedsieve.sinks.delimited import write_delimited, written_records
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sinks.workbook import Envelope, write_workbook_mails
@@ -30,51 +32,70 @@ UNASSIGNED = "unassigned"
 
 
 def write_mail_report(
-    routed: DataFrame, warehouse: Warehouse, envelope: Envelope = Envelope()
+    routed: DataFrame,
+    warehouse: Warehouse,
+    label: str | None = None,
+    envelope: Envelope = Envelope(),
 ) -> int:
     """Replace the outbox with mails that carry the EMAIL rows; return the number of rows."""
     rows, file_name = routing.report_rows(routed, "EMAIL"), routing.REPORT_NAMES["EMAIL"]
-    with warehouse.report(MAIL_OUTBOX).new_version() as outbox:
+    with warehouse.report(MAIL_OUTBOX).new_version(label) as outbox:
         return write_workbook_mails(rows, outbox, file_name, REPORT_SHEET, envelope)
 
 
-def write_sftp_batch(routed: DataFrame, warehouse: Warehouse) -> str:
+def write_sftp_batch(routed: DataFrame, warehouse: Warehouse, label: str | None = None) -> str:
     """Replace the outgoing batch with the SFTP rows; return its path, a folder of part files."""
-    with warehouse.report(SFTP_OUTGOING).new_version() as outgoing:
+    with warehouse.report(SFTP_OUTGOING).new_version(label) as outgoing:
         batch = f"{outgoing}/{routing.REPORT_NAMES['SFTP']}"
-        write_delimited(as_one_file_if_small(routing.report_rows(routed, "SFTP")), batch)
+        write_delimited(routing.report_rows(routed, "SFTP"), batch)
     return batch
 
 
-def write_api_batch(routed: DataFrame, warehouse: Warehouse) -> None:
+def write_api_batch(routed: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
     """Replace the files of JSON lines that hold the API rows, each the body of one request."""
-    rows = as_one_file_if_small(routed.where(F.col("mode") == "API").select(*ERROR_COLUMNS))
-    with warehouse.report(API_OUTGOING).new_version() as outgoing:
+    rows = routed.where(F.col("mode") == "API").select(*ERROR_COLUMNS)
+    with warehouse.report(API_OUTGOING).new_version(label) as outgoing:
         writer = rows.write.options(maxRecordsPerFile=ROWS_PER_REQUEST, ignoreNullFields=False)
         writer.json(outgoing)
 
 
 def write_mode_reports(
-    errors: DataFrame, partners: DataFrame, warehouse: Warehouse, envelope: Envelope = Envelope()
+    errors: DataFrame,
+    partners: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime = CLOSING_TIME,
+    envelope: Envelope = Envelope(),
 ) -> DataFrame:
     """Route the error rows, replace each mode's report and return the routed rows.
 
-    Every mode is finished even if another fails; the failure is raised at the end.
+    A report that this run, told by its time, has already written from the same rows stays. Its
+    files so keep their names, and are not sent again. Every mode is finished even if another
+    fails; the failure is raised at the end.
     """
+    writers = {
+        "EMAIL": (MAIL_OUTBOX, functools.partial(write_mail_report, envelope=envelope)),
+        "SFTP": (SFTP_OUTGOING, write_sftp_batch),
+        "API": (API_OUTGOING, write_api_batch),
+    }
+    row_hash, digests = F.xxhash64(F.to_json(F.struct(*routing.REPORT_COLUMNS))), Observation()
+    sums = [wide_sum(F.when(F.col("mode") == mode, row_hash)).alias(mode) for mode in writers]
     routed = routing.route_errors(errors, partners).select("*", routing.handling())
-    routed = warehouse.table(ROUTED_TABLE).replace(routed, partition_by=["handling"])
-    run_together(
-        warehouse.spark,
-        lambda: write_mail_report(routed, warehouse, envelope),
-        lambda: write_sftp_batch(routed, warehouse),
-        lambda: write_api_batch(routed, warehouse),
-        lambda: _log_modes(routed),
-    )
+    routed = warehouse.table(ROUTED_TABLE).replace(routed.observe(digests, *sums), ["handling"])
+    labels = {mode: f"{run_time.isoformat()} {digest}" for mode, digest in digests.get.items()}
+    labels["EMAIL"] += f" {envelope}"
+    due = [
+        functools.partial(write, routed, warehouse, labels[mode])
+        for mode, (report, write) in writers.items()
+        if not warehouse.report(report).has_label(labels[mode])
+    ]
+    run_together(warehouse.spark, *due, lambda: _log_modes(routed))
     return routed
 
 
 def _log_modes(routed: DataFrame) -> None:
     """At most six lines per mode, and the modes come from the master, not from the error rows."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     for mode, row_count in sorted(routed.groupBy("mode").count().collect()):
         log.info("mode %r: %d error rows", mode, row_count)
     for row in routing.preview_undeliverable(routed).collect():

@@ -11,10 +11,17 @@ from feedsieve.functions.values import month_of, seconds_between, well_formed_ro
 from feedsieve.operators.quantiles import cumulative_counts, percentiles
 from feedsieve.operators.similarity import half_contained_sets
 from feedsieve.operators.skew import Groups, lookup_join
-from feedsieve.operators.staging import feed_of_table, with_role_cells
-from feedsieve.schema import CLOSING_TIME
+from feedsieve.operators.staging import feed_of_table, stage_raw_tables, with_role_cells
+from feedsieve.operators.validation import first_per_group, with_values
+from feedsieve.plans.ingest import with_standing
+from feedsieve.schema import CLOSING_TIME, FIELDS
 from feedsieve.session import materialize
-from feedsieve.sources.deliveries import DELIVERY_ID, all_deliveries, read_deliveries
+from feedsieve.sources.deliveries import (
+    DELIVERY_ID,
+    all_deliveries,
+    cleaned_records,
+    read_deliveries,
+)
 from feedsieve.sources.landing import read_dropped_files, read_mailbox
 from feedsieve.sources.tables import read_staged, read_table
 
@@ -39,6 +46,21 @@ def raw_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overwritten_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that vanish because a later file of the same table name replaced theirs.
+
+    A well-formed number is lost if no standing file of any feed has it. Its latest record is given,
+    with the file that it came in.
+    """
+    deliveries = all_deliveries(read_mailbox(spark, data_dir), read_dropped_files(spark, data_dir))
+    records = cleaned_records(with_standing(read_deliveries(deliveries, CLOSING_TIME)), "stands")
+    staged = stage_raw_tables(records).where(F.isnull("set_aside"))
+    numbered = with_values(well_formed_rows(staged, "invoice_no"), ["invoice_dt"])
+    precedence = ["stands", "invoice_dt_c", *DELIVERY_ID, "record_no"]
+    first = first_per_group(numbered, ["invoice_no"], [F.desc(name) for name in precedence])
+    return first.where("NOT stands").select(*FIELDS, *DELIVERY_ID, "table_name", "record_no")
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropped files that repeat an earlier upload byte for byte. Only digests are shuffled."""
     files = read_table(spark, data_dir, "sftp_files").where(F.length("content") > 0)

@@ -74,7 +74,7 @@ def invoice_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
             "row_id",
             "field_name",
             "invoice_no",
-            (F.col("earlier_versions") + 1).try_cast("int").alias("version_no"),
+            (F.col("earlier_versions") + 1).alias("version_no"),
             F.col("previous.row_id").alias("previous_row_id"),
             "old_text",
             "new_text",

@@ -41,15 +41,19 @@ def compare_verdicts(staged: DataFrame, loaded: Masters, proposed: Masters) -> D
 
 def master_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before the newest master editions are loaded: which staged rows they release or reject."""
-    files = read_master_files(spark, data_dir)
-    newest = Masters(_newest_edition(PARTNERS, files), _newest_edition(LOCATIONS, files))
-    return compare_verdicts(read_staged(spark, data_dir), read_masters(spark, data_dir), newest)
+    files, loaded = read_master_files(spark, data_dir), read_masters(spark, data_dir)
+    newest = Masters(
+        _after_loading(PARTNERS, files, loaded.partners),
+        _after_loading(LOCATIONS, files, loaded.locations),
+    )
+    return compare_verdicts(read_staged(spark, data_dir), loaded, newest)
 
 
-def _newest_edition(master: MasterFormat, files: DataFrame) -> DataFrame:
+def _after_loading(master: MasterFormat, files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The newest accepted edition. Without one, a load leaves the master as it is."""
     rows = materialize(master.rows(files), master.table)
-    newest = accepted_editions(rows).select(F.max("file_id")).scalar()
-    return master.entries(rows, newest).drop("file_id")
+    [newest] = accepted_editions(rows).select(F.max("file_id")).first()
+    return loaded if newest is None else master.entries(rows, newest).drop("file_id")
 
 
 def orphaned_posted_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.functions.values import month_of, wide_sum
 from feedsieve.operators.skew import Groups, scan_in_order
+from feedsieve.quality.totals import with_64_bit_total
 from feedsieve.sources.tables import read_table
 
 
@@ -30,7 +31,6 @@ def invoice_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .rollup(*levels)
         .agg(depth, *[F.sum(name).alias(name) for name in measures])
         .select("depth", *levels, *measures)
-        .withColumn("total_qty", F.col("total_qty").try_cast("bigint"))
         .fillna("ALL")
     )
 
@@ -44,14 +44,10 @@ def top_distributors_by_location(spark: SparkSession, data_dir: str, top: int =
         .agg(*_totals())
         .withColumn("rank_no", F.row_number().over(busiest_first))
     )
-    return ranked.where(F.col("rank_no") <= top).select(
-        "warehouse_loc",
-        "rank_no",
-        "cust_name",
-        "invoice_count",
-        F.col("total_qty").try_cast("bigint").alias("total_qty"),
-        "total_amount",
+    leaders = ranked.where(F.col("rank_no") <= top).select(
+        "warehouse_loc", "rank_no", "cust_name", "invoice_count", "total_qty", "total_amount"
     )
+    return with_64_bit_total(leaders, "total_qty")
 
 
 def suspected_double_billing(spark: SparkSession, data_dir: str, max_days: int = 3) -> DataFrame:

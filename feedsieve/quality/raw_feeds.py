@@ -18,8 +18,8 @@ from feedsieve.operators.staging import (
     with_positions,
     with_role_cells,
 )
+from feedsieve.quality.totals import with_64_bit_total
 from feedsieve.schema import FEED_LAYOUTS, FIELDS, RAW_CELL_WIDTH, STAGING_WIDTHS
-from feedsieve.session import materialize
 from feedsieve.sources.deliveries import padded
 from feedsieve.sources.tables import read_table
 
@@ -119,10 +119,10 @@ def brand_transport_mix(
         .groupBy(*labels)
         .agg(
             F.count("*").alias("row_count"),
-            F.zeroifnull(wide_sum(parsed("qty"))).try_cast("bigint").alias("total_qty"),
+            F.zeroifnull(wide_sum(parsed("qty"))).alias("total_qty"),
         )
     )
-    mix = materialize(mix, "brand-mix")
+    mix = with_64_bit_total(mix, "total_qty")
     brands = mix.groupBy("brand").agg(F.sum("row_count").alias("brand_rows"))
     share = (F.col("row_count") / F.col("brand_rows")).alias("brand_share")
     return lookup_join(mix, brands, ["brand"]).select(*mix.columns, share)

@@ -130,7 +130,7 @@ versions AS (
 )
 FROM (
     SELECT row_id, unnest({list(FIELDS[1:])}) AS field_name, invoice_no_p AS invoice_no,
-        version_no::INT AS version_no, previous_row_id,
+        version_no, previous_row_id,
         unnest(previous_texts) AS old_text, unnest(texts) AS new_text
     FROM versions
     WHERE version_no > 1
@@ -443,26 +443,24 @@ WHERE old_count >= 30 AND new_count >= 30
 GROUP BY ALL
 """
 
-_TOTALS = """count(*) AS invoice_count, try_cast(sum(qty) AS BIGINT) AS total_qty,
-    fsum(price_amt) AS total_amount"""
-
-INVOICE_TOTALS_ROLLUP = f"""
+INVOICE_TOTALS_ROLLUP = """
 SELECT (3 - grouping(month) - grouping(partner_code) - grouping(warehouse_loc))::INT AS depth,
     coalesce(month, 'ALL') AS invoice_month,
     coalesce(partner_code::VARCHAR, 'ALL') AS partner,
     coalesce(warehouse_loc, 'ALL') AS warehouse,
-    {_TOTALS}
+    count(*) AS invoice_count, sum(qty)::DECIMAL(38, 0) AS total_qty,
+    fsum(price_amt) AS total_amount
 FROM (SELECT *, strftime(invoice_dt, '%Y-%m') AS month FROM posted_invoices)
 GROUP BY ROLLUP (month, partner_code, warehouse_loc)
 HAVING count(*) > 0
 """
 
-TOP_DISTRIBUTORS_BY_LOCATION = f"""
+TOP_DISTRIBUTORS_BY_LOCATION = """
 SELECT warehouse_loc,
     (row_number() OVER (PARTITION BY warehouse_loc ORDER BY sum(qty) DESC, cust_name))::INT
         AS rank_no,
-    cust_name,
-    {_TOTALS}
+    cust_name, count(*) AS invoice_count, try_cast(sum(qty) AS BIGINT) AS total_qty,
+    fsum(price_amt) AS total_amount
 FROM posted_invoices
 GROUP BY warehouse_loc, cust_name
 QUALIFY rank_no <= 3

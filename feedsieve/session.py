@@ -28,12 +28,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MIN_BYTES_PER_TASK = 128 << 10
-_SMALL_TABLE_BYTES = 4 << 20
 
 # A scratch row may be a whole file, so row groups are small and measured from the first row on.
 _SCRATCH_FORMAT = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
@@ -133,11 +133,6 @@ def on_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
     return rows.repartition(tasks, unique_column)
 
 
-def as_one_file_if_small(rows: DataFrame) -> DataFrame:
-    """Let a single task write rows that are known to be a few megabytes at most."""
-    return rows.coalesce(1) if _estimated_bytes(rows) <= _SMALL_TABLE_BYTES else rows
-
-
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 

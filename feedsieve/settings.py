@@ -65,8 +65,14 @@ class Settings:
         return cls(**entries)
 
 
+def _load_options(**entries: object) -> LoadOptions:
+    # The keys of a TOML table are text, but these are feed numbers.
+    date_forms = {int(feed_no): forms for feed_no, forms in entries.pop("date_forms", {}).items()}
+    return LoadOptions(date_forms=date_forms, **entries)
+
+
 _SECTIONS = {
-    "load": LoadOptions,
+    "load": _load_options,
     "envelope": Envelope,
     "mailbox": ImapMailbox,
     "drop_server": SftpFolder,

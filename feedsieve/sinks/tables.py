@@ -9,10 +9,13 @@ remove. Each table has one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import contextlib
 import functools
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,12 +24,17 @@ from feedsieve.functions.logic import all_of
 from feedsieve.paths import HadoopPath
 from feedsieve.session import run_together, scratch_folder
 
-# A table's commit lists its `live` versions, the `key` by which later ones override earlier ones,
-# the last micro-batch applied, and the size of all versions that override.
-_NO_COMMIT = {"live": [], "key": [], "batch_id": -1, "changed_bytes": 0}
+# A table's commit lists its `live` versions and their `sizes`, the `key` by which later ones
+# override earlier ones, and the last micro-batch applied.
+_NO_COMMIT = {"live": [], "sizes": [], "key": [], "batch_id": -1}
 
-# Compacting only when the changes are this many times the rest bounds how often a row is rewritten.
-_CHANGES_TO_COMPACT = 4
+# A version is rewritten once the later ones are this many times its size, which bounds how often
+# a row is rewritten. The second limit bounds what a reader has to open.
+_GROWTH_TO_FOLD = 4
+MAX_LIVE_VERSIONS = 12
+
+# The session's temporary views over stored tables, as JSON of names and folders.
+_VIEWS_SETTING = "spark.feedsieve.views"
 
 
 class VersionedFolder:
@@ -38,8 +46,13 @@ class VersionedFolder:
         self._keys_root = f"{root}/_changed_keys"
 
     def last_commit(self) -> dict | None:
-        path = HadoopPath(self.spark, f"{self.root}/_commits/*.json").last_match()
-        return json.loads(HadoopPath(self.spark, path).read_text()) if path else None
+        """The newest commit, passing over those whose `Warehouse.commit` was never completed."""
+        for number in range(self._commit_count(), 0, -1):
+            commit = json.loads(self._commit_file(number).read_text())
+            seal = commit.pop("seal", None)
+            if not seal or HadoopPath(self.spark, f"{self.root}/{seal}").exists():
+                return commit
+        return None
 
     def exists(self) -> bool:
         return self.last_commit() is not None
@@ -47,6 +60,10 @@ class VersionedFolder:
     def current_path(self) -> str:
         return _version_path(self.root, self._required_commit()["version"])
 
+    def has_label(self, label: str | None) -> bool:
+        """Whether the current version was written under this label."""
+        return label is not None and (self.last_commit() or {}).get("label") == label
+
     def obsolete_paths(self) -> list[str]:
         """The older versions and failed attempts that the current content does not depend on."""
         commit = self.last_commit() or {"version": 0}
@@ -55,11 +72,11 @@ class VersionedFolder:
         return [path for path in paths if HadoopPath(self.spark, path).exists()]
 
     @contextlib.contextmanager
-    def new_version(self) -> Iterator[str]:
+    def new_version(self, label: str | None = None) -> Iterator[str]:
         """A path to write to; it becomes current when the block ends without an error."""
         version = self._next_version()
         yield _version_path(self.root, version)
-        self._commit({"version": version})
+        self._commit({"version": version, "label": label})
 
     def _required_commit(self) -> dict:
         commit = self.last_commit()
@@ -68,43 +85,68 @@ class VersionedFolder:
         return commit
 
     def _next_version(self) -> int:
-        attempt = HadoopPath(self.spark, f"{self.root}/version=*").last_match()
-        return int(attempt.rpartition("=")[2]) + 1 if attempt else 1
+        version = (self.last_commit() or {"version": 0})["version"] + 1
+        while HadoopPath(self.spark, _version_path(self.root, version)).exists():
+            version += 1
+        return version
+
+    def _commit_count(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        present = bisect.bisect_left(unknown, True, key=lambda n: not self._commit_file(n).exists())
+        return beyond // 2 + present
+
+    def _commit_file(self, number: int) -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.root}/_commits/{number:09d}.json")
 
     def _commit(self, commit: dict) -> None:
-        path = f"{self.root}/_commits/{commit['version']:09d}.json"
-        HadoopPath(self.spark, path).write_text(json.dumps(commit))
+        self._commit_file(self._commit_count() + 1).write_text(json.dumps(commit))
+
+
+class Draft(NamedTuple):
+    """A table's next content, written but not yet current."""
+
+    table: StoredTable
+    commit: dict
+
+    def read(self) -> DataFrame:
+        return self.table._rows(self.commit, self.commit["live"])
 
 
 class StoredTable(VersionedFolder):
     """A Parquet table that is replaced whole, appended to or merged by key.
 
     A merge writes only the changed rows and their keys, and `read` leaves out the older rows of
-    those keys. Once the changes far outweigh the rows that they apply to, they are folded into one
-    plain folder again. A change made with a `batch_id` is applied once: a replayed micro-batch
-    changes nothing.
+    those keys. Small versions are folded into larger ones as they pile up. A change made with a
+    `batch_id` is applied once: a replayed micro-batch changes nothing.
     """
 
     def read(self) -> DataFrame:
         commit = self._required_commit()
-        schema, versions, key = StructType.fromJson(commit["schema"]), commit["live"], commit["key"]
-        rows = self._scan(self.root, versions, schema)
-        if key and len(versions) > 1:
-            changed = self._scan(self._keys_root, versions[1:], rows.select(*key).schema)
-            same_key = all_of(rows[name].eqNullSafe(changed[name]) for name in key)
-            rows = rows.join(changed, same_key & (rows.version < changed.version), "left_anti")
-        return rows.select(*schema.names)
+        return self._rows(commit, commit["live"])
+
+    def show_as(self, view: str) -> None:
+        """Give the table a name in this session's SQL, which follows all the session's writes."""
+        self.spark.conf.set(_VIEWS_SETTING, json.dumps(self._views() | {view: self.root}))
+        self.spark.catalog.dropTempView(view)
+        if self.exists():
+            self._refresh_views()
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the whole content, and return the stored table."""
-        make_current = self.prepare(rows, partition_by)
-        make_current()
+        self._commit(self.draft(rows, partition_by).commit)
+        self._refresh_views()
         return self.read()
 
-    def prepare(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Callable[[], None]:
-        """Write `rows`, and return the quick step that makes them the whole content."""
-        commit = (self.last_commit() or _NO_COMMIT) | self._write(rows, partition_by)
-        return lambda: self._commit(commit | {"live": [commit["version"]], "changed_bytes": 0})
+    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+        """Write `rows`, which `Warehouse.commit` can then make the whole content."""
+        return self._as_whole_content(self._write(rows, partition_by))
+
+    def has_applied(self, batch_id: int) -> bool:
+        return batch_id <= (self.last_commit() or _NO_COMMIT)["batch_id"]
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()
@@ -124,44 +166,85 @@ class StoredTable(VersionedFolder):
 
         Several rows may share a key. The keys in `removed` lose their stored rows too.
         """
-        last = self.last_commit() or _NO_COMMIT
-        if batch_id is not None and batch_id <= last["batch_id"]:
+        if batch_id is not None and self.has_applied(batch_id):
             # A stream saves its state only as the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
+        last = self.last_commit() or _NO_COMMIT
         if len(last["live"]) > 1 and last["key"] != list(key):
             raise ValueError(f"compact {self.root} before merging by another key")
-        commit = last | self._write(rows, partition_by) | {"key": list(key)}
-        version = commit["version"]
-        commit["live"] = [*last["live"], version]
-        if batch_id is not None:
-            commit["batch_id"] = batch_id
+        commit = self._after(last, len(last["live"]), self._write(rows, partition_by))
+        commit |= {"key": list(key)} | ({} if batch_id is None else {"batch_id": batch_id})
         if key and last["live"]:
-            keys = self._scan(self.root, [version], rows.schema).select(*key)
-            keys = keys if removed is None else keys.unionByName(removed.select(*key))
-            keys.distinct().write.parquet(_version_path(self._keys_root, version))
-            commit["changed_bytes"] += self._size(version)
+            keys = self._scan(self.root, [commit["version"]], rows.schema).select(*key)
+            self._write_keys(commit, keys if removed is None else keys.union(removed.select(*key)))
         self._commit(commit)
-        changed_bytes = commit["changed_bytes"]
-        if changed_bytes and changed_bytes > _CHANGES_TO_COMPACT * self._size(last["live"][0]):
-            self.compact()
+        if (kept := _versions_to_keep(commit["sizes"])) is not None:
+            self._fold(commit, kept)
+        self._refresh_views()
 
     def compact(self) -> None:
         """Rewrite the table as a single version, which any Parquet reader can use."""
-        self.replace(self.read(), self._required_commit()["partition_by"])
+        self._fold(self._required_commit(), kept=0)
+        self._refresh_views()
+
+    def _fold(self, commit: dict, kept: int) -> None:
+        """Rewrite the versions after the first `kept` as one."""
+        folded, partition_by = commit["live"][kept:], commit["partition_by"]
+        rows = self._rows(commit, folded)
+        packed = rows.hint("rebalance", *partition_by) if partition_by else rows
+        commit = self._after(commit, kept, self._write(packed, partition_by))
+        if kept and commit["key"]:
+            key_schema = rows.select(*commit["key"]).schema
+            keys = self._scan(self._keys_root, folded, key_schema)
+            self._write_keys(commit, keys.drop("version"))
+        self._commit(commit)
+
+    def _rows(self, commit: dict, versions: Sequence[int]) -> DataFrame:
+        schema, key = StructType.fromJson(commit["schema"]), commit["key"]
+        rows = self._scan(self.root, versions, schema)
+        if key and len(versions) > 1:
+            changed = self._scan(self._keys_root, versions[1:], rows.select(*key).schema)
+            same_key = all_of(rows[name].eqNullSafe(changed[name]) for name in key)
+            rows = rows.join(changed, same_key & (rows.version < changed.version), "left_anti")
+        return rows.select(*schema.names)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> dict:
         version, partition_by = self._next_version(), list(partition_by)
         rows.write.parquet(_version_path(self.root, version), partitionBy=partition_by)
         return {"version": version, "schema": rows.schema.jsonValue(), "partition_by": partition_by}
 
-    def _size(self, version: int) -> int:
-        return HadoopPath(self.spark, _version_path(self.root, version)).size()
+    def _write_keys(self, commit: dict, keys: DataFrame) -> None:
+        keys.distinct().write.parquet(_version_path(self._keys_root, commit["version"]))
+
+    def _adopt(self, folder: str, schema: StructType) -> Draft:
+        """Take over a folder that this run has just written; if it has no rows it is missing."""
+        version = self._next_version()
+        HadoopPath(self.spark, folder).move_folder(_version_path(self.root, version))
+        written = {"version": version, "schema": schema.jsonValue(), "partition_by": []}
+        return self._as_whole_content(written)
+
+    def _as_whole_content(self, written: dict) -> Draft:
+        return Draft(self, self._after(self.last_commit() or _NO_COMMIT, 0, written))
+
+    def _after(self, commit: dict, kept: int, written: dict) -> dict:
+        """The commit in which a `written` version follows the first `kept` live ones."""
+        size = HadoopPath(self.spark, _version_path(self.root, written["version"])).size()
+        live, sizes = [*commit["live"][:kept], written["version"]], [*commit["sizes"][:kept], size]
+        return commit | written | {"live": live, "sizes": sizes}
 
     def _scan(self, root: str, versions: Sequence[int], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("version", "integer"))
         return reader.option("basePath", root).parquet(*[_version_path(root, v) for v in versions])
 
+    def _views(self) -> dict[str, str]:
+        return json.loads(self.spark.conf.get(_VIEWS_SETTING, "{}"))
+
+    def _refresh_views(self) -> None:
+        for view, root in self._views().items():
+            if root == self.root:
+                self.read().createOrReplaceTempView(view)
+
 
 class Warehouse:
     """The output folder of the jobs. Without a `root` it is a new folder in the scratch space."""
@@ -174,11 +257,31 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.root}/tables/{name}")
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Replace several tables and return them. None changes until all have been written."""
-        writes = [functools.partial(self.table(n).prepare, rows) for n, rows in tables.items()]
-        for make_current in run_together(self.spark, *writes):
-            make_current()
-        return [self.table(name).read() for name in tables]
+        """Write several tables side by side, `commit` them and return them."""
+        writes = [functools.partial(self.table(name).draft, rows) for name, rows in tables.items()]
+        return self.commit(run_together(self.spark, *writes))
+
+    def draft_split(self, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> list[Draft]:
+        """Write each row to the `table` that it names, in one pass. Each has the given columns."""
+        folder = f"{self.root}/tables/_drafts/{uuid.uuid4().hex}"
+        rows.write.parquet(folder, partitionBy="table")
+        return [
+            self.table(name)._adopt(f"{folder}/table={name}", rows.select(*columns).schema)
+            for name, columns in tables.items()
+        ]
+
+    def commit(self, drafts: Sequence[Draft]) -> list[DataFrame]:
+        """Make all drafts current at one moment, and return their tables.
+
+        Each table's commit names a seal, and counts only once that one file exists.
+        """
+        seal = f"_seals/{uuid.uuid4().hex}"
+        for table, commit in drafts:
+            table._commit(commit | {"seal": f"../{seal}"})
+        HadoopPath(self.spark, f"{self.root}/tables/{seal}").write_text("")
+        for table, _ in drafts:
+            table._refresh_views()
+        return [draft.read() for draft in drafts]
 
     def report(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/reports/{name}")
@@ -198,6 +301,15 @@ class Warehouse:
         """The folders that no table, report, model or run depends on any more."""
         for commits in HadoopPath(self.spark, f"{self.root}/*/*/_commits").matches():
             yield from VersionedFolder(self.spark, commits.rpartition("/")[0]).obsolete_paths()
+        yield from HadoopPath(self.spark, f"{self.root}/tables/_drafts/*").matches()
+
+
+def _versions_to_keep(sizes: Sequence[int]) -> int | None:
+    """How many of the oldest versions stay if the others are due to be folded; else None."""
+    crowded = len(sizes) > MAX_LIVE_VERSIONS
+    growth = 1 if crowded else _GROWTH_TO_FOLD
+    outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) > growth * size)
+    return next(outgrown, len(sizes) - 2 if crowded else None)
 
 
 def _version_path(root: str, version: int) -> str:

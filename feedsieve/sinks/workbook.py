@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from feedsieve.sources.workbook import SHEET_ROWS
 
-# Far below what a sheet can hold, so that a mail has about 10 MB, which mail servers accept.
-ROWS_PER_WORKBOOK = 100_000
-
 # The fixed parts of a workbook with one sheet (ECMA-376).
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MEDIA_TYPE = "vnd.openxmlformats-officedocument.spreadsheetml"
@@ -48,12 +45,18 @@ _ROW_NO = "\0"
 
 @dataclass(frozen=True)
 class Envelope:
-    """What the mail around a report says."""
+    """What the mail around a report says, and how many rows it carries at most."""
 
     sender: str = "invoices@localhost"
     recipient: str = "distributors@localhost"
     subject: str = "Error Report"
     body: str = "The attached invoice rows were rejected. Please correct and resend them."
+    #: By default all that a sheet holds. A mail has about 10 MB for every 100,000 rows.
+    rows_per_workbook: int = SHEET_ROWS - 1
+
+    def __post_init__(self) -> None:
+        if not 0 < self.rows_per_workbook < SHEET_ROWS:
+            raise ValueError(f"a sheet holds 1 to {SHEET_ROWS - 1} records below its header")
 
 
 def column_widths(names: list[str]) -> Column:
@@ -62,28 +65,21 @@ def column_widths(names: list[str]) -> Column:
 
 
 def write_workbook_mails(
-    rows: DataFrame,
-    outbox: str,
-    file_name: str,
-    sheet_name: str,
-    envelope: Envelope,
-    rows_per_workbook: int = ROWS_PER_WORKBOOK,
+    rows: DataFrame, outbox: str, file_name: str, sheet_name: str, envelope: Envelope
 ) -> int:
     """Write one mail file per workbook to the new folder `outbox`; return the number of rows.
 
     Without rows there is no mail and no folder.
     """
-    if not 0 < rows_per_workbook < SHEET_ROWS:
-        raise ValueError(f"a sheet holds 1 to {SHEET_ROWS - 1} records below its header")
     header_xml = _row_xml([F.lit(name) for name in rows.columns])
     row_count, widths, header = rows.select(
         F.count("*"), column_widths(rows.columns), header_xml
     ).first()
     if row_count:
         sheet_rows = rows.select(_row_xml([F.col(name) for name in rows.columns]).alias("xml"))
-        shares = sheet_rows.repartition(math.ceil(row_count / rows_per_workbook))
+        shares = sheet_rows.repartition(math.ceil(row_count / envelope.rows_per_workbook))
         start = _sheet_start(widths) + header.replace(_ROW_NO, "1")
-        workbooks = _workbooks(shares, sheet_name, start, rows_per_workbook)
+        workbooks = _workbooks(shares, sheet_name, start, envelope.rows_per_workbook)
         mails = workbooks.select(_mail(F.col("content"), file_name, envelope))
         mails.write.option("maxRecordsPerFile", 1).text(outbox)
     return row_count

@@ -2,7 +2,7 @@
 
 A delivery is one row: source, source_id, attachment_no, file_name and content. Each is read by
 the task that scanned it, and a fault becomes a value in its own row, so no file can fail another.
-Large delimited files are read in pieces instead. Those in a folder have a `url` and no content.
+Large delimited files are read in pieces instead. Those in a folder are `left_at` their place.
 """
 
 from __future__ import annotations
@@ -34,9 +34,10 @@ DELIVERY_ID = ("source", "source_id", "attachment_no")
 _FILE = (*DELIVERY_ID, "file_name")
 _VERDICT = ("status", "reason", "table_name", "column_names", "record_count")
 _PIECE = (*DELIVERY_ID, "status", "table_name", "column_names", "kept", "rows", "width")
+_FAILED = (*_FILE, "status", "reason", "block", "content")
 
 # A file has the last of these statuses that any of its pieces has.
-_STATUS_ORDER = ["empty", "loaded", "too_long", "unreadable"]
+STATUSES = ["unsupported", "empty", "loaded", "too_long", "unreadable"]
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,14 @@ class Intake:
     """Deliveries that have been read."""
 
     #: One row per delivery, with its `status` (unsupported, unreadable, empty, too_long or loaded)
-    #: and the `reason`. A loaded file has `table_name`, `column_names` and `record_count`, and a
-    #: failed one keeps its `content` unless it is large.
+    #: and the `reason`. A loaded file has `table_name`, `column_names` and `record_count`.
     files: DataFrame
     #: The readable files in pieces. A piece's `rows` are the header and a run of records, and
     #: `records_before` is null for a file's first piece. A small file is a single piece.
     pieces: DataFrame
+    #: The unreadable and overlong files, byte for byte: each is its rows' `content` in the order of
+    #: `block`. A small file is a single block.
+    failed: DataFrame
 
 
 def dropped_deliveries(files: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def dropped_deliveries(files: DataFrame) -> DataFrame:
         F.lit(0).alias("attachment_no"),
         "file_name",
         "content",
-        F.col("url") if "url" in files.columns else _no_url(),
+        F.col("left_at") if "left_at" in files.columns else _not_left(),
     )
 
 
@@ -72,7 +75,7 @@ def mailed_deliveries(mails: DataFrame) -> DataFrame:
         "attachment_no",
         "file_name",
         "content",
-        _no_url(),
+        _not_left(),
     )
 
 
@@ -102,22 +105,21 @@ def read_deliveries(
     name, content = F.col("file_name"), F.col("content")
     limit = large_files.large_file_bytes(deliveries.sparkSession)
     deliveries = deliveries.withColumn("file_name", name_or_default(name, run_time)).withColumn(
-        "is_large", F.isnotnull("url") | is_delimited(name) & (F.length(content) > limit)
+        "is_large", F.isnotnull("left_at") | is_delimited(name) & (F.length(content) > limit)
     )
     unless_large = deliveries.withColumn("content", F.when(~F.col("is_large"), content))
-    judged = materialize(_judged(unless_large, sheet), "deliveries")
+    judged = materialize(_judged(unless_large, sheet, "cannot be opened"), "deliveries")
     small = judged.where("NOT is_large")
-    files = small.select(*_FILE, *_VERDICT, "content")
+    files = small.select(*_FILE, *_VERDICT)
+    failed = small.where(has_failed()).withColumn("block", F.lit(0).cast("bigint")).select(*_FAILED)
     first_piece = F.lit(None).cast("bigint").alias("records_before")
     pieces = small.where(F.isnotnull("rows")).select(*_PIECE, first_piece)
 
     blocks = _blocks(deliveries.where("is_large"), judged.where("is_large"))
     if not blocks:
-        return Intake(files, pieces)
-    large = _read_blocks(functools.reduce(DataFrame.unionByName, blocks))
-    return Intake(
-        files.unionByName(large.files, allowMissingColumns=True), pieces.unionByName(large.pieces)
-    )
+        return Intake(files, pieces, failed)
+    large = _read_blocks(materialize(functools.reduce(DataFrame.unionByName, blocks), "blocks"))
+    return Intake(files.union(large.files), pieces.union(large.pieces), failed.union(large.failed))
 
 
 def numbered_records(pieces: DataFrame) -> DataFrame:
@@ -127,18 +129,18 @@ def numbered_records(pieces: DataFrame) -> DataFrame:
     return rows.where("place > 0 OR records_before IS NULL").withColumn("record_no", record_no)
 
 
-def cleaned_records(pieces: DataFrame) -> DataFrame:
+def cleaned_records(pieces: DataFrame, *keep: str) -> DataFrame:
     """The records of loaded files, with the cleaned cells of the kept columns."""
     record, width = F.col("record"), F.col("width")
     all_kept = (F.size("kept") == width) & (F.size(record) == width)
     kept = F.when(all_kept, record).otherwise(F.transform("kept", lambda at: F.get(record, at)))
     records = numbered_records(pieces).where("record_no > 0")
     cells = F.transform(kept, clean_cell).alias("cells")
-    return records.select("table_name", "record_no", *DELIVERY_ID, "column_names", cells)
+    return records.select("table_name", "record_no", *DELIVERY_ID, "column_names", cells, *keep)
 
 
-def _no_url() -> Column:
-    return F.lit(None).cast("string").alias("url")
+def _not_left() -> Column:
+    return F.lit(None).cast("struct<url string, size bigint>").alias("left_at")
 
 
 def _sheet_by_extension() -> Column:
@@ -147,14 +149,15 @@ def _sheet_by_extension() -> Column:
     return F.when(is_delimited(name), read_delimited(content)).otherwise(workbook)
 
 
-def _judged(deliveries: DataFrame, sheet: Column) -> DataFrame:
+def _judged(deliveries: DataFrame, sheet: Column, without_content: str) -> DataFrame:
     """Add the columns of a verdict and of a piece to files that a task can read whole."""
     name, rows, kept, status = map(F.col, ["file_name", "rows", "kept", "status"])
     files = with_columns_once(deliveries.withColumn("sheet", sheet), {"sheet": F.col("sheet")})
     width = F.array_max(F.transform("sheet.rows", lambda row: F.size(row)))
-    files = files.select(*deliveries.columns, "sheet.*", width.alias("width"))
+    fault = F.when(F.isnull("content"), without_content).otherwise(F.col("sheet.fault"))
+    files = files.withColumns({"rows": F.col("sheet.rows"), "fault": fault, "width": width})
     header = padded(F.get(rows, 0), F.col("width"))
-    files = with_columns_once(files, {"names": column_names(header)})
+    files = with_columns_once(files.drop("sheet"), {"names": column_names(header)})
     files = with_columns_once(files, {"kept": kept_positions(F.col("names"))})
     files = with_columns_once(files, {"status": _status(name, rows, kept)})
     of_loaded_file = {
@@ -177,10 +180,10 @@ def _judged(deliveries: DataFrame, sheet: Column) -> DataFrame:
 def _blocks(deliveries: DataFrame, listed: DataFrame) -> list[DataFrame]:
     """The blocks of large deliveries. Only the sources that are `listed` are scanned again."""
     blocks = []
-    for source, in_folder in listed.select("source", F.isnotnull("url")).distinct().collect():
-        of_this_kind = (F.col("source") == source) & (F.isnotnull("url") == in_folder)
+    for source, in_folder in listed.select("source", F.isnotnull("left_at")).distinct().collect():
+        of_this_kind = (F.col("source") == source) & (F.isnotnull("left_at") == in_folder)
         if in_folder:
-            blocks.append(large_files.blocks_at_urls(listed.where(of_this_kind), _FILE))
+            blocks.append(large_files.blocks_left_in_place(listed.where(of_this_kind), _FILE))
         else:
             blocks.append(large_files.blocks_of_content(deliveries.where(of_this_kind), _FILE))
     return blocks
@@ -188,9 +191,10 @@ def _blocks(deliveries: DataFrame, listed: DataFrame) -> list[DataFrame]:
 
 def _read_blocks(blocks: DataFrame) -> Intake:
     """Judge each piece like a small file, then each file by the worst of its pieces."""
-    pieces = _judged(large_files.as_small_files(blocks, _FILE), read_delimited(F.col("content")))
+    small_files = large_files.as_small_files(blocks, _FILE)
+    pieces = _judged(small_files, read_delimited(F.col("content")), "not UTF-8")
     pieces = materialize(pieces.withColumn("records", F.size("rows") - 1), "pieces")
-    rank = F.array_position(F.lit(_STATUS_ORDER), F.col("status"))
+    rank = F.array_position(F.lit(STATUSES), F.col("status"))
     worst = F.max_by(F.struct(*_VERDICT), F.struct(rank, "reason"))
     total = F.when(worst["status"] == "loaded", F.sum("record_count"))
     verdicts = pieces.groupBy(*_FILE).agg(worst.withField("record_count", total).alias("verdict"))
@@ -202,7 +206,9 @@ def _read_blocks(blocks: DataFrame) -> Intake:
     places = pieces.select(*piece, F.sum("records").over(earlier).alias("records_before"))
     readable = files.where("status <> 'unreadable'")
     pieces = lookup_join(pieces.drop(*_VERDICT), readable, _FILE)
-    return Intake(files, lookup_join(pieces, places, piece).select(*_PIECE, "records_before"))
+    pieces = lookup_join(pieces, places, piece).select(*_PIECE, "records_before")
+    failed = lookup_join(blocks, files.where(has_failed()), _FILE).select(*_FAILED)
+    return Intake(files, pieces, failed)
 
 
 def _status(name: Column, rows: Column, kept: Column) -> Column:

@@ -1,22 +1,20 @@
 """Landed files, as rows of file_id, landed_at, file_name and content.
 
-A landing place is a folder of loose files on any Hadoop file system. Where there are too many
-files to list, they can be packed into a Parquet table of those columns, named `*.parquet`.
+A landing place is a folder of loose files, whatever their names. Where there are too many files to
+list, they can be packed into a Parquet table of those columns, named `*.parquet`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsieve.functions.file_names import is_delimited
 from feedsieve.operators.skew import with_row_numbers
-from feedsieve.paths import HadoopPath
-from feedsieve.session import few_rows, materialize, on_all_cores
+from feedsieve.session import materialize, on_all_cores
+from feedsieve.sources.folders import list_folder, with_content
 from feedsieve.sources.large_files import large_file_bytes
-from feedsieve.sources.tables import SCHEMAS, stream_parquet, table_path
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from feedsieve.sources.tables import SCHEMAS, table_path
 
 
 def is_packed(place: str) -> bool:
@@ -26,19 +24,12 @@ def is_packed(place: str) -> bool:
 def read_files(spark: SparkSession, place: str, leave_large: bool = False) -> DataFrame:
     """The files of a landing place. Those in subfolders are not part of it.
 
-    With `leave_large`, the large delimited files of a folder have a `url` in place of content.
+    With `leave_large`, the large delimited files of a folder are `left_at` their place, unread.
     """
     if is_packed(place):
         return on_all_cores(spark.read.schema(SCHEMAS["sftp_files"]).parquet(str(place)), "file_id")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(place))
-    # Spark lists files of zero bytes but does not scan them, and they must be accounted for too.
-    listed = few_rows(spark, zip(files.inputFiles()), "url string")
-    scanned = _directly_in(files, place, F.col("_metadata.file_path"))
-    times = _directly_in(listed, place, F.col("url")).join(scanned, "file_name", "left")
-    listing = _in_pick_up_order(times)
-    unscanned = listing.where(F.isnull("landed_at")).withColumn("content", F.lit(b""))
-    contents = _leaving_large(scanned) if leave_large else scanned.select("file_name", "content")
-    return _with_content(listing, contents).unionByName(unscanned, allowMissingColumns=True)
+    listing = materialize(list_folder(spark, str(place)), "listing")
+    return open_listed(materialize(in_pick_up_order(listing), "numbered-listing"), leave_large)
 
 
 def read_mail(spark: SparkSession, place: str) -> DataFrame:
@@ -62,55 +53,21 @@ def read_master_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files(spark, table_path(data_dir, "master_files"))
 
 
-def watch_files(spark: SparkSession, place: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of the files that land in a place. Pass each batch through `with_file_ids`.
-
-    The large delimited files of a folder have a `url` in place of content.
-    """
-    if is_packed(place):
-        return stream_parquet(spark, str(place), SCHEMAS["sftp_files"])
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-    return _leaving_large(_directly_in(files.load(str(place)), place, F.col("_metadata.file_path")))
-
-
-def with_file_ids(files: DataFrame, batch_id: int) -> DataFrame:
-    """A micro-batch of `watch_files`. Loose files get ids above those of all earlier batches."""
-    if "file_id" in files.columns:
-        return on_all_cores(files, "file_id")
-    return _with_content(_in_pick_up_order(files, after_id=batch_id << 32), files)
-
+def in_pick_up_order(listing: DataFrame, after_id: int = 0) -> DataFrame:
+    """Add `file_id` to rows of `list_folder`, numbering them by modification time, then name."""
+    numbered = with_row_numbers(listing, ["modified", "file_name", "url"], "file_id")
+    return numbered.withColumn("file_id", F.col("file_id") + after_id)
 
-def _directly_in(files: DataFrame, folder: str, url: Column) -> DataFrame:
-    """The files one level below `folder`, with the `file_name` that their URL spells."""
 
-    def depth(path: Column) -> Column:
-        return F.size(F.array_remove(F.split(path, "/"), ""))
-
-    root = F.lit(HadoopPath(files.sparkSession, str(folder)).qualified())
-    name = F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B")))
-    return files.where(depth(url) == depth(root) + 1).withColumn("file_name", name)
-
-
-def _leaving_large(files: DataFrame) -> DataFrame:
-    """Two scans whose filters Spark applies to the listing, so that no large file is opened."""
-    size, name, url = (F.col(f"_metadata.file_{detail}") for detail in ("size", "name", "path"))
-    is_large = (size > large_file_bytes(files.sparkSession)) & is_delimited(name)
-    small = files.where(~is_large).select("file_name", "modificationTime", "content")
-    large = files.where(is_large).select("file_name", "modificationTime", url.alias("url"))
-    return small.unionByName(large, allowMissingColumns=True)
-
-
-def _in_pick_up_order(files: DataFrame, after_id: int = 0) -> DataFrame:
-    """Number the files by modification time, then name, without reading their content."""
-    order = ["modificationTime", "file_name"]
-    numbered = with_row_numbers(files.select(order), order, "place").select(
-        (F.col("place") + after_id).alias("file_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+def open_listed(listing: DataFrame, leave_large: bool) -> DataFrame:
+    """The files of a numbered listing. One that is not read is `left_at` its url and size."""
+    is_large = F.col("size") > large_file_bytes(listing.sparkSession)
+    is_left = is_large & is_delimited(F.col("file_name")) & F.lit(leave_large)
+    files = listing.select(
+        "file_id",
+        F.timestamp_micros("modified").cast("timestamp_ntz").alias("landed_at"),
         "file_name",
+        F.when(is_left, F.struct("url", "size")).alias("left_at"),
+        F.when(~is_left, F.col("url")).alias("url"),
     )
-    return materialize(numbered, "listing")
-
-
-def _with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
-    return listing.join(files, "file_name").drop("modificationTime")
+    return with_content(files)

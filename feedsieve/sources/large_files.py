@@ -8,23 +8,22 @@ really begins. The few records that were cut are then put together again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsieve.functions.delimited import decode_utf8, first_record, quotes_are_closed
+from feedsieve.functions.logic import with_columns_once
 from feedsieve.operators.skew import lookup_join
-from feedsieve.paths import literal_pattern
 from feedsieve.session import materialize, shuffle_partitions
+from feedsieve.sources.folders import in_line_blocks
 
 LARGE_FILE_BYTES_SETTING = "spark.feedsieve.largeFileBytes"
 DEFAULT_LARGE_FILE_BYTES = 8 << 20
 
-# A quote that is not closed within this many characters counts as left open.
-_LONGEST_RECORD = 64 << 20
+# Gives every byte a character, so that a file can be cut before it is known to be text.
+_ANY_BYTES = "ISO-8859-1"
 
 
 def large_file_bytes(spark: SparkSession) -> int:
@@ -35,49 +34,29 @@ def large_file_bytes(spark: SparkSession) -> int:
 def blocks_of_content(files: DataFrame, file: Sequence[str]) -> DataFrame:
     """Cut the `content` of files, which the `file` columns identify, into blocks of whole lines.
 
-    Sorting by `block` gives their order. `text` is null where the bytes are not UTF-8.
+    Their `content`, in the order of `block`, is the file byte for byte.
     """
-    size = max(1, large_file_bytes(files.sparkSession) // 8)
-    whole_lines = F.lit(rf"(?s)(.{{1,{size}}}+[^\n]*+\n?)")
-    texts = F.regexp_extract_all(decode_utf8(F.col("content")), whole_lines)
-    blocks = files.select(*file, F.posexplode_outer(texts).alias("block", "text"))
-    spread = blocks.repartition(shuffle_partitions(files), *file, "block")
-    return spread.withColumn("block", F.array(F.col("block").cast("bigint")))
-
-
-def blocks_at_urls(files: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Like `blocks_of_content`, for files of any size that lie at a `url`.
+    whole_lines = F.lit(rf"(?s)(.{{1,{_block_bytes(files)}}}+[^\n]*+\n?)")
+    texts = F.regexp_extract_all(F.decode("content", _ANY_BYTES), whole_lines)
+    blocks = files.select(*file, F.posexplode(texts).alias("block", "text"))
+    return blocks.repartition(shuffle_partitions(files), *file, "block").select(
+        *file, F.col("block").cast("bigint"), F.encode("text", _ANY_BYTES).alias("content")
+    )
 
-    Each task reads its own stretch of a file. Only the names, which Spark has listed already, are
-    gathered to open the reader.
-    """
 
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stretches = pa.table(batch).group_by(["url", "start"], use_threads=False)
-            blocks = stretches.aggregate([("line_no", "min"), ("line", "list")])
-            content = pc.binary_join(blocks["line_list"], b"\n")
-            yield from blocks.drop("line_list").append_column("content", content).to_batches()
-
-    patterns = [literal_pattern(row.url) for row in files.select("url").collect()]
-    lines = files.sparkSession.read.text(patterns, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").cast("binary").alias("line"),
-    )
-    columns = "url string, start bigint, line_no_min bigint, content binary"
-    blocks = lines.mapInArrow(join_lines, columns)
-    return lookup_join(blocks, files.select("url", *file), ["url"]).select(
-        *file,
-        F.array("start", "line_no_min").alias("block"),
-        F.concat(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\n")).alias("text"),
-    )
+def blocks_left_in_place(files: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Like `blocks_of_content`, for files of any size that were `left_at` a url."""
+    return in_line_blocks(files.select(*file, "left_at.*"), _block_bytes(files))
 
 
 def as_small_files(blocks: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Each block as the `content` of a file: the header, then the records that begin in it."""
-    bodies = _with_whole_records(materialize(blocks, "blocks"), file)
+    """Each stored block as the `content` of a file: the header, then the records that begin in it.
+
+    The content is null where the block is not UTF-8.
+    """
+    as_it_is = F.try_validate_utf8(F.col("content").cast("string"))
+    text = F.when(F.col("block") == 0, decode_utf8(F.col("content"))).otherwise(as_it_is)
+    bodies = _with_whole_records(with_columns_once(blocks, {"text": text}).drop("content"), file)
     record = F.nullif(first_record(F.col("text")), F.lit(""))
     starts = F.when(record.isNotNull(), F.struct("block", record.alias("text")))
     headers = bodies.groupBy(*file).agg(F.min(starts).alias("header"))
@@ -86,13 +65,21 @@ def as_small_files(blocks: DataFrame, file: Sequence[str]) -> DataFrame:
     return lookup_join(bodies, headers, file, "left").select(*file, "block", content)
 
 
+def _block_bytes(files: DataFrame) -> int:
+    return max(1, large_file_bytes(files.sparkSession) // 8)
+
+
 def _with_whole_records(blocks: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Move the rest of each record that was cut to the block in which the record begins."""
+    """Move the rest of each record that was cut to the block in which the record begins.
+
+    A record may have any length. Nothing is moved in a file that leaves a quote open: the block
+    with that quote then refuses it, and what follows a stray quote never meets in one task.
+    """
     block = [*file, "block"]
     blocks = lookup_join(blocks, materialize(_cuts(blocks, file), "cuts"), block, "left")
     rest = F.struct("block", F.left("text", "rest_length").alias("text"))
     rests = (
-        blocks.where(F.col("cut_length") <= _LONGEST_RECORD)
+        blocks.where("NOT is_left_open")
         .groupBy(*file, "begun_in")
         .agg(F.array_join(F.sort_array(F.collect_list(rest))["text"], "").alias("rest"))
         .withColumnRenamed("begun_in", "block")
@@ -105,8 +92,8 @@ def _with_whole_records(blocks: DataFrame, file: Sequence[str]) -> DataFrame:
 def _cuts(blocks: DataFrame, file: Sequence[str]) -> DataFrame:
     """The blocks that begin inside quotes.
 
-    Their first `rest_length` characters belong to a record that was `begun_in` an earlier block,
-    and of which `cut_length` characters were cut off in all.
+    Their first `rest_length` characters belong to a record that was `begun_in` an earlier block.
+    `is_left_open` says that the file's last block ends inside quotes.
     """
     from_inside = F.concat(F.lit('"'), "text")
     answers = blocks.select(
@@ -118,6 +105,7 @@ def _cuts(blocks: DataFrame, file: Sequence[str]) -> DataFrame:
         (F.nullifzero(F.length(first_record(from_inside))) - 1).alias("record_end"),
     )
     in_order = Window.partitionBy(*file).orderBy("block")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opens, stays_open, swaps = F.col("opens"), F.col("stays_open"), F.col("swaps")
     # A block that ends the same either way settles the matter; each later one keeps or swaps it.
     settled = F.last(F.when(opens == stays_open, opens.cast("int") - swaps), ignorenulls=True)
@@ -128,8 +116,8 @@ def _cuts(blocks: DataFrame, file: Sequence[str]) -> DataFrame:
         .withColumn("ends_inside", (F.zeroifnull(settled.over(in_order)) + swaps) % 2 == 1)
         .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_order))
         .withColumn("begun_in", begun_in.over(in_order))
+        .withColumn("is_left_open", F.last("ends_inside").over(whole_file))
         .where("begins_inside")
         .withColumn("rest_length", F.coalesce("record_end", "length"))
-        .withColumn("cut_length", F.sum("rest_length").over(Window.partitionBy(*file, "begun_in")))
-        .select(*file, "block", "begun_in", "rest_length", "cut_length")
+        .select(*file, "block", "begun_in", "rest_length", "is_left_open")
     )

@@ -47,7 +47,7 @@ def start_correction_match(
         else:
             matches = match_corrections(batch)
         corrections.merge(matches.drop("landing_date"), ["row_id"], batch_id=batch_id)
-        history.append(batch, batch_id)
+        history.append(batch.hint("rebalance", "landing_date"), batch_id, ["landing_date"])
 
     numbered = versions.dropna(subset=_INVOICE)
     return start_stream(numbered, match, warehouse, CORRECTIONS_TABLE, every)
@@ -79,7 +79,7 @@ def match_corrections(versions: DataFrame) -> DataFrame:
 
 
 def _rematch(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The matches that a batch can change. The date filter skips all older files of the history."""
+    """The matches that a batch can change. Only the history's folders of nearby days are read."""
     day = F.col("landing_date")
     first_day, last_day = batch.select(F.min(day), F.max(day)).first()
     around = history.where(day.between(first_day - CORRECTION_PERIOD, last_day + CORRECTION_PERIOD))

@@ -9,22 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsieve.operators.skew import lookup_join
-from feedsieve.plans.ingest import (
-    AUDIT_TABLE,
-    QUARANTINE_TABLE,
-    RAW_TABLES,
-    audit_rows,
-    quarantined_files,
-)
+from feedsieve.plans.ingest import AUDIT_TABLE, QUARANTINE_TABLE, RAW_TABLES, audit_rows
 from feedsieve.schema import CLOSING_TIME
-from feedsieve.session import materialize, run_together
+from feedsieve.session import materialize, on_all_cores, run_together
 from feedsieve.sinks.tables import Warehouse
 from feedsieve.sources.deliveries import cleaned_records, dropped_deliveries, read_deliveries
-from feedsieve.sources.landing import watch_files, with_file_ids
-from feedsieve.sources.tables import table_path
+from feedsieve.sources.folders import list_folder
+from feedsieve.sources.landing import in_pick_up_order, is_packed, open_listed
+from feedsieve.sources.tables import SCHEMAS, stream_parquet, table_path
 from feedsieve.streaming.runner import start_stream
 
-CATALOG_TABLE = "raw_catalog"
+CATALOG_TABLE, PICKED_UP_TABLE = "raw_catalog", "picked_up_files"
 
 _TABLE = ["table_name"]
 
@@ -40,8 +35,14 @@ def start_file_ingest(
     catalog = warehouse.table(CATALOG_TABLE)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        deliveries = dropped_deliveries(with_file_ids(batch, batch_id))
-        intake = read_deliveries(deliveries, run_time)
+        if is_packed(place):
+            landed = on_all_cores(batch, "file_id")
+        else:
+            listing = _pick_up(place, warehouse, batch_id)
+            if listing.isEmpty():
+                return
+            landed = open_listed(listing, leave_large=True)
+        intake = read_deliveries(dropped_deliveries(landed), run_time)
         files, stored = intake.files, catalog.read() if catalog.exists() else None
         entries = materialize(_catalog_entries(files, stored), "catalog")
         standing = entries.select(F.col("file_id").alias("source_id"))
@@ -49,12 +50,33 @@ def start_file_ingest(
         run_together(
             batch.sparkSession,
             lambda: warehouse.table(RAW_TABLES).merge(records, _TABLE, batch_id=batch_id),
-            lambda: warehouse.table(QUARANTINE_TABLE).append(quarantined_files(files), batch_id),
+            lambda: warehouse.table(QUARANTINE_TABLE).append(intake.failed, batch_id),
             lambda: warehouse.table(AUDIT_TABLE).append(audit_rows(files), batch_id),
         )
         catalog.merge(entries, _TABLE, batch_id=batch_id)
 
-    return start_stream(watch_files(warehouse.spark, place), load, warehouse, "file_ingest", every)
+    if is_packed(place):
+        source = stream_parquet(warehouse.spark, str(place), SCHEMAS["sftp_files"])
+    else:
+        # Spark's file stream would miss some names, so the stream only sets the pace of looking.
+        source = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start_stream(source, load, warehouse, "file_ingest", every)
+
+
+def _pick_up(folder: str, warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """The files that are new or were uploaded again, with ids above those of all earlier batches.
+
+    They are noted before they are read, so a replayed batch gets the same ones.
+    """
+    picked_up = warehouse.table(PICKED_UP_TABLE)
+    if not picked_up.has_applied(batch_id):
+        new = list_folder(warehouse.spark, folder)
+        if picked_up.exists():
+            new = new.join(picked_up.read(), new.columns, "left_anti")
+        if (new := materialize(new, "listing")).isEmpty():
+            return new
+        picked_up.append(in_pick_up_order(new, after_id=batch_id << 32), batch_id)
+    return picked_up.read().where(F.col("file_id") > batch_id << 32)
 
 
 def _catalog_entries(files: DataFrame, stored: DataFrame | None) -> DataFrame:

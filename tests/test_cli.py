@@ -1,7 +1,8 @@
 from __future__ import annotations
 
+import functools
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -33,7 +34,9 @@ def installation(tmp_path, warehouse) -> str:
         "masters/location.csv": b"code,place\r\n1,North\r\n",
         "mail/1.eml": bytes(mail("Invoice", ("own_2.xlsx", workbook(Sheet=sheet)))),
         "drop/own.csv": b"n,d,c,w,q,p,k\n1,17-05-2024,Acme,North,1,2.5,1\n2,,Acme,North,1,2.5,1\n",
+        "drop/notes.txt": b"note\nof no feed\n",
         "nightly.toml": f"""
+            strict = true
             master_place = "{tmp_path}/masters"
             mail_place = "{tmp_path}/mail"
             drop_place = "{tmp_path}/drop"
@@ -50,7 +53,7 @@ def installation(tmp_path, warehouse) -> str:
     return str(tmp_path / "nightly.toml")
 
 
-def test_resumed_run_repeats_no_stage_and_no_report(installation, tmp_path, warehouse, monkeypatch):
+def test_rerun_repeats_no_stage_or_report(installation, tmp_path, warehouse, monkeypatch, capsys):
     obstacle = tmp_path / "uploaded"
     obstacle.touch()
     with pytest.raises(UndeliveredReports):
@@ -58,7 +61,10 @@ def test_resumed_run_repeats_no_stage_and_no_report(installation, tmp_path, ware
     obstacle.unlink()
 
     monkeypatch.delattr(nightly, "ingest")
+    cli.main(["nightly", installation, "--run-time", "2024-04-01 09:00"])
     cli.main(["nightly", installation, "--resume"])
+    cli.main(["sql", warehouse.root, "SELECT cust_name || '!' FROM final_customer"])
+    assert "Acme!" in capsys.readouterr().out
 
     assert [len(list((tmp_path / name).iterdir())) for name in ("mailed", "uploaded")] == [1, 1]
     final, errors = warehouse.table("final").read(), warehouse.table("errors").read()
@@ -72,6 +78,34 @@ def test_resumed_run_repeats_no_stage_and_no_report(installation, tmp_path, ware
     )
 
 
+@pytest.mark.parametrize(
+    ("failing", "hours_later", "repeated"),
+    [
+        ("deliver", 1, "deliver"),
+        ("deliver", 24, "ingest load deliver"),
+        ("load", 1, "ingest load deliver"),
+    ],
+)
+def test_only_a_loaded_run_of_the_same_night_is_resumed(
+    installation, monkeypatch, failing, hours_later, repeated
+):
+    done, broken = [], {failing}
+
+    def stage(name: str, *arguments) -> None:
+        if name in broken:
+            raise OSError(broken.pop())
+        done.append(name)
+
+    stages = {name: functools.partial(stage, name) for name in ("ingest", "load", "deliver")}
+    monkeypatch.setattr(nightly, "_STAGES", stages)
+    start = datetime(2024, 4, 1)
+    with pytest.raises(OSError):
+        cli.main(["nightly", installation, "--run-time", str(start)])
+    done.clear()
+    cli.main(["nightly", installation, "--run-time", str(start + timedelta(hours=hours_later))])
+    assert done == repeated.split()
+
+
 def test_example_settings_can_be_read():
     settings = Settings.read(PROJECT / "examples" / "nightly.toml")
     kinds = {mode: type(transport) for mode, transport in settings.transports.items()}

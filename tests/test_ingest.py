@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedsieve.plans import archive, ingest
+from feedsieve.plans.masters import load_partner_master
 from feedsieve.quality.deliveries import raw_table_catalog
 from feedsieve.schema import CLOSING_TIME
-from feedsieve.sources.deliveries import all_deliveries, dropped_deliveries
+from feedsieve.sources.deliveries import all_deliveries, dropped_deliveries, read_deliveries
 from feedsieve.sources.landing import read_files, read_mail
-from feedsieve.streaming.files import stream_file_ingest
+from feedsieve.sources.master_editions import PARTNER_HEADER
+from feedsieve.streaming.files import start_file_ingest, stream_file_ingest
 from tests.support import plain
 from tests.support.compare import assert_same_rows
-from tests.support.files import mail
-from tests.support.tables import read_rows
+from tests.support.files import damaged_workbook, mail, workbook
+from tests.support.tables import LANDED, read_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -77,7 +79,7 @@ def test_audit_accounts_for_every_file(spark, data_dir, warehouse):
     assert_same_rows(ingest.file_intake_audit(spark, data_dir, warehouse.root), expected)
     assert len({file.status for file in files}) == 5
     assert_same_rows(
-        warehouse.table(ingest.QUARANTINE_TABLE).read().drop("reason", "content"),
+        warehouse.table(ingest.QUARANTINE_TABLE).read().drop("reason", "block", "content"),
         [row[:5] for row in expected if row[4] in ("unreadable", "too_long")],
     )
 
@@ -115,6 +117,62 @@ def test_landing_folder_is_read_in_order_of_arrival_without_subfolders(spark, tm
     assert {file.file_name: file.content for file in files}["empty.txt"] == b""
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_files_of_any_name_are_loaded_and_audited(spark, tmp_path, warehouse, streamed):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    tables = {"_b.csv": "raw__b", ".c.csv": "raw_", "a_10:30.csv": "raw_a_10_30", "*#.csv": "raw__"}
+    for name in [*tables, os.fsdecode(b"caf\xe9.csv")]:
+        (folder / name).write_bytes(b"x\n1")
+    (folder / "empty.csv").touch()
+    tables["caf\ufffd.csv"] = "raw_caf_"
+
+    if streamed:
+        start_file_ingest(str(folder), warehouse, CLOSING_TIME).awaitTermination()
+    else:
+        ingest.ingest(dropped_deliveries(read_files(spark, str(folder))), warehouse, CLOSING_TIME)
+
+    audit = warehouse.table(ingest.AUDIT_TABLE).read().select("file_name", "table_name")
+    assert_same_rows(audit, [*tables.items(), ("empty.csv", None)])
+    assert_same_rows(warehouse.table("raw").read().select("table_name"), zip(tables.values()))
+
+
+def test_only_names_are_shuffled_and_a_lost_file_fails_alone(spark, tmp_path, large_scale_plans):
+    for name in "a.csv", "gone.xlsx":
+        (tmp_path / name).write_bytes(b"x\n1")
+    files = read_files(spark, str(tmp_path), leave_large=True)
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert "content" in plan and "content" not in plan[plan.index("Exchange") :]
+
+    (tmp_path / "gone.xlsx").unlink()
+    verdicts = read_deliveries(dropped_deliveries(files), CLOSING_TIME).files
+    expected = [("loaded", None), ("unreadable", "cannot be opened")]
+    assert_same_rows(verdicts.select("status", "reason"), expected)
+
+
+def test_no_mail_or_workbook_fails_the_others(spark, tmp_path, warehouse):
+    # Deliberately corrupted, made up for the test.
+    odd_subject = b"Subject: =?utf-8?q?hello\x0cthere?=\r\n\r\nbody"
+    odd_invoice = b"Subject: Invoice =?utf-8?q?a\x0cb?= =?\0?q?c?=\r\n"
+    odd_invoice += bytes(mail(None, ("a.csv", b"x\n1"), ("b.xlsx", damaged_workbook())))
+    partners = workbook(Data=[list(PARTNER_HEADER.values()), [1, "a_xFFFF_b_xD83D__xDCE6__xD800_"]])
+    data_dir = write_tables(
+        tmp_path / "input",
+        mail_messages=[(1, LANDED, odd_subject), (2, LANDED, odd_invoice)],
+        sftp_files=[(1, LANDED, "c.xlsx", damaged_workbook()), (2, LANDED, "d.csv", b"x\n1")],
+        master_files=[
+            (number, LANDED, "partner_data.xlsx", content)
+            for number, content in enumerate([partners, damaged_workbook()])
+        ],
+    )
+    assert_same_rows(
+        ingest.file_intake_audit(spark, data_dir, warehouse.root).select("file_name", "status"),
+        [(name, "loaded") for name in ("a.csv", "d.csv")]
+        + [(name, "unreadable") for name in ("b.xlsx", "c.xlsx")],
+    )
+    assert_same_rows(load_partner_master(spark, data_dir), [(0, 1, "a\uffffb📦_xD800_", None)])
+
+
 def test_empty_landing_folders_load_nothing(spark, tmp_path, warehouse):
     (tmp_path / "empty").mkdir()
     place = str(tmp_path / "empty")

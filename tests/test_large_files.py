@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import csv
 import io
 import random
@@ -11,7 +12,7 @@ import pytest
 from feedsieve.plans import archive, ingest
 from feedsieve.schema import CLOSING_TIME
 from feedsieve.sources import large_files
-from feedsieve.sources.deliveries import dropped_deliveries, read_deliveries
+from feedsieve.sources.deliveries import dropped_deliveries, numbered_records, read_deliveries
 from feedsieve.sources.landing import read_dropped_files, read_files
 from feedsieve.streaming.files import start_file_ingest
 from tests.support import plain
@@ -70,7 +71,7 @@ def folder(contents, tmp_path) -> str:
     return str(tmp_path / "drop")
 
 
-def assert_ingested(warehouse, files: list[plain.Delivery]) -> None:
+def assert_ingested(warehouse, files: list[plain.Delivery], contents: dict[str, bytes]) -> None:
     assert {file.status for file in files} == {"loaded", "empty", "too_long", "unreadable"}
     assert_same_rows(
         warehouse.table(ingest.AUDIT_TABLE).read().select("file_name", "status", "record_count"),
@@ -85,15 +86,16 @@ def assert_ingested(warehouse, files: list[plain.Delivery]) -> None:
             for number, cells in enumerate(file.records or [], start=1)
         ],
     )
-    assert_same_rows(
-        warehouse.table(ingest.QUARANTINE_TABLE).read().select("file_name"),
-        [(file.file_name,) for file in files if file.status in ("unreadable", "too_long")],
-    )
+    rebuilt = collections.defaultdict(bytes)
+    for block in warehouse.table(ingest.QUARANTINE_TABLE).read().orderBy("block").collect():
+        rebuilt[block.file_name] += block.content
+    failed = [file.file_name for file in files if file.status in ("unreadable", "too_long")]
+    assert rebuilt == {name: contents[name] for name in failed}
 
 
-def test_packed_files_are_ingested_in_pieces(spark, packed_dir, warehouse):
+def test_packed_files_are_ingested_in_pieces(spark, contents, packed_dir, warehouse):
     ingest.ingest_sftp_feeds(spark, packed_dir, warehouse.root)
-    assert_ingested(warehouse, plain.dropped(packed_dir))
+    assert_ingested(warehouse, plain.dropped(packed_dir), contents)
 
 
 def test_attachments_are_ingested_in_pieces(spark, packed_dir):
@@ -110,17 +112,17 @@ def test_archive_has_one_header_however_many_pieces(spark, contents, packed_dir,
     assert_same_rows(archive.parse_delimited_files(spark, packed_dir), expected)
 
 
-def test_loose_files_are_ingested_without_being_read_whole(spark, folder, packed_dir, warehouse):
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 12}):
-        files = read_files(spark, folder, leave_large=True)
-        ingest.ingest(dropped_deliveries(files), warehouse, CLOSING_TIME)
-    assert_ingested(warehouse, plain.dropped(packed_dir))
+def test_loose_files_are_not_read_whole(spark, contents, folder, packed_dir, warehouse):
+    files = read_files(spark, folder, leave_large=True)
+    assert files.where("length(content) > 12").isEmpty()
+    ingest.ingest(dropped_deliveries(files), warehouse, CLOSING_TIME)
+    assert_ingested(warehouse, plain.dropped(packed_dir), contents)
 
 
-def test_watched_files_are_ingested_without_being_read_whole(spark, folder, packed_dir, warehouse):
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 12}):
-        start_file_ingest(folder, warehouse, CLOSING_TIME).awaitTermination()
-    assert_ingested(warehouse, plain.dropped(packed_dir))
+def test_watched_files_are_ingested_in_pieces(contents, folder, packed_dir, warehouse):
+    start_file_ingest(folder, warehouse, CLOSING_TIME).awaitTermination()
+    assert_ingested(warehouse, plain.dropped(packed_dir), contents)
+    assert not warehouse.table(ingest.QUARANTINE_TABLE).read().where("block > 0").isEmpty()
 
 
 def test_records_keep_their_order_across_the_stretches_of_tasks(spark, tmp_path, warehouse):
@@ -128,7 +130,7 @@ def test_records_keep_their_order_across_the_stretches_of_tasks(spark, tmp_path,
     records = "".join(f'{number},"line\nbreak"\n' for number in range(1, 5001))
     (tmp_path / "drop" / "a.csv").write_text("number,note\n" + records)
     stretches = {
-        "spark.sql.files.maxPartitionBytes": 10_007,
+        large_files.LARGE_FILE_BYTES_SETTING: 10_007,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 100,
     }
     with settings(spark, stretches):
@@ -138,11 +140,24 @@ def test_records_keep_their_order_across_the_stretches_of_tasks(spark, tmp_path,
     assert_same_rows(raw.select("record_no", "cells"), expected)
 
 
-def test_stray_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(large_files, "_LONGEST_RECORD", 50)
+def test_stray_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
     # Deliberately corrupted, made up for the test.
-    content = b'x,y\n1,"stray\n' + b"2,3\n" * 50 + b'4,stray"\n'
+    content = b'x,y\n1,"stray\n' + b"2,3\n" * 500
     data_dir = write_tables(tmp_path, sftp_files=[(1, LANDED, "a.csv", content)])
-    intake = read_deliveries(dropped_deliveries(read_dropped_files(spark, data_dir)), CLOSING_TIME)
+    files = read_dropped_files(spark, data_dir)
+    intake = read_deliveries(dropped_deliveries(files), CLOSING_TIME)
     assert_same_rows(intake.files.select("reason"), [("a quote is left open",)])
     assert intake.pieces.isEmpty()
+    blocks = large_files.blocks_of_content(files, ["file_id"])
+    assert large_files.as_small_files(blocks, ["file_id"]).where("length(content) > 20").isEmpty()
+
+
+def test_quoted_record_of_seventy_megabytes_is_read_whole(spark, tmp_path):
+    content = b'x,y\n1,"' + (b"a" * 99 + b"\n") * 700_000 + b'"\n2,3\n'
+    data_dir = write_tables(tmp_path, sftp_files=[(1, LANDED, "a.csv", content)])
+    with settings(spark, {large_files.LARGE_FILE_BYTES_SETTING: 8 << 20}):
+        files = read_dropped_files(spark, data_dir)
+        intake = read_deliveries(dropped_deliveries(files), CLOSING_TIME)
+    assert_same_rows(intake.files.select("status"), [("too_long",)])
+    lengths = numbered_records(intake.pieces).selectExpr("record_no", "length(record[1])")
+    assert_same_rows(lengths, [(0, 1), (1, 70_000_000), (2, 1)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsieve.operators.rules import Rule
 from feedsieve.operators.validation import LoadOptions, latest_per_invoice
 from feedsieve.plans import backfill, combine, load, merge
-from feedsieve.quality.findings import custom_rule_checks, validate_rows
+from feedsieve.quality.findings import batch_averages, custom_rule_checks, validate_rows
 from feedsieve.schema import CLOSING_TIME, FeedLayout
 from feedsieve.sinks.tables import StoredTable
 from feedsieve.sources.tables import read_masters, read_staged
@@ -55,7 +55,9 @@ def test_strict_staging_fails_whole_and_leaves_the_table(spark, tables, warehous
         data_dir = tables(raw_feed_rows=rows)
         return combine.combine_feeds(spark, data_dir, warehouse.root, OWN_LAYOUTS, strict=True)
 
-    complete = stage((40, "ndcwqpk"), (41, "ndcwqpk")).collect()
+    of_no_feed = (99, "x")
+    complete = stage((40, "ndcwqpk"), (41, "ndcwqpk"), of_no_feed).collect()
+    assert_same_rows(warehouse.table(combine.SET_ASIDE_TABLE).read().select("feed_no"), [(99,)])
     with pytest.raises(combine.IncompleteStaging, match="^feed 41 is missing$"):
         stage((40, "ndcwqpk"))
     with pytest.raises(combine.IncompleteStaging, match="^1 records: no column for qty$"):
@@ -115,6 +117,46 @@ def test_load_keeps_the_latest_row_and_applies_the_callers_rules(spark, tables,
     assert_same_rows(custom_rule_checks(spark, data_dir, rules), [(5, "credit note", "error")])
 
 
+def test_each_feed_has_its_own_date_forms(spark, tables, warehouse):
+    day, moment = datetime(2024, 3, 10), datetime(2024, 3, 10, 2, 30)
+    cases = [
+        (1, " 2024/03/10 ", day),
+        (1, "03/10/2024", day),
+        (1, "20240310", day),
+        (1, "2024-03-10T02:30:00", moment),
+        (1, "03-10-2024", day),
+        (1, "20240230", None),
+        (1, "1752/12/31", None),
+        (1, "2024/3/10", None),
+        (2, "10/03/2024", day),
+        (2, "10-03-2024", day),
+        (2, "20240310", None),
+        (3, "2024/03/10", None),
+    ]
+    rows = [staged_row(i, feed_no=feed, invoice_dt=text) for i, (feed, text, _) in enumerate(cases)]
+    rows.append(staged_row(99, invoice_no="2", invoice_dt="20240309"))
+    data_dir = tables(staged_invoices=rows)
+    forms = {1: ["yyyy/MM/dd", "MM/dd/yyyy", "yyyyMMdd", "yyyy-MM-ddTHH:mm:ss"], 2: ["dd/MM/yyyy"]}
+    staged = read_staged(spark, data_dir)
+    options = LoadOptions(CLOSING_TIME, day_first_feeds=[2], date_forms=forms)
+
+    result = load.load_invoices(staged, read_masters(spark, data_dir), warehouse, options)
+
+    expected = [(i, text, at, "final" if at else "error") for i, (_, text, at) in enumerate(cases)]
+    expected.append((99, "20240309", datetime(2024, 3, 9), "dropped"))
+    assert_same_rows(load.trace_outcomes(staged, result, options), expected)
+    with pytest.raises(ValueError, match="date forms"):
+        LoadOptions(date_forms={1: ["yy.M.d"]})
+
+
+def test_prices_whose_sum_overflows_keep_their_mean_and_warnings(spark, tables):
+    prices = ["1e308", "1e308", "25.5", "25.5"]
+    data_dir = tables(staged_invoices=[staged_row(i, price_amt=p) for i, p in enumerate(prices)])
+    assert batch_averages(spark, data_dir).first().avg_price == 5e307
+    warned = validate_rows(spark, data_dir).where("error_message = 'warning: price out of range'")
+    assert_same_rows(warned.select("row_id"), [(0,), (1,)])
+
+
 def test_partners_may_keep_their_own_invoice_numbers(spark, tables):
     rows = [staged_row(i, invoice_no="7", partner_code=c) for i, c in enumerate(["1", "2", "01"])]
     staged = read_staged(spark, tables(staged_invoices=rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,7 +82,9 @@ def test_folder_of_loose_files_is_watched(tmp_path, warehouse):
     (folder / "old").mkdir(parents=True)
     nights = [
         {"a.csv": b"x\n1\n2", "b.csv": b"x\n3", "old/c.csv": b"x\n4"},
-        {"a.v2.csv": b"x\n5", "b.txt": b"x\n6,7"},
+        {},
+        {"a.v2.csv": b"x\n5", "b.txt": b"x\n6,7", "d.csv": b"x\n8"},
+        {"d.csv": b"x\n90"},
     ]
     for night in nights:
         for name, content in night.items():
@@ -89,7 +92,21 @@ def test_folder_of_loose_files_is_watched(tmp_path, warehouse):
         files.start_file_ingest(str(folder), warehouse, CLOSING_TIME).awaitTermination()
 
     raw = warehouse.table("raw").read().select("table_name", "cells")
-    assert_same_rows(raw, [("raw_a", ["5"]), ("raw_b", ["3"])])
+    assert_same_rows(raw, [("raw_a", ["5"]), ("raw_b", ["3"]), ("raw_d", ["90"])])
+    assert warehouse.table("intake_audit").read().count() == 6
+
+
+def test_a_batch_reads_only_the_nearby_days_of_the_history(spark, tmp_path, warehouse):
+    rows = [staged_row(day, landed_at=LANDED + timedelta(days=day)) for day in (0, 30)]
+    data_dir = write_tables(tmp_path / "input", staged_invoices=rows, **SMALL_MASTERS)
+    corrections.stream_correction_match(spark, data_dir, warehouse.root)
+    [old_day] = Path(warehouse.root).glob("tables/*/*/landing_date=2024-07-01/part-*")
+    old_day.write_bytes(b"deliberately corrupted, so that reading it fails")
+
+    faulty = staged_row(1, invoice_no="30", qty="many", landed_at=LANDED + timedelta(days=29))
+    write_part(data_dir, "staged_invoices", [faulty])
+    matches = corrections.stream_correction_match(spark, data_dir, warehouse.root)
+    assert_same_rows(matches, [(1, 30, 1, 30, 86_400)])
 
 
 def test_invoice_moves_between_the_live_tables(spark, tmp_path, warehouse):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.paths import HadoopPath
 from feedsieve.session import few_rows, materialize, run_together, scratch_scope
+from feedsieve.sinks import tables
 from tests.support.compare import assert_same_rows
 
 
@@ -28,6 +30,60 @@ def test_no_table_changes_if_one_of_them_cannot_be_written(warehouse, frame):
     assert_same_rows(warehouse.table("two").replace(frame(("d", 4))), [("d", 4)])
 
 
+@pytest.mark.parametrize("files_written", [0, 1, 2])
+def test_a_stop_at_any_commit_leaves_both_tables_old(warehouse, frame, monkeypatch, files_written):
+    def replace_both(value: int) -> None:
+        warehouse.replace_together({name: frame((name, value)) for name in ("one", "two")})
+
+    def values() -> list[int]:
+        return [warehouse.table(name).read().first().value for name in ("one", "two")]
+
+    def write_or_stop(path: HadoopPath, text: str) -> None:
+        if next(calls) == files_written:
+            raise OSError("the machine is gone")
+        write_text(path, text)
+
+    replace_both(1)
+    calls, write_text = itertools.count(), HadoopPath.write_text
+    monkeypatch.setattr(HadoopPath, "write_text", write_or_stop)
+    with pytest.raises(OSError):
+        replace_both(2)
+    assert values() == [1, 1]
+    replace_both(3)
+    assert values() == [3, 3]
+
+
+def test_fifty_batches_leave_few_live_versions(warehouse, frame):
+    table = warehouse.table("t")
+    for batch_id in range(50):
+        table.append(frame(("a", batch_id)), batch_id)
+        assert len(table.last_commit()["live"]) <= tables.MAX_LIVE_VERSIONS
+    assert_same_rows(table.read(), [("a", batch_id) for batch_id in range(50)])
+
+
+def test_folded_changes_still_override_a_large_first_version(spark, warehouse, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 2)
+    table = warehouse.table("t")
+    table.merge(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"), ["key"])
+    table.merge(frame(("1", 1), ("2", 1)), ["key"], removed=frame(("3", 0), ("4", 0)))
+    table.merge(frame(("1", 2), ("3", 2)), ["key"], removed=frame(("2", 0)))
+    assert table.last_commit()["live"] == [1, 4]
+    assert_same_rows(table.read().where("int(key) < 5"), [("0", 0), ("1", 2), ("3", 2)])
+
+
+def test_sql_name_follows_every_write_and_is_found_by_a_later_session(spark, warehouse, frame):
+    warehouse.table("t").show_as("named")
+    table = tables.Warehouse(spark, warehouse.root).table("t")
+    table.replace(frame(("a", 1), ("b", 2)))
+    table.merge(frame(("a", 3)), ["key"])
+    assert_same_rows(spark.sql("SELECT * FROM named"), [("a", 3), ("b", 2)])
+    warehouse.replace_together({"t": frame(("c", 4))})
+    later = spark.newSession()
+    tables.Warehouse(later, warehouse.root).table("t").show_as("named")
+    for session in spark, later:
+        assert_same_rows(session.sql("SELECT * FROM named"), [("c", 4)])
+
+
 def test_merge_replaces_and_removes_whole_keys(spark, warehouse, frame):
     table = warehouse.table("t")
     table.merge(frame(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)), ["key"])

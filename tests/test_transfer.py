@@ -112,8 +112,9 @@ def test_failed_delivery_holds_up_no_other_and_alone_is_repeated(spark, tmp_path
     )
 
 
-def test_without_transports_the_reports_go_to_pickup_folders(spark, sample_dir, warehouse):
-    parcels = deliver.deliver_error_reports(spark, sample_dir, warehouse.root)
+def test_reports_reach_the_pickup_folders_once_also_if_run_twice(spark, sample_dir, warehouse):
+    for _ in range(2):
+        parcels = deliver.deliver_error_reports(spark, sample_dir, warehouse.root)
     files = list(Path(warehouse.root).glob("pickup/*/*"))
     assert sorted(file.parent.name for file in files) == ["API", "EMAIL", "SFTP"]
     assert_same_rows(parcels.select("mode", "parcel"), [file.parts[-2:] for file in files])

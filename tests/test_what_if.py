@@ -10,7 +10,7 @@ from feedsieve.repair.rows import recoverable_rows
 from feedsieve.schema import FIELDS
 from tests.support import plain
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.tables import SMALL_MASTERS, read_rows, staged_row, write_tables
+from tests.support.tables import LANDED, SMALL_MASTERS, read_rows, staged_row, write_tables
 
 
 def verdicts(data_dir: str) -> list[tuple]:
@@ -40,6 +40,14 @@ def test_impact_is_the_difference_between_two_validations(spark, data_dir, tmp_p
     assert_same_rows(master_change_impact(spark, data_dir), [(*k, n) for k, n in changes.items()])
 
 
+def test_master_without_an_accepted_edition_stays_as_it_is(spark, tmp_path):
+    bolt = staged_row(2, cust_name="Bolt", warehouse_loc="South", partner_code="2")
+    editions = [(1, LANDED, "location.csv", b"code,place\r\n1,North\r\n")]
+    rows = {"staged_invoices": [staged_row(1), bolt], "master_files": editions}
+    impact = master_change_impact(spark, write_tables(tmp_path, **rows, **SMALL_MASTERS))
+    assert_same_rows(impact, [(2, "Bolt", "South", "rejected", "place", 1)])
+
+
 def test_only_rows_that_repairs_make_valid_are_recovered(spark, tmp_path):
     repairable = {
         1: ({"invoice_dt": "17-05-2024"}, {"invoice_dt": "2024-05-17"}),
