@@ -1,4 +1,4 @@
-"""Benchmark decontamination by a prefix-filtered set join (Chaudhuri et al., 2006; Xiao et al., 2008).
+"""Benchmark decontamination by a prefix-filtered set join (Xiao et al., "PPJoin", 2008).
 
 A window of a benchmark item is the set of its shingles, each with its offset. A document contains
 the window where enough of them stand in place. If s shingles may be missing, then one of any s + 1
@@ -173,7 +173,7 @@ def _set_join(passages: DataFrame, window_shingles: DataFrame, matching: Matchin
 
 
 def _scan(documents: DataFrame, window_shingles: DataFrame, matching: Matching) -> DataFrame:
-    """Each document's `key`, `n_words` and `passages`: the runs of words under possible shingles."""
+    """Each document's `key`, `n_words` and `passages`: runs of words under possible shingles."""
     widths, cells = _shingle_filter(window_shingles)
     shared, margin = documents.sparkSession.sparkContext.broadcast(cells), max(matching.slack)
 

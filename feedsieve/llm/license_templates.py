@@ -54,7 +54,8 @@ _GNU = """
 """
 _MOZILLA = """
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
-    of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+    of the MPL was not distributed with this file, You can obtain one at
+    https://mozilla.org/MPL/2.0/.
 """
 _UNLICENSE = """
     This is free and unencumbered software released into the public domain. Anyone is free to copy,
@@ -102,7 +103,7 @@ TEMPLATES = (
     ("Apache-2.0", _APACHE),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
-    *[(key, _GNU.format(name=name, version=number)) for key, (name, number) in _GNU_LICENSES.items()],
+    *[(key, _GNU.format(name=name, version=no)) for key, (name, no) in _GNU_LICENSES.items()],
     *[(key, f"Licensed under {title}.") for key, title in _TITLES],
     (RIGHTS_RESERVED, "All rights reserved."),
 )

@@ -78,7 +78,7 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of each text. Its 64-bit key decides which merges are skipped."""
-        # Each text gets the model's leading space, and a fence on both sides that merges with nothing.
+        # Each text gets the model's leading space, and on both sides a fence that never merges.
         fenced = [f"\0 {text}" if text else "\0" for text in texts] + ["\0"]
         characters = np.frombuffer("".join(fenced).encode("utf-32-le"), "<u4")
         lengths = np.array([len(text) for text in fenced])

@@ -154,7 +154,7 @@ def _ends_sentence(line: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together: first all by a hash, then the suspects by their text."""
+    """Sorting brings equal windows together: all by a hash, then the suspects by their text."""
     windows = F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0))
     phrases = F.arrays_zip(*[F.slice(words, n + 1, windows) for n in range(_WINDOW_WORDS)])
     # The hash is in the upper half of a number and the position in the lower, which sorts fast.

@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each document into SentencePiece ids with a tenth of the merges dropped, and decode them."""
+    """Cut each document into SentencePiece ids, dropping a tenth of the merges, and decode them."""
     return encode_pieces(read_corpus(spark, data_dir, "documents"))
 
 

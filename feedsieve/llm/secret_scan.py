@@ -122,7 +122,8 @@ def redact_secrets(
 def _spans(documents: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
     """A row (key, rule, start, end) for each secret, with `rule` as its position in `rules`."""
     rows, is_candidate = _with_candidates(documents, rules, index)
-    matches = [F.when(is_candidate[n], _matches(F.col("text"), rule)) for n, rule in enumerate(rules)]
+    text = F.col("text")
+    matches = [F.when(due, _matches(text, rule)) for due, rule in zip(is_candidate, rules)]
     by_rule = rows.select("key", F.posexplode(F.array(*matches)).alias("rule", "matches"))
     by_rule = by_rule.where("matches IS NOT NULL").distinct()
     each = by_rule.select("key", "rule", F.posexplode("matches").alias("number", "match"))

@@ -52,7 +52,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the `near_duplicate_groups`, the one row with the smallest doc_id."""
     leaders = _with_leaders(documents, shingle_words, radius).where("key = leader").select("key")
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
     unique = keyed_rows(documents).withColumn("copy", copy).where("copy = 1")
     return unique.join(leaders.distinct(), "key", "left_semi").select("row.*")
 
@@ -71,11 +72,13 @@ def with_fingerprints(rows: DataFrame, shingle_words: int = 3) -> DataFrame:
         begins = ranges(words.first[:-1], shingles)
         hashes = words.hashes(begins, np.minimum(begins + shingle_words, words.first[text + 1]))
         bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
-        ones = [
-            np.bincount(text * 256 + byte, minlength=len(slab) * 256).reshape(-1, 256) @ bits_of_byte
+        # A text's histogram of each hash byte gives the counts of eight bits at once.
+        histograms = (
+            np.bincount(text * 256 + byte, minlength=len(slab) * 256).reshape(-1, 256)
             for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
-        ]
-        majority = 2 * np.hstack(ones) > shingles[:, None]
+        )
+        ones = np.hstack([histogram @ bits_of_byte for histogram in histograms])
+        majority = 2 * ones > shingles[:, None]
         return [np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()]
 
     return map_texts(rows, fingerprints, "fingerprint bigint")

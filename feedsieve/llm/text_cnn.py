@@ -35,7 +35,7 @@ class NetworkSettings:
 
 
 class Network(NamedTuple):
-    """The weights. A filter has a tap for each word of the widest; those beyond its own are zero."""
+    """The weights. Every filter has the taps of the widest; those beyond its own are zero."""
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -48,7 +48,7 @@ class Network(NamedTuple):
         return [self._head(self._pool(words)[0])[1] for words in encoded]
 
     def gradients(self, words: np.ndarray, label: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The words under each filter's best window, and the gradient of the log loss per weight."""
+        """The words under each filter's best window, and the log loss's gradient per weight."""
         pooled, starts = self._pool(words)
         features, log_odds = self._head(pooled)
         error = np.exp(-np.logaddexp(0, -log_odds)) - label
@@ -122,7 +122,7 @@ def _initial_network(
 ) -> tuple[Network, np.ndarray]:
     """Small random weights, and which taps each filter has.
 
-    Max pooling passes a gradient to one window per filter, so from a blind start a few telling words
+    Max pooling passes a gradient to one window per filter, so from a blind start the telling words
     among thousands are rarely found. The first dimension therefore starts as each word's chance of
     being such a word, and the filters start out attending to it.
     """

@@ -22,7 +22,7 @@ def score_toxicity(
     settings: NetworkSettings = NetworkSettings(),
     default_threshold: float = 0.3,
 ) -> DataFrame:
-    """Score all `documents` (doc_id, text, lang), learning from `labels` (doc_id, label; 1 is toxic).
+    """Score `documents` (doc_id, text, lang), learning from `labels` (doc_id, label; 1 is toxic).
 
     The network is fitted to a sample within `bounds`. Its calibration and the thresholds use all
     labelled rows. A score depends on nothing of a document but its whole text; the language only

@@ -1,8 +1,8 @@
 """An inverted index of trigrams, and the Boolean queries that regular expressions put to it.
 
-A text can match `secret|token` only if it has (sec, ecr, cre and ret) or (tok, oke and ken); see Cox,
-"Regular Expression Matching with a Trigram Index" (2012). A posting list is stored as one 64-bit
-bitmap per block of 64 document ids. Lists are thus intersected by bitwise AND, and the list of a
+A text can match `secret|token` only if it has (sec, ecr, cre and ret) or (tok, oke and ken); see
+Cox, "Regular Expression Matching with a Trigram Index" (2012). A posting list is one 64-bit bitmap
+per block of 64 document ids. Lists are thus intersected by bitwise AND, and the list of a
 trigram that every document has is spread over all tasks. Letter case is ignored throughout.
 """
 
@@ -23,7 +23,7 @@ from feedsieve.functions.logic import bind
 # A part of a pattern is spelt out while it has no more than so many spellings.
 _MAX_SPELLINGS = 16
 _MAX_CLASS_CHARACTERS = 6
-# Java reads these otherwise than Python's parser: set operations, nested sets, \v, \0 and some flags.
+# Java reads these otherwise than Python's parser: set operations, nested sets, \v, \0, some flags.
 _JAVA_ONLY = re.compile(r"&&|\[(?:\\.|[^\]\\])*\[|\\[v0]|\(\?[a-z]*[ux]")
 
 

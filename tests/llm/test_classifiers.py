@@ -25,13 +25,13 @@ def labels_of(spark, rows):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold", "least_recalls"),
+    ("query", "label", "folds", "fold", "recalls"),
     [
         (queries.compression_quality, "quality", 5, 0, (0.7, 0.95)),
         (queries.toxicity_scores, "toxic", 4, 2, (0.95, 0.6)),
     ],
 )
-def test_held_out_accuracy(spark, sample_dir, sample_rows, query, label, folds, fold, least_recalls):
+def test_held_out_accuracy(spark, sample_dir, sample_rows, query, label, folds, fold, recalls):
     result = query(spark, sample_dir)
     assert [kind for _, kind in result.dtypes[:4]] == ["bigint", "boolean", "double", "int"]
     rows = result.collect()
@@ -40,7 +40,7 @@ def test_held_out_accuracy(spark, sample_dir, sample_rows, query, label, folds,
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in rows)
     truth = {row["doc_id"]: row[label] for row in read_rows(sample_dir, "labels")}
     counts = Counter((truth.get(row.doc_id), row.predicted) for row in rows if row.held_out)
-    for value, least in enumerate(least_recalls):
+    for value, least in enumerate(recalls):
         assert counts[value, value] / (counts[value, 0] + counts[value, 1]) >= least
 
 

@@ -73,7 +73,8 @@ def test_dense_overlaps_even_if_the_filter_lets_everything_through(spark, monkey
 
 def test_only_contaminated_rows_are_dropped(spark):
     table = documents(spark, [(1, prose(1)), (1, prose(2)), (None, prose(1)), (3, None), (3, None)])
-    clean = drop_contaminated(table, few_rows(spark, [("a", prose(1))], "item_id string, text string"))
+    benchmark = few_rows(spark, [("a", prose(1))], "item_id string, text string")
+    clean = drop_contaminated(table, benchmark)
     assert clean.dtypes == table.dtypes
     assert_same_rows(clean.select("doc_id", "text"), [(1, prose(2)), (3, None), (3, None)])
 

@@ -35,7 +35,7 @@ def plain_cosines(text: str) -> list[float]:
 
     def unit_vector(wording: str) -> dict:
         weights = {
-            term: (1 + math.log(n)) * (1 + math.log(len(TEMPLATES) / (seen[term] or len(TEMPLATES))))
+            term: (1 + math.log(n)) * (1 - math.log(seen[term] / len(TEMPLATES) or 1))
             for term, n in terms(wording).items()
         }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}

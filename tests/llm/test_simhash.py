@@ -48,7 +48,7 @@ def rows() -> list[tuple]:
 
 
 def test_query_matches_brute_force(spark, sample_dir, sample_rows):
-    expected = [(doc_id, f"{value:016x}", root) for doc_id, value, root in plain_groups(sample_rows)]
+    expected = [(doc_id, f"{bits:016x}", root) for doc_id, bits, root in plain_groups(sample_rows)]
     assert_same_rows(queries.simhash_groups(spark, sample_dir), expected)
 
 

@@ -23,7 +23,7 @@ CASES = [
     ("http://a.net?x=/", "a.net", "", None, "allow", None),
     ("http://a.net:80/", "a.net:80", "/", None, "allow", None),
     ("http://internet/", "internet", "/", None, "allow", None),
-    ("a://Ü.example.com/de/\nb://c", "Ü.example.com", "/de/\nb://c", "example.com/de/", "block", None),
+    ("a://Ü.example.com/de/\n://", "Ü.example.com", "/de/\n://", "example.com/de/", "block", None),
     ("http://x.bad.org/fr/1", "x.bad.org", "/fr/1", "org/fr/", "allow", "bad.org"),
     ("http://x.bad.org", "x.bad.org", "", None, "block", "bad.org"),
     ("http://notbad.org/", "notbad.org", "/", None, "allow", None),
