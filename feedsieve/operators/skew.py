@@ -67,7 +67,7 @@ def lookup_join(
     keys = list(on)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    same_types = {k: F.col(k).cast(rows.schema.toNullable()[k].dataType) for k in keys}
     lookup = materialize(lookup.withColumns(same_types), "lookup")
     if rows.isStreaming or fits_broadcast(lookup):
         return rows.join(lookup, keys, how)

@@ -12,6 +12,7 @@ from feedsieve.operators import skew
 from feedsieve.operators.staging import stage_raw_rows
 from feedsieve.operators.validation import LoadOptions, validate_survivors
 from feedsieve.quality.findings import batch_averages
+from feedsieve.session import materialize
 from feedsieve.sources.tables import read_masters, read_staged, read_table
 from tests.support.compare import assert_same_rows
 from tests.support.tables import settings
@@ -79,6 +80,12 @@ def test_join_spreads_a_hot_key(spark, skewed, how):
     assert largest_task(joined) < ROWS / 6
 
 
+def test_join_takes_a_struct_key_whose_stored_copy_has_nullable_fields(spark, skewed):
+    lookup = materialize(spark.range(1).select(F.struct("id").alias("key")), "test")
+    rows = skewed.select(F.struct(F.col("id")).alias("key"))
+    assert skew.lookup_join(rows, lookup, ["key"], "left_anti").count() == ROWS - 1
+
+
 def test_ordered_scan_spreads_a_hot_key(skewed):
     def scan(groups: skew.Groups) -> DataFrame:
         return skew.scan_in_order(
