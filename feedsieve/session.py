@@ -56,19 +56,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/feedsieve/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, outlive_scope: bool = False) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage, outlives lost executors and tells the planner the real size. The
-    table is this application's own and is removed when the application, or the `scratch_scope`
-    around the call, ends.
+    table is this application's own and is removed when the application ends or, unless it is to
+    `outlive_scope`, when the `scratch_scope` around the call does.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.options(**_SCRATCH_FORMAT).parquet(folder)
     written = HadoopPath(spark, folder)
     written.remove_at_exit()
-    if scope := _scratch_scope.get(None):
+    if (scope := _scratch_scope.get(None)) and not outlive_scope:
         scope.callback(written.remove_early)
     return spark.read.schema(rows.schema).parquet(folder)
 
