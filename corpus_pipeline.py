@@ -16,7 +16,7 @@ from feedsieve.llm.pieces import encode_pieces
 from feedsieve.llm.quality_rules import drop_low_quality
 from feedsieve.llm.secret_scan import redact_secrets
 from feedsieve.llm.simhash import drop_near_duplicates
-from feedsieve.session import materialize
+from feedsieve.session import materialize, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, through Parquet tables in the shared folder."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), name, outlive_scope=True)
     return docs
