@@ -43,8 +43,9 @@ def judge_urls(
     One row per page: page_id, `host` (after the first `://` up to `/`, `?` or `#`, with A to Z
     lower-cased), `path` (from there up to `?` or `#`), `rule` (its host and path, or null),
     `verdict` (allow or block) and `blocked_domain`. A url that is null or lacks `://` has an empty
-    host and path, and is allowed. Entries without a host, or with another verdict, are ignored;
-    a null path fits every page. Repeats in the lists change nothing, and no pages give no rows.
+    host and path, and is allowed. Entries without a host, with another verdict or with a path that
+    lacks its first slash are ignored; a null or empty path fits every page. Repeats in the lists
+    change nothing, repeated pages each get their row, and no pages give no rows.
     """
     entries = materialize(_entries(rules, blocked_domains), "url-lists")
     shapes = entries.select("mark", "labels", "path_length").distinct().collect()
