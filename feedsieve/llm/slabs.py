@@ -29,11 +29,11 @@ _HASH_SEED = 42
 _SLAB_BYTES = 1 << 19
 
 
-def slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in the same order, in runs with a bounded amount of `text`."""
+def slabs(batches: Iterable[pa.RecordBatch], size: int = _SLAB_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, in runs with about `size` bytes of `text`."""
     for batch in batches:
         starts = offsets(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(starts // _SLAB_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for start, end in itertools.pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
 

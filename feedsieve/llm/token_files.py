@@ -7,14 +7,15 @@ that succeeded, so a file that a lost executor left behind is never read.
 
 from __future__ import annotations
 
-import array
 import itertools
+import os
 import pathlib
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import tokenizers
 from pyspark import TaskContext
@@ -28,10 +29,11 @@ from feedsieve.llm.slabs import offsets, per_worker, slabs, text_bytes
 from feedsieve.operators.skew import Groups, scan_in_order
 from feedsieve.paths import HadoopPath
 from feedsieve.session import materialize, shuffle_partitions
+from feedsieve.sources.folders import arrow_store
 
 _MANIFEST = "file string, first_token bigint, n_tokens bigint, n_documents bigint"
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 1 << 20, 48
-_TOKENS_PER_BATCH = 1 << 20
+_TEXT_BYTES_AT_ONCE, _WORDS_PER_CALL, _TOKENS_PER_BATCH = 4 << 20, 256, 1 << 20
 
 
 def write_token_files(
@@ -45,7 +47,7 @@ def write_token_files(
 ) -> None:
     """Encode `documents` (doc_id, text), end each with `end_id`, and write them in doc_id order.
 
-    `folder` must be new, and one that PyArrow reaches from all executors. A shard is closed with the
+    `folder` must be new, and one that PyArrow reaches from all executors. A shard ends with the
     document that fills its `shard_tokens`. With `word_by_word` each worker remembers the ids of the
     words that it has met. That is several times faster, and exact for a tokenizer that drops white
     space and joins nothing across it.
@@ -59,10 +61,10 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     url = HadoopPath(spark, folder).url()
     definition = pathlib.Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(spark, _Encoder, definition, word_by_word)
+    encoder = per_worker(spark, _WordEncoder if word_by_word else _Encoder, definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, (store, root) = TaskContext.get().partitionId(), pyarrow.fs.FileSystem.from_uri(url)
+        task, (store, root) = TaskContext.get().partitionId(), arrow_store(url)
         for number, shard in enumerate(_shards(batches, encoder, end_id, shard_tokens)):
             name = f"tokens-{task:06}-{number:05}-{uuid.uuid4().hex}.dac"
             store.create_dir(root)
@@ -119,46 +121,73 @@ def read_token_files(
 
 def open_shard(url: str) -> TokenShard:
     """A shard for random access. A local or mounted file is mapped, any other is fetched."""
-    store, path = pyarrow.fs.FileSystem.from_uri(url)
+    store, path = arrow_store(url)
     is_local = isinstance(store, pyarrow.fs.LocalFileSystem)
     with pa.memory_map(path) if is_local else store.open_input_file(path) as file:
         return TokenShard.over(file.read_buffer())
 
 
-class _Encoder(dict):
-    """Turns UTF-8 text into 32-bit ids. As a dictionary it holds the ids of remembered words."""
+class _Encoder:
+    """Turns each text into the bytes of its 32-bit ids."""
 
-    def __init__(self, definition: str, word_by_word: bool) -> None:
-        self._tokenizer, self._word_by_word = tokenizers.Tokenizer.from_str(definition), word_by_word
+    def __init__(self, definition: str) -> None:
+        # A task has one core, so the library is kept from starting threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, text: bytes) -> bytes:
-        if self._word_by_word:
-            return b"".join(map(self.__getitem__, text.split()))
-        return self._encode_whole(text)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode_whole(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return array.array("I", ids).tobytes()
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return [self._ids(text).tobytes() for text in text_bytes(texts)]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        [encoding] = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+class _WordEncoder(_Encoder):
+    """Runs the tokenizer only on words that it does not remember."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        # New words are encoded together, a line each. This token tells where each of them ends.
+        self._tokenizer.add_special_tokens(["\n"])
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.values.dictionary_encode()
+        ids = pa.array(self._of_words(text_bytes(words.dictionary)), pa.binary())
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _of_words(self, words: Sequence[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        missing = [number for number, ids in enumerate(found) if ids is None]
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            numbers = missing[first : first + _WORDS_PER_CALL]
+            ids = self._ids(b"".join(words[number] + b"\n" for number in numbers))
+            data, ends = ids.tobytes(), np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+            bounds = itertools.pairwise([-4, *(4 * ends).tolist()])
+            for number, (before, end) in zip(numbers, bounds, strict=True):
+                found[number] = data[before + 4 : end]
+                if len(words[number]) <= _LONGEST_REMEMBERED_WORD:
+                    self._known[words[number]] = found[number]
+        # Common words come early, so it is the latest ones that make room.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
+        return found
 
 
 def _shards(
     batches: Iterator[pa.RecordBatch], encoder: Callable[[], _Encoder], end_id: int, tokens: int
 ) -> Iterator[TokenShard]:
-    end, doc_ids, encoded, size = array.array("I", [end_id]).tobytes(), [], [], 0
-    for slab in slabs(batches):
-        for doc_id, text in zip(slab["doc_id"].to_pylist(), text_bytes(slab["text"])):
+    end, doc_ids, encoded, size = np.uint32(end_id).tobytes(), [], [], 0
+    for slab in slabs(batches, _TEXT_BYTES_AT_ONCE):
+        for doc_id, ids in zip(slab["doc_id"].to_pylist(), encoder().encode(slab["text"])):
             doc_ids.append(doc_id)
-            encoded.append(encoder().encode(text) + end)
+            encoded.append(ids + end)
             size += len(encoded[-1]) // 4
             if size >= tokens:
                 yield _shard(doc_ids, encoded)
