@@ -141,10 +141,21 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
         pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
+    def counted(terms: Column) -> Column:
+        def run_ends(term: Column, n: Column) -> Column:
+            return F.when(~term.eqNullSafe(F.get(terms, n + 1)), n)
+
+        def with_tf(ends: Column) -> Column:
+            counts = F.transform(ends, lambda end, n: end - F.nvl(F.get(ends, n - 1), F.lit(-1)))
+            return F.zip_with(ends, counts, lambda end, k: F.struct(terms[end], 1 + F.log(k)))
+
+        return bind(F.array_compact(F.transform(terms, run_ends)), with_tf)
+
     spelt = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
     words = F.regexp_extract_all(spelt, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    terms = texts.withColumn("term", F.explode(bind(words, with_pairs))).drop("text")
-    return terms.groupBy(*terms.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
+    # Terms are counted inside their row, as runs of a sorted array, so none of them is shuffled.
+    frequencies = bind(F.sort_array(bind(words, with_pairs)), counted)
+    return texts.select("*", F.inline(frequencies).alias("term", "tf")).drop("text")
 
 
 def _nearest_licenses(rows: DataFrame) -> DataFrame:
