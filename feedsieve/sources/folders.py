@@ -7,6 +7,7 @@ file system themselves: a folder that all executors have mounted, or any store t
 
 from __future__ import annotations
 
+import contextlib
 import io
 import itertools
 import os
@@ -113,7 +114,9 @@ def _entries(url: str) -> Iterator[tuple[bytes, int, int]]:
     if path := _mounted_path(url):
         with os.scandir(path) as entries:
             for entry in filter(os.DirEntry.is_file, entries):
-                yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+                # A sender may rename its upload at any moment; it is then met under its new name.
+                with contextlib.suppress(FileNotFoundError):
+                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
     else:
         store, folder = arrow_store(url)
         for info in store.get_file_info(FileSelector(folder)):

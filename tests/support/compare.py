@@ -21,18 +21,27 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_same_rows(result, rows)
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives over a folder of tables."""
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their types, and the rows that DuckDB gives over a folder of tables."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.read_parquet(str(files)).create_view(table.stem)
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        types = [_spark_type(str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
+
+
+def _spark_type(kind: str) -> str:
+    """DuckDB sums counts as hugeint, where Spark keeps bigint."""
+    if kind.endswith("[]"):
+        return f"array<{_spark_type(kind[:-2])}>"
+    names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+    return names.get(kind, kind.replace("hugeint", "bigint"))
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:

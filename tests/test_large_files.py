@@ -11,7 +11,7 @@ import pytest
 
 from feedsieve.plans import archive, ingest
 from feedsieve.schema import CLOSING_TIME
-from feedsieve.sources import large_files
+from feedsieve.sources import folders, large_files
 from feedsieve.sources.deliveries import dropped_deliveries, numbered_records, read_deliveries
 from feedsieve.sources.landing import read_dropped_files, read_files
 from feedsieve.streaming.files import start_file_ingest
@@ -125,10 +125,11 @@ def test_watched_files_are_ingested_in_pieces(contents, folder, packed_dir, ware
     assert not warehouse.table(ingest.QUARANTINE_TABLE).read().where("block > 0").isEmpty()
 
 
-def test_records_keep_their_order_across_the_stretches_of_tasks(spark, tmp_path, warehouse):
+def test_records_keep_their_order_if_read_from_a_store(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(folders, "_mounted_path", {}.get)
     (tmp_path / "drop").mkdir()
     records = "".join(f'{number},"line\nbreak"\n' for number in range(1, 5001))
-    (tmp_path / "drop" / "a.csv").write_text("number,note\n" + records)
+    (tmp_path / "drop" / "_a 10:30%.csv").write_text("number,note\n" + records)
     stretches = {
         large_files.LARGE_FILE_BYTES_SETTING: 10_007,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 100,

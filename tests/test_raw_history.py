@@ -8,7 +8,7 @@ import pytest
 
 from feedsieve.plans import change_feed, raw_tables
 from feedsieve.quality.deliveries import overwritten_invoices
-from feedsieve.schema import FIELDS
+from feedsieve.schema import FEED_LAYOUTS, FIELDS, TYPED_FIELDS
 from feedsieve.sources.master_editions import PARTNER_HEADER
 from tests.support import plain
 from tests.support.compare import assert_same_rows
@@ -79,6 +79,28 @@ def test_only_numbers_that_no_standing_file_has_are_lost(spark, tmp_path):
     )
 
 
+def test_lost_numbers_are_those_of_replaced_files_alone(spark, sample_dir):
+    layouts = {layout.feed_no: layout for layout in FEED_LAYOUTS}
+
+    def numbers(file: plain.Delivery) -> set[int]:
+        if not file.feed_no:
+            return set()
+        names = [name.lower() for name in file.column_names]
+        wanted = [name.lower() for name in layouts[file.feed_no].columns]
+        records = [
+            dict(zip(FIELDS, (cells[names.index(name)] for name in wanted)))
+            for cells in (file.records if {*wanted} <= {*names} else [])
+        ]
+        staged = [row for row in records if all(len(row[f] or "") <= 100 for f in TYPED_FIELDS)]
+        return {plain.integer(row["invoice_no"]) for row in staged} - {None}
+
+    tables = plain.loads_by_table(plain.mailed(sample_dir) + plain.dropped(sample_dir)).values()
+    lost = set().union(*[numbers(file) for files in tables for file in files[:-1]])
+    lost = lost.difference(*[numbers(files[-1]) for files in tables])
+    assert lost
+    assert_same_rows(overwritten_invoices(spark, sample_dir).select("invoice_no"), zip(lost))
+
+
 def test_changes_are_published_once_even_after_a_stop(spark, tmp_path, warehouse, monkeypatch):
     july, october, december = (datetime(2024, month, 2) for month in (7, 10, 12))
     partners = workbook(Data=[list(PARTNER_HEADER.values()), [1, "Acme", "Email"]])

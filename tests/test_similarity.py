@@ -164,6 +164,16 @@ def test_components_of_long_chains_and_hubs_spread_over_partitions(spark):
     assert_same_rows(components, [(node, min(group)) for node, group in groups.items()])
 
 
+def test_components_are_found_in_runs_much_smaller_than_a_partition(spark, monkeypatch):
+    monkeypatch.setattr("feedsieve.operators.components._CONTRACTED_BYTES", 1)
+    rng = random.Random(8)
+    edges = [(rng.randrange(150), rng.randrange(150, 300)) for _ in range(200)]
+    groups = groups_of(itertools.chain(*edges), edges)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
+        components = connected_components(few_rows(spark, edges, "one long, other long"))
+    assert_same_rows(components, [(node, min(group)) for node, group in groups.items()])
+
+
 def test_an_item_in_every_set_makes_no_pairs_by_itself(spark):
     """Pairing the sets of the common item would make 800 million candidates."""
     sets = spark.range(40_000).selectExpr("id", "explode(array(-1, 2 * id, 2 * id + 1))")
