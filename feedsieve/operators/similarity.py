@@ -106,9 +106,9 @@ def candidate_texts(
             for rows in (texts, known)
         )
         apart = [rows.where(F.isnull("crowded")) for rows in (texts, known)]
-        found.append(apart[0].join(apart[1], "piece"))
+        found.append(block_join(*apart, "piece"))
         texts, known = (rows.where("crowded").drop("crowded").distinct() for rows in (texts, known))
-    found.append(block_join(known, texts, "piece"))
+    found.append(block_join(texts, known, "piece"))
     return functools.reduce(DataFrame.union, [f.select(*within, "text", "known") for f in found])
 
 

@@ -24,7 +24,7 @@ DEFAULT_HOT_KEY_ROWS = 40_000
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 # Parts land on tasks by their hash, so each is much smaller than a task's share.
 _PARTS_PER_SHARE = 8
-_ROWS_PER_BLOCK = 64
+_ROWS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -78,26 +78,31 @@ def lookup_join(
     return rows.where(~groups.is_hot).join(lookup, keys, how).unionByName(hot)
 
 
-def block_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_block: int = _ROWS_PER_BLOCK
-) -> DataFrame:
-    """An inner join of stored tables that may both have a key many times.
+def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of stored tables, without repeated rows, that may both have a key many times.
 
     Such a key's output is the product of its rows, and is large long before its input is. So its
-    left rows are dealt into blocks, and each block meets a copy of its right rows in its own task.
+    rows on either side are dealt into blocks, and each pair of blocks meets in a task of its own.
     """
-    blocks = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_block).alias("_blocks"))
-    blocks = materialize(blocks.where("_blocks > 1"), "join-blocks")
+    sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
+    counts = [F.ceil(F.count_if(F.col("_side") == side) / _ROWS_PER_BLOCK) for side in (0, 1)]
+    blocks = sides.groupBy(key).agg(F.array(*counts).alias("_blocks"))
+    blocks = materialize(blocks.where("_blocks[0] * _blocks[1] > 1"), "join-blocks")
     if blocks.isEmpty():
         return left.join(right, key)
-    count = F.coalesce("_blocks", F.lit(1))
-    places = F.pmod(F.xxhash64(*left.columns), count), F.explode(F.sequence(F.lit(0), count - 1))
-    left, right = (
-        lookup_join(rows, blocks, [key], "left").withColumn("_block", place).drop("_blocks")
-        for rows, place in zip((left, right), places)
-    )
-    left, right = (r.repartition(shuffle_partitions(r), key, "_block") for r in (left, right))
-    return left.join(right, [key, "_block"]).drop("_block")
+    cell = [key, "_block_0", "_block_1"]
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_blocks")[n], F.lit(1)) for n in (side, 1 - side))
+        return (
+            lookup_join(rows, blocks, [key], "left")
+            .withColumn(f"_block_{side}", F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(f"_block_{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_blocks")
+            .repartition(shuffle_partitions(rows), *cell)
+        )
+
+    return dealt(left, 0).join(dealt(right, 1), cell).drop(*cell[1:])
 
 
 def spread_by_folder(rows: DataFrame, folders: Groups, row_identity: Column) -> DataFrame:

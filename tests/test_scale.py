@@ -86,6 +86,15 @@ def test_join_takes_a_struct_key_whose_stored_copy_has_nullable_fields(spark, sk
     assert skew.lookup_join(rows, lookup, ["key"], "left_anti").count() == ROWS - 1
 
 
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_block_join_spreads_a_key_that_is_hot_on_either_side(spark, skewed, hot_side):
+    few = spark.range(1000).selectExpr("id AS other", "id % 500 AS key")
+    sides = [skewed, few] if hot_side == 0 else [few, skewed]
+    joined = skew.block_join(*sides, "key")
+    assert_same_rows(joined, sides[0].join(sides[1], "key"))
+    assert largest_task(joined) < 2 * ROWS / 4
+
+
 def test_ordered_scan_spreads_a_hot_key(skewed):
     def scan(groups: skew.Groups) -> DataFrame:
         return skew.scan_in_order(
