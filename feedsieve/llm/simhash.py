@@ -6,8 +6,9 @@ remaining pairs are compared exactly, by exclusive-or and bit count in numpy.
 
 That alone would leave a fixed share of all pairs to compare. So tiles are made per shard: of r + 1
 blocks of bits, two near fingerprints agree in at least one, and the hash of that block sends both
-to the same shard. The number of shards follows the corpus, which keeps the work linear, and no
-link is lost. A crowded shard is cut into more tiles, whose pairs go to different tasks.
+to the same shard. No link is lost. The number of shards follows the corpus, which at radius 2 keeps
+the work linear up to some billions of fingerprints. A crowded shard is cut into more tiles, whose
+pairs go to different tasks.
 """
 
 from __future__ import annotations
