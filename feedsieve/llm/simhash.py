@@ -51,12 +51,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, radius: int = 2
 ) -> DataFrame:
-    """Of each of the `near_duplicate_groups`, the one row with the smallest doc_id."""
-    leaders = _with_leaders(documents, shingle_words, radius).where("key = leader").select("key")
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
-    unique = keyed_rows(documents).withColumn("copy", copy).where("copy = 1")
-    return unique.join(leaders.distinct(), "key", "left_semi").select("row.*")
+    """Of each of the `near_duplicate_groups`, the one row with the smallest doc_id.
+
+    Texts are joined only to the keys that go or repeat, so they are shuffled once at most, and not
+    at all while those keys fit a broadcast. Of rows with the same id and text, one stays.
+    """
+    keys = _with_leaders(documents, shingle_words, radius).groupBy("key", "leader").count()
+    keys = keys.where("key <> leader OR count > 1").selectExpr("key", "key = leader AS stays")
+    keys, rows = materialize(keys, "duplicate-keys"), keyed_rows(documents)
+    kept = lookup_join(rows, keys.select("key"), ["key"], "left_anti")
+    if not (repeated := keys.where("stays").select("key")).isEmpty():
+        other_columns = F.to_json(F.col("row").dropFields("text"))
+        copy = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
+        copies = lookup_join(rows, repeated, ["key"], "left_semi").withColumn("copy", copy)
+        kept = kept.unionByName(copies.where("copy = 1").drop("copy"))
+    return kept.select("row.*")
 
 
 def with_fingerprints(rows: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedsieve.llm import queries, simhash
 from feedsieve.session import few_rows
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents, plan_of, prose
 from tests.support.compare import assert_same_rows
 
 
@@ -58,15 +58,23 @@ def test_odd_rows_copies_and_chains(spark, rows, large_scale_plans):
     assert_same_rows(simhash.near_duplicate_groups(documents(spark, rows)), expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays(spark, both_plans):
     rows = [(3, prose(1)), (2, prose(1)), (2, prose(1)), (None, prose(1)), (5, None), (4, "")]
-    table = documents(spark, [*rows, (2, prose(2)), (None, prose(3))])
+    table = documents(spark, [*rows, *rows[:2] * 10, (2, prose(2)), (None, prose(3))])
     kept = simhash.drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
     expected = [(2, prose(1)), (4, ""), (2, prose(2)), (None, prose(3))]
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_texts_are_shuffled_once_if_nothing_fits_a_broadcast(spark, large_scale_plans):
+    rows = [(n, prose(n // 2)) for n in range(6)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    plan = plan_of(kept)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Window" not in plan
+    assert_same_rows(kept.select("doc_id", "text"), rows[::2])
+
+
 @pytest.mark.parametrize("radius", [2, 5])
 def test_small_tiles_and_many_shards_find_each_pair_once(spark, radius):
     rng = random.Random(radius)
