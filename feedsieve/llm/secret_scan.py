@@ -1,20 +1,21 @@
 """Finding and redacting credentials, with DataFrame functions alone.
 
 A rule's pattern runs only on the documents that the trigram index names as its candidates. A rule
-without a mandatory trigram runs on all.
+without a mandatory trigram runs on all. Spans are placed and redacted inside their document's row,
+so the join with the candidates is the only one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsieve.functions.logic import bind
+from feedsieve.functions.logic import bind, with_columns_once
 from feedsieve.llm import trigrams
-from feedsieve.llm.corpus import document_key, keyed_rows
 from feedsieve.operators.skew import lookup_join
 
 
@@ -72,15 +73,13 @@ def find_secrets(
     have no spans. Repeated rows and rows without an id get the spans of their own text, and an
     empty table gives no rows.
     """
-    span = F.struct("start", "rule", "end")
-    found = _spans(documents, rules, index).groupBy("key").agg(F.collect_list(span).alias("spans"))
     kinds = F.lit([rule.kind for rule in rules])
     spans = F.transform(
-        F.sort_array(F.coalesce("spans", F.array())),
+        "spans",
         lambda x: F.struct(kinds[x.rule].alias("kind"), x.start.alias("start"), x.end.alias("end")),
     )
-    rows = lookup_join(documents.select(document_key()), found, ["key"], "left")
-    return rows.select("key.doc_id", spans.alias("spans"))
+    rows = _with_spans(documents.select("doc_id", "text"), rules, index)
+    return rows.select("row.doc_id", spans.alias("spans"))
 
 
 def redact_secrets(
@@ -94,50 +93,33 @@ def redact_secrets(
     A changed row gets its new length in `length_column`, if one is named. A row without a secret
     stays as it is, also if its text is null.
     """
-    earlier = Window.partitionBy("key").orderBy("start", "rule")
-    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    spans = _spans(documents, rules, None).withColumn("reached", reached)
-    opens_run = F.col("reached").isNull() | (F.col("start") > F.col("reached"))
-    gap = F.struct(F.coalesce("reached", F.lit(0)).alias("start"), F.col("start").alias("end"))
-    cuts = spans.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.when(opens_run, gap))).alias("gaps"),
-        F.max("end").alias("rest"),
-    )
-
-    def redacted(characters: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.concat_ws("", F.slice(characters, start + 1, end - start))
-
-        parts = F.transform("gaps", lambda gap: between(gap.start, gap.end))
-        return F.concat_ws(placeholder, parts, between(F.col("rest"), F.size(characters)))
-
-    new_text = F.when(F.col("gaps").isNotNull(), bind(F.split("row.text", ""), redacted))
-    rows = lookup_join(keyed_rows(documents), cuts, ["key"], "left").withColumn("new", new_text)
+    spans = F.col("spans")
+    new_text = F.when(F.size(spans) > 0, _redacted(F.col("row.text"), spans, placeholder))
+    rows = _with_spans(documents, rules, None).withColumn("new", new_text)
     row = F.col("row").withField("text", F.coalesce("new", "row.text"))
     if length_column:
         row = row.withField(length_column, F.coalesce(F.length("new"), F.col("row")[length_column]))
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _spans(documents: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
-    """A row (key, rule, start, end) for each secret, with `rule` as its position in `rules`."""
+def _with_spans(
+    documents: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None
+) -> DataFrame:
+    """Each whole `row` and its sorted `spans`, whose `rule` is a position in `rules`."""
     rows, is_candidate = _with_candidates(documents, rules, index)
-    text = F.col("text")
-    matches = [F.when(due, _matches(text, rule)) for due, rule in zip(is_candidate, rules)]
-    by_rule = rows.select("key", F.posexplode(F.array(*matches)).alias("rule", "matches"))
-    by_rule = by_rule.where("matches IS NOT NULL").distinct()
-    each = by_rule.select("key", "rule", F.posexplode("matches").alias("number", "match"))
-    end = F.sum("match.step").over(Window.partitionBy("key", "rule").orderBy("number")).cast("int")
-    secrets = each.withColumn("end", end).where("match.is_secret")
-    return secrets.selectExpr("key", "rule", "end - match.length AS start", "end")
+    text, min_lengths = F.col("row.text"), F.lit([rule.min_length for rule in rules])
+    by_rule = [F.when(due, _matches(text, rule)) for due, rule in zip(is_candidate, rules)]
+    placed = F.transform(F.array(*by_rule), lambda found, n: _spans(found, n, min_lengths[n]))
+    spans = F.flatten(F.array_compact(placed))
+    return with_columns_once(rows, {"spans": F.sort_array(spans)}).select("row", "spans")
 
 
 def _with_candidates(
     documents: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None
 ) -> tuple[DataFrame, list[Column]]:
-    """The keyed texts, and for each rule the condition that a text is its candidate."""
+    """Each whole `row`, and for each rule the condition that a row is its candidate."""
     block, bit = trigrams.posting_place(F.col("doc_id"))
-    rows = documents.select(document_key(), "text", block, bit)
+    rows = documents.select(F.struct("*").alias("row"), block, bit)
     queries = {f"rule_{n}": trigrams.trigram_query(rule.pattern) for n, rule in enumerate(rules)}
     indexed = {name: query for name, query in queries.items() if query != trigrams.EVERY_DOCUMENT}
     if indexed:
@@ -152,20 +134,59 @@ def _with_candidates(
 
 
 def _matches(text: Column, rule: SecretRule) -> Column:
-    """Each match's `length` and the `step` from the previous one's end to its own; null if none."""
+    """Each `whole` match, its `value` and the text `before` it, then the rest; null if none."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
         F.regexp_extract_all(text, pattern, 0).alias("whole"),
         F.regexp_extract_all(text, pattern, rule.group).alias("value"),
         F.split(text, rule.pattern).alias("before"),
     )
+    return F.when(text.rlike(rule.pattern), found)
+
+
+def _spans(matches: Column, rule: Column, min_length: Column) -> Column:
+    """The spans of the `_matches` that are long enough. The lengths so far add up to each end."""
+
+    def span(match: Column, end: Column) -> Column:
+        start = end - F.length(match.whole)
+        place = F.struct(start.alias("start"), rule.alias("rule"), end.alias("end"))
+        return F.when(F.length(match.value) >= min_length, place)
+
+    steps = F.transform(matches, lambda match: F.length(match.before) + F.length(match.whole))
+    spans = F.zip_with(matches, _running(steps, operator.add), span)
+    return F.when(matches.isNotNull(), F.array_compact(spans))
 
-    def measured(match: Column) -> Column:
-        return F.struct(
-            F.length(match.whole).alias("length"),
-            (F.length(match.before) + F.length(match.whole)).alias("step"),
-            (F.length(match.value) >= rule.min_length).alias("is_secret"),
+
+def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
+    """What lies before, between and after the runs of sorted `spans`, joined by `placeholder`."""
+
+    def without_spans(characters: Column) -> Column:
+        def kept(gap: Column) -> Column:
+            return F.concat_ws("", F.slice(characters, gap.start + 1, gap.end - gap.start))
+
+        reached = F.array_prepend(_running(spans["end"], F.greatest), 0)
+        next_start = F.array_append(spans["start"], F.size(characters))
+        gaps = F.filter(
+            F.arrays_zip(reached.alias("start"), next_start.alias("end")),
+            lambda gap, n: (gap.start < gap.end) | n.isin(0, F.size(spans)),
         )
+        return F.concat_ws(placeholder, F.transform(gaps, kept))
+
+    return bind(F.split(text, ""), without_spans)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of the non-negative `values` combined with all before it (Hillis and Steele, 1986).
+
+    Every pass doubles how far back an entry reaches. Appending to an array would be quadratic.
+    """
+
+    def doubled(done: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(done, lambda x, n: combine(x, F.nvl(F.get(done, n - reach), F.lit(0))))
+
+    def scanned(start: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))
+        return F.aggregate(powers, start, doubled)
 
-    matches = F.transform(F.filter(found, lambda match: match.whole.isNotNull()), measured)
-    return F.when(text.rlike(rule.pattern), matches)
+    return bind(values, scanned)
