@@ -113,6 +113,14 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def distinct(self) -> tuple[list[str], np.ndarray]:
+        """The different words, and for each word its place among them."""
+        buffers = [None, pa.py_buffer(self.starts), pa.py_buffer(self.joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts) - 1, buffers)
+        coded = words.dictionary_encode()
+        spellings = [word[:-1].decode(errors="replace") for word in coded.dictionary.to_pylist()]
+        return spellings, coded.indices.to_numpy()
+
     def phrases(self, begins: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The words from each of `begins` up to the matching one of `ends`, joined by spaces."""
         joined, bounds = self.joined, (self.starts[begins], self.starts[ends] - 1)

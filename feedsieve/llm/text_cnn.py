@@ -2,6 +2,9 @@
 
 Filters of several widths slide over the embeddings of all words of a text. The largest response of
 each goes through a rectifier into one logistic unit.
+
+A word's embedding is the sum of two hashed rows, its own and its stem's, after Bojanowski et al.
+(2017). So an inflection or compound that no labelled text has still resembles its relatives.
 """
 
 from __future__ import annotations
@@ -11,11 +14,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 from feedsieve.llm.slabs import NOT_ALPHANUMERIC, Words, offsets, ranges
 
 # The row of the embeddings that stands after a text's end. It stays zero.
 _PADDING = 0
+# Cutting words short is a stemmer that needs no knowledge of their language.
+_STEM_CHARACTERS = 5
 _WINDOWS_AT_ONCE = 1 << 14
 _BATCH_TEXTS = 32
 
@@ -48,22 +54,25 @@ class Network(NamedTuple):
         return [self._head(self._pool(words)[0])[1] for words in encoded]
 
     def gradients(self, words: np.ndarray, label: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The words under each filter's best window, and the log loss's gradient per weight."""
+        """The rows under each filter's best window, and the log loss's gradient per weight."""
         pooled, starts = self._pool(words)
         features, log_odds = self._head(pooled)
         error = np.exp(-np.logaddexp(0, -log_odds)) - label
         at_filter = error * self.output * (features > 0)
         seen = words[starts[:, None] + np.arange(self.filters.shape[1])]
         through = at_filter[:, None, None]
-        at_taps = [through * self.filters, through * self.embeddings[seen]]
+        at_taps = [(through * self.filters)[:, :, None], through * self._embed(seen)]
         return seen, [*at_taps, at_filter, error * features, np.array([error])]
 
+    def _embed(self, words: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(words[..., 0], 0) + self.embeddings.take(words[..., 1], 0)
+
     def _pool(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's largest response over the whole text, and the word where it starts."""
         count, width, dimensions = self.filters.shape
         best, starts = np.full(count, -np.inf), np.zeros(count, np.int64)
         for first in range(0, len(words) - width + 1, _WINDOWS_AT_ONCE):
-            vectors = self.embeddings.take(words[first : first + _WINDOWS_AT_ONCE + width - 1], 0)
+            vectors = self._embed(words[first : first + _WINDOWS_AT_ONCE + width - 1])
             windows = np.hstack([vectors[n : len(vectors) - width + 1 + n] for n in range(width)])
             responses = self.filters.reshape(count, width * dimensions) @ windows.T
             places = responses.argmax(axis=1)
@@ -77,12 +86,14 @@ class Network(NamedTuple):
 
 
 def encode_words(texts: Sequence[bytes], buckets: int, width: int) -> list[np.ndarray]:
-    """The embedding rows of each text's words, padded so that a window starts at every word."""
+    """Per text, each word's two embedding rows, padded so that a window starts at every word."""
     words = Words.of(texts, NOT_ALPHANUMERIC)
-    each = np.arange(words.first[-1])
+    spellings, numbers = words.distinct()
+    stems = (spelling[:_STEM_CHARACTERS] + "-" for spelling in spellings)
+    hashes = [np.fromiter(map(_hash, forms), np.uint64) for forms in (spellings, stems)]
     bounds = offsets(np.maximum(words.counts, 1) + width - 1)
-    rows = np.full(bounds[-1], _PADDING, np.int32)
-    rows[ranges(bounds[:-1], words.counts)] = 1 + words.hashes(each, each + 1) % (buckets - 1)
+    rows = np.full((bounds[-1], 2), _PADDING, np.int32)
+    rows[ranges(bounds[:-1], words.counts)] = (1 + np.column_stack(hashes) % (buckets - 1))[numbers]
     return np.split(rows, bounds[1:-1])
 
 
@@ -114,6 +125,10 @@ def train(
     return network
 
 
+def _hash(form: str) -> int:
+    return xxhash.xxh64_intdigest(form.encode())
+
+
 def _initial_network(
     texts: Sequence[np.ndarray],
     labels: np.ndarray,

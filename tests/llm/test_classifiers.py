@@ -112,6 +112,25 @@ def test_wide_filters_learn_word_order():
     assert min(network.log_odds(texts("get lost", range(30)))) > 0
 
 
+@pytest.mark.parametrize("insult", ["blockhead", "töröpöl"])
+def test_unseen_forms_of_a_word_are_known_by_their_stem(insult):
+    def texts(word: str, seeds: range) -> list[bytes]:
+        return [f"{prose(seed)} {word}{'e' * (seed % 9)}n{seed}".encode() for seed in seeds]
+
+    network = text_cnn.train(texts("friend", range(200)), texts(insult, range(200, 230)), SMALL)
+    assert min(network.log_odds(texts(insult, range(300, 320)))) > 0
+    assert max(network.log_odds(texts(insult[:4] + "z", range(300, 320)))) < 0
+
+
+def test_words_are_encoded_alike_whatever_texts_are_beside_them():
+    texts = [b"", b"Abcdef, abcdeg!", b" \t", b"abcde \xff\xfe", b"ABCDEF"]
+    together = text_cnn.encode_words(texts, 1 << 20, 1)
+    for text, rows in zip(texts, together, strict=True):
+        assert np.array_equal(rows, text_cnn.encode_words([text], 1 << 20, 1)[0])
+    (word, stem), (other_word, other_stem) = together[1]
+    assert word != other_word and stem == other_stem and together[4].tolist() == [[word, stem]]
+
+
 def test_gradients_agree_with_finite_differences():
     text, random = prose(1, 12).encode(), np.random.default_rng(1)
     shaped = text_cnn.train([], [], SMALL)
