@@ -5,6 +5,9 @@ from __future__ import annotations
 # No licence is granted. Many licences repeat these words, so any grant outranks them.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# What stands before the identifier in a one-line header.
+TAG = "SPDX-License-Identifier:"
+
 _MIT = """
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software
     and associated documentation files (the "Software"), to deal in the Software without
@@ -95,7 +98,7 @@ _TITLES = [
     ],
 ]
 
-TEMPLATES = (
+_GRANTS = (
     ("MIT", _MIT),
     ("ISC", _ISC),
     ("BSD-2-Clause", _BSD.format(third_clause="")),
@@ -105,5 +108,10 @@ TEMPLATES = (
     ("Unlicense", _UNLICENSE),
     *[(key, _GNU.format(name=name, version=no)) for key, (name, no) in _GNU_LICENSES.items()],
     *[(key, f"Licensed under {title}.") for key, title in _TITLES],
+)
+
+TEMPLATES = (
+    *_GRANTS,
+    *[(key, f"{TAG} {key}") for key in dict(_GRANTS)],
     (RIGHTS_RESERVED, "All rights reserved."),
 )

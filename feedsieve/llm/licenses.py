@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsieve.functions.logic import any_of, bind
-from feedsieve.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from feedsieve.llm.license_templates import RIGHTS_RESERVED, TAG, TEMPLATES
 from feedsieve.operators.skew import lookup_join
 from feedsieve.session import few_rows, materialize
 
-# The licence of a licence file that matches no template. It hides those further up.
+# The licence of a licence file or tagged file that matches no template. It hides those further up.
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([._-][^/]*)?$"
@@ -36,7 +36,9 @@ def scan_licenses(
     Every line, paragraph and comment block with a legal word, anywhere in a text, is a notice, and
     so is the whole of a file named like LICENSE or COPYING. Of a file's notices that reach
     `min_similarity`, the one that matches most of a template counts. A file without one inherits
-    from the nearest folder on its path that has licence files; several are joined by AND.
+    from the nearest folder on its path that has licence files; several are joined by AND. An SPDX
+    tag must have every term of its template. A licence file or tagged file that matches no template
+    is NOASSERTION, and does not inherit.
 
     One row per input row: doc_id, path, `license`, `origin` (notice, license_file, inherited or
     none), `similarity` of an own match, and `license_folder` of an inherited one. Paths are split
@@ -49,12 +51,13 @@ def scan_licenses(
         "path",
         _folder(F.col("path")).alias("folder"),
         is_license_file.alias("is_license_file"),
+        (is_license_file | F.col("text").contains(TAG)).alias("states_license"),
         _notices(F.col("text"), is_license_file).alias("notices"),
     )
     rows = materialize(rows.withColumn("notices_id", _digest(F.to_json("notices"))), "notices")
     matches = _best_matches(rows, templates, min_similarity)
     rows = lookup_join(rows.drop("notices"), matches, ["notices_id"], "left")
-    own = F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN))
+    own = F.coalesce("license", F.when(F.col("states_license"), UNKNOWN))
     rows = materialize(rows.withColumn("license", own), "own-licenses")
 
     has_own = F.col("license").isNotNull()
@@ -101,6 +104,7 @@ def _nearest_templates(notices: DataFrame, templates: Sequence[tuple[str, str]])
     """For each of `notices` (id, text), the template at the smallest angle."""
     numbered = [(number, *template) for number, template in enumerate(templates)]
     wordings = few_rows(notices.sparkSession, numbered, "id int, license string, text string")
+    wordings = wordings.withColumn("is_tag", F.col("text").startswith(TAG))
     # The templates are an argument and not data, so one task weighs them and all tasks get them.
     vocabulary = _vocabulary(wordings.coalesce(1), len(templates))
     # A term of no template, such as a holder's name, has the least weight that a term can have.
@@ -110,8 +114,11 @@ def _nearest_templates(notices: DataFrame, templates: Sequence[tuple[str, str]])
     sums = products.groupBy("id", "posting.template").agg(
         F.sum(F.col("weight") * F.col("posting.weight")).alias("dot"),
         F.sum(F.when(F.coalesce("n", F.lit(0)) == 0, F.col("weight") ** 2)).alias("squares"),
+        F.round(F.sum(F.col("posting.weight") ** 2), 6).alias("covered"),
     )
-    closeness = F.struct(F.round("dot", 9).alias("dot"), "template")
+    # The tags of unrelated licences differ in one word, so a near miss means nothing.
+    is_eligible = ~F.col("template.is_tag") | (F.col("covered") == 1)
+    closeness = F.when(is_eligible, F.struct(F.round("dot", 9).alias("dot"), "template"))
     nearest = sums.groupBy("id").agg(F.max(closeness).alias("best"), F.sum("squares").alias("size"))
     similarity = F.round(F.col("best.dot") / F.sqrt("size"), 6)
     return nearest.select(
@@ -129,8 +136,8 @@ def _vocabulary(wordings: DataFrame, count: int) -> DataFrame:
     weight = F.col("tf") * F.col("idf")
     norm = F.round(F.sqrt(F.sum(weight**2).over(Window.partitionBy("id"))), 9)
     normed = _term_frequencies(wordings).withColumn("idf", idf).withColumn("norm", norm)
-    template = F.struct((-F.col("id")).alias("priority"), "license", "norm").alias("template")
-    posting = F.struct(template, (weight / F.col("norm")).alias("weight"))
+    template = F.struct((-F.col("id")).alias("priority"), "license", "norm", "is_tag")
+    posting = F.struct(template.alias("template"), (weight / F.col("norm")).alias("weight"))
     return normed.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 

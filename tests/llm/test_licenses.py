@@ -66,6 +66,15 @@ def test_wrapped_headers_are_told_from_their_nearest_relatives(spark):
     assert_same_rows(scan(spark, files).select("path", "license"), [(p, p) for p, _ in files])
 
 
+def test_identifier_tags_name_their_licence_and_unknown_ones_are_not_guessed(spark):
+    tags = {name: name for name in FULL_TEXT.keys() - {RIGHTS_RESERVED}}
+    tags |= {"GPL-2.0-only": "GPL-2.0", "LGPL-3.0-or-later": "LGPL-3.0"}
+    tags |= dict.fromkeys(["Zlib", "EPL-2.0", "BUSL-1.1", "SSPL-1.0"], UNKNOWN)
+    tags |= dict.fromkeys(["Apache-1.1", "MPL-1.1", "BSD-4-Clause", "CC-BY-NC-3.0"], UNKNOWN)
+    files = [(tag, f"// SPDX-License-Identifier: {tag}\n{prose(1)}") for tag in tags]
+    assert_same_rows(scan(spark, files).select("path", "license"), list(tags.items()))
+
+
 def test_nearest_license_file_is_inherited(spark, both_plans):
     mit, apache = FULL_TEXT["MIT"], "Apache License\nVersion 2.0, January 2004\n\n" + prose(1, 900)
     tree = [
@@ -74,6 +83,8 @@ def test_nearest_license_file_is_inherited(spark, both_plans):
         ("a/COPYING.md", apache, "Apache-2.0", "license_file", None),
         ("/a//b/c/deep.py", "", "Apache-2.0", "inherited", "a"),
         ("a/b/own.c", header("ISC", "//"), "ISC", "notice", None),
+        ("a/b/tagged.c", "/* SPDX-License-Identifier: GPL-2.0 */", "GPL-2.0", "notice", None),
+        ("a/b/foreign.c", "// SPDX-License-Identifier: SSPL-1.0", UNKNOWN, "notice", None),
         ("ab/beside.txt", prose(2), "MIT", "inherited", ""),
         ("a/dual/LICENSE-MIT", mit, "MIT", "license_file", None),
         ("a/dual/LICENSE-MIT", mit, "MIT", "license_file", None),
