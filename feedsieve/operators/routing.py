@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsieve.functions.text import strip
+from feedsieve.operators.skew import salted_join
 from feedsieve.operators.validation import with_values
 from feedsieve.schema import ERROR_COLUMNS
 
@@ -36,12 +37,12 @@ def route_errors(errors: DataFrame, partners: DataFrame) -> DataFrame:
     """Add `mode` and the master's own spelling of it to the error rows.
 
     A row goes out once for every master row of its code, and once as UNKNOWN if there is none.
-    Spark broadcasts a small master; with a large one, adaptive execution splits hot codes.
+    Spark broadcasts a small master; with a large one, hot and missing codes are spread over tasks.
     """
     modes = partners.select(
         F.col("partner_code").alias("partner_code_c"), "mode_of_communication", normalized_mode()
     )
-    routed = with_values(errors, ["partner_code"]).join(modes, "partner_code_c", "left")
+    routed = salted_join(with_values(errors, ["partner_code"]), modes, ["partner_code_c"], "left")
     return routed.fillna(UNKNOWN_MODE, "mode")
 
 

@@ -53,6 +53,17 @@ class Groups:
     def is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.shares)
 
+    @property
+    def parts(self) -> Column:
+        """Into how many parts the rows of a key are dealt: 1 unless it is hot."""
+        shares = F.create_map(*[F.lit(n) for entry in self.shares.items() for n in entry])
+        own_shares = F.try_element_at(shares.cast("map<bigint, bigint>"), F.xxhash64(*self.keys))
+        return F.coalesce(own_shares * _PARTS_PER_SHARE, F.lit(1))
+
+    def part_of(self, row_identity: Column) -> Column:
+        """A row's part, from 0. Copies of a row are told apart by the task that holds them."""
+        return F.pmod(F.xxhash64(row_identity, F.spark_partition_id()), self.parts)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -67,8 +78,7 @@ def lookup_join(
     keys = list(on)
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
-    same_types = {k: F.col(k).cast(rows.schema.toNullable()[k].dataType) for k in keys}
-    lookup = materialize(lookup.withColumns(same_types), "lookup")
+    lookup = materialize(_with_key_types(lookup, rows, keys), "lookup")
     if rows.isStreaming or fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     groups = Groups.of(rows, *keys)
@@ -78,6 +88,23 @@ def lookup_join(
     return rows.where(~groups.is_hot).join(lookup, keys, how).unionByName(hot)
 
 
+def salted_join(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to `entries` that may have a key more than once (inner or left).
+
+    Unless the entries fit a broadcast, the rows of a hot key are dealt into parts and its entries
+    are repeated for each part. A null key matches nothing, but is spread like any other.
+    """
+    keys = list(on)
+    if rows.isStreaming or fits_broadcast(entries) or not (groups := Groups.of(rows, *keys)).shares:
+        return rows.join(entries, keys, how)
+    dealt = rows.withColumn("_part", groups.part_of(F.struct("*")))
+    every_part = F.explode(F.sequence(F.lit(0), groups.parts - 1))
+    repeated = _with_key_types(entries, rows, keys).withColumn("_part", every_part)
+    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+
+
 def block_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join of stored tables, without repeated rows, that may both have a key many times.
 
@@ -111,12 +138,7 @@ def spread_by_folder(rows: DataFrame, folders: Groups, row_identity: Column) ->
     `row_identity` must not change if a task is repeated. Copies of a row are told apart by the
     task that holds them.
     """
-    parts = []
-    if folders.shares:
-        shares = F.create_map(*[F.lit(n) for entry in folders.shares.items() for n in entry])
-        own_shares = F.try_element_at(shares, F.xxhash64(*folders.keys))
-        lot = F.xxhash64(row_identity, F.spark_partition_id())
-        parts.append(F.pmod(lot, own_shares * _PARTS_PER_SHARE))
+    parts = [folders.part_of(row_identity)] if folders.shares else []
     return rows.repartition(shuffle_partitions(rows), *folders.keys, *parts)
 
 
@@ -157,6 +179,11 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
     return counted.withColumn(name, F.col(name) + 1).drop("_all")
 
 
+def _with_key_types(other: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal keys hash alike only if their types are equal too."""
+    return other.withColumns({k: F.col(k).cast(rows.schema.toNullable()[k].dataType) for k in keys})
+
+
 @dataclass(frozen=True)
 class _Scan:
     sum_before: Mapping[str, Column]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsieve.operators import skew
+from feedsieve.operators.routing import route_errors
 from feedsieve.operators.staging import stage_raw_rows
 from feedsieve.operators.validation import LoadOptions, validate_survivors
 from feedsieve.quality.findings import batch_averages
@@ -86,6 +87,30 @@ def test_join_takes_a_struct_key_whose_stored_copy_has_nullable_fields(spark, sk
     assert skew.lookup_join(rows, lookup, ["key"], "left_anti").count() == ROWS - 1
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_spreads_a_hot_key_that_the_other_side_repeats(spark, skewed, how):
+    entries = spark.range(402).selectExpr("int(id % 400) AS key", "id % 2 AS found")
+    joined = skew.salted_join(skewed, entries, ["key"], how)
+    plain = skewed.join(entries, "key", how)
+    assert_same_rows(joined, plain)
+    assert largest_task(joined) < largest_task(plain) / 2
+
+
+@pytest.mark.parametrize(
+    ("hot_code", "its_modes"), [("'0'", ["EMAIL", "SFTP"]), ("NULL", ["UNKNOWN"])]
+)
+def test_routing_spreads_a_hot_or_missing_partner_code(spark, skewed, hot_code, its_modes):
+    errors = skewed.selectExpr("id", f"if(id % 3 = 0, {hot_code}, string(key + 1)) partner_code")
+    partners = spark.range(-1, 501).selectExpr(
+        "greatest(id, 0) AS partner_code",
+        "CASE id WHEN -1 THEN 'Email' WHEN 0 THEN 'sftp ' ELSE 'API' END AS mode_of_communication",
+    )
+    routed = route_errors(errors, partners)
+    expected = [("API", 2 * ROWS // 3), *[(mode, ROWS // 3) for mode in its_modes]]
+    assert_same_rows(routed.groupBy("mode").count(), expected)
+    assert largest_task(routed) < len(its_modes) * ROWS / 5
+
+
 @pytest.mark.parametrize("hot_side", [0, 1])
 def test_block_join_spreads_a_key_that_is_hot_on_either_side(spark, skewed, hot_side):
     few = spark.range(1000).selectExpr("id AS other", "id % 500 AS key")
