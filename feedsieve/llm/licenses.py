@@ -8,12 +8,13 @@ do not lose their weight, and a file's result does not depend on the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsieve.functions.logic import any_of, bind
+from feedsieve.functions.logic import bind
 from feedsieve.llm.license_templates import RIGHTS_RESERVED, TAG, TEMPLATES
 from feedsieve.operators.skew import lookup_join
 from feedsieve.session import few_rows, materialize
@@ -22,8 +23,6 @@ from feedsieve.session import few_rows, materialize
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([._-][^/]*)?$"
-# A passage without any of these is no notice.
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "public domain", "cc by")
 _COMMENT_LINE = r"[ \t]*(?:#|//|/\*|\*|--|;|%)"
 _BOUNDARIES = (r"\n", r"\n\s*\n", rf"\n(?!{_COMMENT_LINE})")
 
@@ -33,7 +32,7 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each of `files` (doc_id, path, text), by `templates` of (licence, wording).
 
-    Every line, paragraph and comment block with a legal word, anywhere in a text, is a notice, and
+    Every line, paragraph and comment block, anywhere in a text, is a possible notice, and
     so is the whole of a file named like LICENSE or COPYING. Of a file's notices that reach
     `min_similarity`, the one that matches most of a template counts. A file without one inherits
     from the nearest folder on its path that has licence files; several are joined by AND. An SPDX
@@ -45,6 +44,8 @@ def scan_licenses(
     at `/`, and the root is ''. A null text has no notice, and a null path inherits nothing.
     Repeated rows get the same result, ties go to the first template, and no files give no rows.
     """
+    vocabulary = _vocabulary(files.sparkSession, templates)
+    may_match = _prefilter(vocabulary, min_similarity)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     rows = files.select(
         "doc_id",
@@ -52,10 +53,10 @@ def scan_licenses(
         _folder(F.col("path")).alias("folder"),
         is_license_file.alias("is_license_file"),
         (is_license_file | F.col("text").contains(TAG)).alias("states_license"),
-        _notices(F.col("text"), is_license_file).alias("notices"),
+        _notices(F.col("text"), is_license_file, may_match).alias("notices"),
     )
     rows = materialize(rows.withColumn("notices_id", _digest(F.to_json("notices"))), "notices")
-    matches = _best_matches(rows, templates, min_similarity)
+    matches = _best_matches(rows, vocabulary, min_similarity)
     rows = lookup_join(rows.drop("notices"), matches, ["notices_id"], "left")
     own = F.coalesce("license", F.when(F.col("states_license"), UNKNOWN))
     rows = materialize(rows.withColumn("license", own), "own-licenses")
@@ -77,22 +78,48 @@ def scan_licenses(
     )
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    def has_cue(passage: Column) -> Column:
-        return bind(F.lower(passage), lambda lower: any_of(map(lower.contains, _CUES)))
+def _prefilter(vocabulary: DataFrame, min_similarity: float) -> Callable[[Column], Column]:
+    """A condition that a text meets if it, or any passage of it, reaches `min_similarity`.
 
+    By the Cauchy-Schwarz inequality, a squared cosine is at most the share of the template's
+    squared weight that lies on the passage's terms. A text has all the terms of its passages.
+    """
+    # A map is searched from its start, so the short terms, which are met most often, come first.
+    shares = {
+        row.term: {posting.template.priority: posting.weight**2 for posting in row.postings}
+        for row in sorted(vocabulary.collect(), key=lambda row: len(row.term))
+    }
+    shares_of = F.from_json(F.lit(json.dumps(shares)), "map<string, map<string, double>>")
+    # A similarity just below the threshold may be rounded up to it.
+    least_share = max(min_similarity - 1e-6, 0) ** 2
+
+    def add(covered: Column, term: Column) -> Column:
+        zero = F.lit(0.0)
+        return F.map_zip_with(
+            covered, shares_of[term], lambda _, a, b: F.coalesce(a, zero) + F.coalesce(b, zero)
+        )
+
+    def may_match(text: Column) -> Column:
+        known = F.array_distinct(F.filter(_terms(text), lambda term: term.isin(list(shares))))
+        covered = F.aggregate(known, F.create_map().cast("map<string, double>"), add)
+        return F.array_max(F.map_values(covered)) >= least_share
+
+    return may_match
+
+
+def _notices(
+    text: Column, is_license_file: Column, may_match: Callable[[Column], Column]
+) -> Column:
     whole = F.array(F.when(is_license_file, text))
     passages = F.concat(whole, *[F.split(text, boundary) for boundary in _BOUNDARIES])
-    return F.when(has_cue(text), F.array_distinct(F.filter(passages, has_cue)))
+    return F.when(may_match(text), F.filter(F.array_distinct(passages), may_match))
 
 
-def _best_matches(
-    rows: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> DataFrame:
+def _best_matches(rows: DataFrame, vocabulary: DataFrame, min_similarity: float) -> DataFrame:
     """The `license` and `similarity` of each distinct list of notices that has a match."""
     notices = rows.select("notices_id", F.explode("notices").alias("text"))
     notices = notices.withColumn("id", _digest(F.col("text")))
-    nearest = _nearest_templates(notices.select("id", "text").distinct(), templates)
+    nearest = _nearest_templates(notices.select("id", "text").distinct(), vocabulary)
     nearest = nearest.where(F.col("similarity") >= min_similarity)
     matched = lookup_join(notices.select("notices_id", "id").distinct(), nearest, ["id"])
     order = F.struct(F.col("license") != RIGHTS_RESERVED, "evidence", "priority")
@@ -100,13 +127,8 @@ def _best_matches(
     return best.toDF("notices_id", "best").select("notices_id", "best.*")
 
 
-def _nearest_templates(notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _nearest_templates(notices: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each of `notices` (id, text), the template at the smallest angle."""
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = few_rows(notices.sparkSession, numbered, "id int, license string, text string")
-    wordings = wordings.withColumn("is_tag", F.col("text").startswith(TAG))
-    # The templates are an argument and not data, so one task weighs them and all tasks get them.
-    vocabulary = _vocabulary(wordings.coalesce(1), len(templates))
     # A term of no template, such as a holder's name, has the least weight that a term can have.
     terms = _term_frequencies(notices).join(F.broadcast(vocabulary), "term", "left")
     terms = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
@@ -130,9 +152,13 @@ def _nearest_templates(notices: DataFrame, templates: Sequence[tuple[str, str]])
     )
 
 
-def _vocabulary(wordings: DataFrame, count: int) -> DataFrame:
+def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each `term` of the templates with its `idf` and `postings`, which have unit length."""
-    idf = 1 + F.log(count / F.count("*").over(Window.partitionBy("term")))
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    wordings = few_rows(spark, numbered, "id int, license string, text string")
+    # The templates are an argument and not data, so one task weighs them and all tasks get them.
+    wordings = wordings.withColumn("is_tag", F.col("text").startswith(TAG)).coalesce(1)
+    idf = 1 + F.log(len(templates) / F.count("*").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     norm = F.round(F.sqrt(F.sum(weight**2).over(Window.partitionBy("id"))), 9)
     normed = _term_frequencies(wordings).withColumn("idf", idf).withColumn("norm", norm)
@@ -141,13 +167,20 @@ def _vocabulary(wordings: DataFrame, count: int) -> DataFrame:
     return normed.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """The damped count `tf` of each word, version number and pair of them in each row's `text`."""
+def _terms(text: Column) -> Column:
+    """Each word, version number and pair of them, as often as `text` has it."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
+    spelt = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return bind(F.regexp_extract_all(spelt, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0), with_pairs)
+
+
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """The damped count `tf` of each `term` in each row's `text`."""
+
     def counted(terms: Column) -> Column:
         def run_ends(term: Column, n: Column) -> Column:
             return F.when(~term.eqNullSafe(F.get(terms, n + 1)), n)
@@ -158,10 +191,8 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
 
         return bind(F.array_compact(F.transform(terms, run_ends)), with_tf)
 
-    spelt = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelt, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
     # Terms are counted inside their row, as runs of a sorted array, so none of them is shuffled.
-    frequencies = bind(F.sort_array(bind(words, with_pairs)), counted)
+    frequencies = bind(F.sort_array(_terms(F.col("text"))), counted)
     return texts.select("*", F.inline(frequencies).alias("term", "tf")).drop("text")
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
 
-from feedsieve.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from feedsieve.llm.license_templates import RIGHTS_RESERVED, TAG, TEMPLATES
 from feedsieve.llm.licenses import UNKNOWN, scan_licenses
 from tests.llm.support import documents, prose
 from tests.support.compare import assert_same_rows
@@ -60,6 +61,40 @@ def test_notices_anywhere_in_a_text_have_the_brute_force_cosine(spark):
         assert not expected or row.similarity == pytest.approx(max(plain_cosines(notice)), abs=1e-6)
 
 
+def test_notices_without_a_legal_word_do_not_inherit(spark):
+    dedication = f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(1, 900)}"
+    tree = [
+        ("LICENSE", FULL_TEXT["MIT"], "MIT"),
+        ("a", f"{prose(2)}\nReleased under CC-BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("b", "CC-BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("c", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        ("free/LICENSE", dedication, "CC0-1.0"),
+        ("free/x", prose(3), "CC0-1.0"),
+    ]
+    found = scan(spark, [file[:2] for file in tree])
+    assert_same_rows(found.select("path", "license"), [(path, name) for path, _, name in tree])
+
+
+@pytest.mark.parametrize("min_similarity", [0.2, 0.55, 0.9])
+def test_no_fragment_that_reaches_the_threshold_is_lost(spark, min_similarity):
+    rng, expected = random.Random(1), {}
+    for _, wording in TEMPLATES * 3:
+        words = wording.split()
+        start, end = sorted(rng.sample(range(len(words) + 1), 2))
+        fragment = "-".join(words[start:end])
+        cosine, (_, nearest) = max(zip(plain_cosines(fragment), TEMPLATES))
+        if not nearest.startswith(TAG):
+            expected[fragment] = cosine if cosine >= min_similarity else None
+    found = scan(spark, [(None, text) for text in expected], min_similarity=min_similarity)
+    similarities = [row.similarity for row in sorted(found.collect())]
+    assert any(similarities) and similarities == pytest.approx([*expected.values()], abs=1e-6)
+
+
+def test_own_templates_need_no_legal_word_and_match_at_the_threshold(spark):
+    found = scan(spark, [("a", "Share it!")], templates=[("Own", "share it")], min_similarity=1.0)
+    assert_same_rows(found.select("license", "similarity"), [("Own", 1.0)])
+
+
 def test_wrapped_headers_are_told_from_their_nearest_relatives(spark):
     names = sorted(FULL_TEXT.keys() - {RIGHTS_RESERVED})
     files = [(name, header(name, marker)) for name in names for marker in ("#", " *")]
