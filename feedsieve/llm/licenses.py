@@ -24,7 +24,15 @@ UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([._-][^/]*)?$"
 _COMMENT_LINE = r"[ \t]*(?:#|//|/\*|\*|--|;|%)"
-_BOUNDARIES = (r"\n", r"\n\s*\n", rf"\n(?!{_COMMENT_LINE})")
+_SENTENCE_END = r"""(?<=[.!?…])["'’”»)\]]*+[\s\p{Z}]++|(?<=[。！？])"""
+# A sentence may stand under a heading without a full stop, or be wrapped over several lines.
+_BOUNDARIES = (
+    r"\n",
+    r"\n\s*\n",
+    rf"\n(?!{_COMMENT_LINE})",
+    rf"{_SENTENCE_END}|\n",
+    rf"{_SENTENCE_END}|\n\s*\n",
+)
 
 
 def scan_licenses(
@@ -32,7 +40,7 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each of `files` (doc_id, path, text), by `templates` of (licence, wording).
 
-    Every line, paragraph and comment block, anywhere in a text, is a possible notice, and
+    Every sentence, line, paragraph and comment block, anywhere in a text, is a possible notice, and
     so is the whole of a file named like LICENSE or COPYING. Of a file's notices that reach
     `min_similarity`, the one that matches most of a template counts. A file without one inherits
     from the nearest folder on its path that has licence files; several are joined by AND. An SPDX

@@ -61,6 +61,20 @@ def test_notices_anywhere_in_a_text_have_the_brute_force_cosine(spark):
         assert not expected or row.similarity == pytest.approx(max(plain_cosines(notice)), abs=1e-6)
 
 
+def test_notice_sentence_is_not_diluted_by_its_line(spark):
+    notice = "The code is released under the MIT License."
+    texts = [
+        f"{prose(1)} {notice} {prose(2)}",
+        f'{prose(1)} "{notice}" {prose(2)}',
+        f"{prose(1)[:-1]}。{notice[:-1]}。{prose(2)}",
+        f"{prose(1)[:-1]}\n{notice} {prose(2)}",
+        f"{prose(1)} {textwrap.fill(notice, 30)} {prose(2)}",
+    ]
+    found = scan(spark, [(None, text) for text in texts]).select("license", "similarity")
+    expected = ("MIT", pytest.approx(max(plain_cosines(notice)), abs=1e-6))
+    assert list(map(tuple, found.collect())) == [expected] * len(texts)
+
+
 def test_notices_without_a_legal_word_do_not_inherit(spark):
     dedication = f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{prose(1, 900)}"
     tree = [
