@@ -49,14 +49,17 @@ FORMAT_RULES = (
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----|[A-Za-z0-9+/=\r\n]*)",
+        # All up to the END line, however the key is quoted or escaped, if that is the next marker.
+        r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+        # Else the key is cut off: its headers, and what there is of its body.
+        r"|(?:(?:\s|\\++[rn])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+[A-Za-z0-9+/=\r\n\\]*+)",
     ),
     SecretRule("github_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", "xox[a-z]-[A-Za-z0-9-]{10,}"),
     SecretRule("google_key", "AIza[A-Za-z0-9_-]{35}"),
     SecretRule("stripe_key", "[rs]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    SecretRule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
+    SecretRule("url_password", r"://[^\s:/@]++:[^\s:/@]{3,}+@"),
 )
 
 RULES = BASE_RULES + FORMAT_RULES
