@@ -58,7 +58,8 @@ def test_notices_anywhere_in_a_text_have_the_brute_force_cosine(spark):
     found = scan(spark, [(None, f"{prose(1, 5000)}\n{notice}\n{prose(2)}") for notice in notices])
     for row, (notice, expected) in zip(sorted(found.collect()), notices.items(), strict=True):
         assert row.license == expected
-        assert not expected or row.similarity == pytest.approx(max(plain_cosines(notice)), abs=1e-6)
+        best = max(max(plain_cosines(passage)) for passage in [notice, *notice.split(". ")])
+        assert not expected or row.similarity == pytest.approx(best, abs=1e-6)
 
 
 def test_notice_sentence_is_not_diluted_by_its_line(spark):
