@@ -8,6 +8,7 @@ from __future__ import annotations
 import email
 import re
 import sys
+from collections.abc import Iterator
 from email.errors import MessageError
 from email.header import decode_header
 from email.policy import Compat32
@@ -17,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsieve.batches import file_by_file
 from feedsieve.schema import SUBJECT_WORD
 
 # Tasks get this module's code with their closure, so executors need not have the package.
@@ -43,10 +45,10 @@ def attachments_of(mails: DataFrame, subject_word: str = SUBJECT_WORD) -> DataFr
 
 def _unpack(content: Column) -> Column:
     @F.arrow_udf("subject string, attachments array<struct<file_name string, content binary>>")
-    def mail_parts(contents: pa.Array) -> pa.Array:
+    def mail_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         attachment = pa.struct({"file_name": pa.utf8(), "content": pa.binary()})
         mail = pa.struct({"subject": pa.utf8(), "attachments": pa.list_(attachment)})
-        return pa.array([_parts(content.as_py()) for content in contents], mail)
+        return file_by_file(batches, lambda content: pa.array([_parts(content)], mail))
 
     # Keeps the optimizer from unpacking a message once more for the filter on its subject.
     return mail_parts.asNondeterministic()(content)
@@ -60,9 +62,9 @@ class _PlainHeaders(Compat32):
         return unfolded.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
 
 
-def _parts(content: bytes) -> dict:
+def _parts(content: pa.Buffer | None) -> dict:
     try:
-        message = email.message_from_bytes(content, policy=_PlainHeaders())
+        message = email.message_from_bytes(bytes(content), policy=_PlainHeaders())
         leaves = (part for part in message.walk() if not part.is_multipart())
         return {
             "subject": _decoded(message.get("Subject", "")),
