@@ -31,3 +31,9 @@ def file_by_file(
             if is_full or count == len(contents):
                 yield pa.concat_arrays(results) if len(results) > 1 else results[0]
                 results, size = [], 0
+
+
+def single_value(content: bytes, kind: pa.DataType) -> pa.Array:
+    """A binary or text array of one value that shares the memory of `content`."""
+    ends = pa.array([0, len(content)], pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(kind, 1, [None, ends, pa.py_buffer(content)])

@@ -6,6 +6,7 @@ zips one workbook of bounded size.
 
 from __future__ import annotations
 
+import base64
 import io
 import itertools
 import math
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsieve.batches import file_by_file, single_value
 from feedsieve.sources.workbook import SHEET_ROWS
 
 # The fixed parts of a workbook with one sheet (ECMA-376).
@@ -143,25 +145,35 @@ def _workbooks(sheet_rows: DataFrame, sheet_name: str, start: str, capacity: int
         rows = (row for batch in batches for row in batch["xml"].cast(pa.binary()).to_pylist())
         for first in rows:
             share = itertools.chain([first], itertools.islice(rows, capacity - 1))
-            yield pa.record_batch({"content": [zipped(share)]})
+            yield pa.record_batch({"content": single_value(zipped(share), pa.binary())})
 
     return sheet_rows.mapInArrow(pack, "content binary")
 
 
 def _mail(workbook: Column, file_name: str, envelope: Envelope) -> Column:
-    headers = {"From": envelope.sender, "To": envelope.recipient, "Subject": envelope.subject}
-    body = envelope.body
+    before, after = _around_attachment(file_name, envelope)
 
-    def compose(content: bytes) -> str:
-        mail = EmailMessage()
-        for name, value in headers.items():
-            mail[name] = value
-        mail.set_content(body)
-        mail.add_attachment(content, "application", f"{_MEDIA_TYPE}.sheet", filename=file_name)
-        return mail.as_string()
+    def compose(content: pa.Buffer) -> pa.Array:
+        mail = io.BytesIO()
+        mail.write(before)
+        base64.encode(pa.BufferReader(content), mail)
+        mail.write(after)
+        return single_value(mail.getvalue(), pa.utf8())
 
     @F.arrow_udf("string")
-    def mail_text(workbooks: pa.Array) -> pa.Array:
-        return pa.array([compose(content.as_py()) for content in workbooks], pa.utf8())
+    def mail_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return file_by_file(batches, compose)
 
     return mail_text(workbook)
+
+
+def _around_attachment(file_name: str, envelope: Envelope) -> tuple[bytes, bytes]:
+    """The mail before and after its workbook, which the mail library would copy many times."""
+    mail, stand_in = EmailMessage(), b"workbook"
+    headers = {"From": envelope.sender, "To": envelope.recipient, "Subject": envelope.subject}
+    for name, value in headers.items():
+        mail[name] = value
+    mail.set_content(envelope.body)
+    mail.add_attachment(stand_in, "application", f"{_MEDIA_TYPE}.sheet", filename=file_name)
+    before, _, after = mail.as_string().encode().rpartition(base64.encodebytes(stand_in))
+    return before, after

@@ -5,12 +5,15 @@ Python only unpacks each MIME message, inside Arrow batches; Spark selects and n
 
 from __future__ import annotations
 
-import email
+import binascii
+import contextlib
 import re
 import sys
 from collections.abc import Iterator
 from email.errors import MessageError
 from email.header import decode_header
+from email.message import Message
+from email.parser import BytesFeedParser
 from email.policy import Compat32
 
 import pyarrow as pa
@@ -26,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENCODED_WORD = r"=\?[^?\s]+\?[bBqQ]\?[^?]*\?="
 _ENCODED_WORDS = re.compile(rf"{_ENCODED_WORD}(?:\s*{_ENCODED_WORD})*")
+_BYTES_PER_FEED = 8192
 
 
 def attachments_of(mails: DataFrame, subject_word: str = SUBJECT_WORD) -> DataFrame:
@@ -64,12 +68,12 @@ class _PlainHeaders(Compat32):
 
 def _parts(content: pa.Buffer | None) -> dict:
     try:
-        message = email.message_from_bytes(bytes(content), policy=_PlainHeaders())
+        message = _parsed(content)
         leaves = (part for part in message.walk() if not part.is_multipart())
         return {
             "subject": _decoded(message.get("Subject", "")),
             "attachments": [
-                (_decoded(leaf.get_filename("")), leaf.get_payload(decode=True) or b"")
+                (_decoded(leaf.get_filename("")), _payload(leaf))
                 for leaf in leaves
                 if leaf.get_content_disposition() == "attachment"
             ],
@@ -79,6 +83,22 @@ def _parts(content: pa.Buffer | None) -> dict:
         return {}
 
 
+def _parsed(content: pa.Buffer) -> Message:
+    """Fed in small steps, since the parser would keep a whole message at five times its size."""
+    parser, file = BytesFeedParser(policy=_PlainHeaders()), pa.BufferReader(content)
+    while step := file.read(_BYTES_PER_FEED):
+        parser.feed(step)
+    return parser.close()
+
+
+def _payload(leaf: Message) -> bytes:
+    """The decoded content. Only faulty base64 needs the lenient decoder and its several copies."""
+    if leaf.get("Content-Transfer-Encoding", "").lower() == "base64":
+        with contextlib.suppress(TypeError, ValueError):
+            return binascii.a2b_base64(leaf.get_payload())
+    return leaf.get_payload(decode=True) or b""
+
+
 def _codec(charset: str | None) -> str:
     """A charset without its language tag. Text between encoded words has none."""
     return (charset or "utf-8").partition("*")[0]

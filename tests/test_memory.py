@@ -6,10 +6,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from feedsieve.plans.reports import email_error_workbook
 from feedsieve.sources.mail import attachments_of
+from feedsieve.sources.workbook import read_sheet
 from tests.support.compare import assert_same_rows
-from tests.support.files import mail
+from tests.support.files import mail, workbook
 from tests.support.memory import worker_growth
+from tests.support.tables import SMALL_MASTERS, rejected_row, write_tables
 
 
 def test_attachments_of_many_mails_are_not_held_together(spark):
@@ -22,3 +25,29 @@ def test_attachments_of_many_mails_are_not_held_together(spark):
         assert_same_rows(sizes, [(mail_id, 100_000) for mail_id in range(count)])
 
     assert worker_growth(spark, unpack, mail_count) < 1.75 * mail_count * len(message)
+
+
+def test_large_report_mail_is_not_copied_many_times(spark, tmp_path):
+    rng = random.Random(3)
+    messages = [rng.randbytes(400).hex() for _ in range(40_000)]
+
+    def report(count: int) -> None:
+        rows = [rejected_row(error_message=message) for message in messages[:count]]
+        data_dir = write_tables(tmp_path / str(count), rejected_invoices=rows, **SMALL_MASTERS)
+        records = email_error_workbook(spark, data_dir).select("error_message").collect()
+        assert sorted(message for (message,) in records) == sorted(messages[:count])
+
+    assert worker_growth(spark, report, len(messages)) < 5 * sum(map(len, messages))
+
+
+def test_cells_of_a_long_sheet_are_not_held_as_python_objects(spark):
+    row, row_count = "<row>" + "<c><v>1234</v></c>" * 10 + "</row>", 80_000
+
+    def read(count: int) -> None:
+        sheet = read_sheet(F.lit(workbook(Sheet=row * count)))
+        rows = spark.range(1, numPartitions=1).select(sheet["rows"].alias("rows"))
+        counts = rows.select(F.explode("rows")).groupBy("col").count()
+        assert_same_rows(counts, [(["1234"] * 10, count)])
+
+    bytes_per_cell = worker_growth(spark, read, row_count) / (10 * row_count)
+    assert bytes_per_cell < 40
