@@ -7,12 +7,13 @@ import random
 from pyspark.sql import functions as F
 
 from feedsieve.plans.reports import email_error_workbook
+from feedsieve.quality.deliveries import raw_table_catalog
 from feedsieve.sources.mail import attachments_of
 from feedsieve.sources.workbook import read_sheet
 from tests.support.compare import assert_same_rows
 from tests.support.files import mail, workbook
 from tests.support.memory import worker_growth
-from tests.support.tables import SMALL_MASTERS, rejected_row, write_tables
+from tests.support.tables import LANDED, SMALL_MASTERS, rejected_row, write_tables
 
 
 def test_attachments_of_many_mails_are_not_held_together(spark):
@@ -51,3 +52,15 @@ def test_cells_of_a_long_sheet_are_not_held_as_python_objects(spark):
 
     bytes_per_cell = worker_growth(spark, read, row_count) / (10 * row_count)
     assert bytes_per_cell < 40
+
+
+def test_sheets_of_many_workbooks_are_not_held_together(spark, tmp_path):
+    content, file_count = workbook(Sheet=[["note"], *[["x" * 500]] * 500]), 200
+
+    def catalog(count: int) -> None:
+        files = [(file_id, LANDED, "a.xlsx", content) for file_id in range(count)]
+        tables = raw_table_catalog(spark, write_tables(tmp_path / str(count), sftp_files=files))
+        counts = tables.select("source_id", "record_count", "replaced_records")
+        assert_same_rows(counts, [(count - 1, 500, (count - 1) * 500)])
+
+    assert worker_growth(spark, catalog, file_count) < file_count * 500 * 500 / 2
