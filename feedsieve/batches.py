@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
+import contextlib
 import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _BYTES_PER_BATCH, _FILES_PER_BATCH = 1 << 20, 256
 
 
+@contextlib.contextmanager
+def few_files_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run in the block send Python small batches, unless the session sets their size.
+
+    By default every worker would get, and hold, up to 64 MB of files at once. A file that is
+    larger than a batch is still sent whole.
+    """
+    with contextlib.ExitStack() as scope:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, _BYTES_PER_BATCH)
+            scope.callback(spark.conf.unset, BATCH_BYTES_SETTING)
+        yield
+
+
 def file_by_file(
     batches: Iterator[pa.Array], convert: Callable[[pa.Buffer | None], pa.Array]
 ) -> Iterator[pa.Array]:
     """The result for each file, in order. `convert` gives it as an array of one value.
 
-    Spark sends thousands of files at once, and each may unpack to many times its size. Results
+    Spark may send thousands of files at once, and each may unpack to many times its size. Results
     therefore go back in small batches, as soon as one is full.
     """
     for contents in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsieve.batches import few_files_at_a_time
 from feedsieve.functions.delimited import read_delimited
 from feedsieve.functions.file_names import is_delimited, is_workbook, name_or_default
 from feedsieve.schema import CLOSING_TIME
@@ -69,4 +70,6 @@ def extract_mail_attachments(
             "sha256": F.sha2("content", 256),
         }
     )
-    return Warehouse(spark, output_dir).table("attachments").replace(attachments).drop("content")
+    with few_files_at_a_time(spark):
+        stored = Warehouse(spark, output_dir).table("attachments").replace(attachments)
+    return stored.drop("content")

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from feedsieve.batches import BATCH_BYTES_SETTING, few_files_at_a_time
+from feedsieve.plans.archive import extract_mail_attachments
 from feedsieve.plans.reports import email_error_workbook
 from feedsieve.quality.deliveries import raw_table_catalog
+from feedsieve.sources.large_files import LARGE_FILE_BYTES_SETTING
 from feedsieve.sources.mail import attachments_of
 from feedsieve.sources.workbook import read_sheet
 from tests.support.compare import assert_same_rows
 from tests.support.files import mail, workbook
 from tests.support.memory import worker_growth
-from tests.support.tables import LANDED, SMALL_MASTERS, rejected_row, write_tables
+from tests.support.tables import LANDED, SMALL_MASTERS, rejected_row, settings, write_tables
 
 
 def test_attachments_of_many_mails_are_not_held_together(spark):
@@ -64,3 +68,66 @@ def test_sheets_of_many_workbooks_are_not_held_together(spark, tmp_path):
         assert_same_rows(counts, [(count - 1, 500, (count - 1) * 500)])
 
     assert worker_growth(spark, catalog, file_count) < file_count * 500 * 500 / 2
+
+
+@pytest.fixture
+def in_one_task(monkeypatch):
+    """A small table is not dealt out, so that a task gets many files, as of a large table."""
+    monkeypatch.setattr("feedsieve.sources.landing.on_all_cores", lambda rows, unique_column: rows)
+
+
+@pytest.mark.parametrize("large_file_bytes", [1 << 20, 1 << 16], ids=["whole", "in_pieces"])
+def test_mails_of_a_task_reach_python_a_few_at_a_time(
+    spark, tmp_path, in_one_task, large_file_bytes
+):
+    content = b"note\n" + (b"x" * 499 + b"\n") * 200
+    message, mail_count = bytes(mail("Invoice", ("a.csv", content))), 400
+
+    def catalog(count: int) -> None:
+        mails = [(mail_id, LANDED, message) for mail_id in range(count)]
+        tables = raw_table_catalog(spark, write_tables(tmp_path / str(count), mail_messages=mails))
+        counts = tables.select("source_id", "record_count", "replaced_records")
+        assert_same_rows(counts, [(count - 1, 200, (count - 1) * 200)])
+
+    with settings(spark, {LARGE_FILE_BYTES_SETTING: large_file_bytes}):
+        assert worker_growth(spark, catalog, mail_count) < mail_count * len(message) / 2
+
+
+def test_workbooks_of_a_task_reach_python_a_few_at_a_time(spark, tmp_path, in_one_task):
+    rng = random.Random(5)
+    notes = [[rng.randbytes(250).hex()] for _ in range(400)]
+    content, file_count = workbook(Sheet=[["note"], *notes]), 400
+
+    def catalog(count: int) -> None:
+        files = [(file_id, LANDED, "a.xlsx", content) for file_id in range(count)]
+        tables = raw_table_catalog(spark, write_tables(tmp_path / str(count), sftp_files=files))
+        counts = tables.select("source_id", "record_count", "replaced_records")
+        assert_same_rows(counts, [(count - 1, 400, (count - 1) * 400)])
+
+    assert worker_growth(spark, catalog, file_count) < file_count * len(content) / 2
+
+
+def test_archived_mails_reach_python_a_few_at_a_time(spark, tmp_path, in_one_task):
+    message, mail_count = bytes(mail("Invoice", ("a.csv", b"1,2\n" * 25_000))), 400
+
+    def archive(count: int) -> None:
+        mails = [(mail_id, LANDED, message) for mail_id in range(count)]
+        data_dir = write_tables(tmp_path / str(count), mail_messages=mails)
+        sizes = extract_mail_attachments(spark, data_dir).select("mail_id", "size_bytes")
+        assert_same_rows(sizes, [(mail_id, 100_000) for mail_id in range(count)])
+
+    assert worker_growth(spark, archive, mail_count) < mail_count * len(message) / 2
+
+
+def test_small_batches_do_not_outlast_a_failed_job(spark):
+    with pytest.raises(OSError, match="disk full"), few_files_at_a_time(spark):
+        assert spark.conf.get(BATCH_BYTES_SETTING, None) is not None
+        raise OSError("disk full")
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
+def test_batch_size_that_the_session_sets_is_kept(spark):
+    with settings(spark, {BATCH_BYTES_SETTING: "8m"}):
+        with few_files_at_a_time(spark):
+            assert spark.conf.get(BATCH_BYTES_SETTING) == "8m"
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "8m"
