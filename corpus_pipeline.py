@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedsieve.batches import few_files_at_a_time
 from feedsieve.llm.corpus import read_corpus
 from feedsieve.llm.decontamination import drop_contaminated
 from feedsieve.llm.pieces import encode_pieces
@@ -41,7 +42,9 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into SentencePiece ids with merge-dropout. A null text has null ids."""
-    return encode_pieces(docs)
+    # Encoded here, since a later job of the caller's would send Python whole splits at once.
+    with few_files_at_a_time(spark):
+        return materialize(encode_pieces(docs), "pieces")
 
 
 STAGES = [

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsieve.batches import few_files_at_a_time
 from feedsieve.llm.corpus import document_key, keyed_rows, lower_ascii
 from feedsieve.llm.slabs import NOT_ALPHANUMERIC, Words, map_texts, ranges, text_bytes
 from feedsieve.operators.skew import lookup_join
@@ -90,7 +91,8 @@ def _search(
     """The scanned documents, and the `hit_words` and `item_ids` of each contaminated `key`."""
     item_windows = materialize(_item_windows(benchmark, matching), "item-windows")
     window_shingles = _window_shingles(item_windows.select("window").distinct(), matching)
-    scanned = materialize(_scan(documents, window_shingles, matching), "passages")
+    with few_files_at_a_time(documents.sparkSession):
+        scanned = materialize(_scan(documents, window_shingles, matching), "passages")
     found = scanned.select("key", F.inline("passages"))
     passages = found.groupBy("passage").agg(F.count("*").alias("copies"))
     occurrences = materialize(_set_join(passages, window_shingles, matching), "occurrences")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsieve.batches import few_files_at_a_time
 from feedsieve.llm.corpus import document_key, keyed_rows
 from feedsieve.llm.slabs import WHITE_SPACE, Words, map_texts, ranges, text_bytes
 from feedsieve.operators.components import connected_components
@@ -152,7 +153,8 @@ def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
 def _with_leaders(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's `key` and `fingerprint`, and the smallest key of its group as `leader`."""
     keyed = documents.select(document_key(), "text")
-    printed = materialize(with_fingerprints(keyed, shingle_words), "fingerprints")
+    with few_files_at_a_time(documents.sparkSession):
+        printed = materialize(with_fingerprints(keyed, shingle_words), "fingerprints")
     # Copies shrink to one row here, before any shuffle, however many they are.
     distinct = printed.groupBy("fingerprint").agg(
         F.min("key").alias("leader"), F.count("*").alias("copies")

@@ -1,6 +1,7 @@
 """Running numpy over texts inside tasks, a slab of half a megabyte at a time.
 
-A task's memory follows the slab, or the longest text if that is larger, and not the partition.
+A task's working memory follows the slab, or the longest text if that is larger. The task also holds
+the batch that its slabs are cut from, which is small in jobs that run under `few_files_at_a_time`.
 """
 
 from __future__ import annotations
