superseded_rows: shuffle the staged text once

Symptom: The text of every staged row went through two shuffles and three sorts, first to find each invoice's survivor and then to join it back.
Evidence: From sf0.1 to ten times that, shuffle grew from 38 to 375 MB and CPU from 4.5 to 45 s (54 s in a second run). The sort aggregate wrote 167 MB and the join's staged side 183 MB.
Fix: Compare rows with their survivor in one window and store only the rows of repeated keys. The join now carries just the keys of faulty survivors. A hot key is dealt into parts that each get its survivor.
Effect: at 1 GB of input CPU 789 -> 522 s, shuffle 3.83 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.19 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 470 -> 185 MB; at 6 GB of input CPU 3160 -> 2072 s, shuffle 23.00 -> 11.41 GB, spill 9.76 -> 0.00 GB, read 7.93 -> 9.22 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 940 -> 268 MB; with hot keys, at 1 GB of input CPU 802 -> 575 s, shuffle 3.76 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.19 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -2,49 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedsieve.functions.logic import all_of
 from feedsieve.functions.text import is_blank
 from feedsieve.functions.values import well_formed_rows
 from feedsieve.operators.components import connected_components
 from feedsieve.operators.skew import Groups, lookup_join, scan_in_order
-from feedsieve.operators.validation import check_rows, invoice_key, with_values
+from feedsieve.operators.validation import check_rows, first_per_group, invoice_key, with_values
 from feedsieve.schema import FIELDS, TYPED_FIELDS
+from feedsieve.session import materialize
 from feedsieve.sources.tables import read_masters, read_staged
 
+# The row of a key that is highest in these survives. The text decides only if a row_id is repeated.
+_PRECEDENCE = ("invoice_dt_c", "row_id", *FIELDS)
+
 
 def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that deduplication drops, each with the row that won and the reason.
 
-    `lost_valid` marks sound rows that lost to a faulty one. An aggregate finds the winner of
-    each repeated key, so rows of unrepeated keys are never validated.
+    `lost_valid` marks sound rows that lost to a faulty one. The staged text is shuffled once, and
+    rows of unrepeated keys are never validated.
     """
     masters = read_masters(spark, data_dir)
     rows = with_values(read_staged(spark, data_dir), ["invoice_no", "invoice_dt"])
+    rows = rows.select(invoice_key().alias("invoice_key"), *_PRECEDENCE)
+    versions = materialize(_compared_with_survivor(rows), "versions")
     # Joins match a struct of null, unlike null itself, so the null key finds its survivor too.
-    rows = rows.withColumn("key", F.struct(invoice_key().alias("invoice_key")))
-    winners = rows.groupBy("key").agg(
-        F.count("*").alias("versions"),
-        F.max(F.struct("invoice_dt_c", "row_id", *FIELDS)).alias("winner"),
+    versions = versions.withColumn("key", F.struct("invoice_key"))
+    survivors = check_rows(versions.where("row_id = survivor_row_id AND reason = 'copy'"), masters)
+    faulty = survivors.where("NOT is_valid").select("key", F.lit(True).alias("faulty")).distinct()
+    dropped = check_rows(versions.where("row_id <> survivor_row_id"), masters)
+    return lookup_join(dropped, faulty, ["key"], "left").select(
+        "row_id",
+        "key.invoice_key",
+        "survivor_row_id",
+        "reason",
+        (F.col("is_valid") & F.isnotnull("faulty")).alias("lost_valid"),
     )
-    survivors = check_rows(winners.where("versions > 1").select("key", "winner.*"), masters)
-    text = F.struct(*FIELDS)
-    survivor = F.struct("row_id", "invoice_dt_c", "is_valid", text.alias("text")).alias("survivor")
-    versions = lookup_join(rows, survivors.select("key", survivor), ["key"])
+
+
+def _compared_with_survivor(rows: DataFrame) -> DataFrame:
+    """The rows of repeated keys, with their `survivor_row_id` and the `reason` that they lose by.
+
+    A survivor counts as a 'copy' of itself. A hot key is dealt into parts that each get its
+    survivor, which is therefore listed several times.
+    """
+    groups, order = Groups.of(rows, "invoice_key"), [F.desc(name) for name in _PRECEDENCE]
+    window = Window.partitionBy(*groups.keys)
+    if groups.shares:
+        winners = first_per_group(rows.where(groups.is_hot), groups.keys, order)
+        every_part = F.explode(F.sequence(F.lit(0), groups.parts - 1))
+        dealt = rows.withColumn("_part", groups.part_of(F.col("row_id")))
+        rows = dealt.unionByName(winners.withColumn("_part", every_part))
+        window = Window.partitionBy(*groups.keys, "_part")
+    whole = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    survivor = {name: F.first(name).over(whole) for name in _PRECEDENCE}
     reason = (
-        F.when(text == F.col("survivor.text"), "copy")
-        .when(F.col("invoice_dt_c").eqNullSafe(F.col("survivor.invoice_dt_c")), "tie")
+        F.when(all_of(F.col(field).eqNullSafe(survivor[field]) for field in FIELDS), "copy")
+        .when(F.col("invoice_dt_c").eqNullSafe(survivor["invoice_dt_c"]), "tie")
         .when(F.isnull("invoice_dt_c"), "undated")
         .otherwise("older")
     )
-    return check_rows(versions.where("row_id <> survivor.row_id"), masters).select(
-        "row_id",
-        "key.invoice_key",
-        F.col("survivor.row_id").alias("survivor_row_id"),
+    compared = rows.select(
+        "*",
+        survivor["row_id"].alias("survivor_row_id"),
         reason.alias("reason"),
-        (F.col("is_valid") & ~F.col("survivor.is_valid")).alias("lost_valid"),
+        F.count("*").over(whole).alias("versions"),
     )
+    return compared.where("versions > 1").drop("versions", "_part")
 
 
 def invoice_amendments(spark: SparkSession, data_dir: str) -> DataFrame:

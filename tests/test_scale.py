@@ -5,18 +5,19 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedsieve.operators import skew
 from feedsieve.operators.routing import route_errors
 from feedsieve.operators.staging import stage_raw_rows
 from feedsieve.operators.validation import LoadOptions, validate_survivors
+from feedsieve.quality import duplicates
 from feedsieve.quality.findings import batch_averages
 from feedsieve.session import materialize
 from feedsieve.sources.tables import read_masters, read_staged, read_table
 from tests.support.compare import assert_same_rows
-from tests.support.tables import settings
+from tests.support.tables import SMALL_MASTERS, settings, staged_row, write_tables
 
 ROWS = 30_000
 
@@ -66,6 +67,36 @@ def test_means_read_only_their_two_columns(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<qty:string,price_amt:string>" in plan
 
 
+def test_superseded_rows_shuffle_the_staged_text_once(spark, sample_dir, plan_of, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plans.append(plan_of(duplicates.superseded_rows(spark, sample_dir)))
+    over_staged = [plan for plan in plans if "staged_invoices" in plan]
+    assert [plan.count("Exchange") for plan in over_staged] == [1]
+
+
+def test_superseded_rows_spread_a_hot_key(spark, skewed, tmp_path, monkeypatch):
+    unnumbered = [staged_row(n, invoice_no=None) for n in range(ROWS // 3)]
+    staged = [*unnumbered, *map(staged_row, range(ROWS // 3, ROWS))]
+    data_dir, largest = write_tables(tmp_path, **SMALL_MASTERS, staged_invoices=staged), []
+
+    def noting_tasks(rows: DataFrame, label: str) -> DataFrame:
+        largest.append(largest_task(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(duplicates, "materialize", noting_tasks)
+    last = len(unnumbered) - 1
+    expected = [(n, None, last, "copy", False) for n in range(last)]
+    assert_same_rows(duplicates.superseded_rows(spark, data_dir), expected)
+    assert max(largest) < len(unnumbered) / 2
+
+
 def test_only_keys_above_a_tasks_share_are_hot(skewed):
     assert list(skew.Groups.of(skewed, "key").shares.values()) == [3]
     assert not skew.Groups.of(skewed.withColumn("key", F.col("id") % 20), "key").shares

@@ -144,6 +144,32 @@ def test_superseded_rows(check):
     )
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_superseded_rows_with_nulls_and_repeated_ids(check, request, hot_keys):
+    if hot_keys:
+        request.getfixturevalue("large_scale_plans")
+    # Faulty rows, made up for the test. Rows that share the survivor's id are not listed.
+    nothing, seven = dict.fromkeys(FIELDS), {"invoice_no": "7"}
+    staged = [row(n, **nothing) for n in (1, 1, 2, 3, 3)]
+    staged += [row(n, **seven) for n in (4, 4, 6, None)]
+    staged += [row(n, **seven, qty="x") for n in (5, 6, 6)]
+    staged += [row(8), row(8), row(9, invoice_no="0"), row(10, invoice_no="")]
+    check(
+        duplicates.superseded_rows,
+        "row_id long, invoice_key string, survivor_row_id long, reason string, lost_valid boolean",
+        [
+            *[(n, None, 3, "copy", False) for n in (1, 1, 2)],
+            *[(4, "7", 6, "tie", True)] * 2,
+            *[(5, "7", 6, "copy", False), (9, "0", 10, "tie", True)],
+        ],
+        staged_invoices=staged,
+    )
+
+
+def test_superseded_rows_of_an_empty_batch(spark, tmp_path):
+    assert duplicates.superseded_rows(spark, write_tables(tmp_path, **SMALL_MASTERS)).isEmpty()
+
+
 def test_invoice_amendments(check):
     first = row(3, invoice_no="01", landed_at=LANDED - DAY)
     check(
